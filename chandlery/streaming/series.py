@@ -55,8 +55,6 @@ class HourlyRollup(StreamJob):
 class LatestCandles(StreamJob):
     """The newest candle of every series. A backfill never displaces it, but a correction does."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, buckets: int = SYMBOL_BUCKETS):
         super().__init__(spark, folder)
         self.table = PartitionedTable(
@@ -67,10 +65,13 @@ class LatestCandles(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return greatest_rows(stream.where(IS_COMPLETE), SERIES, ("open_time", "load_id", *RANKING))
+        return stream.where(IS_COMPLETE)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.replace_keys(batch, SERIES)
+        def latest(rows: DataFrame) -> DataFrame:
+            return greatest_rows(rows, SERIES, ("open_time", "load_id", *RANKING))
+
+        self.table.merge(latest(batch), lambda stored, fresh: latest(stored.unionByName(fresh)))
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from chandlery.analytics.resample import COMBINED_PRICES, PRICES
 from chandlery.functions.clock import MICROS_PER_MS
 from chandlery.functions.intervals import INTERVAL, OPEN_PERIOD, length_ms, period_end, period_start
-from chandlery.functions.sql import floor_div, named, one_of, quoted
+from chandlery.functions.sql import floor_div, named, one_of, quoted, text_literal
 from chandlery.operators import merge, pages
 from chandlery.operators.quality import OHLC, TIME_ORDER, VOLUME, Check, row_check
 from chandlery.operators.versions import fullest
@@ -46,7 +46,7 @@ def audit(candles: DataFrame, markets: DataFrame, rules: Sequence[Check] = TABLE
     for no, rule in enumerate(rules):
         counters[f"count_{no}"] = f"count_if({rule.broken})"
         counters[f"first_{no}"] = f"min(IF({rule.broken}, open_time, NULL))"
-        findings.append(f"'{rule.name}', total, count_{no}, first_{no}")
+        findings.append(f"{text_literal(rule.name)}, total, count_{no}, first_{no}")
     return (
         with_period(candles)
         .join(markets, "symbol", "left")

@@ -6,6 +6,7 @@ from chandlery.functions.clock import DAY_MS, ms_between, utc_date
 from chandlery.functions.intervals import INTERVAL, labels_up_to
 from chandlery.functions.sql import listed, named, one_of, quoted
 from chandlery.operators.asof import asof_join
+from chandlery.operators.joins import lookup_join
 from chandlery.operators.ordered import (
     BLOCK,
     BLOCK_PERIODS,
@@ -163,7 +164,7 @@ def max_drawdown(candles: DataFrame, block_periods: int = BLOCK_PERIODS) -> Data
     )
     recovered = "open_time > trough_time AND close >= peak_close"
     return (
-        rows.join(troughs, list(SERIES))
+        lookup_join(rows, troughs, SERIES, "inner")
         .groupBy(*SERIES, "drawdown", "peak_time", "trough_time")
         .agg(*named(recovered_time=f"min(IF({recovered}, open_time, NULL))"))
     )

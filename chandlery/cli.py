@@ -1,68 +1,86 @@
-"""The command line: ``python -m chandlery ingest`` and ``python -m chandlery query``."""
+"""The command line, ``python -m chandlery``. Each command is one job of the library."""
 
-import argparse
+import inspect
 import os
 import sys
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from chandlery import protocol
-from chandlery.jobs.ingest import Feed, run_request
-from chandlery.operators.requests import DEFAULT_INTERVAL, DEFAULT_SYMBOL, UPSERT, Request
+from chandlery.jobs import loads, upkeep
+from chandlery.jobs.ingest import RunQueue, run_request
+from chandlery.jobs.landing import ARCHIVE_AFTER_DAYS, ResponseArchive
+from chandlery.operators.requests import (
+    DEFAULT_INTERVAL,
+    DEFAULT_SYMBOL,
+    UPSERT,
+    WRITE_MODES,
+    Request,
+)
 from chandlery.plans.catalog import named_queries
-from chandlery.schema import RESPONSE_SCHEMA
 from chandlery.session import local_session
-from chandlery.sources.candle_table import CandleTable
-from chandlery.sources.feed_client import HttpTransport
+from chandlery.sources.candle_sink import CandleSink
+from chandlery.sources.candle_table import CandleTable, RevisedCandleTable
+from chandlery.sources.catalog_table import CatalogCandleTable
+from chandlery.sources.datasets import LOADS, REQUESTS, RESPONSES
+from chandlery.sources.feed_client import DEFAULT_LANES, HttpTransport
 from chandlery.sources.live_feed import LiveFeed
 from chandlery.sources.recorded_feed import RecordedFeed
+from chandlery.streaming.ingestion import LateCorrections, PageDelivery, PageIngestion
+from chandlery.streaming.monitors import FeedIncidents, QualityMonitor, StalledRequests
+from chandlery.streaming.series import HourlyRollup, LatestCandles, OpenGaps
 from chandlery.workspace import save
 
 API_KEY_VARIABLE = "CHANDLERY_API_KEY"
 
+STREAM_JOBS = {
+    "deliver-pages": PageDelivery,
+    "ingest-pages": PageIngestion,
+    "late-corrections": LateCorrections,
+    "hourly-rollup": HourlyRollup,
+    "latest-candles": LatestCandles,
+    "open-gaps": OpenGaps,
+    "quality-monitor": QualityMonitor,
+    "feed-incidents": FeedIncidents,
+    "stalled-requests": StalledRequests,
+}
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="chandlery", description=__doc__)
-    parser.add_argument("--local", action="store_true", help="run Spark on this machine")
-    commands = parser.add_subparsers(required=True)
+FAILED, MISUSED = 1, 2
 
-    ingest = commands.add_parser("ingest", help="fetch, check and write one series and range")
-    ingest.set_defaults(run=_ingest)
-    ingest.add_argument("--symbol", default=DEFAULT_SYMBOL)
-    ingest.add_argument("--interval", default=DEFAULT_INTERVAL)
-    ingest.add_argument("--start-date", required=True, help="first UTC day, YYYY-MM-DD")
-    ingest.add_argument("--end-date", required=True, help="last UTC day, YYYY-MM-DD")
-    ingest.add_argument("--mode", default=UPSERT, help="append or upsert")
-    ingest.add_argument("--batch-size", type=int, default=protocol.MAX_PAGE_SIZE)
-    ingest.add_argument("--dry-run", action="store_true", help="fetch and parse, but do not write")
-    ingest.add_argument("--table", help="folder of the candle table")
-    ingest.add_argument("--table-name", help="also register the table, as in market.candles")
-    feed = ingest.add_mutually_exclusive_group(required=True)
-    feed.add_argument("--url", help=f"the candle endpoint; a key is read from {API_KEY_VARIABLE}")
-    feed.add_argument("--responses", help="replay the responses landed at this path instead")
-    ingest.add_argument("--lanes", type=int, default=8, help="calls in flight at once")
-    ingest.add_argument("--timeout", type=float, default=protocol.TIMEOUT_S, help="in seconds")
 
-    query = commands.add_parser("query", help="run a ready-made query on a data folder")
-    query.set_defaults(run=_query)
-    query.add_argument("name", choices=sorted(named_queries()), metavar="name")
-    query.add_argument("data_dir")
-    query.add_argument("--output", help="write the result to this new folder instead of showing it")
-    return parser
+def _fail(message: str, status: int = FAILED) -> int:
+    print(message, file=sys.stderr)
+    return status
 
 
-def _feed(spark: SparkSession, options: argparse.Namespace) -> Feed:
-    if options.responses:
-        return RecordedFeed(spark.read.schema(RESPONSE_SCHEMA).parquet(options.responses))
+def _live_feed(options: Namespace) -> LiveFeed:
     transport = HttpTransport(options.url, os.environ.get(API_KEY_VARIABLE), options.timeout)
     return LiveFeed(transport, options.lanes)
 
 
-def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
-    if options.table is None and not options.dry_run:
-        print("Give --table, or --dry-run", file=sys.stderr)
-        return 2
+def _target(spark: SparkSession, options: Namespace) -> CandleSink | None:
+    if options.catalog_table:
+        return CatalogCandleTable(spark, options.catalog_table)
+    return CandleTable(spark, options.table, options.table_name) if options.table else None
+
+
+def _summarise(report: DataFrame, good: str, what: str, path: str | None) -> int:
+    if path:
+        report = save(report, path)
+    total, failed, written = report.selectExpr(
+        "count(*)", f"count_if(NOT {good})", "coalesce(sum(rows_written), 0)"
+    ).first()
+    print(f"Wrote {written} rows from {total - failed} of {total} {what}")
+    return _fail(f"{failed} {what} failed") if failed else 0
+
+
+def _ingest(spark: SparkSession, options: Namespace) -> int:
+    """Fetch, check and write one series and range."""
+    table = _target(spark, options)
+    if table is None and not options.dry_run:
+        return _fail("Give --table, --catalog-table or --dry-run", MISUSED)
     request = Request(
         start_date=options.start_date,
         end_date=options.end_date,
@@ -72,18 +90,66 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
         dry_run=options.dry_run,
         batch_size=options.batch_size,
     )
-    table = None if options.dry_run else CandleTable(spark, options.table, options.table_name)
-    report, sample = run_request(spark, request, _feed(spark, options), table)
+    if options.responses:
+        feed = RecordedFeed(RESPONSES.at(spark, options.responses))
+    else:
+        feed = _live_feed(options)
+    report, sample = run_request(spark, request, feed, table)
     if not report.succeeded:
-        print(f"{report.outcome}: {report.error}", file=sys.stderr)
-        return 1
+        return _fail(f"{report.outcome}: {report.error}")
     print(f"Fetched {report.fetched} candles and wrote {report.rows_written}")
     for candle in sample:
         print(*candle, sep="\t")
     return 0
 
 
-def _query(spark: SparkSession, options: argparse.Namespace) -> int:
+def _queue(spark: SparkSession, options: Namespace) -> int:
+    """Carry out the requests that a ledger does not list as finished."""
+    queue = RunQueue(spark, options.table, options.ledger)
+    requests = REQUESTS.at(spark, options.requests)
+    if options.responses:
+        responses = RESPONSES.at(spark, options.responses)
+    else:
+        responses = _live_feed(options).responses(queue.pending(requests, options.stop_after))
+    report = queue.resume(requests, responses, options.stop_after)
+    return _summarise(report, "succeeded", "runs", options.report)
+
+
+def _load(spark: SparkSession, options: Namespace) -> int:
+    """Check typed loads and write those that pass."""
+    incoming = LOADS.at(spark, options.loads)
+    report = loads.apply_loads(incoming, _target(spark, options), options.mode)
+    return _summarise(report, "accepted", "loads", options.report)
+
+
+def _compact(spark: SparkSession, options: Namespace) -> int:
+    """Rewrite the partitions that have repeated keys or many small files."""
+    table = RevisedCandleTable.found_at(spark, options.table) or CandleTable(spark, options.table)
+    upkeep.compact(table)
+    return 0
+
+
+def _archive(spark: SparkSession, options: Namespace) -> int:
+    """File raw responses, and move old ones from the live folder to the archive."""
+    archive = ResponseArchive(spark, options.folder, options.after_days)
+    archive.add(RESPONSES.at(spark, options.responses))
+    return 0
+
+
+def _stream(spark: SparkSession, options: Namespace) -> int:
+    """Run a streaming job on landing folders, from where it last stopped."""
+    job_type = STREAM_JOBS[options.job]
+    if len(options.landing) != len(job_type.inputs):
+        names = ", ".join(dataset.name for dataset in job_type.inputs)
+        return _fail(f"{options.job} needs a landing folder for each of: {names}", MISUSED)
+    job = job_type(spark, options.folder)
+    streams = job.streams(options.landing, options.max_batch_bytes)
+    job.start(*streams, every=options.every).awaitTermination()
+    return 0
+
+
+def _query(spark: SparkSession, options: Namespace) -> int:
+    """Run a ready-made query on a data folder."""
     result = named_queries()[options.name](spark, options.data_dir)
     if options.output:
         save(result, options.output)
@@ -92,8 +158,89 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _list_queries() -> int:
+    """List the ready-made queries."""
+    for name, query in sorted(named_queries().items()):
+        print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
+    return 0
+
+
+def _add_feed_options(command: ArgumentParser) -> None:
+    feed = command.add_mutually_exclusive_group(required=True)
+    feed.add_argument("--url", help=f"the candle endpoint; a key is read from {API_KEY_VARIABLE}")
+    feed.add_argument("--responses", help="replay the responses landed at this path instead")
+    command.add_argument("--lanes", type=int, default=DEFAULT_LANES, help="calls in flight at once")
+    command.add_argument("--timeout", type=float, default=protocol.TIMEOUT_S, help="in seconds")
+
+
+def _add_target_options(command: ArgumentParser, required: bool) -> None:
+    target = command.add_mutually_exclusive_group(required=required)
+    target.add_argument("--table", help="folder of a Parquet candle table")
+    target.add_argument("--catalog-table", help="full name of a table whose catalog has MERGE")
+    command.add_argument("--table-name", help="also register --table, as in market.candles")
+    command.add_argument("--mode", choices=WRITE_MODES, default=UPSERT)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="chandlery", description="Ingest and analyse market candles.")
+    parser.add_argument("--local", action="store_true", help="run Spark on this machine")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, run: Callable[..., int]) -> ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        return added
+
+    ingest = command("ingest", _ingest)
+    ingest.add_argument("--symbol", default=DEFAULT_SYMBOL)
+    ingest.add_argument("--interval", default=DEFAULT_INTERVAL)
+    ingest.add_argument("--start-date", required=True, help="first UTC day, YYYY-MM-DD")
+    ingest.add_argument("--end-date", required=True, help="last UTC day, YYYY-MM-DD")
+    ingest.add_argument("--batch-size", type=int, default=protocol.MAX_PAGE_SIZE)
+    ingest.add_argument("--dry-run", action="store_true", help="fetch and parse, but do not write")
+    _add_feed_options(ingest)
+    _add_target_options(ingest, required=False)
+
+    queue = command("queue", _queue)
+    queue.add_argument("requests", help="Parquet path of the requests")
+    queue.add_argument("--table", required=True, help="folder of the candle table")
+    queue.add_argument("--ledger", required=True, help="folder of the record of finished runs")
+    queue.add_argument("--stop-after", type=int, help="the last request_id to carry out now")
+    queue.add_argument("--report", help="save how each run ended to this new folder")
+    _add_feed_options(queue)
+
+    load = command("load", _load)
+    load.add_argument("loads", help="Parquet path of the loads")
+    load.add_argument("--report", help="save each load's verdict to this new folder")
+    _add_target_options(load, required=True)
+
+    command("compact", _compact).add_argument("table", help="folder of the candle table")
+
+    archive = command("archive", _archive)
+    archive.add_argument("responses", help="Parquet path of the landed responses")
+    archive.add_argument("folder", help="the folder that holds live/ and archive/")
+    archive.add_argument("--after-days", type=int, default=ARCHIVE_AFTER_DAYS)
+
+    stream = command("stream", _stream)
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("landing", nargs="+", help="where the input arrives")
+    stream.add_argument("--folder", required=True, help="holds the job's tables and progress")
+    stream.add_argument("--every", help='keep running, as in "1 minute"; otherwise catch up')
+    stream.add_argument("--max-batch-bytes", type=int)
+
+    query = command("query", _query)
+    query.add_argument("name", choices=sorted(named_queries()), metavar="name")
+    query.add_argument("data_dir")
+    query.add_argument("--output", help="write the result to this new folder instead of showing it")
+
+    command("queries", _list_queries)
+    return parser
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command and return its exit status, which is 1 for a failed or empty run."""
+    """Run a command and return its exit status, which is 1 if a run failed or was empty."""
     options = _parser().parse_args(arguments)
+    if options.run is _list_queries:
+        return _list_queries()
     spark = local_session() if options.local else SparkSession.builder.getOrCreate()
     return options.run(spark, options)

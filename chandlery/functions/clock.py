@@ -62,6 +62,11 @@ def utc_date(timestamp: str) -> str:
     return date_of_day(slot(timestamp, DAY_MS))
 
 
+def utc_wall_time(timestamp: str) -> str:
+    """What a UTC clock shows at a timestamp, as a time without a zone."""
+    return f"timestampadd(MICROSECOND, unix_micros({timestamp}), TIMESTAMP_NTZ '1970-01-01')"
+
+
 def utc_hour(timestamp: str) -> str:
     """The UTC hour of the day, from 0 to 23."""
     return f"int(pmod({slot(timestamp, HOUR_MS)}, 24))"

@@ -28,5 +28,5 @@ def to_integer(text: str, kind: str) -> str:
 
 def to_finite(text: str) -> str:
     """A JSON number as the nearest double; null for other text and for overflow."""
-    value = f"try_cast({text} AS double)"
-    return f"IF({matches(text, NUMBER)} AND abs({value}) < double('inf'), {value}, NULL)"
+    value = f"IF({matches(text, NUMBER)}, try_cast({text} AS double), NULL)"
+    return let("number", value, "IF(abs(number) < double('inf'), number, NULL)")

@@ -21,9 +21,14 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
 
+def text_literal(text: str) -> str:
+    """Any text as a string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def one_of(value: str, labels: Iterable[str]) -> str:
-    """Whether a value is among fixed labels, which must not contain quotes."""
-    return f"{value} IN ({', '.join(map(repr, labels))})"
+    """Whether a value is among fixed labels."""
+    return f"{value} IN ({', '.join(map(text_literal, labels))})"
 
 
 def matches(text: str, pattern: str) -> str:

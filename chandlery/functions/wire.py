@@ -19,6 +19,7 @@ WIRE_FIELDS = (
     "taker_buy_base_volume",
     "taker_buy_quote_volume",
 )
+_KINDS = [CANDLE_TYPES[name] for name in WIRE_FIELDS]
 
 # Values so short and plain that they fit their type whatever their digits are.
 _SURELY_FITS = {
@@ -26,6 +27,12 @@ _SURELY_FITS = {
     "int": "(?:0|[1-9][0-9]{0,8}+)",
     "double": "(?:0|[1-9][0-9]{0,30}+)(?:[.][0-9]++)?+",
 }
+_PLAIN_VALUES = ",".join(
+    rf'\s*+(?:"{_SURELY_FITS[kind]}"|{_SURELY_FITS[kind]})\s*+' for kind in _KINDS
+)
+
+# An opening bracket, other than that of the body, which eleven plain values do not follow.
+_UNUSUAL_ROW = rf"\[(?<!^.)(?!{_PLAIN_VALUES}[,\]])"
 
 
 def page_rows(body: str) -> str:
@@ -49,21 +56,25 @@ def _checked(text: str, kind: str) -> str:
 
 
 def first_misfit(cells: str) -> str:
-    """The lowest position whose value is absent or does not fit; null for a well-formed row.
-
-    One pattern clears an ordinary row. Only the others are examined value by value.
-    """
-    kinds = [CANDLE_TYPES[name] for name in WIRE_FIELDS]
-    joined = f"array_join(slice({cells}, 1, {len(kinds)}), ' ', 'null')"
-    ordinary = matches(joined, " ".join(_SURELY_FITS[kind] for kind in kinds))
+    """The lowest position whose value is absent or does not fit; null for a well-formed row."""
     misfits = " ".join(
         f"WHEN {_checked(f'get({cells}, {position})', kind)} IS NULL THEN {position}"
-        for position, kind in enumerate(kinds)
+        for position, kind in enumerate(_KINDS)
     )
-    return f"CASE WHEN size({cells}) >= {len(kinds)} AND {ordinary} THEN NULL {misfits} END"
+    return f"CASE {misfits} END"
+
+
+def checked_rows(body: str) -> str:
+    """``page_rows`` with null in place of each malformed row.
+
+    One search of the text clears an ordinary page. Only the others are examined value by value.
+    """
+    rows = page_rows(body)
+    examined = f"transform({rows}, cells -> IF({first_misfit('cells')} IS NULL, cells, NULL))"
+    return f"IF({body} RLIKE r'{_UNUSUAL_ROW}', {examined}, {rows})"
 
 
 def well_formed_rows(body: str) -> str:
     """The rows of a page if the body and every one of them is well-formed; otherwise null."""
-    all_fit = f"forall(parsed, cells -> {first_misfit('cells')} IS NULL)"
-    return let("parsed", page_rows(body), f"IF({all_fit}, parsed, NULL)")
+    all_fit = "forall(checked, cells -> cells IS NOT NULL)"
+    return let("checked", checked_rows(body), f"IF({all_fit}, checked, NULL)")

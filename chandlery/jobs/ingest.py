@@ -4,21 +4,22 @@ All runs are handled together as one set of joins and aggregates. A run is all o
 bad run hides no other: it is reported and the rest go on.
 """
 
-from collections.abc import Callable
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from chandlery.functions.clock import utc_date
+from chandlery.functions.clock import utc_date, utc_wall_time
 from chandlery.functions.sql import named, quoted
 from chandlery.operators import merge, pages, quality
 from chandlery.operators.ordered import first_rows
-from chandlery.operators.requests import APPEND, Request, runnable, validate
+from chandlery.operators.requests import APPEND, UPSERT, Request, runnable, validate
 from chandlery.protocol import IS_PAGE, IS_REFUSED
 from chandlery.schema import CALL, CANDLE_COLUMNS, KEY
-from chandlery.sources.candle_table import CandleTable, RevisedCandleTable
+from chandlery.sources.candle_sink import CandleSink
+from chandlery.sources.candle_table import RevisedCandleTable
 from chandlery.sources.partitioned import PartitionedTable, by_month
-from chandlery.workspace import pinned, stage
+from chandlery.workspace import stage
 
 PREVIEW_ROWS = 5
 PREVIEW_COLUMNS = (*KEY, "open", "high", "low", "close", "volume")
@@ -40,23 +41,26 @@ class Feed(Protocol):
 
 def _fetch_errors(responses: DataFrame) -> DataFrame:
     """The runs whose fetch failed: a call was refused, or the last one brought no page."""
-    refusal = "concat('Feed answered ', http_status, ': ', coalesce(body, ''))"
+    refusal = f"IF({IS_REFUSED}, concat_ws(': ', 'Feed answered ' || http_status, body), NULL)"
+    first_refusal = f"min_by({refusal}, IF({IS_REFUSED}, call_no, NULL))"
     return (
         responses.groupBy("request_id")
         .agg(
             *named(
-                refusal=f"min_by({refusal}, IF({IS_REFUSED}, call_no, NULL))",
-                ended_on_page=f"max_by({IS_PAGE}, call_no)",
+                fetch_failed=f"bool_or({IS_REFUSED}) OR NOT max_by({IS_PAGE}, call_no)",
+                fetch_error=f"coalesce({first_refusal}, 'The last call got no page')",
             )
         )
-        .where("refusal IS NOT NULL OR NOT ended_on_page")
-        .selectExpr("request_id", "coalesce(refusal, 'The last call got no page') AS fetch_error")
+        .where("fetch_failed")
     )
 
 
+def _responses_to(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    return responses.join(runnable(requests).select("request_id"), "request_id", "left_semi")
+
+
 def _fetched_rows(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    wanted = responses.join(runnable(requests).select("request_id"), "request_id", "left_semi")
-    return pages.decode(pages.answered_calls(wanted))
+    return pages.decode(pages.answered_calls(_responses_to(requests, responses)))
 
 
 def _judge(requests: DataFrame, responses: DataFrame, rows: DataFrame) -> DataFrame:
@@ -68,7 +72,7 @@ def _judge(requests: DataFrame, responses: DataFrame, rows: DataFrame) -> DataFr
         .selectExpr(
             "*",
             f"""CASE WHEN reason IS NOT NULL THEN 'invalid_request'
-                     WHEN fetch_error IS NOT NULL THEN 'fetch_failed'
+                     WHEN fetch_failed THEN 'fetch_failed'
                      WHEN failed_check = '{_READABLE.name}' THEN 'parse_failed'
                      WHEN total_rows IS NULL THEN 'empty'
                      WHEN dry_run THEN 'dry_run'
@@ -98,38 +102,35 @@ def run_outcomes(requests: DataFrame, responses: DataFrame) -> DataFrame:
     return _judge(requests, responses, _fetched_rows(requests, responses))
 
 
-def _check_then_write(
-    requests: DataFrame, responses: DataFrame, write: Callable[[DataFrame, set[str]], None]
-) -> DataFrame:
-    """Judge every run, then hand the rows of the good ones and their write modes to ``write``."""
-    with pinned(_fetched_rows(requests, responses)) as rows:
-        report = stage(_judge(requests, responses, rows), "run-report")
-        written = report.where("outcome = 'written'").select("request_id", "write_mode")
-        modes = {row.write_mode for row in written.select("write_mode").distinct().collect()}
-        if modes:
-            writes = rows.join(written, "request_id").selectExpr(
-                *quoted(CANDLE_COLUMNS), "write_mode", f"request_id AS {merge.REVISION}"
-            )
-            write(writes, modes)
-    return report
+def _checked_writes(requests: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The report on every run, and the rows of the good runs with their mode and revision.
 
+    Pages are parsed once, so the rows that are checked are the very rows that are written.
+    """
+    rows = stage(_fetched_rows(requests, responses).drop("call_no", "row_no"), "fetched-rows")
+    report = stage(_judge(requests, responses, rows), "run-report")
+    written = report.where("outcome = 'written'").select("request_id", "write_mode")
+    return report, rows.join(written, "request_id").selectExpr(
+        *quoted(CANDLE_COLUMNS), "write_mode", f"request_id AS {merge.REVISION}"
+    )
 
-def ingest(requests: DataFrame, responses: DataFrame, table: CandleTable) -> DataFrame:
+
+def ingest(requests: DataFrame, responses: DataFrame, table: CandleSink) -> DataFrame:
     """Write each good run in its own mode, as if one by one in ``request_id`` order.
 
     Returns the report, which gives each run's rows written or its error.
     """
-
-    def write(writes: DataFrame, modes: set[str]) -> None:
+    report, writes = _checked_writes(requests, responses)
+    modes = report.where("outcome = 'written'").selectExpr("collect_set(write_mode)").first()[0]
+    if modes:
         table.create()
-        if len(modes) > 1:
-            table.merge(writes, merge.apply_in_order)
-        elif APPEND in modes:
-            table.append(writes)
-        else:
-            table.upsert(writes)
-
-    return _check_then_write(requests, responses, write)
+    if modes == [APPEND]:
+        table.append(writes)
+    elif modes == [UPSERT]:
+        table.upsert(writes)
+    elif modes:
+        table.apply(writes)
+    return report
 
 
 def preview(requests: DataFrame, responses: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
@@ -138,9 +139,8 @@ def preview(requests: DataFrame, responses: DataFrame, rows: int = PREVIEW_ROWS)
     Every page is parsed, and a request that fails to fetch or parse shows nothing. No quality
     check runs.
     """
-    wanted = responses.join(runnable(requests).select("request_id"), "request_id", "left_semi")
     heads = stage(
-        pages.with_pages(pages.distinct_calls(wanted)).selectExpr(
+        pages.with_pages(pages.distinct_calls(_responses_to(requests, responses))).selectExpr(
             *quoted((*CALL, "symbol", "interval", "http_status")),
             "array_size(page) AS candles",
             f"slice(page, 1, {rows}) AS page",
@@ -148,31 +148,25 @@ def preview(requests: DataFrame, responses: DataFrame, rows: int = PREVIEW_ROWS)
         "page-heads",
     )
     failed = f"{IS_REFUSED} OR ({IS_PAGE} AND candles IS NULL)"
-    counts = (
-        heads.groupBy("request_id")
-        .agg(
-            *named(
-                fetched="sum(candles)", sound=f"max_by({IS_PAGE}, call_no) AND NOT bool_or({failed})"
-            )
-        )
-        .where("sound")
-    )
+    sound = f"max_by({IS_PAGE}, call_no) AND NOT bool_or({failed})"
+    runs = heads.groupBy("request_id").agg(*named(fetched="sum(candles)", sound=sound))
     return (
         first_rows(pages.page_candles(heads), ["request_id"], "call_no, row_no", rows)
-        .join(counts, "request_id")
+        .join(runs.where("sound"), "request_id")
         .selectExpr("request_id", "place AS row_no", "fetched", *quoted(PREVIEW_COLUMNS))
     )
 
 
 def run_request(
-    spark: SparkSession, request: Request, feed: Feed, table: CandleTable | None
+    spark: SparkSession, request: Request, feed: Feed, table: CandleSink | None
 ) -> tuple[Row, list[Row]]:
-    """Run one request. Returns its report and, for a dry run, which needs no table, its preview."""
+    """Run one request and return its report. A dry run needs no table, and adds a UTC preview."""
     requests = request.to_frame(spark)
     responses = feed.responses(requests)
     if request.dry_run:
         sample = preview(requests, responses).orderBy("row_no").select(*PREVIEW_COLUMNS)
-        return run_outcomes(requests, responses).first(), sample.collect()
+        in_utc = sample.withColumn("open_time", F.expr(utc_wall_time("open_time")))
+        return run_outcomes(requests, responses).first(), in_utc.collect()
     return ingest(requests, responses, table).first(), []
 
 
@@ -189,20 +183,18 @@ class RunQueue:
         month = by_month(utc_date("submitted_at"), "submitted_month")
         self.ledger = PartitionedTable(spark, ledger_path, REPORT_SCHEMA, [month], ["request_id"])
 
+    def pending(self, requests: DataFrame, stop_after: int | None = None) -> DataFrame:
+        """The requests that are not in the ledger, up to the id ``stop_after`` if given."""
+        if stop_after is not None:
+            requests = requests.where(f"request_id <= {stop_after:d}")
+        return requests.join(self.ledger.read().select("request_id"), "request_id", "left_anti")
+
     def resume(
         self, requests: DataFrame, responses: DataFrame, stop_after: int | None = None
     ) -> DataFrame:
-        """Run the unfinished requests, up to the id ``stop_after`` if given, and report them."""
-        pending = requests.join(self.ledger.read().select("request_id"), "request_id", "left_anti")
-        if stop_after is not None:
-            pending = pending.where(f"request_id <= {stop_after:d}")
-        report = _check_then_write(pending, responses, lambda writes, _: self._write(writes))
+        """Carry out the ``pending`` requests, record them as finished, and report them."""
+        report, writes = _checked_writes(self.pending(requests, stop_after), responses)
+        self.table.create()
+        self.table.apply(writes)
         self.ledger.append(report)
         return report
-
-    def _write(self, writes: DataFrame) -> None:
-        def apply_once(stored: DataFrame, rows: DataFrame) -> DataFrame:
-            return merge.apply_in_order(stored, merge.not_yet_applied(stored, rows))
-
-        self.table.create()
-        self.table.merge(writes, apply_once)

@@ -1,15 +1,17 @@
 """Jobs over landed responses: decoding what can be read, and archiving what is old."""
 
 import logging
+from datetime import date, datetime, time, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from chandlery.functions.clock import utc_date
+from chandlery.functions.clock import instant, utc_date
 from chandlery.functions.sql import named
 from chandlery.operators import pages
 from chandlery.schema import CALL, RESPONSE_SCHEMA
-from chandlery.sources.partitioned import PartitionedTable, Partitioning, by_month
+from chandlery.sources.folders import Folder
+from chandlery.sources.partitioned import PartitionedTable, by_day
 from chandlery.workspace import save
 
 logger = logging.getLogger(__name__)
@@ -46,37 +48,49 @@ def save_readable(responses: DataFrame, path: str) -> Decoded:
 
 
 class ResponseArchive:
-    """Raw responses in two folders: ``live``, and ``archive`` for those 90 or more days old.
+    """Raw responses by day in two folders: ``live``, and ``archive`` for those 90 days old or more.
 
-    The archive is only ever added to, so it can sit in cold storage. The live folder is replaced
-    on every run, which is how responses that have aged leave it.
+    No stored response is ever written again. A day that has aged is moved as it is, and the
+    archive is only added to, so it can sit in cold storage.
     """
 
     def __init__(self, spark: SparkSession, path: str, after_days: int = ARCHIVE_AFTER_DAYS):
-        def tier(name: str, layout: Partitioning) -> PartitionedTable:
-            return PartitionedTable(spark, f"{path}/{name}", RESPONSE_SCHEMA, [layout], ["sent_at"])
+        def tier(name: str) -> PartitionedTable:
+            days = by_day("sent_at", "sent_date")
+            return PartitionedTable(spark, f"{path}/{name}", RESPONSE_SCHEMA, [days], ["sent_at"])
 
-        self.archive = tier("archive", by_month(utc_date("sent_at"), "sent_month"))
-        self.live = tier("live", Partitioning("state", "string", "'current'"))
+        self.archive, self.live = tier("archive"), tier("live")
+        self._folder = Folder(spark, path)
         self._after_days = after_days
 
     def add(self, responses: DataFrame) -> None:
-        """File each response once. Age is counted from the day of the latest response."""
-        offered = responses.unionByName(self.live.read())
-        today = offered.selectExpr(utc_date("max(sent_at)")).first()[0]
-        if today is None:
+        """File each response once. Age is counted from the day of the latest response so far."""
+        live_days = [date.fromisoformat(day) for day in self.live.outer_partitions()]
+        latest = responses.selectExpr(utc_date("max(sent_at)")).first()[0]
+        if latest is None:
             return
-        is_old = f"datediff(DATE '{today}', {utc_date('sent_at')}) >= {self._after_days}"
-        old = offered.where(is_old)
-        archived = self.archive.read_around(old).select(*CALL)
-        self.archive.append(pages.distinct_calls(old).join(archived, list(CALL), "left_anti"))
-        self.live.replace_partitions(pages.distinct_calls(offered.where(f"NOT {is_old}")))
+        first_live_day = max([latest, *live_days]) - timedelta(self._after_days - 1)
+        for day in live_days:
+            if day < first_live_day:
+                self._move_to_archive(f"sent_date={day}")
+        cutoff = instant(datetime.combine(first_live_day, time.min))
+        for tier, belongs in ((self.archive, f"< {cutoff}"), (self.live, f">= {cutoff}")):
+            offered = responses.where(f"sent_at {belongs}")
+            filed = tier.read_around(offered).select(*CALL)
+            tier.append(pages.distinct_calls(offered).join(filed, list(CALL), "left_anti"))
 
     def manifest(self) -> DataFrame:
         """What the two folders hold for each day and symbol."""
-        archived = self.archive.read().selectExpr("*", "'archive' AS tier")
+        archived = self.archive.scan().selectExpr("*", "'archive' AS tier")
         return (
-            archived.union(self.live.read().selectExpr("*", "'live' AS tier"))
-            .groupBy(*named(sent_date=utc_date("sent_at")), "symbol", "tier")
+            archived.union(self.live.scan().selectExpr("*", "'live' AS tier"))
+            .groupBy("sent_date", "symbol", "tier")
             .agg(*named(responses="count(*)", body_bytes="coalesce(sum(octet_length(body)), 0)"))
         )
+
+    def _move_to_archive(self, day_folder: str) -> None:
+        self.archive.create()
+        # On an object store a move can be cut short. The rest then follows file by file.
+        begun = self.archive.folder.exists(day_folder)
+        for path in self.live.folder.find(f"{day_folder}/*") if begun else [day_folder]:
+            self._folder.move(f"live/{path}", f"archive/{path}")

@@ -15,9 +15,9 @@ from chandlery.operators.ordered import (
     running,
     sliding,
 )
-from chandlery.operators.requests import APPEND, UPSERT, WRITE_MODES
+from chandlery.operators.requests import APPEND, UPSERT
 from chandlery.schema import CANDLE_COLUMNS, KEY
-from chandlery.sources.candle_table import CandleTable
+from chandlery.sources.candle_sink import CandleSink, check_write_mode
 from chandlery.workspace import stage
 
 LOAD = ("load_id",)
@@ -34,13 +34,12 @@ def as_writes(loads: DataFrame) -> DataFrame:
     return loads.selectExpr(*quoted(CANDLE_COLUMNS), f"load_id AS {merge.REVISION}")
 
 
-def apply_loads(loads: DataFrame, table: CandleTable, mode: str = UPSERT) -> DataFrame:
+def apply_loads(loads: DataFrame, table: CandleSink, mode: str = UPSERT) -> DataFrame:
     """Check every load, then write the accepted ones as if one by one in ``load_id`` order.
 
     Returns each load's verdict with its ``rows_written``: all its input rows, or none.
     """
-    if mode not in WRITE_MODES:
-        raise ValueError(f"Unknown write mode {mode!r}; use one of {WRITE_MODES}")
+    check_write_mode(mode)
     judged = stage(quality.verdicts(loads, LOAD), "load-verdicts")
     writes = as_writes(quality.admitted(loads, judged, LOAD))
     table.create()

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from chandlery.functions.sql import named
+from chandlery.operators.joins import lookup_join
 from chandlery.workspace import stage
 
 _LINKS = "node string, root string"
@@ -42,13 +43,13 @@ def _least_roots(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     onward = _least_roots(links).withColumnRenamed("node", "root")
-    return links.join(onward, "root", "left").selectExpr(
+    return lookup_join(links, onward, ["root"], "left").selectExpr(
         "node", "coalesce(least_root, root) AS root"
     )
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    return links.join(_least_roots(links), "node").selectExpr(
+    return lookup_join(links, _least_roots(links), ["node"], "inner").selectExpr(
         "IF(root = least_root, node, root) AS node", "least_root AS root"
     )
 

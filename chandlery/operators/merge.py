@@ -1,17 +1,20 @@
 """What upserts and appends do to stored candles, as joins.
 
 An upsert gives every stored copy of a key all the new values, nulls too, and inserts keys that
-are not stored. It is written as a left join and an anti join rather than one full outer join,
-because Spark can broadcast the small side of those, and split a key that has many copies.
+are not stored. It is written as two left joins rather than one full outer join, because Spark
+can broadcast the small side of those, and split a key that has many copies.
 
 A ``revision`` column orders the writes of a key. It may be of any type that sorts, and a null
 revision is older than every other.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from chandlery.functions.sql import listed, named, quoted
+from chandlery.operators.joins import lookup_join
 from chandlery.operators.requests import APPEND, UPSERT
+from chandlery.operators.versions import greatest_rows
 from chandlery.schema import KEY, VALUE_COLUMNS
 
 REVISION = "revision"
@@ -19,20 +22,26 @@ REVISION = "revision"
 # Structs compare field by field, and two null fields are equal.
 VALUES = f"struct({listed(VALUE_COLUMNS)})"
 
+_IS_UPSERT = f"write_mode = '{UPSERT}'"
+_IS_APPEND = f"write_mode = '{APPEND}'"
+
 
 def newest(writes: DataFrame) -> DataFrame:
     """For each key, the write with the greatest revision. A key's revisions must all differ."""
+    if isinstance(writes.schema[REVISION].dataType, StructType):
+        return greatest_rows(writes, KEY, (REVISION, *VALUE_COLUMNS))
+    # With a plain number for a revision, Spark can hash instead of sorting.
     winners = {name: f"max_by(`{name}`, {REVISION})" for name in VALUE_COLUMNS}
     return writes.groupBy(*KEY).agg(*named(**winners, revision=f"max({REVISION})"))
 
 
 def _overwrite(stored: DataFrame, source: DataFrame) -> DataFrame:
-    replaced = [name for name in stored.columns if name not in KEY]
-    wins = "incoming IS NOT NULL"
-    if REVISION in replaced:
+    replaced, wins = VALUE_COLUMNS, "incoming IS NOT NULL"
+    if REVISION in stored.columns:
+        replaced = (*replaced, REVISION)
         wins += f" AND ({REVISION} IS NULL OR incoming.{REVISION} >= {REVISION})"
     incoming = source.selectExpr(*quoted(KEY), f"struct({listed(replaced)}) AS incoming")
-    return stored.join(incoming, list(KEY), "left").selectExpr(
+    return lookup_join(stored, incoming, KEY, "left").selectExpr(
         *(
             f"IF({wins}, incoming.`{name}`, `{name}`) AS `{name}`"
             if name in replaced
@@ -42,58 +51,60 @@ def _overwrite(stored: DataFrame, source: DataFrame) -> DataFrame:
     )
 
 
-def _not_stored(source: DataFrame, stored: DataFrame) -> DataFrame:
-    stored_keys = stored.select(*KEY).distinct()
-    return source.join(stored_keys, list(KEY), "left_anti").selectExpr(*quoted(stored.columns))
-
-
 def upsert(stored: DataFrame, source: DataFrame) -> DataFrame:
     """The stored rows after upserting a source that has each key once.
 
     If the stored rows have revisions, a source row does not replace a newer one.
     """
-    return _overwrite(stored, source).union(_not_stored(source, stored))
+    inserted = source.join(stored.select(*KEY).distinct(), list(KEY), "left_anti")
+    return _overwrite(stored, source).union(inserted.selectExpr(*quoted(stored.columns)))
 
 
-def apply_in_order(stored: DataFrame, writes: DataFrame) -> DataFrame:
-    """The stored rows after any mix of appends and upserts, taken in ``revision`` order.
+def net_changes(writes: DataFrame) -> DataFrame:
+    """What any mix of appends and upserts adds up to when taken in ``revision`` order.
 
-    No loop over the writes is needed. A key's last upsert overwrites all that was stored or
-    appended before it, and an upsert adds a row only if it is the first to bring its key.
+    No loop over the writes is needed. Of a key's upserts only the last remains, and it also
+    overwrites what was appended before it. ``added_by`` is the revision that would add a change
+    as a new row. For an upsert it is null if an append brought the key first.
     """
-    is_upsert = f"write_mode = '{UPSERT}'"
-    upsert_revision = f"IF({is_upsert}, {REVISION}, NULL)"
+    upsert_revision = f"IF({_IS_UPSERT}, {REVISION}, NULL)"
     last_upserts = (
         writes.groupBy(*KEY)
         .agg(
             *named(
                 **{name: f"max_by(`{name}`, {upsert_revision})" for name in VALUE_COLUMNS},
-                upserted_first=f"min_by({is_upsert}, {REVISION})",
+                added_by=f"IF(min_by({_IS_UPSERT}, {REVISION}), min({REVISION}), NULL)",
                 revision=f"max({upsert_revision})",
             )
         )
         .where(f"{REVISION} IS NOT NULL")
+        .selectExpr("*", f"'{UPSERT}' AS write_mode")
+    )
+    appended = writes.where(_IS_APPEND).selectExpr(
+        *quoted((*KEY, *VALUE_COLUMNS)), f"{REVISION} AS added_by", REVISION, "write_mode"
     )
-    appended = writes.where(f"write_mode = '{APPEND}'").select(*KEY, *VALUE_COLUMNS, REVISION)
-    present = stored.unionByName(appended, allowMissingColumns=True)
-    inserted = _not_stored(last_upserts.where("upserted_first"), stored)
-    return _overwrite(present, last_upserts).selectExpr(*quoted(stored.columns)).union(inserted)
+    return last_upserts.unionByName(_overwrite(appended, last_upserts))
 
 
-def not_yet_applied(stored: DataFrame, writes: DataFrame) -> DataFrame:
-    """The writes that are newer than every stored copy of their key."""
-    applied = stored.groupBy(*KEY).agg(*named(applied=f"max({REVISION})"))
-    return (
-        writes.join(applied, list(KEY), "left")
-        .where(f"applied IS NULL OR {REVISION} > applied")
-        .drop("applied")
+def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored rows after ``net_changes``.
+
+    If the stored rows have revisions, an append that is not newer than every stored copy of its
+    key has been made before and is left out. Changes can then be applied again without harm.
+    """
+    applied = f"max({REVISION})" if REVISION in stored.columns else "NULL"
+    stored_keys = stored.groupBy(*KEY).agg(*named(copies="count(*)", applied=applied))
+    added = lookup_join(changes.where("added_by IS NOT NULL"), stored_keys, KEY, "left").where(
+        f"copies IS NULL OR ({_IS_APPEND} AND (applied IS NULL OR added_by > applied))"
     )
+    overwritten = _overwrite(stored, changes.where(_IS_UPSERT))
+    return overwritten.union(added.selectExpr(*quoted(stored.columns)))
 
 
 def compare_with_stored(source: DataFrame, stored: DataFrame, tag: str) -> DataFrame:
     """For each source key: its ``tag``, its ``stored_copies`` and the ``differing_copies``."""
     offered = source.selectExpr(*quoted(KEY), tag, f"{VALUES} AS offered")
-    matched = stored.join(offered, list(KEY)).selectExpr(
+    matched = lookup_join(stored, offered, KEY, "inner").selectExpr(
         *quoted(KEY), tag, f"offered != {VALUES} AS differs"
     )
     return (

@@ -31,28 +31,33 @@ def answered_calls(responses: DataFrame) -> DataFrame:
     return distinct_calls(responses.where(IS_PAGE))
 
 
+def _explode(calls: DataFrame, page: str, keep: Sequence[str] = ()) -> DataFrame:
+    carried = quoted((*CALL, *SERIES, *keep))
+    return (
+        calls.selectExpr(*carried, f"{once(page)} AS page")
+        .where("page IS NULL OR size(page) > 0")
+        .selectExpr(*carried, "posexplode_outer(page) AS (place, cells)")
+        .selectExpr(*carried, "coalesce(place + 1, 0) AS row_no", "cells")
+    )
+
+
 def split_rows(calls: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row for each wire row: its place ``row_no``, from 1, and its texts as ``cells``.
 
     An empty page gives no row. A malformed body gives one, with ``row_no`` 0 and null ``cells``,
     so that it cannot vanish unnoticed.
     """
-    carried = quoted((*CALL, *SERIES, *keep))
-    rows = f"coalesce({wire.page_rows('body')}, array(NULL))"
-    return calls.selectExpr(*carried, f"posexplode({rows}) AS (place, cells)").selectExpr(
-        *carried, "IF(cells IS NULL, 0, place + 1) AS row_no", "cells"
-    )
+    return _explode(calls, wire.page_rows("body"), keep)
 
 
-def type_rows(rows: DataFrame) -> DataFrame:
-    """Name and type the result of ``split_rows``. The values of a ``malformed`` row are void."""
-    malformed = f"{wire.first_misfit('cells')} IS NOT NULL AS malformed"
-    return rows.selectExpr(*CALL, "row_no", *_CANDLE, malformed)
+def checked_rows(calls: DataFrame) -> DataFrame:
+    """Like ``split_rows``, but the ``cells`` of a malformed wire row are null as well."""
+    return _explode(calls, wire.checked_rows("body"))
 
 
 def decode(calls: DataFrame) -> DataFrame:
-    """Every wire row of the calls as a candle, with the ``malformed`` ones marked."""
-    return type_rows(split_rows(calls))
+    """Every wire row of the calls as a candle. A ``malformed`` one has only nulls for values."""
+    return checked_rows(calls).selectExpr(*CALL, "row_no", *_CANDLE, "cells IS NULL AS malformed")
 
 
 def readable(decoded: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.functions.sql import listed, named, quoted
+from chandlery.functions.sql import listed, named, quoted, text_literal
+from chandlery.operators.joins import lookup_join
 from chandlery.schema import KEY, REQUIRED_COLUMNS
 
 
@@ -37,8 +38,8 @@ class Check:
 def row_check(name: str, broken_when: str, complaint: str = "rows break the rule") -> Check:
     """A check that counts the rows meeting a SQL condition."""
     counter = f"{name}_rows"
-    text = complaint.replace("\\", "\\\\").replace("'", "\\'")
-    return Check(name, {counter: broken_when}, f"`{counter}`", f"concat(`{counter}`, ' {text}')")
+    message = f"concat(`{counter}`, ' ', {text_literal(complaint)})"
+    return Check(name, {counter: broken_when}, f"`{counter}`", message)
 
 
 def null_check(name: str, columns: Sequence[str]) -> Check:
@@ -129,7 +130,9 @@ def measure(
 
 def _result(check: Check, check_no: int) -> str:
     return f"""struct(
-        {check_no} AS check_no, '{check.name}' AS check_name, {check.violations} AS violations,
+        {check_no} AS check_no,
+        {text_literal(check.name)} AS check_name,
+        {check.violations} AS violations,
         IF({check.violations} > 0, {check.message}, NULL) AS message)"""
 
 
@@ -172,7 +175,7 @@ def verdicts(
 
 def admitted(rows: DataFrame, judged: DataFrame, by: Sequence[str]) -> DataFrame:
     """The rows of the batches that ``verdicts`` accepted."""
-    return rows.join(judged.where("NOT accepted").select(*by), list(by), "left_anti")
+    return lookup_join(rows, judged.where("NOT accepted").select(*by), by, "left_anti")
 
 
 def check_batch(rows: DataFrame, checks: Sequence[Check] = LOAD_CHECKS) -> QualityReport:

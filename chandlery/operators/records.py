@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from chandlery.functions.clock import ISO_DAY, from_epoch_ms, utc_date
 from chandlery.functions.json_text import END_MARK, parse_whole, to_finite, to_integer
-from chandlery.functions.sql import matches, once, quoted
+from chandlery.functions.sql import let, matches, once, quoted
 from chandlery.schema import CANDLE_COLUMNS, CANDLE_TYPES, REQUIRED_COLUMNS
 
 _ISO_INSTANT = (
@@ -38,7 +38,7 @@ def _typed(name: str) -> str:
     if kind == "int":
         return to_integer(text, kind)
     if kind == "double":
-        return to_finite(f"coalesce({string}, {text})")
+        return let("digits", f"coalesce({string}, {text})", to_finite("digits"))
     written = f"IF({matches(string, _ISO_INSTANT)}, try_cast({string} AS timestamp_ltz), NULL)"
     return from_epoch_ms(f"coalesce({to_integer(text, 'bigint')}, unix_millis({written}))")
 

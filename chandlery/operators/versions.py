@@ -20,9 +20,12 @@ RANKING = ("volume", *(name for name in VALUE_COLUMNS if name != "volume"))
 
 def greatest_rows(rows: DataFrame, by: Sequence[str], ranking: Sequence[str]) -> DataFrame:
     """For each group, the ``ranking`` columns of the row that is greatest by them, nulls lowest."""
+    # Spark sorts by the grouping columns here, and a time tells rows apart sooner than a name.
+    groups = rows.groupBy(*sorted(by, key=lambda name: name != "open_time"))
     if len(ranking) == 1:
-        return rows.groupBy(*by).agg(*named(**{ranking[0]: f"max({listed(ranking)})"}))
-    best = rows.groupBy(*by).agg(*named(best=f"max(struct({listed(ranking)}))"))
+        best = groups.agg(*named(best=f"max({listed(ranking)})"))
+        return best.selectExpr(*quoted(by), f"best AS {listed(ranking)}")
+    best = groups.agg(*named(best=f"max(struct({listed(ranking)}))"))
     return best.selectExpr(*quoted(by), "best.*")
 
 

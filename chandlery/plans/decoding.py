@@ -63,11 +63,8 @@ def project_storage_row(spark: SparkSession, data_dir: str) -> DataFrame:
         else f"cells[{position}] AS {name}"
         for position, name in enumerate(wire.WIRE_FIELDS)
     )
-    return records.to_storage_rows(
-        pages.split_rows(_answered_calls(spark, data_dir))
-        .where(f"{wire.first_misfit('cells')} IS NULL")
-        .selectExpr(*fields, *quoted(SERIES))
-    )
+    rows = pages.checked_rows(_answered_calls(spark, data_dir)).where("cells IS NOT NULL")
+    return records.to_storage_rows(rows.selectExpr(*fields, *quoted(SERIES)))
 
 
 def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:

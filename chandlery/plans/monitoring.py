@@ -47,7 +47,7 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest date ranges that would repair all incomplete days, written as requests."""
     requests = completeness.as_requests(completeness.backfill_ranges(CANDLES.read(spark, data_dir)))
-    return save(requests, f"{new_folder(spark, 'backfill')}/{REQUESTS.name}.parquet").selectExpr(
+    return save(requests, REQUESTS.path_in(new_folder(spark, "backfill"))).selectExpr(
         *quoted(SERIES),
         "date(start_date) AS start_date",
         "date(end_date) AS end_date",

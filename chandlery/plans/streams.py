@@ -2,61 +2,57 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chandlery.sources.datasets import CANDLES, LOADS, REQUESTS, RESPONSES
+from chandlery.sources.datasets import CANDLES
 from chandlery.streaming.ingestion import LateCorrections, PageDelivery, PageIngestion
 from chandlery.streaming.monitors import FeedIncidents, QualityMonitor, StalledRequests
-from chandlery.streaming.replay import History, replay
+from chandlery.streaming.replay import replay
 from chandlery.streaming.series import HourlyRollup, LatestCandles, OpenGaps
 from chandlery.workspace import new_folder
 
-_LOADS = History(LOADS, "load_id")
-_REQUESTS = History(REQUESTS, "unix_millis(submitted_at)")
-_RESPONSES = History(RESPONSES, "unix_millis(sent_at)")
-
 
 def stream_paged_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed pages as typed candles, each page delivered exactly once."""
-    return replay(PageDelivery(spark, new_folder(spark, "page-delivery")), data_dir, _RESPONSES)
+    return replay(PageDelivery(spark, new_folder(spark, "page-delivery")), data_dir)
 
 
 def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new table into which each landed page that passes the checks was upserted."""
-    return replay(PageIngestion(spark, new_folder(spark, "page-ingestion")), data_dir, _RESPONSES)
+    return replay(PageIngestion(spark, new_folder(spark, "page-ingestion")), data_dir)
 
 
 def stream_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table, kept current by a stream of loads that may correct candles of any age."""
     job = LateCorrections(spark, new_folder(spark, "late-corrections"))
     job.table.append(CANDLES.read(spark, data_dir))
-    return replay(job, data_dir, _LOADS)
+    return replay(job, data_dir)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of incoming loads, hour by hour."""
-    return replay(QualityMonitor(spark, new_folder(spark, "quality-monitor")), data_dir, _LOADS)
+    return replay(QualityMonitor(spark, new_folder(spark, "quality-monitor")), data_dir)
 
 
 def stream_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly candles from one-minute loads, revised whenever a minute is corrected."""
-    return replay(HourlyRollup(spark, new_folder(spark, "hourly-rollup")), data_dir, _LOADS)
+    return replay(HourlyRollup(spark, new_folder(spark, "hourly-rollup")), data_dir)
 
 
 def stream_latest_candle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest loaded candle of every series."""
-    return replay(LatestCandles(spark, new_folder(spark, "latest-candles")), data_dir, _LOADS)
+    return replay(LatestCandles(spark, new_folder(spark, "latest-candles")), data_dir)
 
 
 def stream_open_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes that all loads so far have left in each series."""
-    return replay(OpenGaps(spark, new_folder(spark, "open-gaps")), data_dir, _LOADS)
+    return replay(OpenGaps(spark, new_folder(spark, "open-gaps")), data_dir)
 
 
 def stream_feed_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed feed calls, grouped into incidents for each symbol."""
-    return replay(FeedIncidents(spark, new_folder(spark, "feed-incidents")), data_dir, _RESPONSES)
+    return replay(FeedIncidents(spark, new_folder(spark, "feed-incidents")), data_dir)
 
 
 def stream_stalled_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid request, and whether it went ten minutes without a page."""
     job = StalledRequests(spark, new_folder(spark, "stalled-requests"))
-    return replay(job, data_dir, _REQUESTS, _RESPONSES)
+    return replay(job, data_dir)

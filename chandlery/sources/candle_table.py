@@ -6,7 +6,10 @@ comes back exactly as it was written, even if it is all digits or cannot be a fo
 
 import hashlib
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +18,16 @@ from chandlery.functions.clock import as_utc, instant
 from chandlery.functions.sql import listed, matches, named, quoted
 from chandlery.operators import merge
 from chandlery.operators.merge import REVISION
-from chandlery.operators.quality import UNIQUE_KEYS, gate
 from chandlery.operators.records import to_storage_rows
-from chandlery.operators.requests import APPEND, UPSERT, WRITE_MODES
 from chandlery.schema import CANDLE_COLUMNS, CANDLE_SCHEMA
-from chandlery.sources.partitioned import PartitionedTable, Partitioning, by_day
+from chandlery.sources.candle_sink import CandleSink, create_namespace_of
+from chandlery.sources.partitioned import (
+    MAX_NAMED_PARTITIONS,
+    Combine,
+    PartitionedTable,
+    Partitioning,
+    by_day,
+)
 from chandlery.workspace import pinned
 
 # Such a symbol names its own folder. Any other, be it empty, long or lower-case, uses its digest.
@@ -41,7 +49,7 @@ def _symbol_dir(symbol: str) -> str:
     return "x-" + hashlib.md5(symbol.encode(), usedforsecurity=False).hexdigest()
 
 
-class CandleTable(PartitionedTable):
+class CandleTable(PartitionedTable, CandleSink):
     """Candles at a path, which may also be registered under a ``name`` like ``market.candles``."""
 
     def __init__(
@@ -53,17 +61,17 @@ class CandleTable(PartitionedTable):
     def create(self) -> None:
         """Create the table, and its namespace, if missing. An existing table keeps its rows."""
         super().create()
-        if self.name is None:
+        if self.name is None or self.spark.catalog.tableExists(self.name):
             return
-        namespace = self.name.rpartition(".")[0]
-        if namespace:
-            self.spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(?)", [namespace])
+        create_namespace_of(self.spark, self.name)
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.stored_schema})
                 USING parquet OPTIONS (compression 'snappy')
                 PARTITIONED BY ({listed(self.partition_names)}) LOCATION :path""",
             {"name": self.name, "path": self.folder.path},
         )
+        if self.outer_partitions():
+            self.spark.catalog.recoverPartitions(self.name)
 
     def read(self) -> DataFrame:
         """Every stored candle."""
@@ -75,7 +83,7 @@ class CandleTable(PartitionedTable):
         Only the folders of that symbol and those days are opened.
         """
         first, last = as_utc(start).date(), (as_utc(end) - timedelta.resolution).date()
-        stored_days = (date.fromisoformat(f.split("=")[1]) for f in self.folder.find("open_date=*"))
+        stored_days = map(date.fromisoformat, self.outer_partitions())
         wanted = [(day, _symbol_dir(symbol)) for day in stored_days if first <= day <= last]
         return (
             self.scan_partitions(wanted)
@@ -98,34 +106,44 @@ class CandleTable(PartitionedTable):
             )
         )
 
+    def append(self, rows: DataFrame) -> None:
+        with self._registering(rows):
+            super().append(rows)
+
+    def merge(self, rows: DataFrame, combine: Combine) -> None:
+        with pinned(rows), self._registering(rows):
+            super().merge(rows, combine)
+
     def upsert(self, writes: DataFrame) -> None:
-        """Upsert rows that carry a ``revision``; of several for one key, the greatest wins."""
         self.merge(merge.newest(writes), merge.upsert)
 
-    def write(self, candles: DataFrame, mode: str = UPSERT) -> int:
-        """Append or upsert one batch, creating the table first if need be.
-
-        Returns the number of input rows, whether or not they changed anything. An upsert raises
-        ``QualityError`` if the batch has a key twice.
-        """
-        if mode not in WRITE_MODES:
-            raise ValueError(f"Unknown write mode {mode!r}; use one of {WRITE_MODES}")
-        self.create()
-        with pinned(self._conform(candles)) as batch:
-            row_count = batch.count()
-            if mode == APPEND:
-                self.append(batch)
-            else:
-                self.merge(gate(batch, [UNIQUE_KEYS]), merge.upsert)
-        return row_count
+    def apply(self, writes: DataFrame) -> None:
+        self.merge(merge.net_changes(writes), merge.apply_changes)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return to_storage_rows(rows)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        super()._write(rows, mode)
-        if self.name is not None:
+    @contextmanager
+    def _registering(self, rows: DataFrame) -> Iterator[None]:
+        """Tell the catalog about the partitions of rows, once the block has written them.
+
+        Only a first or very large write makes the catalog search the whole folder.
+        """
+        if self.name is None:
+            yield
+            return
+        touched = None
+        if self.outer_partitions():
+            touched = self.partitions_of(rows).take(MAX_NAMED_PARTITIONS + 1)
+        yield
+        if touched is None or len(touched) > MAX_NAMED_PARTITIONS:
             self.spark.catalog.recoverPartitions(self.name)
+        elif touched:
+            specs = " ".join(
+                f"PARTITION (open_date = '{day}', symbol_dir = '{folder}')"
+                for day, folder in touched
+            )
+            self.spark.sql(f"ALTER TABLE IDENTIFIER(?) ADD IF NOT EXISTS {specs}", [self.name])
 
 
 class RevisedCandleTable(CandleTable):
@@ -141,6 +159,16 @@ class RevisedCandleTable(CandleTable):
         super().__init__(spark, path, name, f"{CANDLE_SCHEMA}, {REVISION} {revision_type}")
         self._revision_type = revision_type
 
+    @classmethod
+    def found_at(cls, spark: SparkSession, path: str) -> Self | None:
+        """The table at a path if its files have revisions, and otherwise None."""
+        plain = CandleTable(spark, path)
+        for day in plain.outer_partitions():
+            for file in plain.folder.find(f"open_date={day}/*/*.parquet"):
+                kinds = dict(spark.read.parquet(f"{plain.folder.path}/{file}").dtypes)
+                return cls(spark, path, None, kinds[REVISION]) if REVISION in kinds else None
+        return None
+
     def read_revised(self) -> DataFrame:
         """Every stored candle with its revision."""
         return self.scan().selectExpr(*quoted(self.columns))

@@ -14,9 +14,17 @@ class Dataset:
     name: str
     schema: str
 
+    def path_in(self, data_dir: str) -> str:
+        """Where a data folder keeps the dataset."""
+        return f"{data_dir}/{self.name}.parquet"
+
+    def at(self, spark: SparkSession, path: str) -> DataFrame:
+        """All rows of a Parquet file or folder that has the dataset's columns."""
+        return spark.read.schema(self.schema).parquet(path)
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """All rows of the dataset in a data folder."""
-        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
+        return self.at(spark, self.path_in(data_dir))
 
     def stream(
         self, spark: SparkSession, landing: str, max_batch_bytes: int | None = None

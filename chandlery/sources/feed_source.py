@@ -29,7 +29,14 @@ from chandlery.functions.intervals import INTERVAL_MS, LABELS
 from chandlery.operators.pages import page_candles, with_pages
 from chandlery.operators.requests import DEFAULT_INTERVAL, DEFAULT_SYMBOL
 from chandlery.protocol import MAX_PAGE_SIZE, STATUS_OK, TIMEOUT_S
-from chandlery.sources.feed_client import Clock, HttpTransport, PageQuery, Pager, Transport
+from chandlery.sources.feed_client import (
+    DEFAULT_LANES,
+    Clock,
+    HttpTransport,
+    PageQuery,
+    Pager,
+    Transport,
+)
 
 _LONGEST_MONTH_MS = 31 * DAY_MS
 
@@ -56,7 +63,7 @@ class _RangeReader(DataSourceReader):
         self.symbols = options.get("symbol", DEFAULT_SYMBOL).upper().split(",")
         self.interval = options.get("interval", DEFAULT_INTERVAL)
         self.page_size = int(options.get("batch_size", MAX_PAGE_SIZE))
-        self.lanes = int(options.get("lanes", 8))
+        self.lanes = int(options.get("lanes", DEFAULT_LANES))
         self.start_ms = _midnight_ms(options["start_date"])
         self.end_ms = LAST_EPOCH_MS
         if "end_date" in options:

@@ -23,6 +23,10 @@ class Folder:
         """Whether the folder, or a path below it, is there."""
         return self._files.exists(self._at(relative))
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._files.getContentSummary(self._at("")).getLength()
+
     def find(self, pattern: str) -> list[str]:
         """The paths that match a glob, relative to the folder."""
         found = self._files.globStatus(self._at(pattern)) or []

@@ -24,6 +24,19 @@ _WRITE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "dynamic",
+    "maxRecordsPerFile": MAX_ROWS_PER_FILE,
+    "compression": "snappy",
+    # On a mounted disk, Hadoop would put a checksum file beside each file. Parquet has its own.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 class Partitioning(NamedTuple):
     """One level of folders. ``value`` is SQL over a row, and must be safe as a folder name."""
@@ -84,16 +97,27 @@ class PartitionedTable:
         """Every row."""
         return self.scan().drop(*self.partition_names)
 
+    def partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The partition values of the given rows, each once."""
+        return self._with_partitions(rows).select(*self.partition_names).distinct()
+
     def read_around(self, rows: DataFrame) -> DataFrame:
         """All stored rows of the partitions in which the given rows belong."""
         names = self.partition_names
-        touched = self._with_partitions(rows).select(*names).distinct()
+        if not self.outer_partitions():
+            return self._nothing.drop(*names)
+        touched = self.partitions_of(rows)
         listed = touched.take(MAX_NAMED_PARTITIONS + 1)
         if len(listed) <= MAX_NAMED_PARTITIONS:
             return self.scan_partitions(listed).drop(*names)
         outermost = touched.select(names[0]).distinct().collect()
         return self.scan_partitions(outermost).join(touched, names, "left_semi").drop(*names)
 
+    def outer_partitions(self) -> list[str]:
+        """The values of the first partition column that have a folder, as text."""
+        prefix = f"{self.partition_names[0]}="
+        return [folder.removeprefix(prefix) for folder in self.folder.find(f"{prefix}*")]
+
     def scan_partitions(self, partitions: Iterable[Sequence]) -> DataFrame:
         """The rows under the given partition values. No other partition's files are listed."""
         children = defaultdict(list)
@@ -116,7 +140,7 @@ class PartitionedTable:
         """Make the rows the whole content of the partitions they belong in."""
         self._write(rows, "overwrite")
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def merge(self, rows: DataFrame, combine: Combine) -> None:
         """Replace the partitions that the rows belong in by ``combine(stored, rows)``."""
         with pinned(rows):
             self.replace_partitions(combine(self.read_around(rows), rows))
@@ -135,7 +159,7 @@ class PartitionedTable:
         root = self.folder.path
         reader = self.spark.read.schema(self.stored_schema).option("basePath", root)
         tasks = str(self.spark.sparkContext.defaultParallelism)
-        with settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+        with settings(self.spark, {_LISTING_TASKS: tasks}):
             return reader.parquet(*(f"{root}/{folder}" for folder in folders))
 
     def _with_partitions(self, rows: DataFrame) -> DataFrame:
@@ -155,7 +179,6 @@ class PartitionedTable:
                 self._with_partitions(self._conform(rows))
                 .hint("rebalance", *names)
                 .sortWithinPartitions(*names, *self._sort_by)
-                .write.option("partitionOverwriteMode", "dynamic")
-                .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-                .parquet(self.folder.path, mode=mode, partitionBy=names, compression="snappy")
+                .write.options(**_WRITE_OPTIONS)
+                .parquet(self.folder.path, mode=mode, partitionBy=names)
             )

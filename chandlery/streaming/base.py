@@ -1,10 +1,12 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from chandlery.sources.datasets import Dataset
 from chandlery.sources.folders import Folder
 from chandlery.workspace import PARQUET_SETTINGS, settings
 
@@ -15,13 +17,23 @@ class StreamJob(ABC):
     Spark repeats a batch that was cut short, so ``apply`` must be safe to run twice.
     """
 
-    query_settings: dict[str, str] = {}
+    inputs: tuple[Dataset, ...]
+    query_settings: Mapping[str, str] = {}
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
+    def streams(
+        self, landings: Sequence[str], max_batch_bytes: int | None = None
+    ) -> list[DataFrame]:
+        """The job's ``inputs``, each as the stream of files that arrive in its landing folder."""
+        return [
+            dataset.stream(self.spark, landing, max_batch_bytes)
+            for dataset, landing in zip(self.inputs, landings, strict=True)
+        ]
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs as a streaming plan."""
         return stream
@@ -52,7 +64,7 @@ class StreamJob(ABC):
 
 
 class BatchLog:
-    """A folder that only grows, by one subfolder for each batch. A repeated batch replaces its own."""
+    """A folder that grows by one subfolder for each batch. A repeated batch replaces its own."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark

@@ -8,6 +8,7 @@ from chandlery.operators import pages, quality
 from chandlery.operators.merge import REVISION
 from chandlery.schema import CALL, CANDLE_COLUMNS, CANDLE_SCHEMA, LOAD_SCHEMA, RESPONSE_SCHEMA
 from chandlery.sources.candle_table import RevisedCandleTable
+from chandlery.sources.datasets import LOADS, RESPONSES
 from chandlery.streaming.base import BatchLog, StreamJob
 from chandlery.workspace import pinned
 
@@ -19,6 +20,8 @@ class PageDelivery(StreamJob):
     A response with anything malformed in it is set aside whole.
     """
 
+    inputs = (RESPONSES,)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         delivered = f"request_id bigint, call_no int, row_no int, {CANDLE_SCHEMA}"
@@ -43,6 +46,8 @@ class PageIngestion(StreamJob):
     A candle's revision is its call, so a late or repeated page cannot undo a newer one.
     """
 
+    inputs = (RESPONSES,)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = RevisedCandleTable(
@@ -77,6 +82,8 @@ class LateCorrections(StreamJob):
     A candle's revision is its ``load_id``, so the latest load wins even if it arrived first.
     """
 
+    inputs = (LOADS,)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = RevisedCandleTable(spark, f"{folder}/candles")

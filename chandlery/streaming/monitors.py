@@ -10,6 +10,7 @@ from chandlery.operators.pages import distinct_calls
 from chandlery.operators.requests import runnable
 from chandlery.protocol import IS_PAGE, IS_THROTTLED, IS_TIMEOUT
 from chandlery.schema import CALL
+from chandlery.sources.datasets import LOADS, REQUESTS, RESPONSES
 from chandlery.sources.partitioned import PartitionedTable, Partitioning, by_bucket, by_month
 from chandlery.streaming.base import StreamJob
 
@@ -27,6 +28,7 @@ _WATCHED_CHECKS = {
 class QualityMonitor(StreamJob):
     """For each hour of ``loaded_at``, the rows that came in and those that break a row check."""
 
+    inputs = (LOADS,)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -61,6 +63,7 @@ class FeedIncidents(StreamJob):
     A late failure may join two incidents into one, so each batch writes the full list.
     """
 
+    inputs = (RESPONSES,)
     output_mode = "complete"
     # Each task merges its own failures first, so an outage of one symbol is not shuffled whole.
     query_settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
@@ -105,6 +108,8 @@ class StalledRequests(StreamJob):
     in the table only until its request arrives, and from then on a request is one row.
     """
 
+    inputs = (REQUESTS, RESPONSES)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = PartitionedTable(

@@ -1,37 +1,43 @@
 """Feeding stored history through a streaming job, to build its tables from scratch."""
 
-from typing import NamedTuple
+import math
 
 from pyspark.sql import DataFrame
 
 from chandlery.operators.splits import cut_points, part_no
-from chandlery.sources.datasets import Dataset
+from chandlery.sources.datasets import LOADS, REQUESTS, RESPONSES
 from chandlery.sources.folders import Folder
 from chandlery.streaming.base import StreamJob
 from chandlery.workspace import PARQUET_SETTINGS, new_folder, settings
 
-DELIVERIES = 3
+FEWEST_DELIVERIES = 3
+DELIVERY_BYTES_PER_CORE = 128 * 1024 * 1024
 
+# The order in which each dataset's rows once came, as integer SQL. Equal values arrive together.
+_ARRIVAL = {
+    LOADS: "load_id",
+    REQUESTS: "unix_millis(submitted_at)",
+    RESPONSES: "unix_millis(sent_at)",
+}
 
-class History(NamedTuple):
-    """A dataset to replay. ``arrival`` is integer SQL for the order in which its rows come."""
 
-    dataset: Dataset
-    arrival: str
+def _delivery_count(job: StreamJob, data_dir: str) -> int:
+    total = sum(Folder(job.spark, dataset.path_in(data_dir)).size() for dataset in job.inputs)
+    limit = DELIVERY_BYTES_PER_CORE * job.spark.sparkContext.defaultParallelism
+    return max(FEWEST_DELIVERIES, math.ceil(total / limit))
 
 
-def replay(
-    job: StreamJob, data_dir: str, *inputs: History, deliveries: int = DELIVERIES
-) -> DataFrame:
-    """Land the inputs, whole and unchanged, in several deliveries, and return the job's result.
+def replay(job: StreamJob, data_dir: str) -> DataFrame:
+    """Land the job's inputs, whole and unchanged, in several deliveries, and return its result.
 
-    The job catches up and stops after each delivery, and resumes from its saved progress for the
-    next, just as it does when a scheduler starts it from time to time.
+    A longer history makes more deliveries, not larger ones. The job catches up and stops after
+    each, and resumes from its saved progress for the next, just as it does when a scheduler
+    starts it from time to time.
     """
-    spark = job.spark
+    spark, deliveries = job.spark, _delivery_count(job, data_dir)
     area = Folder(spark, new_folder(spark, "replay"))
-    for dataset, arrival in inputs:
-        rows = dataset.read(spark, data_dir)
+    for dataset in job.inputs:
+        rows, arrival = dataset.read(spark, data_dir), _ARRIVAL[dataset]
         delivery = part_no(arrival, cut_points(rows, arrival, deliveries))
         with settings(spark, PARQUET_SETTINGS):
             rows.selectExpr("*", f"{delivery} AS delivery").write.parquet(
@@ -39,7 +45,7 @@ def replay(
             )
         area.create(f"landed/{dataset.name}")
 
-    streams = [dataset.stream(spark, f"{area.path}/landed/{dataset.name}") for dataset, _ in inputs]
+    streams = job.streams([f"{area.path}/landed/{dataset.name}" for dataset in job.inputs])
     # A stream cannot merge small shuffle partitions, and commits state files for every one.
     one_for_each_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     for delivery in range(deliveries):

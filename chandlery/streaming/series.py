@@ -9,6 +9,7 @@ from chandlery.operators import coverage
 from chandlery.operators.quality import IS_COMPLETE
 from chandlery.operators.versions import RANKING, greatest_rows, last_loaded
 from chandlery.schema import CANDLE_SCHEMA, KEY, LOAD_SCHEMA, SERIES
+from chandlery.sources.datasets import LOADS
 from chandlery.sources.partitioned import PartitionedTable, by_bucket, by_day
 from chandlery.streaming.base import StreamJob
 from chandlery.workspace import pinned
@@ -22,6 +23,8 @@ class HourlyRollup(StreamJob):
     That takes the current version of every minute, which is kept in a table of its own.
     """
 
+    inputs = (LOADS,)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.minutes = PartitionedTable(
@@ -55,6 +58,8 @@ class HourlyRollup(StreamJob):
 class LatestCandles(StreamJob):
     """The newest candle of every series. A backfill never displaces it, but a correction does."""
 
+    inputs = (LOADS,)
+
     def __init__(self, spark: SparkSession, folder: str, buckets: int = SYMBOL_BUCKETS):
         super().__init__(spark, folder)
         self.table = PartitionedTable(
@@ -84,6 +89,8 @@ class OpenGaps(StreamJob):
     with the candles.
     """
 
+    inputs = (LOADS,)
+
     def __init__(self, spark: SparkSession, folder: str, buckets: int = SYMBOL_BUCKETS):
         super().__init__(spark, folder)
         self.outline = PartitionedTable(

@@ -57,14 +57,8 @@ def forecast_range(candles: DataFrame, cutoff: datetime) -> DataFrame:
         f"OVER ({{window}} ROWS BETWEEN {hours} PRECEDING AND 1 PRECEDING)"
         for hours in RANGE_MEMORIES
     }
-    cases = sliding(
-        ranges,
-        series_order(),
-        before=max(RANGE_MEMORIES),
-        follows="lag(open_time) OVER ({window}) + INTERVAL 1 HOUR = open_time",
-        previous_range="lag(actual_range) OVER ({window})",
-        **means,
-    ).where("follows")
+    with_means = sliding(ranges, series_order(), before=max(RANGE_MEMORIES), **means)
+    cases = with_hour_before(with_means, ranges, previous_range="actual_range")
     training, scoring = _split(cases, cutoff)
     forecast = "previous_range"
     if not training.isEmpty():
@@ -82,20 +76,20 @@ def forecast_range(candles: DataFrame, cutoff: datetime) -> DataFrame:
 def predict_direction(candles: DataFrame, cutoff: datetime) -> DataFrame:
     """The chance of a higher close, by a logistic regression on the last hour's buyers' share.
 
-    With nothing to learn from, the chance is one half.
+    If only one outcome has been seen, the chance follows from its count alone, by the rule of
+    succession. With nothing to learn from, that is one half.
     """
+    hours = hourly(candles, ("close", "volume", "taker_buy_base_volume"))
+    buy_share = "IF(volume > 0, taker_buy_base_volume / volume, NULL)"
     cases = (
-        with_hour_before(
-            hourly(candles, ("close", "volume", "taker_buy_base_volume")),
-            earlier_close="close",
-            buy_share="IF(volume > 0, taker_buy_base_volume / volume, NULL)",
-        )
+        with_hour_before(hours, earlier_close="close", buy_share=buy_share)
         .where("buy_share IS NOT NULL")
         .selectExpr("symbol", "open_time", "buy_share", "close > earlier_close AS went_up")
     )
     training, scoring = _split(cases, cutoff)
-    log_odds = "0D"
-    if not training.isEmpty():
+    rises, others = training.selectExpr("count_if(went_up)", "count_if(NOT went_up)").first()
+    log_odds = f"ln({rises + 1} / {others + 1})"
+    if rises and others:
         regression = LogisticRegression(
             family="binomial",
             regParam=1e-4,

@@ -51,9 +51,14 @@ def asof_join(
     return rows.join(stretches, F.expr(condition), "left").drop("_key", "_day", "_until")
 
 
-def with_hour_before(candles: DataFrame, **earlier: str) -> DataFrame:
-    """The candles whose series has one exactly an hour earlier, with SQL values of that one."""
-    shifted = candles.selectExpr(
+def with_hour_before(
+    candles: DataFrame, history: DataFrame | None = None, **earlier: str
+) -> DataFrame:
+    """The candles whose series has one exactly an hour earlier, with SQL values of that one.
+
+    The earlier candles are looked for in ``history``, or else among the candles themselves.
+    """
+    shifted = (candles if history is None else history).selectExpr(
         *quoted(SERIES),
         "open_time + INTERVAL 1 HOUR AS open_time",
         *(f"{value} AS {name}" for name, value in earlier.items()),

@@ -87,9 +87,11 @@ def _midnight_ms(day: str) -> str:
         AND {day} >= '0001' THEN epoch_ms(try_cast({day} AS DATE)::TIMESTAMP) END"""
 
 
+# DuckDB upper-cases letter for letter, while Unicode turns the sharp s into two.
 REQUESTS = f"""{LABELS},
 with_defaults AS (
-    SELECT request_id, submitted_at, upper(coalesce(symbol, 'BTCUSDT')) AS symbol,
+    SELECT request_id, submitted_at,
+           upper(replace(coalesce(symbol, 'BTCUSDT'), 'ß', 'SS')) AS symbol,
            coalesce("interval", '1m') AS "interval", coalesce(write_mode, 'upsert') AS write_mode,
            coalesce(dry_run, false) AS dry_run, coalesce(batch_size, 1000) AS batch_size,
            {_midnight_ms("start_date")} AS start_ms, {_midnight_ms("end_date")} + 86399000 AS end_ms

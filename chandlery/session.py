@@ -1,18 +1,19 @@
 """A Spark session for work on one machine. On a cluster, pass in the session you already have."""
 
-from collections.abc import Mapping
+import sys
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
+_JAVA_OPTIONS = ["-XX:+UseParallelGC", "-XX:ReservedCodeCacheSize=512m"]
+if sys.platform == "linux":
+    # Without its native library Hadoop starts a process for every local file that it creates.
+    _JAVA_OPTIONS.append("-Djdk.lang.Process.launchMechanism=vfork")
+
 _LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Without its native library Hadoop starts a process for every local file it creates.
-    # vfork makes that cheaper, and the raw file system writes no checksum file beside each.
-    "spark.driver.extraJavaOptions": (
-        "-Djdk.lang.Process.launchMechanism=vfork -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
-    ),
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     # Listing a local folder takes less time than scheduling a task to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
@@ -22,13 +23,20 @@ _LOCAL_SETTINGS = {
 
 
 def local_session(
-    cores: int = 8, memory: str = "8g", extra: Mapping[str, str] | None = None
+    cores: int = 8,
+    memory: str = "8g",
+    extra: Mapping[str, str] | None = None,
+    java_options: Sequence[str] = (),
 ) -> SparkSession:
     """Start a local session with one shuffle partition for each core."""
-    sizes = {"spark.driver.memory": memory, "spark.sql.shuffle.partitions": str(cores)}
+    chosen = {
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": " ".join((*_JAVA_OPTIONS, *java_options)),
+        "spark.sql.shuffle.partitions": str(cores),
+    }
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("chandlery")
-        .config(map={**_LOCAL_SETTINGS, **sizes, **(extra or {})})
+        .config(map={**_LOCAL_SETTINGS, **chosen, **(extra or {})})
         .getOrCreate()
     )

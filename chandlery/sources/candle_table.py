@@ -110,6 +110,11 @@ class CandleTable(PartitionedTable, CandleSink):
         with self._registering(rows):
             super().append(rows)
 
+    def replace_partitions(self, rows: DataFrame) -> None:
+        super().replace_partitions(rows)
+        if self.name is not None:
+            self.spark.catalog.refreshTable(self.name)
+
     def merge(self, rows: DataFrame, combine: Combine) -> None:
         with pinned(rows), self._registering(rows):
             super().merge(rows, combine)

@@ -42,3 +42,5 @@ RECORDS = Dataset("candle_records", schema.RECORD_SCHEMA)
 REQUESTS = Dataset("ingest_requests", schema.REQUEST_SCHEMA)
 RESPONSES = Dataset("feed_responses", schema.RESPONSE_SCHEMA)
 MARKETS = Dataset("markets", schema.MARKET_SCHEMA)
+
+DATASETS = (CANDLES, LOADS, RECORDS, REQUESTS, RESPONSES, MARKETS)

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
@@ -149,5 +150,5 @@ class FeedSource(DataSource):
 def feed_candles(pages: DataFrame) -> DataFrame:
     """The candles of the source's pages. A malformed page fails the job."""
     failure = "raise_error(concat('Malformed page of ', symbol, ' at ', start_ms))"
-    checked = with_pages(pages).where(f"IF(page IS NULL, {failure}, true)")
+    checked = with_pages(pages).withColumn("page", F.expr(f"coalesce(page, {failure})"))
     return page_candles(checked, keep=()).drop("row_no")

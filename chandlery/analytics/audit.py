@@ -9,6 +9,7 @@ from chandlery.functions.clock import MICROS_PER_MS
 from chandlery.functions.intervals import INTERVAL, OPEN_PERIOD, length_ms, period_end, period_start
 from chandlery.functions.sql import floor_div, named, one_of, quoted, text_literal
 from chandlery.operators import merge, pages
+from chandlery.operators.joins import lookup_join
 from chandlery.operators.quality import OHLC, TIME_ORDER, VOLUME, Check, row_check
 from chandlery.operators.versions import fullest
 from chandlery.schema import CANDLE_COLUMNS, KEY, SERIES
@@ -48,8 +49,7 @@ def audit(candles: DataFrame, markets: DataFrame, rules: Sequence[Check] = TABLE
         counters[f"first_{no}"] = f"min(IF({rule.broken}, open_time, NULL))"
         findings.append(f"{text_literal(rule.name)}, total, count_{no}, first_{no}")
     return (
-        with_period(candles)
-        .join(markets, "symbol", "left")
+        lookup_join(with_period(candles), markets, ["symbol"], "left")
         .groupBy("symbol")
         .agg(*named(total="count(*)", **counters))
         .selectExpr(

@@ -7,6 +7,7 @@ from chandlery.functions.clock import HOUR_MS, slot, utc_date
 from chandlery.functions.intervals import INTERVAL
 from chandlery.functions.sql import named
 from chandlery.operators.asof import asof_join, with_hour_before
+from chandlery.operators.joins import lookup_join
 from chandlery.operators.ordered import BLOCK_PERIODS, Ordering, Total, first_rows, running
 from chandlery.operators.versions import fullest, hourly
 from chandlery.schema import SERIES
@@ -61,28 +62,34 @@ def turnover_rollup(candles: DataFrame, markets: DataFrame) -> DataFrame:
 
 
 def settlement_turnover(candles: DataFrame, markets: DataFrame, settlement: str) -> DataFrame:
-    """Each series' daily turnover in the settlement asset, at the last rate known at each close."""
-    markets = markets.withColumn("settles", markets.quote_asset == settlement)
-    rates = (
-        hourly(candles, ("close_time", "close"))
-        .where("close > 0")
-        .join(markets.where("settles").selectExpr("symbol", "base_asset AS asset"), "symbol")
-    )
-    rows = fullest(candles, ("close_time", "quote_asset_volume")).join(
-        markets.selectExpr("symbol", "settles", "quote_asset AS asset"), "symbol", "left"
-    )
-    facts = ("close_time", "open_time", "symbol", "close")
-    return (
-        asof_join(rows, rates, "asset", "close_time", facts, inclusive=True)
-        .selectExpr("*", "quote_asset_volume * IF(settles, 1D, fact.close) AS settled")
-        .groupBy(*SERIES, *named(open_date=utc_date("open_time")))
-        .agg(
+    """Each series' daily turnover in the settlement asset, at the last rate known at each close.
+
+    Only the markets that are quoted in another asset go through the search for a rate.
+    """
+    settles = markets.quote_asset == settlement
+    direct = markets.where(settles).selectExpr("symbol", "base_asset AS asset")
+    indirect = markets.where(~settles).selectExpr("symbol", "quote_asset AS asset")
+    rates = hourly(candles, ("close_time", "close")).where("close > 0").join(direct, "symbol")
+
+    def kept(how: str) -> DataFrame:
+        chosen = lookup_join(candles, indirect, ["symbol"], how)
+        return fullest(chosen, ("close_time", "quote_asset_volume"))
+
+    def by_day(rows: DataFrame, rate: str) -> DataFrame:
+        return rows.groupBy(*SERIES, *named(open_date=utc_date("open_time"))).agg(
             *named(
                 candle_count="count(*)",
-                unpriced="count_if(settled IS NULL)",
-                turnover="sum(settled)",
+                unpriced=f"count_if(quote_asset_volume * {rate} IS NULL)",
+                turnover=f"sum(quote_asset_volume * {rate})",
             )
         )
+
+    facts = ("close_time", "open_time", "symbol", "close")
+    to_convert = kept("left_semi").join(indirect, "symbol")
+    converted = asof_join(to_convert, rates, "asset", "close_time", facts, inclusive=True)
+    direct_or_unknown = lookup_join(kept("left_anti"), direct, ["symbol"], "left")
+    return by_day(converted, "fact.close").union(
+        by_day(direct_or_unknown, "IF(asset IS NULL, NULL, 1D)")
     )
 
 
@@ -135,7 +142,8 @@ def cross_rate_deviation(candles: DataFrame, markets: DataFrame) -> DataFrame:
     triangles = stage(_triangles(markets), "triangles")
     roles = triangles.columns
     involved = triangles.selectExpr(f"explode(array({', '.join(roles)})) AS symbol")
-    prices = fullest(candles.join(involved, "symbol", "left_semi"), ("close",)).where("close > 0")
+    traded = lookup_join(candles, involved, ["symbol"], "left_semi")
+    prices = fullest(traded, ("close",)).where("close > 0")
 
     def priced(role: str) -> DataFrame:
         return prices.selectExpr(f"symbol AS {role}", INTERVAL, "open_time", f"close AS {role}_close")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from chandlery.analytics.audit import CANDLE_RULES, with_period
 from chandlery.functions.clock import utc_hour
 from chandlery.functions.sql import named, once, quoted
+from chandlery.operators.joins import lookup_join
 from chandlery.operators.kmeans import kmeans
 from chandlery.operators.ordered import first_rows
 from chandlery.operators.quality import breaks_any
@@ -71,7 +72,7 @@ def _standardised(candles: DataFrame) -> DataFrame:
         .agg(*named(candles="count(*)", **usual))
         .where(f"candles >= {FEWEST_CANDLES_TO_LEARN}")
     )
-    return features.join(stage(norms, "anomaly-norms"), list(SERIES)).selectExpr(
+    return lookup_join(features, stage(norms, "anomaly-norms"), SERIES, "inner").selectExpr(
         *quoted(KEY),
         *(
             f"coalesce(try_divide({name} - {name}_centre, {name}_scale), 0D) AS {name}"

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from chandlery.functions.clock import utc_date, utc_wall_time
 from chandlery.functions.sql import named, quoted
 from chandlery.operators import merge, pages, quality
+from chandlery.operators.joins import lookup_join
 from chandlery.operators.ordered import first_rows
 from chandlery.operators.requests import APPEND, UPSERT, Request, runnable, validate
 from chandlery.protocol import IS_PAGE, IS_REFUSED
-from chandlery.schema import CALL, CANDLE_COLUMNS, KEY
+from chandlery.schema import CALL, CANDLE_COLUMNS, KEY, RUN
 from chandlery.sources.candle_sink import CandleSink
 from chandlery.sources.candle_table import RevisedCandleTable
 from chandlery.sources.partitioned import PartitionedTable, by_month
@@ -29,8 +30,6 @@ REPORT_SCHEMA = (
     "fetched bigint, rows_written bigint, succeeded boolean, error string"
 )
 
-_READABLE = quality.row_check("readable", "malformed")
-
 
 class Feed(Protocol):
     """Anything that answers requests with landed responses, live or recorded."""
@@ -56,7 +55,7 @@ def _fetch_errors(responses: DataFrame) -> DataFrame:
 
 
 def _responses_to(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    return responses.join(runnable(requests).select("request_id"), "request_id", "left_semi")
+    return lookup_join(responses, runnable(requests).select(*RUN), RUN, "left_semi")
 
 
 def _fetched_rows(requests: DataFrame, responses: DataFrame) -> DataFrame:
@@ -64,7 +63,7 @@ def _fetched_rows(requests: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def _judge(requests: DataFrame, responses: DataFrame, rows: DataFrame) -> DataFrame:
-    verdicts = quality.verdicts(rows, ["request_id"], (_READABLE, *quality.LOAD_CHECKS))
+    verdicts = quality.verdicts(rows, RUN, quality.PAGE_CHECKS)
     return (
         validate(requests)
         .join(_fetch_errors(responses), "request_id", "left")
@@ -73,7 +72,7 @@ def _judge(requests: DataFrame, responses: DataFrame, rows: DataFrame) -> DataFr
             "*",
             f"""CASE WHEN reason IS NOT NULL THEN 'invalid_request'
                      WHEN fetch_failed THEN 'fetch_failed'
-                     WHEN failed_check = '{_READABLE.name}' THEN 'parse_failed'
+                     WHEN failed_check = '{quality.READABLE.name}' THEN 'parse_failed'
                      WHEN total_rows IS NULL THEN 'empty'
                      WHEN dry_run THEN 'dry_run'
                      WHEN NOT accepted THEN 'check_failed'
@@ -151,7 +150,7 @@ def preview(requests: DataFrame, responses: DataFrame, rows: int = PREVIEW_ROWS)
     sound = f"max_by({IS_PAGE}, call_no) AND NOT bool_or({failed})"
     runs = heads.groupBy("request_id").agg(*named(fetched="sum(candles)", sound=sound))
     return (
-        first_rows(pages.page_candles(heads), ["request_id"], "call_no, row_no", rows)
+        first_rows(pages.page_candles(heads), RUN, "call_no, row_no", rows)
         .join(runs.where("sound"), "request_id")
         .selectExpr("request_id", "place AS row_no", "fetched", *quoted(PREVIEW_COLUMNS))
     )

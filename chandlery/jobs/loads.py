@@ -16,17 +16,20 @@ from chandlery.operators.ordered import (
     sliding,
 )
 from chandlery.operators.requests import APPEND, UPSERT
-from chandlery.schema import CANDLE_COLUMNS, KEY
+from chandlery.schema import CANDLE_COLUMNS, KEY, LOAD
 from chandlery.sources.candle_sink import CandleSink, check_write_mode
 from chandlery.workspace import stage
 
-LOAD = ("load_id",)
-
 
 def accepted_rows(loads: DataFrame, *further_checks: quality.Check) -> DataFrame:
-    """The rows of the loads that pass the gate. One bad row rejects its whole load."""
-    judged = quality.verdicts(loads, LOAD, (*quality.GATE_CHECKS, *further_checks))
-    return quality.admitted(loads, stage(judged, "load-verdicts"), LOAD)
+    """The rows of the loads that pass the gate and any further row checks.
+
+    One bad row rejects its whole load. Nobody asks why here, so all row checks count as one.
+    """
+    any_fault = quality.breaks_any((*quality.GATE_CHECKS, *further_checks))
+    checks = (quality.row_check("sound", any_fault), quality.UNIQUE_KEYS)
+    failed = quality.failures(loads, LOAD, checks).drop("error")
+    return quality.without(loads, stage(failed, "failed-loads"), LOAD)
 
 
 def as_writes(loads: DataFrame) -> DataFrame:
@@ -41,7 +44,7 @@ def apply_loads(loads: DataFrame, table: CandleSink, mode: str = UPSERT) -> Data
     """
     check_write_mode(mode)
     judged = stage(quality.verdicts(loads, LOAD), "load-verdicts")
-    writes = as_writes(quality.admitted(loads, judged, LOAD))
+    writes = as_writes(quality.without(loads, judged.where("NOT accepted"), LOAD))
     table.create()
     if mode == APPEND:
         table.append(writes)

@@ -45,8 +45,10 @@ def asof_join(
         "*", f"lead({time}) OVER (PARTITION BY _key, _day ORDER BY fact) AS _until"
     )
     known, not_replaced = ("<=", ">") if inclusive else ("<", ">=")
+    # The hashes are compared for the same reason as in ``lookup_join``.
     condition = f"""
-        _key = `{key}` AND _day = {row_day} AND {time} {known} `{row_time}`
+        xxhash64(_key, _day) = xxhash64(`{key}`, {row_day})
+        AND _key = `{key}` AND _day = {row_day} AND {time} {known} `{row_time}`
         AND (_until IS NULL OR _until {not_replaced} `{row_time}`)"""
     return rows.join(stretches, F.expr(condition), "left").drop("_key", "_day", "_until")
 

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from chandlery.functions.sql import let, named, quoted
+from chandlery.operators.joins import lookup_join
 from chandlery.operators.ordered import BLOCK
 from chandlery.workspace import stage
 
@@ -49,7 +50,7 @@ def _summaries(blocks: DataFrame, state: DataFrame, keys: Sequence[str], budget:
     ends = "concat(slice(remaining, 1, ends), slice(remaining, size(remaining) - ends + 1, ends))"
     middle = let("core", "slice(remaining, ends + 1, size(remaining) - 2 * ends)", moments)
     return (
-        blocks.join(state, list(keys))
+        lookup_join(blocks, state, keys, "inner")
         .selectExpr(
             *quoted(state.columns),
             "filter(sorted, x -> x BETWEEN floor AND ceiling) AS remaining",

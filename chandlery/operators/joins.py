@@ -8,12 +8,12 @@ from chandlery.functions.sql import listed
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join rows to a table that has each key once. Key columns must be of equal types.
+    """Join rows to a table that has few rows for each key. Key columns must be of equal types.
 
-    Adaptive execution splits a hot key only if both sides come straight from a shuffle, and an
-    aggregate by the same keys does not: Spark would reuse its partitioning. Joining on the keys'
-    hash as well prevents that reuse, and gives the sort a cheap first column. A lookup that
-    turns out to be small is still broadcast.
+    Spark saves shuffles by sharing a partitioning between a join and the aggregate before or
+    after it. Adaptive execution can then no longer split a hot key, whose rows all go through one
+    task. Joining on the keys' hash as well prevents that sharing, and gives the sort a cheap first
+    column. A lookup that turns out to be small is still broadcast.
     """
     key_hash = f"xxhash64({listed(keys)}) AS _key_hash"
     return (

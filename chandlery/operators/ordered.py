@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from chandlery.functions.clock import MICROS_PER_MS, MINUTE_MS
 from chandlery.functions.intervals import length_ms
 from chandlery.functions.sql import floor_div, listed, named, quoted
+from chandlery.operators.joins import lookup_join
 from chandlery.schema import SERIES
 from chandlery.workspace import stage
 
@@ -214,7 +215,7 @@ def by_group_size(
     if lowest is None:
         return compute(rows, Ordering(keys, by))
     large = stage(large.select(*keys), "large-groups")
-    in_small = rows.join(large, list(keys), "left_anti")
-    in_large = stage(rows.join(large, list(keys), "left_semi"), "large-group-rows")
+    in_small = lookup_join(rows, large, keys, "left_anti")
+    in_large = stage(lookup_join(rows, large, keys, "left_semi"), "large-group-rows")
     block = f"`{by}` div {math.isqrt(highest - lowest) + 1}"
     return compute(in_small, Ordering(keys, by)).union(compute(in_large, Ordering(keys, by, block)))

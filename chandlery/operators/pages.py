@@ -31,33 +31,38 @@ def answered_calls(responses: DataFrame) -> DataFrame:
     return distinct_calls(responses.where(IS_PAGE))
 
 
-def _explode(calls: DataFrame, page: str, keep: Sequence[str] = ()) -> DataFrame:
+def explode_pages(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row for each wire row of a ``page``: its place ``row_no``, from 1, and its ``cells``.
+
+    An empty page gives no row. A null page gives one, with ``row_no`` 0 and null ``cells``, so
+    that a malformed body cannot vanish unnoticed.
+    """
     carried = quoted((*CALL, *SERIES, *keep))
     return (
-        calls.selectExpr(*carried, f"{once(page)} AS page")
-        .where("page IS NULL OR size(page) > 0")
+        pages.where("page IS NULL OR size(page) > 0")
         .selectExpr(*carried, "posexplode_outer(page) AS (place, cells)")
         .selectExpr(*carried, "coalesce(place + 1, 0) AS row_no", "cells")
     )
 
 
 def split_rows(calls: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row for each wire row: its place ``row_no``, from 1, and its texts as ``cells``.
-
-    An empty page gives no row. A malformed body gives one, with ``row_no`` 0 and null ``cells``,
-    so that it cannot vanish unnoticed.
-    """
-    return _explode(calls, wire.page_rows("body"), keep)
+    """Every wire row of the calls as texts, whatever it holds. See ``explode_pages``."""
+    return explode_pages(calls.selectExpr("*", f"{once(wire.page_rows('body'))} AS page"), keep)
 
 
 def checked_rows(calls: DataFrame) -> DataFrame:
-    """Like ``split_rows``, but the ``cells`` of a malformed wire row are null as well."""
-    return _explode(calls, wire.checked_rows("body"))
+    """Like ``split_rows``, but the ``cells`` of a malformed wire row are null."""
+    return explode_pages(calls.selectExpr("*", f"{once(wire.checked_rows('body'))} AS page"))
+
+
+def typed(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Checked wire rows with the 13 candle columns in place of their ``cells``."""
+    return rows.selectExpr(*CALL, "row_no", *_CANDLE, *quoted(keep))
 
 
 def decode(calls: DataFrame) -> DataFrame:
     """Every wire row of the calls as a candle. A ``malformed`` one has only nulls for values."""
-    return checked_rows(calls).selectExpr(*CALL, "row_no", *_CANDLE, "cells IS NULL AS malformed")
+    return typed(checked_rows(calls).selectExpr("*", "cells IS NULL AS malformed"), ["malformed"])
 
 
 def readable(decoded: DataFrame) -> DataFrame:

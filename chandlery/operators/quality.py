@@ -79,6 +79,10 @@ STORABLE = row_check(
 )
 GATE_CHECKS = (*LOAD_CHECKS, STORABLE)
 
+# Decoded pages must first of all be readable throughout.
+READABLE = row_check("readable", "malformed", "bodies or rows are malformed")
+PAGE_CHECKS = (READABLE, *LOAD_CHECKS)
+
 IS_COMPLETE = "(" + " AND ".join(f"{name} IS NOT NULL" for name in quoted(REQUIRED_COLUMNS)) + ")"
 
 
@@ -173,9 +177,16 @@ def verdicts(
     )
 
 
-def admitted(rows: DataFrame, judged: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The rows of the batches that ``verdicts`` accepted."""
-    return lookup_join(rows, judged.where("NOT accepted").select(*by), by, "left_anti")
+def failures(
+    rows: DataFrame, by: Sequence[str], checks: Sequence[Check] = GATE_CHECKS
+) -> DataFrame:
+    """The batches that may not be written, each with its ``error``."""
+    return verdicts(rows, by, checks).where("NOT accepted").selectExpr(*quoted(by), "error")
+
+
+def without(rows: DataFrame, batches: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The rows of all but the given batches."""
+    return lookup_join(rows, batches.selectExpr(*quoted(by)), by, "left_anti")
 
 
 def check_batch(rows: DataFrame, checks: Sequence[Check] = LOAD_CHECKS) -> QualityReport:

@@ -35,15 +35,20 @@ def coalesce_request_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_paged_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The candles that each request reaches by following its cursor through the landed pages."""
-    return read_ranges(REQUESTS.read(spark, data_dir), RESPONSES.read(spark, data_dir)).candles
+    """The candles that each request reaches by following its cursor through the landed pages.
+
+    The requests that fail are reported with their cause, and the status and body of a refusal.
+    """
+    read = read_ranges(REQUESTS.read(spark, data_dir), RESPONSES.read(spark, data_dir))
+    file_report(read.failures, "failed-fetches")
+    return read.candles
 
 
 def _ingest_into(table: CandleTable, data_dir: str, mode: str | None = None) -> DataFrame:
     runs = REQUESTS.read(table.spark, data_dir)
     if mode is not None:
         runs = runs.where(f"coalesce(write_mode, '{UPSERT}') = '{mode}'")
-    file_report(ingest.ingest(runs, RESPONSES.read(table.spark, data_dir), table), table)
+    file_report(ingest.ingest(runs, RESPONSES.read(table.spark, data_dir), table), "runs")
     return table.read()
 
 

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chandlery.analytics import audit, profile
-from chandlery.jobs.loads import LOAD
 from chandlery.operators import quality, versions
-from chandlery.schema import KEY
+from chandlery.schema import KEY, LOAD
 from chandlery.sources.datasets import CANDLES, LOADS, MARKETS, RESPONSES
 from chandlery.workspace import new_folder, save
 

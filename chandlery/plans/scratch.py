@@ -25,8 +25,8 @@ def stored_candles(spark: SparkSession, data_dir: str, name: str | None = None)
     return table
 
 
-def file_report(report: DataFrame, table: CandleTable) -> None:
-    """Save a job's report beside the table that it wrote to."""
-    path = f"{table.folder.path}-report"
+def file_report(report: DataFrame, subject: str) -> None:
+    """Save a job's report in the shared folder, and log where it is."""
+    path = new_folder(report.sparkSession, f"report-on-{subject}")
     save(report, path)
-    logger.info("The report is at %s", path)
+    logger.info("The report on %s is at %s", subject, path)

@@ -61,14 +61,14 @@ def earliest_candle(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after upserting every load that passes the gate."""
     table = stored_candles(spark, data_dir)
-    file_report(loads.apply_loads(LOADS.read(spark, data_dir), table), table)
+    file_report(loads.apply_loads(LOADS.read(spark, data_dir), table), "loads")
     return table.read()
 
 
 def sink_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after appending every load that passes the gate."""
     table = stored_candles(spark, data_dir)
-    file_report(loads.apply_loads(LOADS.read(spark, data_dir), table, APPEND), table)
+    file_report(loads.apply_loads(LOADS.read(spark, data_dir), table, APPEND), "loads")
     return table.read()
 
 

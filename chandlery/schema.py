@@ -26,6 +26,10 @@ CANDLE_COLUMNS = tuple(CANDLE_TYPES)
 REQUIRED_COLUMNS = CANDLE_COLUMNS[:9]
 VALUE_COLUMNS = tuple(name for name in CANDLE_COLUMNS if name not in KEY)
 
+# What names a load of typed candles, and one run of the ingestion job. Higher ids come later.
+LOAD = ("load_id",)
+RUN = ("request_id",)
+
 # One call to the feed. Landed responses that agree in these columns are copies of each other.
 CALL = ("request_id", "call_no")
 

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -142,7 +143,7 @@ class PartitionedTable:
 
     def merge(self, rows: DataFrame, combine: Combine) -> None:
         """Replace the partitions that the rows belong in by ``combine(stored, rows)``."""
-        with pinned(rows):
+        with pinned(rows) if self.outer_partitions() else nullcontext():
             self.replace_partitions(combine(self.read_around(rows), rows))
 
     def replace_keys(self, rows: DataFrame, key: Sequence[str]) -> None:

@@ -9,10 +9,12 @@ from chandlery.functions.intervals import length_ms
 from chandlery.functions.sql import named, quoted
 from chandlery.operators import pages
 from chandlery.operators.chains import follow
+from chandlery.operators.joins import lookup_join
 from chandlery.operators.ordered import first_rows
 from chandlery.operators.requests import Request, runnable
 from chandlery.protocol import IS_PAGE, IS_REFUSED, IS_RETRIED, MAX_ATTEMPTS
-from chandlery.schema import CALL, CANDLE_COLUMNS, SERIES
+from chandlery.schema import CALL, CANDLE_COLUMNS, RUN, SERIES
+from chandlery.workspace import stage
 
 PAGES_PER_BLOCK = 4096
 
@@ -38,12 +40,14 @@ def _cursors(ranges: DataFrame, responses: DataFrame, pages_per_block: int) -> D
         f"IF({IS_REFUSED}, body, NULL) AS body",
     )
     first_answer = f"min(struct({IS_RETRIED}, call_no, http_status, readable, next_ms, body))"
-    return (
+    answers = (
         first_rows(calls, ("request_id", "position"), "call_no", MAX_ATTEMPTS)
         .groupBy("request_id", "position")
         .agg(*named(answer=first_answer))
         .selectExpr("request_id", "position", "answer.*")
-        .join(ranges, "request_id")
+    )
+    return (
+        lookup_join(answers, ranges, RUN, "inner")
         .where("position BETWEEN start_ms AND end_ms")
         .selectExpr(
             *CALL,
@@ -71,7 +75,8 @@ def read_ranges(
     empty page, or a cursor beyond the range, ends the fetch. A failed request gives no candles.
     """
     ranges = runnable(requests).where("start_ms <= end_ms")
-    visited = follow(_cursors(ranges, responses, pages_per_block), "request_id")
+    cursors = _cursors(ranges, responses, pages_per_block)
+    visited = stage(follow(cursors, "request_id"), "visited-cursors")
 
     finished = visited.where("cause IS NULL AND target IS NULL").select("request_id")
     reached = visited.join(finished, "request_id", "left_semi").selectExpr(

@@ -4,22 +4,26 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chandlery.sources.datasets import Dataset
 from chandlery.sources.folders import Folder
 from chandlery.workspace import PARQUET_SETTINGS, settings
 
+# For state that has an entry for every call, which is too much to keep on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-class StreamJob(ABC):
-    """A streaming query that keeps its progress and its tables in one folder.
 
-    Spark repeats a batch that was cut short, so ``apply`` must be safe to run twice.
-    """
+class StreamJob(ABC):
+    """A streaming query that keeps its progress and its output in one folder."""
 
     inputs: tuple[Dataset, ...]
     query_settings: Mapping[str, str] = {}
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -39,8 +43,8 @@ class StreamJob(ABC):
         return stream
 
     @abstractmethod
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the tables up to date with one batch of the transformed stream."""
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """Say where the transformed stream goes."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -52,17 +56,31 @@ class StreamJob(ABC):
         The query stops once it has caught up, unless ``every`` gives it a rhythm like "1 minute".
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with settings(self.spark, self.query_settings):
+        with settings(self.spark, {**PARQUET_SETTINGS, **self.query_settings}):
             return (
-                self.transform(*streams)
-                .writeStream.outputMode(self.output_mode)
-                .foreachBatch(self.apply)
+                self.sink(self.transform(*streams).writeStream)
                 .option("checkpointLocation", f"{self.folder}/progress")
                 .trigger(**trigger)
                 .start()
             )
 
 
+class TableJob(StreamJob):
+    """A streaming job that merges each batch into tables.
+
+    Spark repeats a batch that was cut short, so ``apply`` must be safe to run twice.
+    """
+
+    output_mode = "append"
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the tables up to date with one batch of the transformed stream."""
+
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.outputMode(self.output_mode).foreachBatch(self.apply)
+
+
 class BatchLog:
     """A folder that grows by one subfolder for each batch. A repeated batch replaces its own."""
 
@@ -73,12 +91,11 @@ class BatchLog:
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Write one batch's rows."""
-        with settings(rows.sparkSession, PARQUET_SETTINGS):
-            (
-                rows.selectExpr("*", f"{batch_id}L AS batch_id")
-                .write.option("partitionOverwriteMode", "dynamic")
-                .parquet(self._folder.path, "overwrite", ["batch_id"], compression="snappy")
-            )
+        (
+            rows.selectExpr("*", f"{batch_id}L AS batch_id")
+            .write.option("partitionOverwriteMode", "dynamic")
+            .parquet(self._folder.path, "overwrite", ["batch_id"], compression="snappy")
+        )
 
     def read(self) -> DataFrame:
         """The rows of all batches."""

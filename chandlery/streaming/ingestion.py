@@ -1,15 +1,18 @@
 """Continuous ingestion of landed pages and of typed loads."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
-from chandlery.functions.sql import quoted
-from chandlery.jobs.loads import LOAD, as_writes
+from chandlery.functions.sql import listed, quoted
+from chandlery.jobs.loads import as_writes
 from chandlery.operators import pages, quality
+from chandlery.operators.joins import lookup_join
 from chandlery.operators.merge import REVISION
-from chandlery.schema import CALL, CANDLE_COLUMNS, CANDLE_SCHEMA, LOAD_SCHEMA, RESPONSE_SCHEMA
+from chandlery.schema import CALL, CANDLE_COLUMNS, CANDLE_SCHEMA, LOAD, LOAD_SCHEMA, RESPONSE_SCHEMA
 from chandlery.sources.candle_table import RevisedCandleTable
 from chandlery.sources.datasets import LOADS, RESPONSES
-from chandlery.streaming.base import BatchLog, StreamJob
+from chandlery.sources.folders import Folder
+from chandlery.streaming.base import STATE_ON_DISK, BatchLog, StreamJob, TableJob
 from chandlery.workspace import pinned
 
 
@@ -17,30 +20,41 @@ class PageDelivery(StreamJob):
     """Turns a stream of responses into typed candles, each page exactly once.
 
     The state store remembers the number of every call, so a copy is dropped however late it is.
-    A response with anything malformed in it is set aside whole.
+    Candles go to ``output/kind=candle``. A response with anything malformed in it goes whole to
+    ``output/kind=rejected``, in the same commit.
     """
 
     inputs = (RESPONSES,)
+    query_settings = STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        delivered = f"request_id bigint, call_no int, row_no int, {CANDLE_SCHEMA}"
-        self.candles = BatchLog(spark, f"{folder}/candles", delivered)
-        self.rejected = BatchLog(spark, f"{folder}/rejected", RESPONSE_SCHEMA)
+        self._output = Folder(spark, f"{folder}/output")
+        self._output.create()
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return pages.answered_calls(stream)
+        rejected = f"IF(page IS NULL, struct({listed(stream.columns)}), NULL) AS response"
+        parsed = pages.with_pages(pages.answered_calls(stream)).selectExpr("*", rejected)
+        return pages.typed(pages.explode_pages(parsed, ["response"]), ["response"]).selectExpr(
+            "*", "IF(response IS NULL, 'candle', 'rejected') AS kind"
+        )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with pinned(pages.with_pages(batch)) as parsed:
-            self.candles.add(pages.page_candles(parsed), batch_id)
-            self.rejected.add(parsed.where("page IS NULL").drop("page"), batch_id)
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.format("parquet").partitionBy("kind").option("path", self._output.path)
 
     def result(self) -> DataFrame:
-        return self.candles.read()
+        return self._read("candle", f"request_id bigint, call_no int, row_no int, {CANDLE_SCHEMA}")
+
+    def rejected(self) -> DataFrame:
+        """The responses that were set aside."""
+        return self._read("rejected", f"response struct<{RESPONSE_SCHEMA}>").select("response.*")
+
+    def _read(self, kind: str, schema: str) -> DataFrame:
+        output = self.spark.read.schema(f"{schema}, kind string").parquet(self._output.path)
+        return output.where(f"kind = '{kind}'").drop("kind")
 
 
-class PageIngestion(StreamJob):
+class PageIngestion(TableJob):
     """Checks each response by itself, and upserts its candles or sets it aside.
 
     A candle's revision is its call, so a late or repeated page cannot undo a newer one.
@@ -53,30 +67,31 @@ class PageIngestion(StreamJob):
         self.table = RevisedCandleTable(
             spark, f"{folder}/candles", revision_type="struct<request_id: bigint, call_no: int>"
         )
-        self.rejected = BatchLog(spark, f"{folder}/rejected", f"{RESPONSE_SCHEMA}, error string")
+        self._rejected = BatchLog(spark, f"{folder}/rejected", f"{RESPONSE_SCHEMA}, error string")
         self.table.create()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with pinned(pages.with_pages(pages.answered_calls(batch))) as parsed:
-            candles = pages.page_candles(parsed)
-            with pinned(quality.verdicts(candles, CALL).where("NOT accepted")) as failed:
-                rejected = (
-                    parsed.join(failed, list(CALL), "left")
-                    .where("page IS NULL OR error IS NOT NULL")
-                    .selectExpr(*quoted(batch.columns), "coalesce(error, 'Malformed page') AS error")
-                )
-                self.rejected.add(rejected, batch_id)
-                self.table.upsert(
-                    quality.admitted(candles, failed, CALL).selectExpr(
-                        *quoted(CANDLE_COLUMNS), f"struct(request_id, call_no) AS {REVISION}"
-                    )
+        with (
+            pinned(pages.decode(pages.answered_calls(batch))) as rows,
+            pinned(quality.failures(rows, CALL, quality.PAGE_CHECKS)) as failed,
+        ):
+            rejected = pages.distinct_calls(lookup_join(batch, failed, CALL, "inner"))
+            self._rejected.add(rejected, batch_id)
+            self.table.upsert(
+                quality.without(rows, failed, CALL).selectExpr(
+                    *quoted(CANDLE_COLUMNS), f"struct(request_id, call_no) AS {REVISION}"
                 )
+            )
 
     def result(self) -> DataFrame:
         return self.table.read()
 
+    def rejected(self) -> DataFrame:
+        """The responses that were set aside, each with its ``error``."""
+        return self._rejected.read()
+
 
-class LateCorrections(StreamJob):
+class LateCorrections(TableJob):
     """Checks each load, and upserts it or sets it aside. A load's rows must arrive together.
 
     A candle's revision is its ``load_id``, so the latest load wins even if it arrived first.
@@ -87,13 +102,17 @@ class LateCorrections(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = RevisedCandleTable(spark, f"{folder}/candles")
-        self.rejected = BatchLog(spark, f"{folder}/rejected", f"{LOAD_SCHEMA}, error string")
+        self._rejected = BatchLog(spark, f"{folder}/rejected", f"{LOAD_SCHEMA}, error string")
         self.table.create()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with pinned(batch), pinned(quality.verdicts(batch, LOAD).where("NOT accepted")) as failed:
-            self.rejected.add(batch.join(failed.select(*LOAD, "error"), list(LOAD)), batch_id)
-            self.table.upsert(as_writes(quality.admitted(batch, failed, LOAD)))
+        with pinned(quality.failures(batch, LOAD)) as failed:
+            self._rejected.add(lookup_join(batch, failed, LOAD, "inner"), batch_id)
+            self.table.upsert(as_writes(quality.without(batch, failed, LOAD)))
 
     def result(self) -> DataFrame:
         return self.table.read()
+
+    def rejected(self) -> DataFrame:
+        """The rows of the loads that were set aside, each with its load's ``error``."""
+        return self._rejected.read()

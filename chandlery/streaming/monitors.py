@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from chandlery.functions.clock import HOUR_MS, WEEK_MS, ms_between, slot, slot_start, utc_date
 from chandlery.functions.sql import named
 from chandlery.operators import quality
+from chandlery.operators.joins import lookup_join
 from chandlery.operators.pages import distinct_calls
 from chandlery.operators.requests import runnable
 from chandlery.protocol import IS_PAGE, IS_THROTTLED, IS_TIMEOUT
 from chandlery.schema import CALL
 from chandlery.sources.datasets import LOADS, REQUESTS, RESPONSES
 from chandlery.sources.partitioned import PartitionedTable, Partitioning, by_bucket, by_month
-from chandlery.streaming.base import StreamJob
+from chandlery.streaming.base import STATE_ON_DISK, TableJob
 
 INCIDENT_GAP = "5 minutes"
 ANSWER_WITHIN = "INTERVAL 10 MINUTES"
@@ -25,7 +26,7 @@ _WATCHED_CHECKS = {
 }
 
 
-class QualityMonitor(StreamJob):
+class QualityMonitor(TableJob):
     """For each hour of ``loaded_at``, the rows that came in and those that break a row check."""
 
     inputs = (LOADS,)
@@ -57,7 +58,7 @@ class QualityMonitor(StreamJob):
         return self.table.read()
 
 
-class FeedIncidents(StreamJob):
+class FeedIncidents(TableJob):
     """A symbol's failed calls, grouped while each follows the last within five minutes.
 
     A late failure may join two incidents into one, so each batch writes the full list.
@@ -65,8 +66,11 @@ class FeedIncidents(StreamJob):
 
     inputs = (RESPONSES,)
     output_mode = "complete"
-    # Each task merges its own failures first, so an outage of one symbol is not shuffled whole.
-    query_settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    query_settings = {
+        **STATE_ON_DISK,
+        # Each task merges its own failures first, so an outage of one symbol is not shuffled whole.
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    }
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 1):
         super().__init__(spark, folder)
@@ -101,7 +105,7 @@ class FeedIncidents(StreamJob):
         return self.table.read()
 
 
-class StalledRequests(StreamJob):
+class StalledRequests(TableJob):
     """Each valid request, with the first page that it got within ten minutes, if any.
 
     A stream-to-stream join without a watermark would keep every page for ever. Here a page waits
@@ -140,8 +144,7 @@ class StalledRequests(StreamJob):
         requests = rows.where("submitted_at IS NOT NULL").select(*key, "submitted_at")
         in_time = f"first_page_at BETWEEN submitted_at AND submitted_at + {ANSWER_WITHIN}"
         return (
-            rows.drop("submitted_at")
-            .join(requests, key, "left")
+            lookup_join(rows.drop("submitted_at"), requests, key, "left")
             .groupBy(*key, "submitted_at", F.expr("IF(submitted_at IS NULL, first_page_at, NULL)"))
             .agg(*named(first_page_at=f"min(IF(({in_time}) IS FALSE, NULL, first_page_at))"))
         )

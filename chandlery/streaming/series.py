@@ -11,13 +11,13 @@ from chandlery.operators.versions import RANKING, greatest_rows, last_loaded
 from chandlery.schema import CANDLE_SCHEMA, KEY, LOAD_SCHEMA, SERIES
 from chandlery.sources.datasets import LOADS
 from chandlery.sources.partitioned import PartitionedTable, by_bucket, by_day
-from chandlery.streaming.base import StreamJob
+from chandlery.streaming.base import TableJob
 from chandlery.workspace import pinned
 
 SYMBOL_BUCKETS = 4
 
 
-class HourlyRollup(StreamJob):
+class HourlyRollup(TableJob):
     """Hourly candles from one-minute loads. A corrected minute replaces the old one in its hour.
 
     That takes the current version of every minute, which is kept in a table of its own.
@@ -55,7 +55,7 @@ class HourlyRollup(StreamJob):
         return self.hours.read()
 
 
-class LatestCandles(StreamJob):
+class LatestCandles(TableJob):
     """The newest candle of every series. A backfill never displaces it, but a correction does."""
 
     inputs = (LOADS,)
@@ -82,7 +82,7 @@ class LatestCandles(StreamJob):
         return self.table.read()
 
 
-class OpenGaps(StreamJob):
+class OpenGaps(TableJob):
     """The holes in each series, which later loads may split or close.
 
     Only the edges of the filled stretches are stored, so the state grows with the holes and not

@@ -77,7 +77,7 @@ def test_the_gate_refuses_what_the_table_cannot_store(spark):
 def test_one_bad_row_stops_its_load_and_no_other(spark):
     rows = loaded(1, candle(0), candle(1, volume=-1.0)) + loaded(2, candle(0))
     loads = frame(spark, rows, LOAD_SCHEMA)
-    admitted = quality.admitted(loads, quality.verdicts(loads, ["load_id"]), ["load_id"])
+    admitted = quality.without(loads, quality.failures(loads, ["load_id"]), ["load_id"])
     assert [row.load_id for row in admitted.collect()] == [2]
 
 

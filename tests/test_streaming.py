@@ -5,7 +5,6 @@ from pathlib import Path
 from random import Random
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from chandlery.plans import streams_sql
 from chandlery.sources.datasets import CANDLES, LOADS, REQUESTS, RESPONSES
@@ -38,13 +37,11 @@ def _deliver(job, name, *rows_of_each_input):
     job.start(*job.streams(landings)).awaitTermination()
 
 
-def _dying(job_type):
-    class Dying(job_type):
-        def apply(self, batch, batch_id):
-            super().apply(batch, batch_id)
-            raise OSError("The machine is gone")
-
-    return Dying
+def _forget_last_commit(job):
+    """Leave the checkpoint as a crash would, between writing a batch and recording it."""
+    max(Path(job.folder).glob("progress/commits/[0-9]*")).unlink()
+    for checksum in Path(job.folder).glob("progress/commits/.*.crc"):
+        checksum.unlink()
 
 
 def _run_out_of_order(spark, job_type, folder, data_dir):
@@ -62,8 +59,9 @@ def _run_out_of_order(spark, job_type, folder, data_dir):
     if job_type is LateCorrections:
         job.table.append(CANDLES.read(spark, data_dir))
     _deliver(job, "first", *delivery(0))
-    with pytest.raises(StreamingQueryException, match="The machine is gone"):
-        _deliver(_dying(job_type)(spark, folder), "second", *delivery(1))
+    _deliver(job, "second", *delivery(1))
+    _forget_last_commit(job)
+    _deliver(job, "nothing new")
     _deliver(job_type(spark, folder), "third", *delivery(2))
     return job.result().toArrow()
 
@@ -89,7 +87,7 @@ def test_bad_pages_are_set_aside(spark, tmp_path, job_type, set_aside):
     bodies = [page(candle(0)), page(candle(1))[:-3], page(candle(2, volume=-1.0))]
     job = job_type(spark, str(tmp_path))
     _deliver(job, "all", [response(1, no, body) for no, body in enumerate(bodies, start=1)])
-    rejected = sorted((row.call_no, row.body) for row in job.rejected.read().collect())
+    rejected = sorted((row.call_no, row.body) for row in job.rejected().collect())
     assert rejected == [(no, bodies[no - 1]) for no in set_aside]
     assert job.result().count() == len(bodies) - len(set_aside)
 
@@ -99,7 +97,7 @@ def test_a_bad_load_is_set_aside_whole_with_its_error(spark, tmp_path):
     job = LateCorrections(spark, str(tmp_path))
     _deliver(job, "all", loaded(1, candle(0)) + loaded(2, *bad))
     assert bag(job.result()) == bag([candle(0)])
-    assert bag(job.rejected.read().where("error LIKE '%negative volume'")) == bag(bad)
+    assert bag(job.rejected().where("error LIKE '%negative volume'")) == bag(bad)
 
 
 def test_gaps_open_split_and_close(spark, tmp_path):

@@ -41,7 +41,9 @@ def with_period(candles: DataFrame) -> DataFrame:
     return candles.selectExpr("*", f"{OPEN_PERIOD} AS period")
 
 
-def audit(candles: DataFrame, markets: DataFrame, rules: Sequence[Check] = TABLE_RULES) -> DataFrame:
+def audit(
+    candles: DataFrame, markets: DataFrame, rules: Sequence[Check] = TABLE_RULES
+) -> DataFrame:
     """For each symbol and rule, the rows that break it and the first of them. One scan in all."""
     counters, findings = {}, []
     for no, rule in enumerate(rules):

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from chandlery.functions.clock import DAY_MS, date_of_day, ms_between
-from chandlery.functions.intervals import INTERVAL, labels_up_to, length_ms, period_of
+from chandlery.functions.clock import DAY_MS, date_of_day, date_of_ms, ms_between
+from chandlery.functions.intervals import INTERVAL, LABELS, labels_up_to, length_ms, period_of
 from chandlery.functions.sql import floor_div, listed, named, one_of, quoted
 from chandlery.operators import coverage
 from chandlery.operators.ordered import BLOCK_PERIODS
@@ -26,8 +26,8 @@ def freshness(candles: DataFrame, markets: DataFrame) -> DataFrame:
             next_start_ms="unix_millis(max(close_time)) + 1",
         )
     )
-    listings = markets.selectExpr("symbol", "IF(delisted_at IS NULL, 'listed', 'delisted') AS state")
-    return series.join(listings, "symbol", "left").selectExpr(
+    states = markets.selectExpr("symbol", "IF(delisted_at IS NULL, 'listed', 'delisted') AS state")
+    return series.join(states, "symbol", "left").selectExpr(
         *quoted(series.columns),
         f"max(next_start_ms) OVER (PARTITION BY {INTERVAL}) - next_start_ms AS behind_ms",
         "coalesce(state, 'unknown') AS listing",
@@ -101,8 +101,25 @@ def backfill_ranges(candles: DataFrame) -> DataFrame:
     )
 
 
+def catch_up_ranges(candles: DataFrame, markets: DataFrame) -> DataFrame:
+    """For each listed series that lags, the days that would bring it level with the freshest."""
+    return (
+        freshness(candles, markets)
+        .where(f"listing = 'listed' AND behind_ms > 0 AND {one_of(INTERVAL, LABELS)}")
+        .selectExpr(
+            *quoted(SERIES),
+            f"{date_of_ms('next_start_ms')} AS start_date",
+            f"{date_of_ms('next_start_ms + behind_ms - 1')} AS end_date",
+        )
+    )
+
+
 def as_requests(ranges: DataFrame, first_request_id: int = 1) -> DataFrame:
-    """``backfill_ranges`` as upsert requests for the ingestion job. Ids are unique, not dense."""
+    """Ranges of days as upsert requests for the ingestion job. Ids are unique, not dense.
+
+    Any further columns of the ranges follow those of the requests.
+    """
+    further = [name for name in ranges.columns if name not in (*SERIES, "start_date", "end_date")]
     return ranges.selectExpr(
         f"{first_request_id:d} + monotonically_increasing_id() AS request_id",
         "current_timestamp() AS submitted_at",
@@ -112,8 +129,7 @@ def as_requests(ranges: DataFrame, first_request_id: int = 1) -> DataFrame:
         f"'{UPSERT}' AS write_mode",
         "false AS dry_run",
         f"{MAX_PAGE_SIZE} AS batch_size",
-        "missing",
-        "pages",
+        *quoted(further),
     )
 
 

@@ -4,7 +4,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from chandlery.functions.clock import HOUR_MS, slot, utc_date
-from chandlery.functions.intervals import INTERVAL
 from chandlery.functions.sql import named
 from chandlery.operators.asof import asof_join, with_hour_before
 from chandlery.operators.joins import lookup_join
@@ -27,7 +26,8 @@ def top_movers(candles: DataFrame, places: int = TOP_MOVERS) -> DataFrame:
         .where("growth != 1")
         .selectExpr("*", "IF(growth > 1, 'gainer', 'loser') AS side")
     )
-    ranked = first_rows(moves, ("open_date", "side"), "IF(growth > 1, -growth, growth), symbol", places)
+    strongest_first = "IF(growth > 1, -growth, growth), symbol"
+    ranked = first_rows(moves, ("open_date", "side"), strongest_first, places)
     return ranked.select("open_date", "side", "place", "symbol", "growth")
 
 
@@ -126,7 +126,7 @@ def _triangles(markets: DataFrame) -> DataFrame:
     pairs = markets.where("base_asset != quote_asset")
 
     def leg(name: str, base: str, quote: str) -> DataFrame:
-        return pairs.selectExpr(f"symbol AS {name}", f"base_asset AS {base}", f"quote_asset AS {quote}")
+        return pairs.select("symbol", "base_asset", "quote_asset").toDF(name, base, quote)
 
     # Starting from the shared base asset avoids pairing up all markets of a popular quote asset.
     return (
@@ -146,7 +146,7 @@ def cross_rate_deviation(candles: DataFrame, markets: DataFrame) -> DataFrame:
     prices = fullest(traded, ("close",)).where("close > 0")
 
     def priced(role: str) -> DataFrame:
-        return prices.selectExpr(f"symbol AS {role}", INTERVAL, "open_time", f"close AS {role}_close")
+        return prices.withColumnsRenamed({"symbol": role, "close": f"{role}_close"})
 
     return (
         priced("direct")

@@ -21,7 +21,8 @@ def price_spikes(candles: DataFrame, block_periods: int = BLOCK_PERIODS) -> Data
     """Closes more than a fifth away from the median of themselves and five on either side."""
     reach = SPIKE_NEIGHBOURS
     frame = f"{{window}} ROWS BETWEEN {reach} PRECEDING AND {reach} FOLLOWING"
-    median = let("s", "sort_array(closes)", "s[int((size(s) - 1) / 2)] / 2 + s[int(size(s) / 2)] / 2")
+    middle = "ranked[(size(ranked) - 1) div 2] / 2 + ranked[size(ranked) div 2] / 2"
+    median = let("ranked", "sort_array(closes)", middle)
     return (
         sliding(
             fullest(candles, ("close",)),

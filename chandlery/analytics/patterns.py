@@ -32,7 +32,9 @@ _USUAL_DEVIATIONS = 4
 _RIDGE = 0.05
 
 
-def cluster_by_trading_hours(candles: DataFrame, clusters: int = TRADING_HOUR_CLUSTERS) -> DataFrame:
+def cluster_by_trading_hours(
+    candles: DataFrame, clusters: int = TRADING_HOUR_CLUSTERS
+) -> DataFrame:
     """Cluster symbols by the share of their volume in each UTC hour of the day.
 
     Clusters are numbered from 1 in the order of their first symbol.
@@ -53,7 +55,7 @@ def cluster_by_trading_hours(candles: DataFrame, clusters: int = TRADING_HOUR_CL
 
 
 def _standardised(candles: DataFrame) -> DataFrame:
-    """Each feature in robust deviations from its series' median. An unknown value counts as usual."""
+    """Each feature in robust deviations from its series' median. A null counts as usual."""
     features = stage(
         with_period(fullest(candles))
         .where(f"NOT {breaks_any(CANDLE_RULES)}")

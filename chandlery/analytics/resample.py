@@ -70,10 +70,13 @@ def resample(candles: DataFrame, source: str, targets: Sequence[str]) -> DataFra
     )
 
 
-def daily_summary(candles: DataFrame) -> DataFrame:
-    """One row for each series and UTC day, in the columns of ``DAILY_SCHEMA``."""
+def daily_summary(candles: DataFrame, first_by: Sequence[str] = ()) -> DataFrame:
+    """One row for each series and UTC day, in the columns of ``DAILY_SCHEMA``.
+
+    Of a key's rows, the greatest in the columns ``first_by`` counts, and of those the fullest.
+    """
     return (
-        fullest(candles, (*PRICES, "volume"))
+        fullest(candles, (*PRICES, "volume"), first_by)
         .groupBy(*SERIES, *named(open_date=utc_date("open_time")))
         .agg(*named(candle_count="count(*)", **COMBINED_PRICES, volume="sum(volume)"))
     )

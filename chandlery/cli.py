@@ -31,7 +31,7 @@ from chandlery.sources.recorded_feed import RecordedFeed
 from chandlery.streaming.ingestion import LateCorrections, PageDelivery, PageIngestion
 from chandlery.streaming.monitors import FeedIncidents, QualityMonitor, StalledRequests
 from chandlery.streaming.series import HourlyRollup, LatestCandles, OpenGaps
-from chandlery.workspace import save
+from chandlery.workspace import PARQUET_SETTINGS, save, settings
 
 API_KEY_VARIABLE = "CHANDLERY_API_KEY"
 
@@ -112,6 +112,9 @@ def _queue(spark: SparkSession, options: Namespace) -> int:
     else:
         responses = _live_feed(options).responses(queue.pending(requests, options.stop_after))
     report = queue.resume(requests, responses, options.stop_after)
+    if options.url and options.land:
+        with settings(spark, PARQUET_SETTINGS):
+            responses.write.parquet(options.land, mode="append")
     return _summarise(report, "succeeded", "runs", options.report)
 
 
@@ -207,6 +210,7 @@ def _parser() -> ArgumentParser:
     queue.add_argument("--ledger", required=True, help="folder of the record of finished runs")
     queue.add_argument("--stop-after", type=int, help="the last request_id to carry out now")
     queue.add_argument("--report", help="save how each run ended to this new folder")
+    queue.add_argument("--land", help="add the calls made to --url to this folder of responses")
     _add_feed_options(queue)
 
     load = command("load", _load)

@@ -42,8 +42,11 @@ def floor_div(dividend: str, divisor: int | str) -> str:
 
 
 def let(name: str, value: str, body: str) -> str:
-    """Evaluate a costly value once, and refer to it in ``body`` by name."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+    """Evaluate a costly value once, and refer to it in ``body`` by name.
+
+    A fold over no elements hands its starting value straight to its last function, uncopied.
+    """
+    return f"aggregate(array(), {value}, (kept, unused) -> kept, {name} -> {body})"
 
 
 def once(value: str) -> str:

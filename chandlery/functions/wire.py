@@ -2,7 +2,7 @@
 
 from chandlery.functions.clock import from_epoch_ms
 from chandlery.functions.json_text import END_MARK, parse_whole, to_finite, to_integer
-from chandlery.functions.sql import let, matches
+from chandlery.functions.sql import let
 from chandlery.schema import CANDLE_TYPES
 
 # What a wire row holds, by position. Further elements are ignored.

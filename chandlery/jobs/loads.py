@@ -15,6 +15,7 @@ from chandlery.operators.ordered import (
     running,
     sliding,
 )
+from chandlery.operators.records import bind_records
 from chandlery.operators.requests import APPEND, UPSERT
 from chandlery.schema import CANDLE_COLUMNS, KEY, LOAD
 from chandlery.sources.candle_sink import CandleSink, check_write_mode
@@ -53,10 +54,46 @@ def apply_loads(loads: DataFrame, table: CandleSink, mode: str = UPSERT) -> Data
     return judged.selectExpr("*", "IF(accepted, total_rows, 0) AS rows_written")
 
 
+def upsert_records(records: DataFrame, table: CandleSink) -> DataFrame:
+    """Upsert every JSON record that is a sound candle. Of a key's records, the last one wins.
+
+    Records stand alone, so a bad one stops no other. Returns the ``record_id`` of each that was
+    left out, and the ``reason``: why it cannot be typed, or the first check that it breaks.
+    """
+    fault = f"coalesce(reason, {quality.first_broken(quality.GATE_CHECKS)}) AS reason"
+    typed = bind_records(records).selectExpr("record_id", fault, *quoted(CANDLE_COLUMNS))
+    judged = stage(typed, "typed-records")
+    table.create()
+    table.upsert(judged.where("reason IS NULL").withColumnRenamed("record_id", merge.REVISION))
+    return judged.where("reason IS NOT NULL").select("record_id", "reason")
+
+
+def _newest_before(loads: DataFrame, moment: datetime) -> DataFrame:
+    in_time = quality.row_check("in_time", f"loaded_at >= {instant(moment)}")
+    return stage(merge.newest(as_writes(accepted_rows(loads, in_time))), "newest-loaded")
+
+
 def table_as_of(candles: DataFrame, loads: DataFrame, moment: datetime) -> DataFrame:
     """The candles after upserting the accepted loads that were complete before a moment."""
-    in_time = quality.row_check("in_time", f"loaded_at >= {instant(moment)}")
-    return merge.upsert(candles, merge.newest(as_writes(accepted_rows(loads, in_time))))
+    return merge.upsert(candles, _newest_before(loads, moment))
+
+
+def changes_between(
+    candles: DataFrame, loads: DataFrame, start: datetime, end: datetime
+) -> DataFrame:
+    """The keys in which the table as of ``end`` differs from that as of ``start``.
+
+    Each has its ``change``, ``inserted`` or ``corrected``, and the ``load_id`` of its new values.
+    A key that was corrected and then changed back is not listed.
+    """
+    later = _newest_before(loads, end).withColumnRenamed(merge.REVISION, "load_id")
+    return (
+        merge.compare_with_stored(later, table_as_of(candles, loads, start), "load_id")
+        .where("stored_copies = 0 OR differing_copies > 0")
+        .selectExpr(
+            *quoted(KEY), "IF(stored_copies = 0, 'inserted', 'corrected') AS change", "load_id"
+        )
+    )
 
 
 def _with_previous(rows: DataFrame, order: Ordering) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chandlery.analytics.resample import DAILY_SCHEMA, daily_summary
 from chandlery.functions.clock import utc_date
 from chandlery.functions.sql import named, quoted
-from chandlery.operators import merge
+from chandlery.operators.merge import REVISION
 from chandlery.operators.versions import RANKING, greatest_rows
 from chandlery.schema import CANDLE_COLUMNS, KEY, SERIES
 from chandlery.sources.candle_table import CandleTable
@@ -18,7 +18,8 @@ MAX_SMALL_FILES = 4
 
 def _untidy_partitions(table: CandleTable, max_small_files: int) -> DataFrame:
     """One row that belongs in each partition with a repeated key or too many small files."""
-    small_file = f"IF(_metadata.file_size < {SMALL_FILE_BYTES}, xxhash64(_metadata.file_name), NULL)"
+    is_small = f"_metadata.file_size < {SMALL_FILE_BYTES}"
+    small_file = f"IF({is_small}, xxhash64(_metadata.file_name), NULL)"
     return (
         table.scan()
         .selectExpr("open_date", *quoted(KEY), f"{small_file} AS small_file")
@@ -69,5 +70,5 @@ class DailyRollup(PartitionedTable):
         open_date = f"{utc_date('open_time')} AS open_date"
         touched = stage(writes.selectExpr("symbol", open_date).distinct(), "touched-days")
         stored = candles.selectExpr("*", open_date).join(touched, day, "left_semi")
-        current = merge.upsert(stored.drop("open_date"), merge.newest(writes))
-        self.replace_keys(daily_summary(current), day)
+        versions = stored.drop("open_date").unionByName(writes, allowMissingColumns=True)
+        self.replace_keys(daily_summary(versions, first_by=[REVISION]), day)

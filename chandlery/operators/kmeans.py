@@ -21,7 +21,8 @@ def _assign(points: DataFrame, vector: str, centres: list[list[float]]) -> DataF
         return f"sqrt(aggregate({squares}, 0D, (total, x) -> total + x))"
 
     choices = ", ".join(
-        f"struct({distance(centre)} AS distance, {no} AS cluster)" for no, centre in enumerate(centres)
+        f"struct({distance(centre)} AS distance, {no} AS cluster)"
+        for no, centre in enumerate(centres)
     )
     return points.selectExpr("*", f"inline(array(array_min(array({choices}))))")
 

@@ -51,7 +51,7 @@ class Ordering:
 
 
 class Total(NamedTuple):
-    """An aggregate of a SQL value. A running total that is not ``inclusive`` stops one row short."""
+    """An aggregate of a SQL value. Unless ``inclusive``, a running total stops one row short."""
 
     function: Literal["sum", "min", "max"]
     value: str

@@ -111,6 +111,12 @@ def breaks_any(checks: Sequence[Check]) -> str:
     return "(" + " OR ".join(check.broken for check in checks) + ")"
 
 
+def first_broken(checks: Sequence[Check]) -> str:
+    """The name of the first check that a single row breaks; null if it breaks none."""
+    names = " ".join(f"WHEN {check.broken} THEN {text_literal(check.name)}" for check in checks)
+    return f"CASE {names} END"
+
+
 def measure(
     rows: DataFrame, by: Sequence[str] = (), checks: Sequence[Check] = LOAD_CHECKS
 ) -> DataFrame:

@@ -40,7 +40,8 @@ def _typed(name: str) -> str:
     if kind == "double":
         return let("digits", f"coalesce({string}, {text})", to_finite("digits"))
     written = f"IF({matches(string, _ISO_INSTANT)}, try_cast({string} AS timestamp_ltz), NULL)"
-    return from_epoch_ms(f"coalesce({to_integer(text, 'bigint')}, unix_millis({written}))")
+    epoch_ms = f"coalesce({to_integer(text, 'bigint')}, unix_millis({written}))"
+    return let("ms", epoch_ms, from_epoch_ms("ms"))
 
 
 def bind_records(records: DataFrame, strict: bool = False) -> DataFrame:

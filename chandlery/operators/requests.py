@@ -91,19 +91,29 @@ def runnable(requests: DataFrame) -> DataFrame:
     return validate(requests).where("reason IS NULL").drop("reason")
 
 
+def _measured(requests: DataFrame, pages_per_slice: int) -> DataFrame:
+    """The valid requests that cover any time, with the ``width`` and number of their ``slices``."""
+    return (
+        runnable(requests)
+        .where("start_ms <= end_ms")
+        .selectExpr("*", f"batch_size * {length_ms()} * {pages_per_slice} AS width")
+        .selectExpr("*", "(end_ms - start_ms) div width + 1 AS slices")
+    )
+
+
+def count_pages(requests: DataFrame) -> int:
+    """How many pages the valid requests have if no candle is missing."""
+    return _measured(requests, 1).selectExpr("coalesce(sum(slices), 0)").first()[0]
+
+
 def fetch_slices(requests: DataFrame, pages_per_slice: int = 1) -> DataFrame:
     """Cut each valid request's range into disjoint slices that can be fetched independently.
 
     Slices are dealt out in bundles before they are listed, so that a request for years of
     one-second candles is not expanded by a single task.
     """
-    width = f"batch_size * {length_ms()} * {pages_per_slice}"
-    bundles = (
-        runnable(requests)
-        .where("start_ms <= end_ms")
-        .selectExpr("request_id", *quoted(SERIES), "start_ms", "end_ms", f"{width} AS width")
-        .selectExpr("*", "(end_ms - start_ms) div width + 1 AS slices")
-        .selectExpr("*", f"explode(sequence(1L, slices, {_SLICES_PER_TASK}L)) AS first_slice")
+    bundles = _measured(requests, pages_per_slice).selectExpr(
+        "*", f"explode(sequence(1L, slices, {_SLICES_PER_TASK}L)) AS first_slice"
     )
     tasks = requests.sparkSession.sparkContext.defaultParallelism
     last_slice = f"least(first_slice + {_SLICES_PER_TASK - 1}, slices)"
@@ -116,6 +126,7 @@ def fetch_slices(requests: DataFrame, pages_per_slice: int = 1) -> DataFrame:
             *quoted(SERIES),
             "start_ms + (slice_no - 1) * width AS start_ms",
             "least(start_ms + slice_no * width - 1, end_ms) AS end_ms",
+            "batch_size AS page_limit",
         )
     )
 

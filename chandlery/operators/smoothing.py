@@ -29,7 +29,9 @@ def _states_before(blocks: list[dict], weight: float) -> list[float | None]:
     return states
 
 
-def _starting_states(blocked: DataFrame, order: Ordering, weights: Mapping[str, float]) -> DataFrame:
+def _starting_states(
+    blocked: DataFrame, order: Ordering, weights: Mapping[str, float]
+) -> DataFrame:
     block = [*order.keys, BLOCK]
     age = f"row_number() OVER (PARTITION BY {listed(block)} ORDER BY `{order.by}` DESC) - 1"
     summaries = {

@@ -29,12 +29,15 @@ def greatest_rows(rows: DataFrame, by: Sequence[str], ranking: Sequence[str]) ->
     return best.selectExpr(*quoted(by), "best.*")
 
 
-def fullest(candles: DataFrame, columns: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
+def fullest(
+    candles: DataFrame, columns: Sequence[str] = VALUE_COLUMNS, first_by: Sequence[str] = ()
+) -> DataFrame:
     """One row for each key: the key and the given columns of its most complete copy.
 
-    Columns that rank after all the wanted ones cannot change the result, so they are not read.
+    The columns ``first_by``, such as a revision, rank before all others. Columns that rank after
+    all the wanted ones cannot change the result, so they are not read.
     """
-    deciding = RANKING[: max(map(RANKING.index, columns)) + 1]
+    deciding = (*first_by, *RANKING[: max(map(RANKING.index, columns)) + 1])
     return greatest_rows(candles, KEY, deciding).selectExpr(*quoted((*KEY, *columns)))
 
 

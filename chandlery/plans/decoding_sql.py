@@ -23,7 +23,8 @@ WITH {WIRE}
 SELECT request_id, call_no, 0 AS row_no, 'bad_body' AS reason, NULL::INT AS bad_position
 FROM bodies WHERE NOT body_fits
 UNION ALL
-SELECT request_id, call_no, row_no, 'short_row', len(cells)::INT FROM wire_rows WHERE len(cells) < 11
+SELECT request_id, call_no, row_no, 'short_row', len(cells)::INT
+FROM wire_rows WHERE len(cells) < 11
 UNION ALL
 SELECT request_id, call_no, row_no, 'bad_value', misfit::INT
 FROM wire_rows WHERE len(cells) >= 11 AND misfit IS NOT NULL"""
@@ -63,7 +64,7 @@ records AS (
                    WHEN {_MISFIT} THEN 'bad_type' END AS reason
     FROM typed)"""
 
-_CALENDAR = "year(open_time)::INT AS year, month(open_time)::INT AS month, day(open_time)::INT AS day"
+_CALENDAR = ", ".join(f"{part}(open_time)::INT AS {part}" for part in ("year", "month", "day"))
 
 LOAD_TYPED = f"""
 WITH {_RECORDS}

@@ -26,7 +26,7 @@ def day_range_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_fetch_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested range as disjoint slices of at most one page, for fetching in parallel."""
-    return requests.fetch_slices(REQUESTS.read(spark, data_dir))
+    return requests.fetch_slices(REQUESTS.read(spark, data_dir)).drop("page_limit")
 
 
 def coalesce_request_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

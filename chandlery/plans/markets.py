@@ -32,7 +32,9 @@ def market_index(spark: SparkSession, data_dir: str, asset: str = SETTLEMENT) ->
     return markets.market_index(*_inputs(spark, data_dir), asset)
 
 
-def asset_conversion_rates(spark: SparkSession, data_dir: str, asset: str = SETTLEMENT) -> DataFrame:
+def asset_conversion_rates(
+    spark: SparkSession, data_dir: str, asset: str = SETTLEMENT
+) -> DataFrame:
     """Each asset's daily price in the settlement asset, through as few markets as possible."""
     return markets.conversion_rates(*_inputs(spark, data_dir), asset)
 

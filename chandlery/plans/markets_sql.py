@@ -71,7 +71,8 @@ prices AS (
            arg_max(close, open_time) AS price
     FROM hourly JOIN markets USING (symbol) GROUP BY ALL),
 links AS (
-    SELECT open_date, symbol, quote_asset AS asset, base_asset AS onward, price AS factor FROM prices
+    SELECT open_date, symbol, quote_asset AS asset, base_asset AS onward, price AS factor
+    FROM prices
     UNION ALL
     SELECT open_date, symbol, base_asset, quote_asset, 1 / price FROM prices),
 reached (open_date, asset, hops, via, rate) USING KEY (open_date, asset) AS (
@@ -86,7 +87,8 @@ SELECT * FROM reached WHERE hops > 0"""
 
 CROSS_RATE_DEVIATION = f"""
 WITH {KEPT},
-priced AS (SELECT * FROM kept JOIN markets USING (symbol) WHERE close > 0 AND base_asset != quote_asset),
+priced AS (
+    SELECT * FROM kept JOIN markets USING (symbol) WHERE close > 0 AND base_asset != quote_asset),
 ratios AS (
     SELECT ac.symbol AS direct, ab.symbol AS first_leg, bc.symbol AS second_leg, "interval",
            open_time::DATE AS open_date, ac.close / (ab.close * bc.close) AS ratio

@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chandlery.analytics import completeness, feed
-from chandlery.functions.sql import quoted
-from chandlery.schema import SERIES
 from chandlery.sources.datasets import CANDLES, LOADS, MARKETS, REQUESTS, RESPONSES
 from chandlery.workspace import new_folder, save
 
@@ -31,7 +29,8 @@ def rate_budget_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each request's range is already stored, so that finished work is skipped."""
-    return completeness.request_coverage(REQUESTS.read(spark, data_dir), CANDLES.read(spark, data_dir))
+    requests, candles = REQUESTS.read(spark, data_dir), CANDLES.read(spark, data_dir)
+    return completeness.request_coverage(requests, candles)
 
 
 def series_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,16 +43,22 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.gaps(CANDLES.read(spark, data_dir))
 
 
+def _written_as_requests(ranges: DataFrame) -> DataFrame:
+    """Write ranges as the requests of a new data folder, and read them back as ranges."""
+    path = REQUESTS.path_in(new_folder(ranges.sparkSession, "planned-requests"))
+    written = save(completeness.as_requests(ranges), path)
+    return written.select(*(written[name].cast(kind) for name, kind in ranges.dtypes))
+
+
 def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest date ranges that would repair all incomplete days, written as requests."""
-    requests = completeness.as_requests(completeness.backfill_ranges(CANDLES.read(spark, data_dir)))
-    return save(requests, REQUESTS.path_in(new_folder(spark, "backfill"))).selectExpr(
-        *quoted(SERIES),
-        "date(start_date) AS start_date",
-        "date(end_date) AS end_date",
-        "missing",
-        "pages",
-    )
+    return _written_as_requests(completeness.backfill_ranges(CANDLES.read(spark, data_dir)))
+
+
+def catch_up_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date range that each lagging series needs next, written as requests."""
+    candles, markets = CANDLES.read(spark, data_dir), MARKETS.read(spark, data_dir)
+    return _written_as_requests(completeness.catch_up_ranges(candles, markets))
 
 
 def unfinished_candles(spark: SparkSession, data_dir: str) -> DataFrame:

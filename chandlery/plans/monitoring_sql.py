@@ -22,7 +22,8 @@ WINDOW so_far AS (PARTITION BY request_id ORDER BY call_no)"""
 
 PAGES_TO_REFETCH = f"""
 WITH {WIRE},
-good AS (SELECT * FROM calls ANTI JOIN malformed USING (request_id, call_no) WHERE http_status = 200)
+good AS (
+    SELECT * FROM calls ANTI JOIN malformed USING (request_id, call_no) WHERE http_status = 200)
 SELECT request_id, start_ms, symbol, "interval", end_ms, count(*) OVER at_cursor AS attempts,
        http_status AS last_status,
        CASE WHEN http_status = 200 THEN 'malformed'
@@ -43,7 +44,8 @@ days AS (
            count(*) FILTER (http_status IS NULL) AS timeouts,
            count(*) FILTER (http_status NOT IN (200, 429)) AS errors,
            count(*) FILTER (is_retry) AS retries,
-           coalesce(sum(coalesce(retry_after_s, 60)) FILTER (http_status = 429), 0)::BIGINT AS wait_s,
+           coalesce(sum(coalesce(retry_after_s, 60)) FILTER (http_status = 429), 0)::BIGINT
+               AS wait_s,
            list(elapsed_ms ORDER BY elapsed_ms) FILTER (http_status = 200) AS times
     FROM calls GROUP BY sent_date)
 SELECT * EXCLUDE (times), times[(ok * 50 + 99) // 100] AS p50_ms,
@@ -107,6 +109,16 @@ SELECT symbol, "interval", min(day) AS start_date, max(day) AS end_date,
        ceil(sum(periods) / 1000)::BIGINT AS pages
 FROM incomplete GROUP BY symbol, "interval", island"""
 
+CATCH_UP_PLAN = f"""
+WITH {LABELS},
+series AS (
+    SELECT symbol, "interval", epoch_ms(max(close_time)) AS last_ms,
+           max(last_ms) OVER (PARTITION BY "interval") AS freshest_ms
+    FROM candles SEMI JOIN labels USING ("interval") GROUP BY symbol, "interval")
+SELECT symbol, "interval", epoch_ms(last_ms + 1)::DATE AS start_date,
+       epoch_ms(freshest_ms)::DATE AS end_date
+FROM series JOIN markets USING (symbol) WHERE delisted_at IS NULL AND last_ms < freshest_ms"""
+
 UNFINISHED_CANDLES = f"""
 WITH {LAST_LOADED}
 SELECT {KEY}, load_id, loaded_at, close_time, epoch_ms(close_time) - epoch_ms(loaded_at) AS early_ms

@@ -53,7 +53,8 @@ def check_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each load, its surplus rows: three copies of a key count as two."""
     counters = quality.measure(LOADS.read(spark, data_dir), LOAD, [quality.UNIQUE_KEYS])
-    return counters.selectExpr(*LOAD, "total_rows", f"{quality.UNIQUE_KEYS.violations} AS violations")
+    surplus = quality.UNIQUE_KEYS.violations
+    return counters.selectExpr(*LOAD, "total_rows", f"{surplus} AS violations")
 
 
 def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +89,8 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many keys each symbol has in the table and the loads together, to size a merge."""
-    return profile.distinct_keys_estimate(CANDLES.read(spark, data_dir), LOADS.read(spark, data_dir))
+    candles, loads = CANDLES.read(spark, data_dir), LOADS.read(spark, data_dir)
+    return profile.distinct_keys_estimate(candles, loads)
 
 
 def approx_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,7 +98,8 @@ SELECT {KEY}, log_return, unnest(indicators) FROM windowed"""
 SMOOTHED_INDICATORS = f"""
 WITH RECURSIVE {KEPT},
 moves AS MATERIALIZED (
-    SELECT {KEY}, close, row_number() OVER in_series AS place, lag(close) OVER in_series AS previous,
+    SELECT {KEY}, close, row_number() OVER in_series AS place,
+           lag(close) OVER in_series AS previous,
            greatest(close - previous, 0) AS up, greatest(previous - close, 0) AS down,
            greatest(high - low, abs(high - previous), abs(low - previous)) AS span
     FROM kept WINDOW in_series AS ({_IN_SERIES})),
@@ -155,7 +156,8 @@ troughs AS (
            CASE WHEN close < peak THEN peak END AS top,
            CASE WHEN close < peak THEN open_time END AS trough_time
     FROM priced
-    QUALIFY row_number() OVER (PARTITION BY symbol, "interval" ORDER BY close / peak, open_time) = 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY symbol, "interval" ORDER BY close / peak, open_time) = 1)
 SELECT symbol, "interval", drawdown, min(open_time) FILTER (close = top) AS peak_time, trough_time,
        min(open_time) FILTER (open_time > trough_time AND close >= top) AS recovered_time
 FROM troughs JOIN priced USING (symbol, "interval") GROUP BY ALL"""

@@ -12,7 +12,7 @@ from chandlery.operators import merge, versions
 from chandlery.operators.requests import APPEND, WRITE_MODES
 from chandlery.operators.splits import cut_points, part_no
 from chandlery.plans.scratch import file_report, stored_candles
-from chandlery.sources.datasets import CANDLES, LOADS, RESPONSES
+from chandlery.sources.datasets import CANDLES, LOADS, RECORDS, RESPONSES
 from chandlery.sources.shared_table import SharedCandleTable
 from chandlery.workspace import new_folder, pinned, save
 
@@ -72,6 +72,13 @@ def sink_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def upsert_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table after upserting every JSON record that is a sound candle."""
+    table = stored_candles(spark, data_dir)
+    file_report(loads.upsert_records(RECORDS.read(spark, data_dir), table), "rejected-records")
+    return table.read()
+
+
 def sink_write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One batch, the newest accepted candles, appended to the stored table and then upserted.
 
@@ -81,7 +88,8 @@ def sink_write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted = loads.accepted_rows(LOADS.read(spark, data_dir))
     with pinned(merge.newest(loads.as_writes(accepted))) as batch:
         counts = [(mode, table.write(batch, mode), table.read().count()) for mode in WRITE_MODES]
-    return spark.createDataFrame(counts, "write_mode string, rows_written bigint, table_rows bigint")
+    schema = "write_mode string, rows_written bigint, table_rows bigint"
+    return spark.createDataFrame(counts, schema)
 
 
 def corrected_symbol_week(
@@ -132,6 +140,17 @@ def table_as_of(
     return loads.table_as_of(CANDLES.read(spark, data_dir), LOADS.read(spark, data_dir), moment)
 
 
+def table_changes(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = datetime(2024, 3, 1, tzinfo=UTC),
+    end: datetime = datetime(2024, 6, 1, tzinfo=UTC),
+) -> DataFrame:
+    """The keys that were inserted or corrected between two moments, for readers that catch up."""
+    candles, incoming = CANDLES.read(spark, data_dir), LOADS.read(spark, data_dir)
+    return loads.changes_between(candles, incoming, start, end)
+
+
 def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after it was repaired to hold one row for each key."""
     table = stored_candles(spark, data_dir)

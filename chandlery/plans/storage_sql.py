@@ -1,6 +1,7 @@
 """The results of ``chandlery.plans.storage``, stated in DuckDB SQL."""
 
-from chandlery.plans.shared_sql import ACCEPTED, CANDLE, KEPT, KEY, VALUES, upserted
+from chandlery.plans.decoding_sql import LOAD_TYPED
+from chandlery.plans.shared_sql import ACCEPTED, BAD_VALUES, CANDLE, KEPT, KEY, VALUES, upserted
 
 TABLE_CREATE = "SELECT symbol, count(*) AS row_count FROM candles GROUP BY symbol"
 
@@ -19,8 +20,8 @@ WHERE symbol = 'ZELQDOVX' AND open_time >= '2024-02-28 12:00:00Z'
 
 EARLIEST_CANDLE = f"""
 WITH {KEPT}
-SELECT * FROM kept QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY open_time, "interval") = 1
-"""
+SELECT * FROM kept
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY open_time, "interval") = 1"""
 
 MERGE_UPSERT = f"WITH {ACCEPTED}, {upserted('accepted', 'load_id')} SELECT * FROM upserted"
 
@@ -28,6 +29,11 @@ CONCURRENT_UPSERTS = MERGE_UPSERT
 
 SINK_APPEND = f"WITH {ACCEPTED} SELECT * FROM candles UNION ALL SELECT {CANDLE} FROM accepted"
 
+UPSERT_RECORDS = f"""
+WITH sound AS (FROM ({LOAD_TYPED}) WHERE reason IS NULL AND NOT {BAD_VALUES}),
+{upserted("sound", "record_id")}
+SELECT * FROM upserted"""
+
 SINK_WRITE_MODES = f"""
 WITH {ACCEPTED},
 batch AS (SELECT count(DISTINCT ({KEY})) AS size FROM accepted)
@@ -49,11 +55,13 @@ MERGE_CHANGE_COUNTS = f"""
 WITH {_IN_LOAD_ORDER},
 copies AS (SELECT {KEY}, ({VALUES}) AS held, 1 AS present FROM candles),
 changes AS (
-    SELECT load_id, is_first AND count(present) = 0 AS is_new,
-           bool_and(offered IS NOT DISTINCT FROM
-                    CASE WHEN is_first THEN held ELSE offered_before END) AS is_same
-    FROM in_load_order LEFT JOIN copies USING ({KEY})
-    GROUP BY load_id, {KEY}, is_first)
+    SELECT load_id, count(present) = 0 AS is_new,
+           bool_and(offered IS NOT DISTINCT FROM held) AS is_same
+    FROM (FROM in_load_order WHERE is_first) LEFT JOIN copies USING ({KEY})
+    GROUP BY load_id, {KEY}
+    UNION ALL
+    SELECT load_id, false, offered IS NOT DISTINCT FROM offered_before
+    FROM in_load_order WHERE NOT is_first)
 SELECT load_id, count(*) AS rows_written, count(*) FILTER (is_new) AS inserted,
        count(*) FILTER (NOT is_new AND NOT is_same) AS updated,
        count(*) FILTER (is_same) AS unchanged
@@ -66,13 +74,25 @@ SELECT {CANDLE}, row_number() OVER by_version::INT AS version_no, load_id, loade
 FROM in_load_order WHERE is_first OR offered IS DISTINCT FROM offered_before
 WINDOW by_version AS (PARTITION BY {KEY} ORDER BY load_id)"""
 
-TABLE_AS_OF = f"""
+
+def _as_of(day: str) -> str:
+    return f"""
 WITH {ACCEPTED},
 in_time AS (
-    SELECT * FROM accepted
-    QUALIFY max(loaded_at) OVER (PARTITION BY load_id) < '2024-03-01 00:00:00Z'),
-{upserted("in_time", "load_id")}
-SELECT * FROM upserted"""
+    SELECT * FROM accepted QUALIFY max(loaded_at) OVER (PARTITION BY load_id) < '{day} 00:00:00Z'),
+{upserted("in_time", "load_id")}"""
+
+
+TABLE_AS_OF = f"{_as_of('2024-03-01')} SELECT * FROM upserted"
+
+TABLE_CHANGES = f"""{_as_of("2024-06-01")},
+earlier AS ({TABLE_AS_OF}),
+changed AS (
+    SELECT {KEY}, 'inserted' AS change FROM upserted ANTI JOIN earlier USING ({KEY})
+    UNION
+    SELECT {KEY}, 'corrected' FROM (FROM earlier EXCEPT FROM upserted))
+SELECT {KEY}, change, max(load_id) AS load_id FROM changed JOIN in_time USING ({KEY}) GROUP BY ALL
+"""
 
 COMPACT_TABLE = f"WITH {KEPT} SELECT * FROM kept"
 

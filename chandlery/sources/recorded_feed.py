@@ -113,7 +113,8 @@ class RecordedFeed:
         """For each valid request, the calls of the latest run that had the same options."""
         options = [*SERIES, "start_ms", "end_ms", "page_limit"]
         latest_runs = (
-            self.landed.where("call_no = 1")
+            self.landed.groupBy("request_id", *SERIES, "page_limit")
+            .agg(*named(start_ms="min(start_ms)", end_ms="max(end_ms)"))
             .groupBy(*options)
             .agg(*named(recorded_id="max(request_id)"))
         )

@@ -34,11 +34,11 @@ class QualityMonitor(TableJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        counts = ", ".join(f"{name} bigint" for name in ("total_rows", *_WATCHED_CHECKS, "bad_rows"))
+        counts = ", ".join(f"{name} bigint" for name in _WATCHED_CHECKS)
         self.table = PartitionedTable(
             spark,
             f"{folder}/hours",
-            f"hour_start timestamp, {counts}",
+            f"hour_start timestamp, total_rows bigint, {counts}, bad_rows bigint",
             [by_month(utc_date("hour_start"), "month")],
         )
 
@@ -129,7 +129,8 @@ class StalledRequests(TableJob):
             "request_id", f"{slot('submitted_at', WEEK_MS)} AS week", "submitted_at"
         )
         # A page from the first minutes of a week may answer a request of the week before.
-        weeks = f"sequence({slot(f'sent_at - {ANSWER_WITHIN}', WEEK_MS)}, {slot('sent_at', WEEK_MS)})"
+        first_week = slot(f"sent_at - {ANSWER_WITHIN}", WEEK_MS)
+        weeks = f"sequence({first_week}, {slot('sent_at', WEEK_MS)})"
         answers = responses.where(IS_PAGE).selectExpr(
             "request_id", f"explode({weeks}) AS week", "sent_at AS first_page_at"
         )

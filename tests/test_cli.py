@@ -2,9 +2,11 @@
 
 import pytest
 
+from chandlery import cli
 from chandlery.cli import main
 from chandlery.sources.candle_table import CandleTable, RevisedCandleTable
 from chandlery.sources.datasets import LOADS, REQUESTS, RESPONSES
+from tests.endpoint import Endpoint
 from tests.rows import SYMBOL, bag, candle, fetched, loaded, parquet_files, request, write_file
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -46,7 +48,11 @@ def test_a_dry_run_shows_five_candles_in_utc_and_writes_nothing(ingest, table, t
 
 @pytest.mark.parametrize(
     "options, outcome",
-    [(["--symbol", "BAD"], "check_failed"), ([], "empty"), (["--interval", "2m"], "invalid_request")],
+    [
+        (["--symbol", "BAD"], "check_failed"),
+        (["--symbol", "NEVERASKED"], "empty"),
+        (["--interval", "2m"], "invalid_request"),
+    ],
 )
 def test_a_failed_or_empty_run_ends_with_a_failing_status(ingest, table, capsys, options, outcome):
     assert ingest("--table", table, *options) == 1
@@ -69,6 +75,15 @@ def test_a_queue_runs_each_request_once_and_its_table_can_be_compacted(
     assert bag(RevisedCandleTable(spark, table).read_revised().where("revision = 3")) == bag(SEVEN)
 
 
+def test_a_queue_fetches_from_the_feed_and_keeps_its_calls(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "HttpTransport", lambda *_: Endpoint(SEVEN))
+    requests = write_file(tmp_path / "requests.parquet", [request()], REQUESTS)
+    places = ["--table", table, "--ledger", f"{tmp_path}/ledger", "--land", f"{tmp_path}/calls"]
+    assert main(["queue", requests, "--url", "https://feed.invalid/candles", *places]) == 0
+    assert bag(CandleTable(spark, table).read()) == bag(SEVEN)
+    assert RESPONSES.at(spark, f"{tmp_path}/calls").count() == 3
+
+
 def test_load_writes_the_good_loads_and_reports_the_others(spark, table, tmp_path):
     rows = loaded(1, *SEVEN) + loaded(2, candle(9, high=1.0))
     loads, report = write_file(tmp_path / "loads.parquet", rows, LOADS), f"{tmp_path}/report"

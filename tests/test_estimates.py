@@ -69,7 +69,8 @@ def test_copies_do_not_move_the_key_estimate(spark, sample_dir):
 
 def test_volume_quantiles(spark, data_dir):
     statement = f'WITH {KEPT} SELECT symbol, "interval", list(volume) AS v FROM kept GROUP BY ALL'
-    volumes = {(r["symbol"], r["interval"]): r["v"] for r in run_sql(data_dir, statement).to_pylist()}
+    series = run_sql(data_dir, statement).to_pylist()
+    volumes = {(row["symbol"], row["interval"]): row["v"] for row in series}
     estimates = quality.approx_volume_quantiles(spark, data_dir).collect()
     assert len(estimates) == len(volumes)
     for symbol, interval, candle_count, *quantiles in estimates:

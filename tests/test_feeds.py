@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from chandlery.jobs import ingest
 from chandlery.operators import pages
 from chandlery.operators.requests import Request
+from chandlery.protocol import CALLS_PER_MINUTE
 from chandlery.schema import REQUEST_SCHEMA, RESPONSE_SCHEMA
 from chandlery.sources.feed_client import Reply
 from chandlery.sources.feed_source import FeedSource, feed_candles
@@ -43,15 +44,26 @@ def _register(spark, endpoint, clock=None):
 
 @pytest.mark.parametrize("lanes, batch_size", [(1, 1000), (4, 13)])
 def test_a_live_fetch_lands_every_candle_once_however_it_is_cut(spark, lanes, batch_size):
-    asked = [request(no, symbol=s, batch_size=batch_size) for no, s in enumerate((SYMBOL, "bbbdovx"))]
+    asked = [request(0, batch_size=batch_size), request(1, symbol="bbbdovx", batch_size=batch_size)]
     endpoint = Endpoint([*CANDLES, candle(1440)], [Reply(None), Reply(429)])
-    feed = LiveFeed(endpoint, lanes, pages_per_slice=10, clock=InstantClock())
-    landed = feed.responses(frame(spark, asked, REQUEST_SCHEMA))
+    feed = LiveFeed(endpoint, lanes, InstantClock(), pages_per_wave=100)
+    requests = frame(spark, asked, REQUEST_SCHEMA)
+    landed = feed.responses(requests)
+    assert RecordedFeed(landed).responses(requests).count() == landed.count()
     assert bag(pages.decode(pages.answered_calls(landed))) == bag(CANDLES)
     call_nos = sorted(row.call_no for row in landed.where("request_id = 0").collect())
     assert call_nos == list(range(1, len(call_nos) + 1))
 
 
+def test_a_single_request_uses_most_of_the_budget(spark):
+    endpoint = Endpoint([candle(minute) for minute in range(1440)])
+    requests = frame(spark, [request(batch_size=9)], REQUEST_SCHEMA)
+    landed = LiveFeed(endpoint, 4, InstantClock()).responses(requests)
+    calls, took = landed.selectExpr("count(*)", "max(sent_at) - min(sent_at)").first()
+    assert calls == 160
+    assert calls / (took / MINUTE) > 0.7 * CALLS_PER_MINUTE
+
+
 @pytest.mark.parametrize(
     "endpoint",
     [
@@ -61,7 +73,7 @@ def test_a_live_fetch_lands_every_candle_once_however_it_is_cut(spark, lanes, ba
 )
 def test_one_failed_slice_fails_its_whole_run(spark, endpoint):
     requests = frame(spark, [request(batch_size=500)], REQUEST_SCHEMA)
-    landed = LiveFeed(endpoint, 1, pages_per_slice=1, clock=InstantClock()).responses(requests)
+    landed = LiveFeed(endpoint, 1, InstantClock()).responses(requests)
     assert ingest.run_outcomes(requests, landed).first().outcome == "fetch_failed"
 
 
@@ -127,4 +139,5 @@ def test_a_replay_says_where_and_why_each_request_failed(spark):
 def test_a_recording_answers_with_the_latest_run_of_the_same_options(spark):
     landed = fetched(7, candle(0)) + fetched(8, candle(1)) + fetched(9, candle(2), page_limit=5)
     feed = RecordedFeed(frame(spark, landed, RESPONSE_SCHEMA))
-    assert bag(feed.read(Request("2024-02-28", "2024-02-28", "aaadovx")).candles) == bag([candle(1)])
+    replayed = feed.read(Request("2024-02-28", "2024-02-28", "aaadovx"))
+    assert bag(replayed.candles) == bag([candle(1)])

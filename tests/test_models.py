@@ -103,9 +103,11 @@ def test_each_market_is_in_the_cluster_with_the_nearest_centre(request, spark, f
     data_dir = request.getfixturevalue(folder)
     traded = f"""WITH {KEPT} SELECT symbol, hour(open_time) AS hour, volume FROM kept
                  WHERE "interval" = '1h' AND volume > 0"""
-    volumes = run_sql(data_dir, traded).to_pandas().pivot_table("volume", "symbol", "hour", "sum", 0)
+    hours = run_sql(data_dir, traded).to_pandas()
+    volumes = hours.pivot_table("volume", "symbol", "hour", aggfunc="sum", fill_value=0)
     profiles = volumes.div(volumes.sum(axis=1), axis=0)
-    found = models.cluster_trading_hours(spark, data_dir).toPandas().set_index("symbol").sort_index()
+    clustered = models.cluster_trading_hours(spark, data_dir)
+    found = clustered.toPandas().set_index("symbol").sort_index()
     assert list(found.index) == list(profiles.index)
     assert list(found.cluster_no.unique()) == [1, 2, 3, 4]
     centres = profiles.groupby(found.cluster_no).mean().to_numpy()
@@ -127,7 +129,8 @@ def test_planted_anomalies_rank_first_and_rule_breakers_are_left_out(spark):
     for minute in range(400):
         close, volume = 10 + random.gauss(0, 0.02), random.uniform(50, 150)
         bounds = {"high": max(close, 10) + random.random() / 50, "low": min(close, 10) - 0.01}
-        rows.append(candle(minute, close=close, volume=volume, number_of_trades=int(volume), **bounds))
+        amounts = {"volume": volume, "number_of_trades": int(volume)}
+        rows.append(candle(minute, close=close, **bounds, **amounts))
     rows[50] |= {"volume": 9000.0}
     rows[150] |= {"high": 14.0}
     rows[250] |= {"number_of_trades": 9000}

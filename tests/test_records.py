@@ -7,8 +7,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from chandlery.jobs.loads import upsert_records
 from chandlery.operators import records
 from chandlery.schema import CANDLE_COLUMNS, CANDLE_TYPES, RECORD_SCHEMA, REQUIRED_COLUMNS
+from chandlery.sources.candle_table import CandleTable
 from tests.rows import MINUTE, START, bag, candle, collect, epoch_ms, frame
 
 SOUND = candle() | {"open_time": epoch_ms(START), "close_time": epoch_ms(START + MINUTE) - 1}
@@ -77,7 +79,8 @@ def test_text_is_kept_unchanged_and_optional_fields_may_be_absent(spark):
     symbols = ["", "007", 'a"b\\', " ü\n", "s"]
     required = {name: SOUND[name] for name in REQUIRED_COLUMNS}
     bound = _bind(spark, [json.dumps(required | {"symbol": symbol}) for symbol in symbols])
-    assert [(row["symbol"], row["number_of_trades"]) for row in bound] == [(s, None) for s in symbols]
+    assert [row["symbol"] for row in bound] == symbols
+    assert all(row["number_of_trades"] is None for row in bound)
 
 
 def test_strict_mode_fails_on_any_rejected_record(spark):
@@ -86,6 +89,15 @@ def test_strict_mode_fails_on_any_rejected_record(spark):
         _bind(spark, [_payload(), "{}"], strict=True)
 
 
+def test_sound_records_are_upserted_and_the_others_reported(spark, tmp_path):
+    payloads = [_payload(close=9.5), _payload(), "{", _payload(volume=-1)]
+    rows = [{"record_id": no, "payload": payload} for no, payload in enumerate(payloads)]
+    table = CandleTable(spark, str(tmp_path))
+    rejected = upsert_records(frame(spark, rows, RECORD_SCHEMA), table)
+    assert dict(rejected.collect()) == {2: "bad_json", 3: "non_negative_volume"}
+    assert bag(table.read()) == bag([candle()])
+
+
 def test_calendar_parts_are_those_of_utc(spark):
     last_leap_minute = frame(spark, [candle(2 * 1440 - 1)])
     parts = records.with_calendar_parts(last_leap_minute).select("year", "month", "day")

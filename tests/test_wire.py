@@ -116,7 +116,8 @@ def test_each_misfit_is_rejected_with_its_position(spark, varied_bodies):
 def test_a_malformed_body_is_rejected_whole_with_its_text(spark):
     rejects = pages.rejects(_calls(spark, MALFORMED_BODIES)).orderBy("call_no").collect()
     assert [row.raw_text for row in rejects] == MALFORMED_BODIES
-    assert {(row.row_no, row.reason, row.bad_position) for row in rejects} == {(0, "bad_body", None)}
+    findings = {(row.row_no, row.reason, row.bad_position) for row in rejects}
+    assert findings == {(0, "bad_body", None)}
 
 
 def test_a_short_row_is_rejected_with_its_length(spark):

@@ -1,11 +1,13 @@
 """Binding records with named fields to the candle schema."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from chandlery.functions.clock import ISO_DAY, from_epoch_ms, utc_date
 from chandlery.functions.json_text import END_MARK, parse_whole, to_finite, to_integer
 from chandlery.functions.sql import let, matches, once, quoted
-from chandlery.schema import CANDLE_COLUMNS, CANDLE_TYPES, REQUIRED_COLUMNS
+from chandlery.schema import CANDLE_COLUMNS, CANDLE_SCHEMA, CANDLE_TYPES, REQUIRED_COLUMNS
 
 _ISO_INSTANT = (
     ISO_DAY + "T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:[.][0-9]{3})?"
@@ -77,6 +79,11 @@ def bind_records(records: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
+def from_dicts(spark: SparkSession, records: Iterable[dict]) -> DataFrame:
+    """A few candles that the caller holds as Python dictionaries, bound to the schema by name."""
+    return to_storage_rows(spark.createDataFrame(list(records), CANDLE_SCHEMA))
+
+
 def with_calendar_parts(candles: DataFrame) -> DataFrame:
     """Add the UTC ``year``, ``month`` and ``day`` of ``open_time``."""
     date = utc_date("open_time")

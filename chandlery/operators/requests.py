@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from chandlery.functions.clock import DAY_MS, SECOND_MS, date_of_day, midnight_ms, parse_day
 from chandlery.functions.intervals import INTERVAL, LABELS, length_ms
-from chandlery.functions.sql import floor_div, listed, named, one_of, quoted
+from chandlery.functions.sql import floor_div, named, one_of, quoted
+from chandlery.operators.spans import merge_spans
 from chandlery.protocol import MAX_PAGE_SIZE
 from chandlery.schema import SERIES
 
@@ -154,19 +155,13 @@ def merged_ranges(requests: DataFrame) -> DataFrame:
             )
         )
     )
-    order = f"PARTITION BY {listed(SERIES)} ORDER BY first_day"
-    reach = f"max(last_day) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return (
-        by_first_day.selectExpr("*", f"first_day > {reach} + 1 AS after_gap")
-        .selectExpr("*", f"count_if(after_gap) OVER ({order}) AS range_no")
-        .groupBy(*SERIES, "range_no")
-        .agg(
-            *named(
-                first_date=date_of_day("min(first_day)"),
-                last_date=date_of_day("max(last_day)"),
-                requests="sum(requests)",
-                days_saved="sum(days_asked) - (max(last_day) - min(first_day) + 1)",
-            )
-        )
-        .drop("range_no")
+    return merge_spans(
+        by_first_day,
+        SERIES,
+        start="first_day",
+        reach="last_day + 1",
+        first_date=date_of_day("min(first_day)"),
+        last_date=date_of_day("max(last_day)"),
+        requests="sum(requests)",
+        days_saved="sum(days_asked) - (max(last_day) - min(first_day) + 1)",
     )

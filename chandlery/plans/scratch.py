@@ -1,15 +1,26 @@
 """The tables and reports that ready-made queries write."""
 
 import logging
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chandlery.functions.sql import text_literal
 from chandlery.sources.candle_table import CandleTable
 from chandlery.sources.datasets import CANDLES
 from chandlery.workspace import new_folder, save
 
 logger = logging.getLogger(__name__)
 
+NAMESPACE = "chandlery_scratch"
+
+
+def new_table_name(spark: SparkSession) -> str:
+    """An unused table name, in a namespace that is created in the shared folder if missing."""
+    location = text_literal(new_folder(spark, "namespace"))
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {NAMESPACE} LOCATION {location}")
+    return f"{NAMESPACE}.candles_{uuid4().hex}"
+
 
 def empty_table(spark: SparkSession, name: str | None = None) -> CandleTable:
     """A new candle table in the shared folder."""

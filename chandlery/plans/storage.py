@@ -2,7 +2,6 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +10,7 @@ from chandlery.jobs.landing import ResponseArchive
 from chandlery.operators import merge, versions
 from chandlery.operators.requests import APPEND, WRITE_MODES
 from chandlery.operators.splits import cut_points, part_no
-from chandlery.plans.scratch import file_report, stored_candles
+from chandlery.plans.scratch import file_report, new_table_name, stored_candles
 from chandlery.sources.datasets import CANDLES, LOADS, RECORDS, RESPONSES
 from chandlery.sources.shared_table import SharedCandleTable
 from chandlery.workspace import new_folder, pinned, save
@@ -19,20 +18,16 @@ from chandlery.workspace import new_folder, pinned, save
 SYMBOL = "ZELQDOVX"
 
 
-def _new_table_name() -> str:
-    return f"chandlery.candles_{uuid4().hex}"
-
-
 def table_create(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each symbol in a catalog table that was created, loaded and created again."""
-    table = stored_candles(spark, data_dir, _new_table_name())
+    table = stored_candles(spark, data_dir, new_table_name(spark))
     table.create()
     return spark.table(table.name).groupBy("symbol").count().toDF("symbol", "row_count")
 
 
 def table_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day and symbol partitions of a catalog table of the candles, with their sizes."""
-    table = stored_candles(spark, data_dir, _new_table_name())
+    table = stored_candles(spark, data_dir, new_table_name(spark))
     table.create()
     return table.describe_partitions()
 

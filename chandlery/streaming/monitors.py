@@ -1,21 +1,32 @@
 """Watching the loads and the feed as they come in."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chandlery.functions.clock import HOUR_MS, WEEK_MS, ms_between, slot, slot_start, utc_date
+from chandlery.functions.clock import (
+    HOUR_MS,
+    MINUTE_MS,
+    WEEK_MS,
+    ms_between,
+    slot,
+    slot_start,
+    utc_date,
+)
 from chandlery.functions.sql import named
 from chandlery.operators import quality
 from chandlery.operators.joins import lookup_join
 from chandlery.operators.pages import distinct_calls
 from chandlery.operators.requests import runnable
+from chandlery.operators.spans import merge_spans
 from chandlery.protocol import IS_PAGE, IS_THROTTLED, IS_TIMEOUT
 from chandlery.schema import CALL
 from chandlery.sources.datasets import LOADS, REQUESTS, RESPONSES
-from chandlery.sources.partitioned import PartitionedTable, Partitioning, by_bucket, by_month
+from chandlery.sources.partitioned import PartitionedTable, Partitioning, by_month
 from chandlery.streaming.base import STATE_ON_DISK, TableJob
 
-INCIDENT_GAP = "5 minutes"
+INCIDENT_GAP_MINUTES = 5
 ANSWER_WITHIN = "INTERVAL 10 MINUTES"
 
 _WATCHED_CHECKS = {
@@ -25,6 +36,15 @@ _WATCHED_CHECKS = {
     "volume_rows": quality.VOLUME,
 }
 
+# How the parts of an incident add up.
+_INCIDENT = {
+    "first_at": "min(first_at)",
+    "last_at": "max(last_at)",
+    "failures": "sum(failures)",
+    "throttled": "sum(throttled)",
+    "timeouts": "sum(timeouts)",
+}
+
 
 class QualityMonitor(TableJob):
     """For each hour of ``loaded_at``, the rows that came in and those that break a row check."""
@@ -58,51 +78,59 @@ class QualityMonitor(TableJob):
         return self.table.read()
 
 
+def _incidents(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return merge_spans(
+        parts, keys, "first_at", f"last_at + INTERVAL {INCIDENT_GAP_MINUTES} MINUTES", **_INCIDENT
+    )
+
+
 class FeedIncidents(TableJob):
     """A symbol's failed calls, grouped while each follows the last within five minutes.
 
-    A late failure may join two incidents into one, so each batch writes the full list.
+    The state store drops the copies of a call. Incidents are stored by the week, so a batch
+    rewrites only the weeks of its failures; one that spans weeks is put together when read.
     """
 
     inputs = (RESPONSES,)
-    output_mode = "complete"
-    query_settings = {
-        **STATE_ON_DISK,
-        # Each task merges its own failures first, so an outage of one symbol is not shuffled whole.
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    }
-
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1):
+    query_settings = STATE_ON_DISK
+
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = PartitionedTable(
             spark,
             f"{folder}/incidents",
-            "symbol string, first_at timestamp, last_at timestamp, "
-            "failures bigint, throttled bigint, timeouts bigint",
-            [by_bucket("symbol", buckets)],
+            "symbol string, week bigint, first_at timestamp, last_at timestamp, "
+            "failures bigint, throttled bigint, timeouts bigint, batch_id bigint",
+            [Partitioning("sent_week", "bigint", "week")],
+            ("symbol", "first_at"),
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        failures = stream.where(f"NOT {IS_PAGE}").select(*CALL, "symbol", "sent_at", "http_status")
-        return (
-            distinct_calls(failures)
-            .groupBy("symbol", F.session_window("sent_at", INCIDENT_GAP))
-            .agg(
-                *named(
-                    first_at="min(sent_at)",
-                    last_at="max(sent_at)",
-                    failures="count(*)",
-                    throttled=f"count_if({IS_THROTTLED})",
-                    timeouts=f"count_if({IS_TIMEOUT})",
-                )
-            )
+        failed = stream.where(f"NOT {IS_PAGE}").select(*CALL, "symbol", "sent_at", "http_status")
+        return distinct_calls(failed).selectExpr(
+            "symbol",
+            f"{slot('sent_at', WEEK_MS)} AS week",
+            "sent_at AS first_at",
+            "sent_at AS last_at",
+            "1 AS failures",
+            f"int({IS_THROTTLED}) AS throttled",
+            f"int({IS_TIMEOUT}) AS timeouts",
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.replace_partitions(batch)
+        def add(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+            # Counts are added up, so a repeated batch must skip the weeks that already have it.
+            done = stored.where(f"batch_id = {batch_id}").select("week").distinct()
+            parts = stored.drop("batch_id").unionByName(fresh.join(done, "week", "left_anti"))
+            return _incidents(parts, ("symbol", "week")).selectExpr("*", f"{batch_id}L AS batch_id")
+
+        # Failures of the same five minutes are surely one incident, so an outage shrinks at once.
+        tick = slot("first_at", INCIDENT_GAP_MINUTES * MINUTE_MS)
+        bursts = batch.groupBy("symbol", "week", *named(tick=tick)).agg(*named(**_INCIDENT))
+        self.table.merge(bursts.drop("tick"), add)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return _incidents(self.table.read(), ["symbol"])
 
 
 class StalledRequests(TableJob):

@@ -98,6 +98,13 @@ def test_sound_records_are_upserted_and_the_others_reported(spark, tmp_path):
     assert bag(table.read()) == bag([candle()])
 
 
+def test_dictionaries_bind_by_name(spark):
+    shuffled = dict(reversed(candle(note="not a column").items()))
+    assert bag(records.from_dicts(spark, [shuffled])) == bag([candle()])
+    with pytest.raises(TypeError):
+        records.from_dicts(spark, [candle(open="ten")])
+
+
 def test_calendar_parts_are_those_of_utc(spark):
     last_leap_minute = frame(spark, [candle(2 * 1440 - 1)])
     parts = records.with_calendar_parts(last_leap_minute).select("year", "month", "day")

@@ -14,7 +14,7 @@ from chandlery.streaming.monitors import FeedIncidents, QualityMonitor, StalledR
 from chandlery.streaming.series import HourlyRollup, LatestCandles, OpenGaps
 from tests import awkward
 from tests.compare import assert_same, run_sql
-from tests.rows import bag, candle, loaded, page, request, response, write_file
+from tests.rows import DAY, MINUTE, START, bag, candle, loaded, page, request, response, write_file
 
 STATEMENTS = {
     PageDelivery: streams_sql.STREAM_PAGED_SOURCE,
@@ -107,6 +107,18 @@ def test_gaps_open_split_and_close(spark, tmp_path):
         assert sorted(row.missing for row in job.result().collect()) == holes
 
 
+def test_a_late_failure_joins_two_incidents_even_across_weeks(spark, tmp_path):
+    def failures(*minutes):
+        sent = {minute: START + DAY + minute * MINUTE for minute in minutes}
+        return [response(no, 1, None, http_status=429, sent_at=at) for no, at in sent.items()]
+
+    job = FeedIncidents(spark, str(tmp_path))
+    _deliver(job, "early", failures(-6, 4))
+    assert [row.failures for row in job.result().collect()] == [1, 1]
+    _deliver(job, "late", failures(-1, 4))
+    assert [row.failures for row in job.result().collect()] == [3]
+
+
 def test_a_request_is_stalled_until_its_page_arrives(spark, tmp_path):
     job = StalledRequests(spark, str(tmp_path))
     _deliver(job, "early", [request(1)], [response(2, 1, "[]")])

@@ -2,11 +2,16 @@
 
 from pyspark.sql import SparkSession
 
+_PATTERN_CHARACTERS = "*?[]{}\\"
+
 
 class Folder:
     """A folder, seen through the session's Hadoop configuration. Nothing here deletes."""
 
     def __init__(self, spark: SparkSession, path: str):
+        # Spark would take the path for a pattern, find nothing and so see an empty table.
+        if any(character in str(path) for character in _PATTERN_CHARACTERS):
+            raise ValueError(f"The path {path} must not contain any of {_PATTERN_CHARACTERS}")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         root = self._hadoop_path(str(path))
         self._files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())

@@ -65,6 +65,15 @@ def test_an_upsert_leaves_other_partitions_alone(spark, table, tmp_path, monkeyp
     assert bag(table.read()) == bag([candle(0, close=9.5), *others])
 
 
+def test_a_path_may_be_awkward_but_not_a_pattern(spark, tmp_path):
+    table = CandleTable(spark, f"{tmp_path}/my table, 100%25 a=b/")
+    for minute in (0, 1):
+        table.write(frame(spark, [candle(minute)]))
+    assert bag(table.read_range(SYMBOL, START, START + DAY)) == bag([candle(0), candle(1)])
+    with pytest.raises(ValueError, match="must not contain"):
+        CandleTable(spark, f"{tmp_path}/candles[1]")
+
+
 def test_a_write_that_fails_changes_nothing(spark, table):
     table.append(frame(spark, [candle(0), candle(1440)]))
     writes = [candle(0, close=9.5, revision=1), candle(1440, close=None, revision=1)]

@@ -35,6 +35,9 @@ TABLE_RULES = (*CANDLE_RULES, row_check("known_market", "listed_at IS NULL"))
 PIECES_OF = {"1m": "1s", "1h": "1m", "1d": "1h"}
 VOLUME_TOLERANCE = 1e-9
 
+_OPENS = "unix_micros(open_time)"
+_LENGTH = f"({length_ms()} * {MICROS_PER_MS})"
+
 
 def with_period(candles: DataFrame) -> DataFrame:
     """Add the ``period`` column that rules may use."""
@@ -62,43 +65,62 @@ def audit(
     )
 
 
-def reconcile_intervals(candles: DataFrame) -> DataFrame:
-    """Compare each minute, hour and day with the finer candles that it should sum up.
+def _starts_near_off_grid(candles: DataFrame) -> DataFrame:
+    """For each grid period that a candle off the grid reaches into, all the starts that do."""
+    period = floor_div(_OPENS, _LENGTH)
+    return (
+        candles.where(f"{one_of(INTERVAL, PIECES_OF)} AND pmod({_OPENS}, {_LENGTH}) != 0")
+        .selectExpr(*quoted(KEY), f"explode(array({period}, {period} + 1)) AS period")
+        .selectExpr(
+            *quoted(SERIES),
+            "period",
+            "true AS is_piece",
+            f"explode(array({_OPENS}, period * {_LENGTH})) AS listed_start",
+        )
+        .distinct()
+    )
+
+
+def _wholes_and_pieces(candles: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Each candle under its own interval and ``start``, and under those that it is a piece of.
 
-    Pieces meet their candle on its grid period. A candle that opens off the grid straddles two
-    periods and is offered to both.
+    A piece nearly always belongs to its grid period alone. The few candles that open off the grid
+    are looked up, so that they get their pieces too.
     """
-    values = (*PRICES, "volume")
-    length = f"({length_ms()} * {MICROS_PER_MS})"
     whole_of = " ".join(f"WHEN '{piece}' THEN '{whole}'" for whole, piece in PIECES_OF.items())
-    pieces = (
-        fullest(candles.where(one_of(INTERVAL, PIECES_OF.values())), values)
+    in_both_roles = (
+        fullest(candles.where(one_of(INTERVAL, (*PIECES_OF, *PIECES_OF.values()))), values)
+        .selectExpr("*", "explode(array(true, false)) AS is_piece")
         .selectExpr(
-            *quoted(("symbol", "open_time", *values)),
-            f"{length_ms()} AS piece_ms",
-            f"CASE {INTERVAL} {whole_of} END AS {INTERVAL}",
+            *quoted(("symbol", "open_time", "is_piece", *values)),
+            f"{length_ms()} AS own_length_ms",
+            f"IF(is_piece, CASE {INTERVAL} {whole_of} END, {INTERVAL}) AS {INTERVAL}",
         )
-        .selectExpr("*", f"{floor_div('unix_micros(open_time)', length)} AS period")
+        .where(one_of(INTERVAL, PIECES_OF))
+        .selectExpr("*", f"{floor_div(_OPENS, _LENGTH)} AS period")
     )
-    stated = [f"stated_{name}" for name in values]
-    straddled = f"sequence({floor_div('start', length)}, {floor_div('stop - 1', length)})"
-    wholes = (
-        fullest(candles.where(one_of(INTERVAL, PIECES_OF)), values)
-        .selectExpr(
-            *quoted(SERIES),
-            "unix_micros(open_time) AS start",
-            f"unix_micros(open_time) + {length} AS stop",
-            *(f"{name} AS stated_{name}" for name in values),
-        )
-        .selectExpr("*", f"explode({straddled}) AS period")
+    exceptions = stage(_starts_near_off_grid(candles), "off-grid-starts")
+    start = f"IF(is_piece, coalesce(listed_start, period * {_LENGTH}), {_OPENS})"
+    return (
+        in_both_roles.join(exceptions, [*SERIES, "period", "is_piece"], "left")
+        .selectExpr("*", f"{start} AS start")
+        .where(f"{_OPENS} - start BETWEEN 0 AND {_LENGTH} - 1")
     )
+
+
+def reconcile_intervals(candles: DataFrame) -> DataFrame:
+    """Compare each minute, hour and day with the finer candles that it should sum up."""
+    values = (*PRICES, "volume")
+    stated = {f"stated_{name}": f"max({name}) FILTER (WHERE NOT is_piece)" for name in values}
+    summed = {"pieces": "count(*)", "pieces_volume": "sum(volume)", **COMBINED_PRICES}
+    of_pieces = {name: f"{total} FILTER (WHERE is_piece)" for name, total in summed.items()}
     agrees = " AND ".join(f"{price} = stated_{price}" for price in PRICES)
     agrees += f" AND abs(stated_volume - pieces_volume) <= {VOLUME_TOLERANCE} * abs(stated_volume)"
     return (
-        pieces.join(wholes, [*SERIES, "period"])
-        .where("unix_micros(open_time) >= start AND unix_micros(open_time) < stop")
-        .groupBy(*SERIES, "start", "piece_ms", *stated)
-        .agg(*named(pieces="count(*)", pieces_volume="sum(volume)", **COMBINED_PRICES))
+        _wholes_and_pieces(candles, values)
+        .groupBy(*SERIES, "start")
+        .agg(*named(**stated, **of_pieces, piece_ms="min(own_length_ms)"))
+        .where("pieces > 0 AND stated_volume IS NOT NULL")
         .selectExpr(
             *quoted(SERIES),
             "timestamp_micros(start) AS open_time",

@@ -20,18 +20,18 @@ FEWEST_RETURNS = 20
 def price_spikes(candles: DataFrame, block_periods: int = BLOCK_PERIODS) -> DataFrame:
     """Closes more than a fifth away from the median of themselves and five on either side."""
     reach = SPIKE_NEIGHBOURS
-    frame = f"{{window}} ROWS BETWEEN {reach} PRECEDING AND {reach} FOLLOWING"
+    nearby = (f"lead(close, {offset}) OVER ({{window}})" for offset in range(-reach, reach + 1))
     middle = "ranked[(size(ranked) - 1) div 2] / 2 + ranked[size(ranked) div 2] / 2"
-    median = let("ranked", "sort_array(closes)", middle)
+    if_enough = f"IF(size(ranked) >= {reach}, {middle}, NULL)"
+    median = let("ranked", "sort_array(array_compact(closes))", if_enough)
     return (
         sliding(
             fullest(candles, ("close",)),
             series_order(block_periods),
             before=reach,
             after=reach,
-            closes=f"collect_list(close) OVER ({frame})",
+            closes=f"array({', '.join(nearby)})",
         )
-        .where(f"size(closes) >= {reach}")
         .selectExpr(*quoted(KEY), "close", f"{once(median)} AS median_close")
         .selectExpr("*", "IF(median_close > 0, close / median_close, NULL) AS ratio")
         .where(f"ratio > {SPIKE_ABOVE}D OR ratio < {SPIKE_BELOW}D")

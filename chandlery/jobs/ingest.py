@@ -23,7 +23,8 @@ from chandlery.sources.partitioned import PartitionedTable, by_month
 from chandlery.workspace import stage
 
 PREVIEW_ROWS = 5
-PREVIEW_COLUMNS = (*KEY, "open", "high", "low", "close", "volume")
+PREVIEW_VALUES = ("open", "high", "low", "close", "volume")
+PREVIEW_COLUMNS = (*KEY, *PREVIEW_VALUES)
 
 REPORT_SCHEMA = (
     "request_id bigint, submitted_at timestamp, write_mode string, outcome string, "

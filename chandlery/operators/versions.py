@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from chandlery.functions.sql import listed, named, quoted
+from chandlery.operators.ordered import first_rows
 from chandlery.operators.quality import IS_COMPLETE
 from chandlery.schema import CANDLE_COLUMNS, KEY, SERIES, VALUE_COLUMNS
 
@@ -78,6 +79,20 @@ def earliest(candles: DataFrame) -> DataFrame:
     )
 
 
+def head(candles: DataFrame, columns: Sequence[str], count: int) -> DataFrame:
+    """The first candles of each series, with their ``place`` from 1.
+
+    Each task passes on only its own first candles of a series, so the table is not shuffled.
+    """
+    in_task = f"dense_rank() OVER (PARTITION BY {listed(SERIES)}, task ORDER BY open_time)"
+    candidates = (
+        candles.selectExpr(*quoted(CANDLE_COLUMNS), "spark_partition_id() AS task")
+        .selectExpr("*", f"{in_task} AS place_in_task")
+        .where(f"place_in_task <= {count}")
+    )
+    return first_rows(fullest(candidates, columns), SERIES, "open_time", count)
+
+
 def concatenate(*batches: DataFrame) -> DataFrame:
     """The candles of all batches, matched by column name. Copies are kept."""
     return reduce(DataFrame.union, (batch.selectExpr(*quoted(CANDLE_COLUMNS)) for batch in batches))

@@ -3,17 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chandlery.analytics import indicators, outliers, resample
-from chandlery.jobs.ingest import PREVIEW_COLUMNS, PREVIEW_ROWS
-from chandlery.operators.ordered import first_rows
-from chandlery.operators.versions import fullest
-from chandlery.schema import KEY, SERIES
+from chandlery.jobs.ingest import PREVIEW_ROWS, PREVIEW_VALUES
+from chandlery.operators import versions
 from chandlery.sources.datasets import CANDLES
 
 
 def preview_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five candles of each stored series."""
-    candles = fullest(CANDLES.read(spark, data_dir), PREVIEW_COLUMNS[len(KEY) :])
-    return first_rows(candles, SERIES, "open_time", PREVIEW_ROWS)
+    return versions.head(CANDLES.read(spark, data_dir), PREVIEW_VALUES, PREVIEW_ROWS)
 
 
 def resample_minutes(spark: SparkSession, data_dir: str) -> DataFrame:

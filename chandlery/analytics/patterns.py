@@ -54,6 +54,15 @@ def cluster_by_trading_hours(
     return assigned.selectExpr("symbol", f"{cluster_no} AS cluster_no", "distance")
 
 
+def _coarse(value: str) -> str:
+    """A value in steps of one percent.
+
+    Percentiles of so few values need little memory, and unlike those of a sampling sketch they
+    do not depend on the order of the rows.
+    """
+    return f"IF({value} = 0, 0D, sign({value}) * exp(rint(100 * ln(abs({value}))) / 100))"
+
+
 def _standardised(candles: DataFrame) -> DataFrame:
     """Each feature in robust deviations from its series' median. A null counts as usual."""
     features = stage(
@@ -64,7 +73,7 @@ def _standardised(candles: DataFrame) -> DataFrame:
     )
     usual = {}
     for name in ANOMALY_FEATURES:
-        deciles = f"approx_percentile({name}, array(0.1D, 0.5D, 0.9D), 1000)"
+        deciles = f"percentile({_coarse(name)}, array(0.1D, 0.5D, 0.9D))"
         usual[f"{name}_centre"] = f"{deciles}[1]"
         # In a series that is nearly always idle the deciles coincide; its deviation stands in.
         spread = f"({deciles}[2] - {deciles}[0]) / {_DECILE_SPAN}D"

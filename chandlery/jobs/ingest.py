@@ -15,8 +15,8 @@ from chandlery.operators import merge, pages, quality
 from chandlery.operators.joins import lookup_join
 from chandlery.operators.ordered import first_rows
 from chandlery.operators.requests import APPEND, UPSERT, Request, runnable, validate
-from chandlery.protocol import IS_PAGE, IS_REFUSED
-from chandlery.schema import CALL, CANDLE_COLUMNS, KEY, RUN
+from chandlery.protocol import IS_PAGE, IS_REFUSED, IS_RETRIED
+from chandlery.schema import CALL, CANDLE_COLUMNS, KEY, RUN, SERIES
 from chandlery.sources.candle_sink import CandleSink
 from chandlery.sources.candle_table import RevisedCandleTable
 from chandlery.sources.partitioned import PartitionedTable, by_month
@@ -39,35 +39,37 @@ class Feed(Protocol):
         """Every call made for the valid requests."""
 
 
-def _fetch_errors(responses: DataFrame) -> DataFrame:
-    """The runs whose fetch failed: a call was refused, or the last one brought no page."""
-    refusal = f"IF({IS_REFUSED}, concat_ws(': ', 'Feed answered ' || http_status, body), NULL)"
-    first_refusal = f"min_by({refusal}, IF({IS_REFUSED}, call_no, NULL))"
-    return (
-        responses.groupBy("request_id")
-        .agg(
-            *named(
-                fetch_failed=f"bool_or({IS_REFUSED}) OR NOT max_by({IS_PAGE}, call_no)",
-                fetch_error=f"coalesce({first_refusal}, 'The last call got no page')",
-            )
-        )
-        .where("fetch_failed")
-    )
-
-
 def _responses_to(requests: DataFrame, responses: DataFrame) -> DataFrame:
     return lookup_join(responses, runnable(requests).select(*RUN), RUN, "left_semi")
 
 
 def _fetched_rows(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    return pages.decode(pages.answered_calls(_responses_to(requests, responses)))
+    """The runs' decoded wire rows. A refused call is one malformed row that has its ``refusal``.
+
+    Bodies are nearly all of the input, and this is the only step that reads them.
+    """
+    calls = pages.distinct_calls(_responses_to(requests, responses).where(f"NOT {IS_RETRIED}"))
+    answers = calls.selectExpr(
+        *quoted((*CALL, *SERIES)),
+        f"IF({IS_PAGE}, body, NULL) AS body",
+        f"IF({IS_PAGE}, NULL, concat_ws(': ', 'Feed answered ' || http_status, body)) AS refusal",
+    )
+    return pages.decode(answers, keep=["refusal"])
 
 
 def _judge(requests: DataFrame, responses: DataFrame, rows: DataFrame) -> DataFrame:
+    fetch_failed = f"bool_or({IS_REFUSED}) OR NOT max_by({IS_PAGE}, call_no)"
+    fetches = responses.groupBy(*RUN).agg(*named(fetch_failed=fetch_failed))
+    refusals = (
+        rows.where("refusal IS NOT NULL")
+        .groupBy(*RUN)
+        .agg(*named(refusal="min_by(refusal, call_no)"))
+    )
     verdicts = quality.verdicts(rows, RUN, quality.PAGE_CHECKS)
     return (
         validate(requests)
-        .join(_fetch_errors(responses), "request_id", "left")
+        .join(fetches.where("fetch_failed"), "request_id", "left")
+        .join(refusals, "request_id", "left")
         .join(verdicts, "request_id", "left")
         .selectExpr(
             "*",
@@ -89,7 +91,7 @@ def _judge(requests: DataFrame, responses: DataFrame, rows: DataFrame) -> DataFr
             "outcome IN ('dry_run', 'written') AS succeeded",
             """CASE outcome
                    WHEN 'invalid_request' THEN concat('Invalid request: ', reason)
-                   WHEN 'fetch_failed' THEN fetch_error
+                   WHEN 'fetch_failed' THEN coalesce(refusal, 'The last call got no page')
                    WHEN 'parse_failed' THEN concat(violations, ' bodies or rows are malformed')
                    WHEN 'empty' THEN 'The feed has no candles in this range'
                    WHEN 'check_failed' THEN error END AS error""",
@@ -107,7 +109,7 @@ def _checked_writes(requests: DataFrame, responses: DataFrame) -> tuple[DataFram
 
     Pages are parsed once, so the rows that are checked are the very rows that are written.
     """
-    rows = stage(_fetched_rows(requests, responses).drop("call_no", "row_no"), "fetched-rows")
+    rows = stage(_fetched_rows(requests, responses).drop("row_no"), "fetched-rows")
     report = stage(_judge(requests, responses, rows), "run-report")
     written = report.where("outcome = 'written'").select("request_id", "write_mode")
     return report, rows.join(written, "request_id").selectExpr(

@@ -50,9 +50,9 @@ def split_rows(calls: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return explode_pages(calls.selectExpr("*", f"{once(wire.page_rows('body'))} AS page"), keep)
 
 
-def checked_rows(calls: DataFrame) -> DataFrame:
+def checked_rows(calls: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Like ``split_rows``, but the ``cells`` of a malformed wire row are null."""
-    return explode_pages(calls.selectExpr("*", f"{once(wire.checked_rows('body'))} AS page"))
+    return explode_pages(calls.selectExpr("*", f"{once(wire.checked_rows('body'))} AS page"), keep)
 
 
 def typed(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -60,9 +60,10 @@ def typed(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return rows.selectExpr(*CALL, "row_no", *_CANDLE, *quoted(keep))
 
 
-def decode(calls: DataFrame) -> DataFrame:
+def decode(calls: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every wire row of the calls as a candle. A ``malformed`` one has only nulls for values."""
-    return typed(checked_rows(calls).selectExpr("*", "cells IS NULL AS malformed"), ["malformed"])
+    rows = checked_rows(calls, keep).selectExpr("*", "cells IS NULL AS malformed")
+    return typed(rows, ("malformed", *keep))
 
 
 def readable(decoded: DataFrame) -> DataFrame:

@@ -29,6 +29,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory, class_folder: Path) -> Itera
         "spark.driver.extraClassPath": str(class_folder),
         "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "3",
+        # As on a cluster, a task that fails is tried again.
+        "spark.master": "local[8, 2]",
         # Far from UTC, so that anything that leans on the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

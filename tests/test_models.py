@@ -143,6 +143,12 @@ def test_planted_anomalies_rank_first_and_rule_breakers_are_left_out(spark):
     }
 
 
+def test_anomalies_do_not_depend_on_row_order_or_copies(spark, sample_dir):
+    candles = CANDLES.read(spark, sample_dir)
+    shuffled = candles.union(candles).repartition(7, "close")
+    assert_same(patterns.rank_anomalies(shuffled), patterns.rank_anomalies(candles).toArrow())
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
 def test_anomaly_scores_are_finite(request, spark, folder):
     found = models.score_candle_anomalies(spark, request.getfixturevalue(folder)).collect()

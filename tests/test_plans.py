@@ -44,6 +44,11 @@ def test_all_quality_checks_share_one_scan(spark, awkward_dir, explained):
     assert explained(quality.quality_report(spark, awkward_dir)).count("FileScan") == 1
 
 
+def test_judging_runs_reads_the_bodies_once(spark, awkward_dir, explained):
+    plan = explained(ingestion.ingest_run_outcomes(spark, awkward_dir), "formatted")
+    assert len(re.findall("ReadSchema: .*body:string", plan)) == 1
+
+
 def test_filters_and_columns_reach_the_scan(spark, awkward_dir, explained):
     hours = explained(series.resample_calendar(spark, awkward_dir), "formatted")
     assert "EqualTo(interval,1h)" in hours

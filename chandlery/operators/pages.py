@@ -1,7 +1,9 @@
-"""From landed feed responses to typed candles, with column expressions only."""
+"""From landed feed responses to typed candles. All parsing is done by built-in expressions."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from chandlery.functions import wire
@@ -21,8 +23,18 @@ LAST_OPEN_TIME = wire.field(_LAST_ROW, "open_time")
 NEXT_CURSOR_MS = f"(unix_millis({wire.field(_LAST_ROW, 'close_time')}) + 1)"
 
 
+def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        calls = np.column_stack([batch[name].to_numpy() for name in CALL])
+        yield batch.take(np.unique(calls, axis=0, return_index=True)[1])
+
+
 def distinct_calls(responses: DataFrame) -> DataFrame:
     """One row for each call, however often its response was landed."""
+    if responses.isStreaming:
+        # Only in a batch does Spark drop copies before the shuffle. A stream would send all the
+        # copies of a call to one task.
+        responses = responses.mapInArrow(_thin_out_copies, responses.schema)
     return responses.dropDuplicates(list(CALL))
 
 
@@ -45,9 +57,9 @@ def explode_pages(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def split_rows(calls: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def split_rows(calls: DataFrame) -> DataFrame:
     """Every wire row of the calls as texts, whatever it holds. See ``explode_pages``."""
-    return explode_pages(calls.selectExpr("*", f"{once(wire.page_rows('body'))} AS page"), keep)
+    return explode_pages(calls.selectExpr("*", f"{once(wire.page_rows('body'))} AS page"))
 
 
 def checked_rows(calls: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -73,22 +85,22 @@ def readable(decoded: DataFrame) -> DataFrame:
 
 def rejects(calls: DataFrame) -> DataFrame:
     """Each body and wire row that cannot be read, with the reason and its text."""
-    width = len(wire.WIRE_FIELDS)
+    is_short = f"size(cells) < {len(wire.WIRE_FIELDS)}"
+    texts = "IF(has_rows, from_json(body, 'array<string>'), array(body))"
+    cells = "from_json(IF(has_rows, raw_text, NULL), 'array<string>')"
     return (
-        split_rows(calls.where(f"{wire.well_formed_rows('body')} IS NULL"), keep=["body"])
+        calls.where(f"{wire.well_formed_rows('body')} IS NULL")
+        .selectExpr(*CALL, "body", f"{wire.page_rows('body')} IS NOT NULL AS has_rows")
+        .selectExpr(*CALL, "has_rows", f"posexplode({texts}) AS (place, raw_text)")
+        .selectExpr("*", f"{once(cells)} AS cells")
         .selectExpr("*", f"{wire.first_misfit('cells')} AS misfit")
         .where("misfit IS NOT NULL")
         .selectExpr(
             *CALL,
-            "row_no",
-            f"""CASE WHEN cells IS NULL THEN 'bad_body'
-                     WHEN size(cells) < {width} THEN 'short_row'
-                     ELSE 'bad_value' END AS reason""",
-            f"""CASE WHEN cells IS NULL THEN NULL
-                     WHEN size(cells) < {width} THEN size(cells)
-                     ELSE misfit END AS bad_position""",
-            """IF(cells IS NULL, body, get_json_object(body, concat('$[', row_no - 1, ']')))
-               AS raw_text""",
+            "IF(has_rows, place + 1, 0) AS row_no",
+            f"IF(has_rows, IF({is_short}, 'short_row', 'bad_value'), 'bad_body') AS reason",
+            f"IF(has_rows, IF({is_short}, size(cells), misfit), NULL) AS bad_position",
+            "raw_text",
         )
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chandlery.functions.clock import utc_date
 from chandlery.functions.sql import quoted
 from chandlery.sources.folders import Folder
-from chandlery.workspace import PARQUET_SETTINGS, pinned, settings
+from chandlery.workspace import PARQUET_SETTINGS, no_rows, pinned, settings
 
 # Up to this many touched partitions are opened by name. More are picked out by a join.
 MAX_NAMED_PARTITIONS = 20_000
@@ -83,7 +83,7 @@ class PartitionedTable:
         self.partition_names = [level.name for level in partitions]
         self.stored_schema = ", ".join([schema, *(f"{p.name} {p.kind}" for p in partitions)])
         self._sort_by = tuple(sort_by)
-        self._nothing = spark.read.schema(self.stored_schema).parquet().limit(0)
+        self._nothing = no_rows(spark, self.stored_schema)
         self.columns = self._nothing.columns[: -len(partitions)]
 
     def create(self) -> None:

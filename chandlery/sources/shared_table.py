@@ -17,11 +17,13 @@ from chandlery.operators.records import to_storage_rows
 from chandlery.schema import CANDLE_SCHEMA
 from chandlery.sources.candle_table import RevisedCandleTable
 from chandlery.sources.folders import Folder
-from chandlery.workspace import save
+from chandlery.workspace import no_rows, save
 
 _PUBLISHED = "_PUBLISHED"
 _FOLDED = "_FOLDED"
 
+_RUN_SCHEMA = f"{CANDLE_SCHEMA}, {REVISION} bigint"
+
 
 class SharedCandleTable:
     """A base table at ``<path>/base``, and the runs at ``<path>/runs`` that revise it."""
@@ -66,5 +68,7 @@ class SharedCandleTable:
         return sorted(marked(_PUBLISHED) - marked(_FOLDED))
 
     def _rows_of(self, runs: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{CANDLE_SCHEMA}, {REVISION} bigint")
-        return reader.parquet(*(f"{self._runs.path}/{run}" for run in runs))
+        if not runs:
+            return no_rows(self.spark, _RUN_SCHEMA)
+        paths = [f"{self._runs.path}/{run}" for run in runs]
+        return self.spark.read.schema(_RUN_SCHEMA).parquet(*paths)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chandlery.sources.datasets import Dataset
 from chandlery.sources.folders import Folder
-from chandlery.workspace import PARQUET_SETTINGS, settings
+from chandlery.workspace import PARQUET_SETTINGS, no_rows, settings
 
 # For state that has an entry for every call, which is too much to keep on the heap.
 STATE_ON_DISK = {
@@ -87,7 +87,7 @@ class BatchLog:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._schema = f"{schema}, batch_id bigint"
+        self._schema = schema
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Write one batch's rows."""
@@ -99,5 +99,6 @@ class BatchLog:
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        paths = [self._folder.path] if self._folder.exists() else []
-        return self._spark.read.schema(self._schema).parquet(*paths).drop("batch_id")
+        if not self._folder.exists():
+            return no_rows(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(self._folder.path).drop("batch_id")

@@ -52,6 +52,11 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, before[name])
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """A table that Spark knows to be empty, so that joins and unions with it cost nothing."""
+    return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
+
+
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a Parquet folder that must not exist yet, and read them back."""
     spark = rows.sparkSession

@@ -7,6 +7,7 @@ which shrinks dense clusters at once.
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -14,27 +15,28 @@ from chandlery.functions.sql import named
 from chandlery.operators.joins import lookup_join
 from chandlery.workspace import stage
 
-_LINKS = "node string, root string"
+LINKS_PER_TASK = 500_000
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace one task's links by a link from each node to the least one it reaches by them."""
-    parent: dict[str, str] = {}
+def as_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Replace some links by a link from each node to the least one it reaches by them."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    is_leaf = root != np.arange(len(nodes))
+    return nodes[is_leaf], nodes[root[is_leaf]]
 
-    def root_of(node: str) -> str:
-        while node in parent:
-            parent[node] = parent.get(parent[node], parent[node])
-            node = parent[node]
-        return node
 
-    for batch in batches:
-        for ends in zip(batch["node"].to_pylist(), batch["root"].to_pylist()):
-            lesser, greater = sorted(map(root_of, ends))
-            if lesser != greater:
-                parent[greater] = lesser
-    if parent:
-        nodes = list(parent)
-        yield pa.record_batch({"node": nodes, "root": [root_of(node) for node in nodes]})
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if held := list(batches):
+        links = pa.Table.from_batches(held)
+        stars = as_stars(links["node"].to_numpy(), links["root"].to_numpy())
+        yield pa.record_batch(list(stars), schema=links.schema)
 
 
 def _least_roots(links: DataFrame) -> DataFrame:
@@ -65,11 +67,21 @@ def _are_stars(links: DataFrame) -> bool:
     )
 
 
-def component_roots(edges: DataFrame, a: str, b: str) -> DataFrame:
-    """For each ``node`` that is linked to a lesser one, the least ``root`` of its component."""
+def component_roots(
+    edges: DataFrame, a: str, b: str, links_per_task: int = LINKS_PER_TASK
+) -> DataFrame:
+    """For each ``node`` that is linked to a lesser one, the least ``root`` of its component.
+
+    Nodes are texts or numbers, and never null.
+    """
     links = edges.selectExpr(f"greatest({a}, {b}) AS node", f"least({a}, {b}) AS root")
+    links = stage(links, "component-links")
+    most_links = links.count()
     while True:
-        links = stage(links.mapInArrow(_contract, _LINKS), "component-links")
+        dealt = links.repartition(1 + most_links // links_per_task)
+        links = stage(dealt.mapInArrow(_contract, links.schema), "component-links")
         if _are_stars(links):
             return links
+        # Neither pass makes more links than it is given.
+        most_links = links.count()
         links = _small_star(_large_star(links).distinct()).distinct()

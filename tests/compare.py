@@ -7,18 +7,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from chandlery.sources.datasets import DATASETS
-
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a statement over the datasets that a data folder has."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for dataset in DATASETS:
-            path = Path(dataset.path_in(data_dir))
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {dataset.name} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 

@@ -68,7 +68,8 @@ def covering_masks(radius: int, fixed: int = 0) -> list[int]:
     the bits whose code has an odd overlap with v. Any ``radius`` codes are all orthogonal to
     some v. Masks are signed, as Spark's integers are.
     """
-    vectors = range(1, 2 << radius)
+    # With the unit vectors first, every mask adds a bit as long as over ``radius`` are free.
+    vectors = sorted(range(1, 2 << radius), key=int.bit_count)
     free = [-(1 << 63) if bit == 63 else 1 << bit for bit in range(64) if not fixed >> bit & 1]
     codes = [vectors[place % len(vectors)] for place in range(len(free))]
     masks = [

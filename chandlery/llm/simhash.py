@@ -79,24 +79,17 @@ def covering_masks(radius: int, fixed: int = 0) -> list[int]:
     return [fixed] if fixed in masks else masks
 
 
-def _deal(members: DataFrame, finer: dict[int, list[int]]) -> DataFrame:
-    """Put each fingerprint into a bucket for each of the masks that refine its ``mask``."""
-    masks = pa.table({"mask": list(finer), "finer": list(finer.values())})
-    return (
-        members.join(members.sparkSession.createDataFrame(masks), "mask")
-        .selectExpr("explode(finer) AS mask", "fingerprint")
-        .selectExpr("mask", "fingerprint & mask AS bucket", "fingerprint")
-    )
-
-
 def _small_buckets(prints: DataFrame, radius: int, max_bucket: int) -> Iterator[DataFrame]:
     """Tables of buckets of at most ``max_bucket`` fingerprints. Each close pair shares a bucket.
 
-    Every level fixes about half of the bits that were left, so there are only a few levels.
+    Every level fixes about half of the bits that were left. So there are only a few levels, and
+    their masks are few however many fingerprints there are.
     """
-    members, masks = prints.selectExpr("0L AS mask", "fingerprint"), [0]
+    members = prints.select("fingerprint", F.lit(np.array(covering_masks(radius))).alias("finer"))
     while True:
-        dealt = _deal(members, {mask: covering_masks(radius, mask) for mask in masks})
+        dealt = members.selectExpr("explode(finer) AS mask", "fingerprint").selectExpr(
+            "mask", "fingerprint & mask AS bucket", "fingerprint"
+        )
         sizes = dealt.groupBy(*_BUCKET).count()
         crowded = stage(sizes.where(f"count > {max_bucket}").drop("count"), "crowded-buckets")
         masks = crowded.selectExpr("collect_set(mask)").first()[0]
@@ -104,7 +97,9 @@ def _small_buckets(prints: DataFrame, radius: int, max_bucket: int) -> Iterator[
             yield dealt
             return
         yield lookup_join(dealt, crowded, _BUCKET, "left_anti")
+        finer = pa.table({"mask": masks, "finer": [covering_masks(radius, mask) for mask in masks]})
         members = stage(lookup_join(dealt, crowded, _BUCKET, "left_semi"), "crowded-members")
+        members = members.join(prints.sparkSession.createDataFrame(finer), "mask")
 
 
 def _spanning_links(bucket_no: np.ndarray, prints: np.ndarray, radius: int) -> pa.RecordBatch:

@@ -11,11 +11,12 @@ import json
 import os
 import string
 from array import array
-from itertools import batched
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -29,7 +30,7 @@ MAX_TOKENIZER_BYTES = 128 << 20
 REMEMBERED_PIECES = 500_000
 
 _LONGEST_REMEMBERED = 24
-_PIECES_AT_ONCE = 2048
+_PIECES_AT_ONCE = 128
 
 # Steps of a tokenizer that never look across the end of a word. The last two cut there.
 _NORMALIZERS_BY_WORD = (
@@ -116,25 +117,42 @@ class DocumentEncoder:
             worker["tokenizer"].no_padding()
         return worker["tokenizer"]
 
-    def _ids_of(self, pieces: list[str]) -> pa.Array:
-        known, encode = self._worker.value["known"], self._tokenizer().encode_batch_fast
-        ids = list(map(known.get, pieces))
-        for places in batched([n for n, found in enumerate(ids) if found is None], _PIECES_AT_ONCE):
-            new = [pieces[place] for place in places]
-            for place, piece, encoded in zip(places, new, encode(new, add_special_tokens=False)):
-                ids[place] = array("I", encoded.ids).tobytes()
-                if len(known) < REMEMBERED_PIECES and len(piece) <= _LONGEST_REMEMBERED:
-                    known[piece] = ids[place]
-        return pa.array(ids, pa.large_binary())
+    def _may_cut(self, data: np.ndarray) -> np.ndarray:
+        return _word_ends(data) if self.by_word else np.zeros(len(data) + 1, bool)
+
+    def _tokenize(self, pieces: pa.Array) -> pa.Array:
+        """Each piece's ids. A call costs as much as a word, so pieces are strung together."""
+        data, offsets = as_bytes(pieces)
+        is_break = ~self._may_cut(data)[offsets]
+        is_break[::_PIECES_AT_ONCE] = True
+        tokenizer, ids, starts, chars = self._tokenizer(), array("I"), array("q"), 0
+        for text in from_bytes(data, offsets[is_break], pa.string()).tolist():
+            encoded = tokenizer.encode(text, add_special_tokens=False)
+            within = np.fromiter(map(itemgetter(0), encoded.offsets), np.int64)
+            ids.fromlist(encoded.ids)
+            starts.frombytes((chars + np.minimum(within, len(text) - 1)).tobytes())
+            chars += len(text)
+        piece_ends = np.append(0, pc.utf8_length(pieces).to_numpy().cumsum())
+        return from_bytes(ids, np.searchsorted(starts, piece_ends) * ID.itemsize, pa.binary())
+
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        known, texts = self._worker.value["known"], pieces.to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(known.get, texts)), pa.binary())
+        is_new = ids.is_null().to_numpy(zero_copy_only=False)
+        ids = pc.replace_with_mask(ids, is_new, self._tokenize(pieces.filter(is_new)))
+        is_short = pc.binary_length(pieces).to_numpy() <= _LONGEST_REMEMBERED
+        learnt = np.flatnonzero(is_new & is_short)[: REMEMBERED_PIECES - len(known)]
+        known.update(zip(texts[learnt], ids.take(learnt).to_numpy(zero_copy_only=False)))
+        return ids.cast(pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, end to end, and the offsets at which each text's lie."""
         data, text_offsets = as_bytes(texts)
-        is_cut = _word_ends(data) if self.by_word else np.zeros(len(data) + 1, bool)
+        is_cut = self._may_cut(data)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = from_bytes(data, cuts, pa.string()).dictionary_encode()
-        packed, offsets = as_bytes(self._ids_of(pieces.dictionary.tolist()).take(pieces.indices))
+        packed, offsets = as_bytes(self._ids_of(pieces.dictionary).take(pieces.indices))
         offsets = offsets[np.searchsorted(cuts, text_offsets)] // ID.itemsize
         ids = np.insert(packed.view(np.uint32), offsets[1:], self.end_id)
         return ids.astype(ID, copy=False), offsets + np.arange(len(offsets))

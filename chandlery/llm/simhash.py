@@ -79,17 +79,19 @@ def covering_masks(radius: int, fixed: int = 0) -> list[int]:
     return [fixed] if fixed in masks else masks
 
 
+def _deal(members: DataFrame, masks: Column) -> DataFrame:
+    dealt = members.select(F.explode(masks).alias("mask"), "fingerprint")
+    return dealt.selectExpr("mask", "fingerprint & mask AS bucket", "fingerprint")
+
+
 def _small_buckets(prints: DataFrame, radius: int, max_bucket: int) -> Iterator[DataFrame]:
     """Tables of buckets of at most ``max_bucket`` fingerprints. Each close pair shares a bucket.
 
     Every level fixes about half of the bits that were left. So there are only a few levels, and
     their masks are few however many fingerprints there are.
     """
-    members = prints.select("fingerprint", F.lit(np.array(covering_masks(radius))).alias("finer"))
+    dealt = _deal(prints, F.lit(np.array(covering_masks(radius))))
     while True:
-        dealt = members.selectExpr("explode(finer) AS mask", "fingerprint").selectExpr(
-            "mask", "fingerprint & mask AS bucket", "fingerprint"
-        )
         sizes = dealt.groupBy(*_BUCKET).count()
         crowded = stage(sizes.where(f"count > {max_bucket}").drop("count"), "crowded-buckets")
         masks = crowded.selectExpr("collect_set(mask)").first()[0]
@@ -100,6 +102,8 @@ def _small_buckets(prints: DataFrame, radius: int, max_bucket: int) -> Iterator[
         finer = pa.table({"mask": masks, "finer": [covering_masks(radius, mask) for mask in masks]})
         members = stage(lookup_join(dealt, crowded, _BUCKET, "left_semi"), "crowded-members")
         members = members.join(prints.sparkSession.createDataFrame(finer), "mask")
+        # Two masks can have a finer one in common.
+        dealt = _deal(members, F.col("finer")).distinct()
 
 
 def _spanning_links(bucket_no: np.ndarray, prints: np.ndarray, radius: int) -> pa.RecordBatch:

@@ -41,6 +41,8 @@ MAX_NGRAMS = 500_000
 # A cue is the start of a word with a space after it: a stem of one of these lengths, or all of it.
 _STEM_CHARS = range(4, 11)
 _OTHER_WORD = 0
+# A text without any cue is never toxic, even if the sample happens to have no such text.
+_LOG_ODDS_WITHOUT_CUES = -2.0
 _TEXT_BYTES_AT_ONCE = 2 << 20
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -93,11 +95,14 @@ class ToxicityModel:
     slope: float = 1.0
     intercept: float = 0.0
 
+    def gains(self, grams: np.ndarray) -> np.ndarray:
+        """How much likelier the toxic model finds each n-gram's last word, as a logarithm."""
+        return np.log(self.toxic.probabilities(grams) / self.ordinary.probabilities(grams))
+
     def _margins(self, texts: pa.Array) -> pa.Array:
         grams, text_no = _ngrams(texts, self.cues)
         grams = pa.array(grams).dictionary_encode()
-        distinct = grams.dictionary.to_numpy()
-        gains = np.log(self.toxic.probabilities(distinct) / self.ordinary.probabilities(distinct))
+        gains = self.gains(grams.dictionary.to_numpy())
         totals = np.bincount(text_no, gains[grams.indices.to_numpy()], len(texts))
         lengths = np.bincount(text_no, minlength=len(texts))
         return pa.array(totals / lengths.clip(min=1), mask=lengths == 0)
@@ -243,4 +248,6 @@ def fit(
     margins = sample.select(model.margin().alias("margin"), "toxic").toArrow().drop_null()
     margins = margins.sort_by([("margin", "ascending"), ("toxic", "ascending")])
     slope, intercept = _logistic_curve(margins["margin"].to_numpy(), margins["toxic"].to_numpy())
+    [without_cues] = model.gains(np.array([_OTHER_WORD])).tolist()
+    intercept = min(intercept, _LOG_ODDS_WITHOUT_CUES - slope * without_cues)
     return replace(model, slope=slope, intercept=intercept)

@@ -24,9 +24,14 @@ from chandlery.workspace import stage
 # The range model looks at the mean range of this many earlier hours, besides the very last.
 RANGE_MEMORIES = (6, 24)
 
-# More buying is never taken to make a rise less likely, however noisy the training cases are.
+# More buying is taken to make a rise likelier, unless the training cases show the opposite by this
+# many standard errors. Noise alone would otherwise turn the ranking upside down.
+_CONVINCING_ERRORS = 2.5
 _LEAST_SLOPE = 1e-3
 
+# The arctangent keeps the order of the shares and takes the leverage from absurd ones.
+_BUYING = "atan(2 * buy_share - 1)"
+
 
 def _split(cases: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     """The training and the scoring cases."""
@@ -87,16 +92,19 @@ def predict_direction(candles: DataFrame, cutoff: datetime) -> DataFrame:
         .selectExpr("symbol", "open_time", "buy_share", "close > earlier_close AS went_up")
     )
     training, scoring = _split(cases, cutoff)
-    rises, others = training.selectExpr("count_if(went_up)", "count_if(NOT went_up)").first()
+    correlation = (
+        f"try_divide(covar_pop({_BUYING}, int(went_up)), "
+        f"stddev_pop({_BUYING}) * stddev_pop(int(went_up)))"
+    )
+    rises, others, is_inverse = training.selectExpr(
+        "count_if(went_up)",
+        "count_if(NOT went_up)",
+        f"{correlation} * sqrt(count(*)) < -{_CONVINCING_ERRORS}",
+    ).first()
     log_odds = f"ln({rises + 1} / {others + 1})"
     if rises and others:
-        regression = LogisticRegression(
-            family="binomial",
-            regParam=1e-4,
-            maxIter=25,
-            tol=1e-4,
-            lowerBoundsOnCoefficients=Matrices.dense(1, 1, [_LEAST_SLOPE]),
-        )
-        # The arctangent keeps the order of the shares and takes the leverage from absurd ones.
-        log_odds = _fit(regression, training, "double(went_up)", ["atan(2 * buy_share - 1)"])
+        regression = LogisticRegression(family="binomial", regParam=1e-4, maxIter=25, tol=1e-4)
+        if not is_inverse:
+            regression.setLowerBoundsOnCoefficients(Matrices.dense(1, 1, [_LEAST_SLOPE]))
+        log_odds = _fit(regression, training, "double(went_up)", [_BUYING])
     return scoring.selectExpr("*", f"1 / (1 + exp(-{log_odds})) AS p_up")

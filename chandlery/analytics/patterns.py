@@ -8,26 +8,35 @@ from chandlery.functions.clock import utc_hour
 from chandlery.functions.sql import named, once, quoted
 from chandlery.operators.joins import lookup_join
 from chandlery.operators.kmeans import kmeans
-from chandlery.operators.ordered import first_rows
+from chandlery.operators.ordered import Ordering, Total, running, series_order, sliding
 from chandlery.operators.quality import breaks_any
 from chandlery.operators.versions import fullest, hourly
 from chandlery.schema import KEY, SERIES
 from chandlery.workspace import stage
 
 TRADING_HOUR_CLUSTERS = 4
+CLUSTER_TOLERANCE = 0.001
 
 ANOMALY_FEATURES = {
+    "price_level": "ln(close / usual_close)",
     "price_move": "ln(close / open)",
     "price_range": "sqrt(ln(high / low))",
     "volume": "cbrt(volume)",
     "trades": "cbrt(number_of_trades)",
 }
-ANOMALIES_PER_SERIES = 10
 LEAST_ANOMALY_SCORE = 5.0
-FEWEST_CANDLES_TO_LEARN = 30
 
-# The 10th and the 90th percentile of a normal distribution lie this many deviations apart.
+# A shorter series borrows the spreads of its interval.
+CANDLES_FOR_OWN_NORMS = 30
+
+# How far these spread goes with their level, which differs from market to market.
+_AMOUNTS = ("volume", "trades")
+# However wild a series is, its logarithms of prices are not taken to spread further than this.
+_WIDEST_PRICE_SCALE = 0.25
+
+# In a normal distribution, the outer deciles and the quartiles lie this many deviations apart.
 _DECILE_SPAN = 2.563
+_QUARTILE_SPAN = 1.349
 _USUAL_DEVIATIONS = 4
 _RIDGE = 0.05
 
@@ -47,7 +56,7 @@ def cluster_by_trading_hours(
         .groupBy("symbol")
         .agg(*named(profile=f"transform(array({shares}), share -> round(share, 14))"))
     )
-    assigned = kmeans(stage(profiles, "trading-hours"), "profile", clusters)
+    assigned = kmeans(stage(profiles, "trading-hours"), "profile", clusters, CLUSTER_TOLERANCE)
     firsts = assigned.groupBy("cluster").agg(*named(symbol="min(symbol)")).collect()
     in_order = ", ".join(str(row.cluster) for row in sorted(firsts, key=lambda row: row.symbol))
     cluster_no = f"int(array_position(CAST(array({in_order}) AS array<int>), cluster))"
@@ -63,27 +72,47 @@ def _coarse(value: str) -> str:
     return f"IF({value} = 0, 0D, sign({value}) * exp(rint(100 * ln(abs({value}))) / 100))"
 
 
-def _standardised(candles: DataFrame) -> DataFrame:
-    """Each feature in robust deviations from its series' median. A null counts as usual."""
-    features = stage(
-        with_period(fullest(candles))
-        .where(f"NOT {breaks_any(CANDLE_RULES)}")
-        .selectExpr(*quoted(KEY), *(f"{sql} AS {name}" for name, sql in ANOMALY_FEATURES.items())),
-        "anomaly-features",
+def _features(candles: DataFrame) -> DataFrame:
+    """The features of each sound candle. Its usual close is the median of five around it."""
+    sound = with_period(fullest(candles)).where(f"NOT {breaks_any(CANDLE_RULES)}")
+    values = sound.select(*KEY, "open", "high", "low", "close", "volume", "number_of_trades")
+    neighbours = ", ".join(f"lag(close, {back}) OVER ({{window}})" for back in (2, 1, -1, -2))
+    closes = f"sort_array(array_compact(array(close, {neighbours})))"
+    middle = "least(greatest(close, closes[(size(closes) - 1) >> 1]), closes[size(closes) >> 1])"
+    return (
+        sliding(values, series_order(), before=2, after=2, closes=closes)
+        .selectExpr("*", f"{middle} AS usual_close")
+        .selectExpr(*quoted(KEY), *(f"{sql} AS {name}" for name, sql in ANOMALY_FEATURES.items()))
     )
-    usual = {}
+
+
+def _norms(features: DataFrame) -> DataFrame:
+    """Each series' centre and scale for each feature."""
+    own, pooled, chosen = {}, {}, []
     for name in ANOMALY_FEATURES:
-        deciles = f"percentile({_coarse(name)}, array(0.1D, 0.5D, 0.9D))"
-        usual[f"{name}_centre"] = f"{deciles}[1]"
+        at = f"percentile({_coarse(name)}, array(0.1D, 0.25D, 0.5D, 0.75D, 0.9D))"
         # In a series that is nearly always idle the deciles coincide; its deviation stands in.
-        spread = f"({deciles}[2] - {deciles}[0]) / {_DECILE_SPAN}D"
-        usual[f"{name}_scale"] = f"IF({spread} > 0, {spread}, stddev({name}))"
-    norms = (
-        features.groupBy(*SERIES)
-        .agg(*named(candles="count(*)", **usual))
-        .where(f"candles >= {FEWEST_CANDLES_TO_LEARN}")
-    )
-    return lookup_join(features, stage(norms, "anomaly-norms"), SERIES, "inner").selectExpr(
+        spread = f"({at}[4] - {at}[0]) / {_DECILE_SPAN}D"
+        own[f"{name}_centre"] = f"{at}[2]"
+        own[f"{name}_spread"] = f"IF({spread} > 0, {spread}, stddev({name}))"
+        own[f"{name}_core"] = f"({at}[3] - {at}[1]) / {_QUARTILE_SPAN}D"
+        unit = f"{name}_centre" if name in _AMOUNTS else "1"
+        relative = _coarse(f"try_divide({name}_spread, {unit})")
+        pooled[f"{name}_pooled"] = f"percentile({relative}, 0.5D, candles)"
+        borrowed = f"greatest({name}_core, {name}_pooled * {unit})"
+        scale = f"IF(candles >= {CANDLES_FOR_OWN_NORMS}, {name}_spread, {borrowed})"
+        scale = scale if name in _AMOUNTS else f"least({scale}, {_WIDEST_PRICE_SCALE}D)"
+        chosen += [f"{name}_centre", f"{scale} AS {name}_scale"]
+    series = stage(features.groupBy(*SERIES).agg(*named(candles="count(*)", **own)), "series-norms")
+    intervals = series.groupBy("interval").agg(*named(**pooled))
+    return lookup_join(series, intervals, ["interval"], "inner").selectExpr(*quoted(SERIES), *chosen)
+
+
+def _standardised(candles: DataFrame) -> DataFrame:
+    """Each feature in robust deviations from its series' median. A null counts as usual."""
+    features = stage(_features(candles), "anomaly-features")
+    norms = stage(_norms(features), "anomaly-norms")
+    return lookup_join(features, norms, SERIES, "inner").selectExpr(
         *quoted(KEY),
         *(
             f"coalesce(try_divide({name} - {name}_centre, {name}_scale), 0D) AS {name}"
@@ -103,11 +132,10 @@ def _precision(standardised: DataFrame) -> np.ndarray:
     return np.linalg.inv(np.reshape(moments, (len(names), -1)) + _RIDGE * np.eye(len(names)))
 
 
-def rank_anomalies(
-    candles: DataFrame, places: int = ANOMALIES_PER_SERIES, least_score: float = LEAST_ANOMALY_SCORE
-) -> DataFrame:
-    """Each series' oddest candles among those that pass every rule, and what stands out most.
+def rank_anomalies(candles: DataFrame, least_score: float = LEAST_ANOMALY_SCORE) -> DataFrame:
+    """Every odd candle that passes all rules, its ``place`` in its series, and what stands out.
 
+    Every series is scored, however short, and a ``least_score`` of 0 lists all its candles.
     The ``score`` is a Mahalanobis distance, so it also rises for features that are each
     plausible but do not go together, such as a large volume from very few trades.
     """
@@ -125,7 +153,9 @@ def rank_anomalies(
     odd = standardised.selectExpr("*", f"{once(f'sqrt(greatest({squared}, 0D))')} AS score").where(
         f"score >= {least_score}D"
     )
-    return first_rows(odd, SERIES, "score DESC, open_time", places).selectExpr(
+    odd = stage(odd.selectExpr("*", "struct(-round(score, 9), open_time) AS turn"), "odd-candles")
+    oddest_first = Ordering(SERIES, "turn", "-floor(1000 * log1p(round(score, 9)))")
+    return running(odd, oddest_first, place=Total("sum", "1")).selectExpr(
         *quoted(KEY),
         "place",
         "score",

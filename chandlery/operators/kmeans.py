@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 
 from chandlery.functions.sql import named
 
-_SETTLED = 1e-12
 
+def _distances(vector: str, centres: list[list[float]]) -> str:
+    """SQL for an array of each ``cluster`` and a point's ``distance`` to its centre."""
 
-def _assign(points: DataFrame, vector: str, centres: list[list[float]]) -> DataFrame:
     def distance(centre: list[float]) -> str:
         literal = f"array({', '.join(f'{value!r}D' for value in centre)})"
         squares = f"zip_with({vector}, {literal}, (x, c) -> (x - c) * (x - c))"
@@ -24,14 +24,15 @@ def _assign(points: DataFrame, vector: str, centres: list[list[float]]) -> DataF
         f"struct({distance(centre)} AS distance, {no} AS cluster)"
         for no, centre in enumerate(centres)
     )
-    return points.selectExpr("*", f"inline(array(array_min(array({choices}))))")
+    return f"array({choices})"
 
 
-def kmeans(points: DataFrame, vector: str, k: int) -> DataFrame:
+def kmeans(points: DataFrame, vector: str, k: int, tolerance: float) -> DataFrame:
     """Add each point's ``cluster``, from 0, and its ``distance`` to that cluster's mean.
 
-    Passes go on until no centre moves. There are k clusters, or one for each distinct point if
-    those are fewer. The points are read in every pass, so they should be staged.
+    Passes go on until no other mean can be nearer to a point by more than ``tolerance``. There
+    are k clusters, or one for each distinct point if those are fewer. The points are read in
+    every pass, so they should be staged.
     """
     distinct, size = points.selectExpr(f"count(DISTINCT {vector})", f"max(size({vector}))").first()
     centres = [[0.0] * (size or 1)]
@@ -41,11 +42,12 @@ def kmeans(points: DataFrame, vector: str, k: int) -> DataFrame:
         farthest=f"max(struct(distance, {vector} AS point))",
     )
     while True:
-        assigned = _assign(points, vector, centres)
+        assigned = points.selectExpr("*", f"inline(array(array_min({_distances(vector, centres)})))")
         clusters = sorted(assigned.groupBy("cluster").agg(*summary).collect())
         means = [cluster.mean for cluster in clusters]
         if len(means) < min(k, distinct):
             means.append(max(cluster.farthest for cluster in clusters if cluster.can_split).point)
-        elif all(math.dist(mean, centre) <= _SETTLED for mean, centre in zip(means, centres)):
-            return assigned
+        elif all(2 * math.dist(mean, centre) <= tolerance for mean, centre in zip(means, centres)):
+            to_mean = f"{_distances(vector, means or centres)}[cluster].distance AS distance"
+            return assigned.selectExpr("* EXCEPT (distance)", to_mean)
         centres = means

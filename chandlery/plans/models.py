@@ -26,5 +26,5 @@ def cluster_trading_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_candle_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' ten oddest candles among those that pass every rule."""
+    """Every odd candle among those that pass all rules, ranked within its series."""
     return patterns.rank_anomalies(CANDLES.read(spark, data_dir))

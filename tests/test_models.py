@@ -1,6 +1,7 @@
 """Learnt models: their accuracy on held-out candles, and the laws that they keep."""
 
 import math
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -13,7 +14,7 @@ from chandlery.plans import models
 from chandlery.plans.shared_sql import KEPT
 from chandlery.sources.datasets import CANDLES
 from tests.compare import assert_same, run_sql
-from tests.rows import HOUR, MINUTE, START, candle, collect, frame
+from tests.rows import HOUR, MINUTE, START, SYMBOL, candle, collect, frame
 
 _HOUR_PAIRS = """
 FROM kept this JOIN kept earlier USING (symbol, "interval")
@@ -59,6 +60,17 @@ def test_the_direction_model_ranks_as_well_as_the_buyers_share(spark, large_dir)
     assert len(cases) >= 1000 and _area_under_curve(cases.p_up, cases.went_up) >= plain - 0.02
 
 
+@pytest.mark.parametrize("sign", [1, -1])
+def test_the_direction_model_learns_either_relation(spark, sign):
+    random, rows, close = Random(4), [], 100.0
+    for hour in range(200):
+        share = random.random()
+        rows.append(candle(hour, "1h", close=close, volume=1.0, taker_buy_base_volume=share))
+        close += sign * (share - 0.5) + random.gauss(0, 0.05)
+    cases = forecasts.predict_direction(frame(spark, rows), START + 100 * HOUR).toPandas()
+    assert _area_under_curve(cases.p_up, cases.went_up) > 0.9
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
 def test_every_case_gets_a_sane_score(request, spark, folder):
     data_dir = request.getfixturevalue(folder)
@@ -124,13 +136,37 @@ def test_equal_profiles_share_a_cluster(spark):
     assert patterns.cluster_by_trading_hours(frame(spark, [])).isEmpty()
 
 
-def test_planted_anomalies_rank_first_and_rule_breakers_are_left_out(spark):
+def _usual_candles(count, **changes):
     random, rows = Random(2), []
-    for minute in range(400):
+    for minute in range(count):
         close, volume = 10 + random.gauss(0, 0.02), random.uniform(50, 150)
         bounds = {"high": max(close, 10) + random.random() / 50, "low": min(close, 10) - 0.01}
         amounts = {"volume": volume, "number_of_trades": int(volume)}
-        rows.append(candle(minute, close=close, **bounds, **amounts))
+        rows.append(candle(minute, close=close, **bounds, **amounts, **changes))
+    return rows
+
+
+def test_all_anomalies_are_found_in_long_and_short_series_alike(spark):
+    long, short, alone = _usual_candles(1000), _usual_candles(5, symbol="NEW"), _usual_candles(5, interval="1d")
+    for row in (*long[10::20], short[1]):
+        row["volume"] = 9000.0
+    for row in (long[5], short[4], alone[2]):
+        row |= {price: 100 * row[price] for price in ("open", "high", "low", "close")}
+    scored = collect(patterns.rank_anomalies(frame(spark, long + short + alone), least_score=0))
+    assert len(scored) == 1010
+    odd = [row for row in scored if row["score"] >= patterns.LEAST_ANOMALY_SCORE]
+    assert Counter((row["symbol"], row["interval"], row["oddest_feature"]) for row in odd) == {
+        (SYMBOL, "1m", "volume"): 50,
+        (SYMBOL, "1m", "price_level"): 1,
+        ("NEW", "1m", "volume"): 1,
+        ("NEW", "1m", "price_level"): 1,
+        (SYMBOL, "1d", "price_level"): 1,
+    }
+    assert sorted(row["place"] for row in odd) == sorted([*range(1, 52), 1, 2, 1])
+
+
+def test_planted_anomalies_rank_first_and_rule_breakers_are_left_out(spark):
+    rows = _usual_candles(400)
     rows[50] |= {"volume": 9000.0}
     rows[150] |= {"high": 14.0}
     rows[250] |= {"number_of_trades": 9000}

@@ -1,16 +1,20 @@
 """What the stored table has, what it lacks, and what should be fetched next."""
 
+import time
+
 from pyspark.sql import DataFrame
 
 from chandlery.functions.clock import DAY_MS, date_of_day, date_of_ms, ms_between
 from chandlery.functions.intervals import INTERVAL, LABELS, labels_up_to, length_ms, period_of
 from chandlery.functions.sql import floor_div, listed, named, one_of, quoted
 from chandlery.operators import coverage
-from chandlery.operators.ordered import BLOCK_PERIODS
+from chandlery.operators.joins import lookup_join
+from chandlery.operators.ordered import BLOCK_PERIODS, Ordering, Total, running
 from chandlery.operators.requests import UPSERT, runnable
 from chandlery.operators.versions import last_loaded
 from chandlery.protocol import MAX_PAGE_SIZE
 from chandlery.schema import KEY, SERIES
+from chandlery.workspace import stage
 
 # These windows see one row for each day of a series, never its candles.
 _BY_DAY = f"PARTITION BY {listed(SERIES)} ORDER BY day"
@@ -27,9 +31,12 @@ def freshness(candles: DataFrame, markets: DataFrame) -> DataFrame:
         )
     )
     states = markets.selectExpr("symbol", "IF(delisted_at IS NULL, 'listed', 'delisted') AS state")
-    return series.join(states, "symbol", "left").selectExpr(
+    series = stage(series, "series-ends")
+    freshest = series.groupBy("interval").agg(*named(freshest_ms="max(next_start_ms)"))
+    compared = lookup_join(series, freshest, ["interval"], "inner")
+    return compared.join(states, "symbol", "left").selectExpr(
         *quoted(series.columns),
-        f"max(next_start_ms) OVER (PARTITION BY {INTERVAL}) - next_start_ms AS behind_ms",
+        "freshest_ms - next_start_ms AS behind_ms",
         "coalesce(state, 'unknown') AS listing",
     )
 
@@ -114,14 +121,19 @@ def catch_up_ranges(candles: DataFrame, markets: DataFrame) -> DataFrame:
     )
 
 
-def as_requests(ranges: DataFrame, first_request_id: int = 1) -> DataFrame:
-    """Ranges of days as upsert requests for the ingestion job. Ids are unique, not dense.
+def as_requests(ranges: DataFrame, after_id: int | None = None) -> DataFrame:
+    """Ranges of days as upsert requests for the ingestion job, numbered on from ``after_id``.
 
+    Pass a queue's ``last_request_id`` to go on with its numbers. By default they go on from the
+    clock in nanoseconds, so a plan follows all plans before it, even those that have not yet run.
     Any further columns of the ranges follow those of the requests.
     """
+    after_id = time.time_ns() if after_id is None else after_id
     further = [name for name in ranges.columns if name not in (*SERIES, "start_date", "end_date")]
-    return ranges.selectExpr(
-        f"{first_request_id:d} + monotonically_increasing_id() AS request_id",
+    turns = stage(ranges.selectExpr("*", f"xxhash64({listed(SERIES)}, start_date) AS _turn"), "plan")
+    order = Ordering((), "_turn", "shiftright(_turn, 50)")
+    return running(turns, order, _number=Total("sum", "1")).selectExpr(
+        f"{after_id:d} + _number AS request_id",
         "current_timestamp() AS submitted_at",
         *quoted(SERIES),
         "string(start_date) AS start_date",

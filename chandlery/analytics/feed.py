@@ -6,9 +6,10 @@ from chandlery import protocol
 from chandlery.functions.clock import MINUTE_MS, slot_start, utc_date
 from chandlery.functions.sql import named
 from chandlery.operators import pages
-from chandlery.operators.ordered import Ordering, Total, running, trailing
+from chandlery.operators.ordered import Ordering, Total, first_rows, running, trailing
+from chandlery.operators.requests import UPSERT
 from chandlery.protocol import IS_PAGE, IS_REFUSED, IS_THROTTLED, IS_TIMEOUT
-from chandlery.schema import CALL
+from chandlery.schema import CALL, RUN
 from chandlery.workspace import stage
 
 CALLS_PER_BLOCK = 16_384
@@ -17,7 +18,7 @@ CALLS_PER_BLOCK = 16_384
 def page_progress(responses: DataFrame, calls_per_block: int = CALLS_PER_BLOCK) -> DataFrame:
     """For each well-formed page with candles: its size, the total so far and the next cursor."""
     summaries = (
-        pages.with_pages(pages.answered_calls(responses))
+        pages.with_pages(responses.where(IS_PAGE))
         .where("size(page) > 0")
         .selectExpr(
             *CALL,
@@ -27,7 +28,7 @@ def page_progress(responses: DataFrame, calls_per_block: int = CALLS_PER_BLOCK)
         )
     )
     return running(
-        stage(summaries, "page-summaries"),
+        stage(pages.distinct_calls(summaries), "page-summaries"),
         Ordering(("request_id",), "call_no", f"call_no div {calls_per_block}"),
         page_no=Total("sum", "1"),
         running_total=Total("sum", "candle_count"),
@@ -43,11 +44,12 @@ def page_progress(responses: DataFrame, calls_per_block: int = CALLS_PER_BLOCK)
 
 def cursors_to_refetch(responses: DataFrame) -> DataFrame:
     """The cursors that never got a good page, with their attempts and the cause."""
-    last_call = "max_by(struct(symbol, `interval`, end_ms, http_status), call_no)"
+    last_call = "max_by(struct(symbol, `interval`, end_ms, page_limit, http_status), call_no)"
+    calls = pages.with_pages(responses).selectExpr("* EXCEPT (body, page)", "page IS NOT NULL AS good")
     return (
-        pages.with_pages(pages.distinct_calls(responses))
+        pages.distinct_calls(calls)
         .groupBy("request_id", "start_ms")
-        .agg(*named(good="count(page) > 0", attempts="count(*)", last_call=last_call))
+        .agg(*named(good="bool_or(good)", attempts="count(*)", last_call=last_call))
         .where("NOT good")
         .selectExpr("*", "last_call.*")
         .selectExpr(
@@ -56,6 +58,7 @@ def cursors_to_refetch(responses: DataFrame) -> DataFrame:
             "symbol",
             "`interval`",
             "end_ms",
+            "page_limit",
             "attempts",
             "http_status AS last_status",
             f"""CASE WHEN {IS_PAGE} THEN 'malformed'
@@ -66,6 +69,28 @@ def cursors_to_refetch(responses: DataFrame) -> DataFrame:
     )
 
 
+def unfinished_ranges(responses: DataFrame) -> DataFrame:
+    """The rest of each run that stopped or failed: its first of the ``cursors_to_refetch``."""
+    return first_rows(cursors_to_refetch(responses), RUN, "start_ms", 1).drop("place")
+
+
+def as_resumed_requests(ranges: DataFrame) -> DataFrame:
+    """``unfinished_ranges`` as upsert requests, which a live feed or the ingestion job accepts."""
+    return ranges.selectExpr(
+        "request_id",
+        "current_timestamp() AS submitted_at",
+        "symbol",
+        "`interval`",
+        "string(NULL) AS start_date",
+        "string(NULL) AS end_date",
+        f"'{UPSERT}' AS write_mode",
+        "false AS dry_run",
+        "page_limit AS batch_size",
+        "start_ms",
+        "end_ms",
+    )
+
+
 def _response_times(calls: DataFrame) -> DataFrame:
     """Exact daily percentiles. They are read off a histogram, so a busy day stays small."""
     day = "PARTITION BY sent_date"

@@ -1,6 +1,7 @@
 """The command line, ``python -m chandlery``. Each command is one job of the library."""
 
 import inspect
+import logging
 import os
 import sys
 from argparse import ArgumentParser, Namespace
@@ -18,18 +19,24 @@ from chandlery.operators.requests import (
     UPSERT,
     WRITE_MODES,
     Request,
+    pad_dates,
 )
 from chandlery.plans.catalog import named_queries
 from chandlery.session import local_session
 from chandlery.sources.candle_sink import CandleSink
-from chandlery.sources.candle_table import CandleTable, RevisedCandleTable
+from chandlery.sources.candle_table import CandleTable
 from chandlery.sources.catalog_table import CatalogCandleTable
 from chandlery.sources.datasets import LOADS, REQUESTS, RESPONSES
 from chandlery.sources.feed_client import DEFAULT_LANES, HttpTransport
 from chandlery.sources.live_feed import LiveFeed
 from chandlery.sources.recorded_feed import RecordedFeed
-from chandlery.streaming.ingestion import LateCorrections, PageDelivery, PageIngestion
-from chandlery.streaming.monitors import FeedIncidents, QualityMonitor, StalledRequests
+from chandlery.streaming.ingestion import LateCorrections, PageDelivery, PageIngestion, UpsertJob
+from chandlery.streaming.monitors import (
+    FeedIncidents,
+    FetchProgress,
+    QualityMonitor,
+    StalledRequests,
+)
 from chandlery.streaming.series import HourlyRollup, LatestCandles, OpenGaps
 from chandlery.workspace import PARQUET_SETTINGS, save, settings
 
@@ -44,6 +51,7 @@ STREAM_JOBS = {
     "open-gaps": OpenGaps,
     "quality-monitor": QualityMonitor,
     "feed-incidents": FeedIncidents,
+    "fetch-progress": FetchProgress,
     "stalled-requests": StalledRequests,
 }
 
@@ -84,6 +92,8 @@ def _ingest(spark: SparkSession, options: Namespace) -> int:
     request = Request(
         start_date=options.start_date,
         end_date=options.end_date,
+        start_ms=options.start_ms,
+        end_ms=options.end_ms,
         symbol=options.symbol,
         interval=options.interval,
         write_mode=options.mode,
@@ -105,12 +115,18 @@ def _ingest(spark: SparkSession, options: Namespace) -> int:
 
 def _queue(spark: SparkSession, options: Namespace) -> int:
     """Carry out the requests that a ledger does not list as finished."""
-    queue = RunQueue(spark, options.table, options.ledger)
-    requests = REQUESTS.at(spark, options.requests)
+    table = options.table or CatalogCandleTable(spark, options.catalog_table, revision_type="bigint")
+    queue = RunQueue(spark, table, options.ledger)
+    reader = spark.read.schema(f"{REQUESTS.schema}, start_ms bigint, end_ms bigint")
+    requests = pad_dates(reader.parquet(options.requests))
+    try:
+        pending = queue.pending(requests, options.stop_after)
+    except ValueError as reused_id:
+        return _fail(str(reused_id))
     if options.responses:
         responses = RESPONSES.at(spark, options.responses)
     else:
-        responses = _live_feed(options).responses(queue.pending(requests, options.stop_after))
+        responses = _live_feed(options).responses(pending)
     report = queue.resume(requests, responses, options.stop_after)
     if options.url and options.land:
         with settings(spark, PARQUET_SETTINGS):
@@ -127,8 +143,7 @@ def _load(spark: SparkSession, options: Namespace) -> int:
 
 def _compact(spark: SparkSession, options: Namespace) -> int:
     """Rewrite the partitions that have repeated keys or many small files."""
-    table = RevisedCandleTable.found_at(spark, options.table) or CandleTable(spark, options.table)
-    upkeep.compact(table)
+    upkeep.compact(CandleTable(spark, options.table))
     return 0
 
 
@@ -145,7 +160,13 @@ def _stream(spark: SparkSession, options: Namespace) -> int:
     if len(options.landing) != len(job_type.inputs):
         names = ", ".join(dataset.name for dataset in job_type.inputs)
         return _fail(f"{options.job} needs a landing folder for each of: {names}", MISUSED)
-    job = job_type(spark, options.folder)
+    if not options.catalog_table:
+        job = job_type(spark, options.folder)
+    elif issubclass(job_type, UpsertJob):
+        table = CatalogCandleTable(spark, options.catalog_table, revision_type=job_type.revision_type)
+        job = job_type(spark, options.folder, table)
+    else:
+        return _fail(f"{options.job} writes no candle table", MISUSED)
     streams = job.streams(options.landing, options.max_batch_bytes)
     job.start(*streams, every=options.every).awaitTermination()
     return 0
@@ -176,10 +197,14 @@ def _add_feed_options(command: ArgumentParser) -> None:
     command.add_argument("--timeout", type=float, default=protocol.TIMEOUT_S, help="in seconds")
 
 
-def _add_target_options(command: ArgumentParser, required: bool) -> None:
+def _add_table_choice(command: ArgumentParser, required: bool) -> None:
     target = command.add_mutually_exclusive_group(required=required)
     target.add_argument("--table", help="folder of a Parquet candle table")
     target.add_argument("--catalog-table", help="full name of a table whose catalog has MERGE")
+
+
+def _add_target_options(command: ArgumentParser, required: bool) -> None:
+    _add_table_choice(command, required)
     command.add_argument("--table-name", help="also register --table, as in market.candles")
     command.add_argument("--mode", choices=WRITE_MODES, default=UPSERT)
 
@@ -197,8 +222,10 @@ def _parser() -> ArgumentParser:
     ingest = command("ingest", _ingest)
     ingest.add_argument("--symbol", default=DEFAULT_SYMBOL)
     ingest.add_argument("--interval", default=DEFAULT_INTERVAL)
-    ingest.add_argument("--start-date", required=True, help="first UTC day, YYYY-MM-DD")
-    ingest.add_argument("--end-date", required=True, help="last UTC day, YYYY-MM-DD")
+    for end, which in (("start", "first"), ("end", "last")):
+        bound = ingest.add_mutually_exclusive_group(required=True)
+        bound.add_argument(f"--{end}-date", help=f"{which} UTC day, YYYY-MM-DD")
+        bound.add_argument(f"--{end}-ms", type=int, help=f"{which} open time, in epoch milliseconds")
     ingest.add_argument("--batch-size", type=int, default=protocol.MAX_PAGE_SIZE)
     ingest.add_argument("--dry-run", action="store_true", help="fetch and parse, but do not write")
     _add_feed_options(ingest)
@@ -206,7 +233,7 @@ def _parser() -> ArgumentParser:
 
     queue = command("queue", _queue)
     queue.add_argument("requests", help="Parquet path of the requests")
-    queue.add_argument("--table", required=True, help="folder of the candle table")
+    _add_table_choice(queue, required=True)
     queue.add_argument("--ledger", required=True, help="folder of the record of finished runs")
     queue.add_argument("--stop-after", type=int, help="the last request_id to carry out now")
     queue.add_argument("--report", help="save how each run ended to this new folder")
@@ -230,7 +257,8 @@ def _parser() -> ArgumentParser:
     stream.add_argument("landing", nargs="+", help="where the input arrives")
     stream.add_argument("--folder", required=True, help="holds the job's tables and progress")
     stream.add_argument("--every", help='keep running, as in "1 minute"; otherwise catch up')
-    stream.add_argument("--max-batch-bytes", type=int)
+    stream.add_argument("--max-batch-bytes", type=int, help="by default 256 MiB for each core")
+    stream.add_argument("--catalog-table", help="upsert candles here instead of into --folder")
 
     query = command("query", _query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name")
@@ -246,5 +274,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     if options.run is _list_queries:
         return _list_queries()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("chandlery").setLevel(logging.INFO)
     spark = local_session() if options.local else SparkSession.builder.getOrCreate()
     return options.run(spark, options)

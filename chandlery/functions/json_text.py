@@ -9,6 +9,9 @@ END_MARK = "end of the JSON text"
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
+# Everything up to and including the next square bracket that is not inside a string.
+_UP_TO_BRACKET = r'(?:[^"\[\]]++|"(?:[^"\\]++|\\.)*+")*+[\[\]]'
+
 
 def parse_whole(text: str, kind: str, end_marker: str) -> str:
     """Text that is exactly one JSON value of a type; otherwise null.
@@ -21,6 +24,23 @@ def parse_whole(text: str, kind: str, end_marker: str) -> str:
     return let("pair", pair, f"IF({ends_there}, get(pair, 0), NULL)")
 
 
+def inner_array_texts(text: str) -> str:
+    """The elements of a valid JSON array of arrays, cut out of it character for character.
+
+    If the n-th opening bracket is bracket number ``at``, then ``at - n`` have closed before it,
+    so it opens at the depth ``2n - at``. No running count is needed, and the time is linear.
+    """
+
+    def brackets(kind: str, at_depth_one: str) -> str:
+        of_kind = f"filter(sequence(0, size(pieces) - 1), at -> endswith(pieces[at], '{kind}'))"
+        return f"filter({of_kind}, (at, n) -> {at_depth_one})"
+
+    opening, closing = brackets("[", "2 * n - at = 1"), brackets("]", "at - 2 * n = 2")
+    element = "'[' || array_join(transform(sequence(opens + 1, closes), at -> pieces[at]), '')"
+    pieces = rf"regexp_extract_all({text}, r'\G{_UP_TO_BRACKET}', 0)"
+    return let("pieces", pieces, f"zip_with({opening}, {closing}, (opens, closes) -> {element})")
+
+
 def to_integer(text: str, kind: str) -> str:
     """A JSON integer, without point or exponent, that fits the type; otherwise null."""
     return f"IF({matches(text, INTEGER)}, try_cast({text} AS {kind}), NULL)"

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from chandlery.functions.clock import utc_date, utc_wall_time
 from chandlery.functions.sql import named, quoted
 from chandlery.operators import merge, pages, quality
-from chandlery.operators.joins import lookup_join
 from chandlery.operators.ordered import first_rows
 from chandlery.operators.requests import APPEND, UPSERT, Request, runnable, validate
 from chandlery.protocol import IS_PAGE, IS_REFUSED, IS_RETRIED
@@ -22,6 +21,10 @@ from chandlery.sources.candle_table import RevisedCandleTable
 from chandlery.sources.partitioned import PartitionedTable, by_month
 from chandlery.workspace import stage
 
+# The ids of this many runs are broadcast, to skip other runs' bodies. Beyond it, those are parsed
+# too and their rows dropped later, which costs less than shuffling all bodies for a join.
+MAX_BROADCAST_RUNS = 1_000_000
+
 PREVIEW_ROWS = 5
 PREVIEW_VALUES = ("open", "high", "low", "close", "volume")
 PREVIEW_COLUMNS = (*KEY, *PREVIEW_VALUES)
@@ -40,13 +43,19 @@ class Feed(Protocol):
 
 
 def _responses_to(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    return lookup_join(responses, runnable(requests).select(*RUN), RUN, "left_semi")
+    """The responses of the valid requests, and as few others as is possible without a shuffle."""
+    runs = runnable(requests).select(*RUN)
+    count, first, last = runs.selectExpr("count(*)", "min(request_id)", "max(request_id)").first()
+    near = responses.where(F.col("request_id").between(first, last))
+    if count > MAX_BROADCAST_RUNS:
+        return near
+    return near.join(F.broadcast(runs), "request_id", "left_semi")
 
 
 def _fetched_rows(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """The runs' decoded wire rows. A refused call is one malformed row that has its ``refusal``.
 
-    Bodies are nearly all of the input, and this is the only step that reads them.
+    Bodies are nearly all of the input. They are read, shuffled and parsed once, and only here.
     """
     calls = pages.distinct_calls(_responses_to(requests, responses).where(f"NOT {IS_RETRIED}"))
     answers = calls.selectExpr(
@@ -141,20 +150,19 @@ def preview(requests: DataFrame, responses: DataFrame, rows: int = PREVIEW_ROWS)
     Every page is parsed, and a request that fails to fetch or parse shows nothing. No quality
     check runs.
     """
-    heads = stage(
-        pages.with_pages(pages.distinct_calls(_responses_to(requests, responses))).selectExpr(
-            *quoted((*CALL, "symbol", "interval", "http_status")),
-            "array_size(page) AS candles",
-            f"slice(page, 1, {rows}) AS page",
-        ),
-        "page-heads",
+    heads = pages.with_pages(_responses_to(requests, responses)).selectExpr(
+        *quoted((*CALL, "symbol", "interval", "http_status")),
+        "array_size(page) AS candles",
+        f"slice(page, 1, {rows}) AS page",
     )
+    heads = stage(pages.distinct_calls(heads), "page-heads")
     failed = f"{IS_REFUSED} OR ({IS_PAGE} AND candles IS NULL)"
     sound = f"max_by({IS_PAGE}, call_no) AND NOT bool_or({failed})"
     runs = heads.groupBy("request_id").agg(*named(fetched="sum(candles)", sound=sound))
+    runs = runs.where("sound").join(runnable(requests), "request_id", "left_semi")
     return (
         first_rows(pages.page_candles(heads), RUN, "call_no, row_no", rows)
-        .join(runs.where("sound"), "request_id")
+        .join(runs, "request_id")
         .selectExpr("request_id", "place AS row_no", "fetched", *quoted(PREVIEW_COLUMNS))
     )
 
@@ -175,21 +183,39 @@ def run_request(
 class RunQueue:
     """Works through requests in ``request_id`` order, so that each takes effect exactly once.
 
-    Finished runs, failed ones too, are recorded in a ledger after their rows are written. If the
-    job dies between the two, those runs are taken up again, and the revisions in the table show
-    which of their rows are already there. So not even an append is made twice.
+    The ``table`` is a folder, or any table that stores revisions. Finished runs, failed ones too,
+    are recorded in a ledger after their rows are written. If the job dies between the two, those
+    runs are taken up again, and the revisions in the table show which of their rows are already
+    there. So not even an append is made twice.
+
+    An append that turns up after a later run wrote one of its keys would look as if it had been
+    made. Such a run writes nothing and fails as ``out_of_order``; submit it again with a new id.
     """
 
-    def __init__(self, spark: SparkSession, table_path: str, ledger_path: str):
-        self.table = RevisedCandleTable(spark, table_path)
-        month = by_month(utc_date("submitted_at"), "submitted_month")
-        self.ledger = PartitionedTable(spark, ledger_path, REPORT_SCHEMA, [month], ["request_id"])
+    def __init__(self, spark: SparkSession, table: CandleSink | str, ledger_path: str):
+        self.table = RevisedCandleTable(spark, table) if isinstance(table, str) else table
+        self.table.require_revisions()
+        month = [by_month(utc_date("submitted_at"), "submitted_month")]
+        self.ledger = PartitionedTable(spark, ledger_path, f"{REPORT_SCHEMA}, options bigint", month, RUN)
+        begun = "request_id bigint, submitted_at timestamp"
+        self._begun = PartitionedTable(spark, f"{ledger_path}/_begun/runs", begun, month, RUN)
+
+    def last_request_id(self) -> int:
+        """The greatest id in the ledger, or 0."""
+        return self.ledger.read().selectExpr("coalesce(max(request_id), 0)").first()[0]
 
     def pending(self, requests: DataFrame, stop_after: int | None = None) -> DataFrame:
-        """The requests that are not in the ledger, up to the id ``stop_after`` if given."""
+        """The requests that are not in the ledger, up to the id ``stop_after`` if given.
+
+        Raises ``ValueError`` if a request has the id of a finished run but other options.
+        """
         if stop_after is not None:
             requests = requests.where(f"request_id <= {stop_after:d}")
-        return requests.join(self.ledger.read().select("request_id"), "request_id", "left_anti")
+        finished = self.ledger.read().selectExpr("request_id", "options AS recorded")
+        reused = _options(requests).join(finished, "request_id").where("options != recorded")
+        if (request_id := reused.selectExpr("min(request_id)").first()[0]) is not None:
+            raise ValueError(f"Request {request_id} has already run with other options")
+        return requests.join(finished, "request_id", "left_anti")
 
     def resume(
         self, requests: DataFrame, responses: DataFrame, stop_after: int | None = None
@@ -197,6 +223,38 @@ class RunQueue:
         """Carry out the ``pending`` requests, record them as finished, and report them."""
         report, writes = _checked_writes(self.pending(requests, stop_after), responses)
         self.table.create()
+        if not (late := self._out_of_order(writes)).isEmpty():
+            writes = writes.join(late, writes[merge.REVISION] == late.request_id, "left_anti")
+            report = _refused(report, late)
+        self._begun.append(report.where("outcome = 'written'"))
         self.table.apply(writes)
-        self.ledger.append(report)
+        self.ledger.append(report.join(_options(requests), "request_id"))
         return report
+
+    def _out_of_order(self, writes: DataFrame) -> DataFrame:
+        """The appending runs that meet a newer revision, unless a broken-off write explains it."""
+        stored = self.table.read_around(writes.where(f"write_mode = '{APPEND}'"))
+        met = merge.outdated_appends(stored, writes).toDF("request_id", "later_run")
+        broken_off = self._begun.read().join(self.ledger.read(), "request_id", "left_anti")
+        for run in met.columns:
+            ids = broken_off.selectExpr(f"request_id AS {run}", f"true AS {run}_broke_off")
+            met = met.join(ids, run, "left")
+        late = met.where("request_id_broke_off IS NULL OR later_run_broke_off IS NULL")
+        return stage(late.groupBy(*RUN).agg(*named(later_run="max(later_run)")), "late-appends")
+
+
+def _options(requests: DataFrame) -> DataFrame:
+    values = "symbol, `interval`, write_mode, dry_run, batch_size, start_ms, end_ms"
+    return validate(requests).selectExpr("request_id", f"xxhash64({values}) AS options")
+
+
+def _refused(report: DataFrame, late: DataFrame) -> DataFrame:
+    refusals = report.join(late, "request_id").withColumns(
+        {
+            "outcome": F.lit("out_of_order"),
+            "rows_written": F.lit(0),
+            "succeeded": F.lit(False),
+            "error": F.expr("'Revision ' || later_run || ' has already written some of its keys'"),
+        }
+    )
+    return report.join(late, "request_id", "left_anti").unionByName(refusals.drop("later_run"))

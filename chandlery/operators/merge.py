@@ -5,7 +5,8 @@ are not stored. It is written as two left joins rather than one full outer join,
 can broadcast the small side of those, and split a key that has many copies.
 
 A ``revision`` column orders the writes of a key. It may be of any type that sorts, and a null
-revision is older than every other.
+revision is older than every other. Writes that lack the column always take effect, and leave any
+stored revisions as they are.
 """
 
 from pyspark.sql import DataFrame
@@ -28,6 +29,8 @@ _IS_APPEND = f"write_mode = '{APPEND}'"
 
 def newest(writes: DataFrame) -> DataFrame:
     """For each key, the write with the greatest revision. A key's revisions must all differ."""
+    if REVISION not in writes.columns:
+        return writes
     if isinstance(writes.schema[REVISION].dataType, StructType):
         return greatest_rows(writes, KEY, (REVISION, *VALUE_COLUMNS))
     # With a plain number for a revision, Spark can hash instead of sorting.
@@ -35,9 +38,18 @@ def newest(writes: DataFrame) -> DataFrame:
     return writes.groupBy(*KEY).agg(*named(**winners, revision=f"max({REVISION})"))
 
 
+def _both_revised(stored: DataFrame, writes: DataFrame) -> bool:
+    return REVISION in stored.columns and REVISION in writes.columns
+
+
+def _with_rows(stored: DataFrame, added: DataFrame) -> DataFrame:
+    shared = [name for name in stored.columns if name in added.columns]
+    return stored.unionByName(added.selectExpr(*quoted(shared)), allowMissingColumns=True)
+
+
 def _overwrite(stored: DataFrame, source: DataFrame) -> DataFrame:
     replaced, wins = VALUE_COLUMNS, "incoming IS NOT NULL"
-    if REVISION in stored.columns:
+    if _both_revised(stored, source):
         replaced = (*replaced, REVISION)
         wins += f" AND ({REVISION} IS NULL OR incoming.{REVISION} >= {REVISION})"
     incoming = source.selectExpr(*quoted(KEY), f"struct({listed(replaced)}) AS incoming")
@@ -57,7 +69,7 @@ def upsert(stored: DataFrame, source: DataFrame) -> DataFrame:
     If the stored rows have revisions, a source row does not replace a newer one.
     """
     inserted = source.join(stored.select(*KEY).distinct(), list(KEY), "left_anti")
-    return _overwrite(stored, source).union(inserted.selectExpr(*quoted(stored.columns)))
+    return _with_rows(_overwrite(stored, source), inserted)
 
 
 def net_changes(writes: DataFrame) -> DataFrame:
@@ -86,19 +98,32 @@ def net_changes(writes: DataFrame) -> DataFrame:
     return last_upserts.unionByName(_overwrite(appended, last_upserts))
 
 
-def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The stored rows after ``net_changes``.
+def with_additions(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Mark the ``net_changes`` that each add a row to the stored ones, by the column ``adds``.
 
-    If the stored rows have revisions, an append that is not newer than every stored copy of its
-    key has been made before and is left out. Changes can then be applied again without harm.
+    With revisions, an append that is not newer than every stored copy of its key is taken to
+    have been made before. Changes can then be applied again without harm, but whoever makes an
+    append for the first time must see to it that it is not among the ``outdated_appends``.
     """
-    applied = f"max({REVISION})" if REVISION in stored.columns else "NULL"
+    applied = f"max({REVISION})" if _both_revised(stored, changes) else "NULL"
     stored_keys = stored.groupBy(*KEY).agg(*named(copies="count(*)", applied=applied))
-    added = lookup_join(changes.where("added_by IS NOT NULL"), stored_keys, KEY, "left").where(
-        f"copies IS NULL OR ({_IS_APPEND} AND (applied IS NULL OR added_by > applied))"
+    is_new = f"copies IS NULL OR ({_IS_APPEND} AND (applied IS NULL OR added_by > applied))"
+    return lookup_join(changes, stored_keys, KEY, "left").selectExpr(
+        *quoted(changes.columns), f"added_by IS NOT NULL AND ({is_new}) AS adds"
     )
-    overwritten = _overwrite(stored, changes.where(_IS_UPSERT))
-    return overwritten.union(added.selectExpr(*quoted(stored.columns)))
+
+
+def outdated_appends(stored: DataFrame, writes: DataFrame) -> DataFrame:
+    """Each ``revision`` that appends to a key for which a ``stored_revision`` is at least as new."""
+    latest = stored.groupBy(*KEY).agg(*named(stored_revision=f"max({REVISION})"))
+    met = lookup_join(writes.where(_IS_APPEND), latest, KEY, "inner")
+    return met.where(f"stored_revision >= {REVISION}").select(REVISION, "stored_revision").distinct()
+
+
+def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored rows after ``net_changes``."""
+    added = with_additions(stored, changes).where("adds")
+    return _with_rows(_overwrite(stored, changes.where(_IS_UPSERT)), added)
 
 
 def compare_with_stored(source: DataFrame, stored: DataFrame, tag: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from chandlery.functions import wire
+from chandlery.functions.json_text import inner_array_texts
 from chandlery.functions.sql import once, quoted
 from chandlery.protocol import IS_PAGE
 from chandlery.schema import CALL, CANDLE_COLUMNS, SERIES
@@ -17,10 +18,13 @@ _CANDLE = [
     for name in CANDLE_COLUMNS
 ]
 
-# Over the ``page`` column of ``with_pages``; both are null for an empty page.
+# Over the ``page`` column of ``with_pages``. The first two are null for an empty page.
 _LAST_ROW = "try_element_at(page, -1)"
 LAST_OPEN_TIME = wire.field(_LAST_ROW, "open_time")
 NEXT_CURSOR_MS = f"(unix_millis({wire.field(_LAST_ROW, 'close_time')}) + 1)"
+TYPED_PAGE = "transform(page, cells -> struct({}))".format(
+    ", ".join(f"{wire.field('cells', name)} AS {name}" for name in wire.WIRE_FIELDS)
+)
 
 
 def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -30,7 +34,11 @@ def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def distinct_calls(responses: DataFrame) -> DataFrame:
-    """One row for each call, however often its response was landed."""
+    """One row for each call, however often its response was landed.
+
+    This shuffles, so whatever makes a body smaller should be done first. A stream should bring
+    no bodies here at all.
+    """
     if responses.isStreaming:
         # Only in a batch does Spark drop copies before the shuffle. A stream would send all the
         # copies of a call to one task.
@@ -84,9 +92,9 @@ def readable(decoded: DataFrame) -> DataFrame:
 
 
 def rejects(calls: DataFrame) -> DataFrame:
-    """Each body and wire row that cannot be read, with the reason and its text."""
+    """Each body and wire row that cannot be read, with the reason and its exact text."""
     is_short = f"size(cells) < {len(wire.WIRE_FIELDS)}"
-    texts = "IF(has_rows, from_json(body, 'array<string>'), array(body))"
+    texts = f"IF(has_rows, {inner_array_texts('body')}, array(body))"
     cells = "from_json(IF(has_rows, raw_text, NULL), 'array<string>')"
     return (
         calls.where(f"{wire.well_formed_rows('body')} IS NULL")

@@ -24,39 +24,59 @@ _SLICES_PER_TASK = 50_000
 
 @dataclass(frozen=True)
 class Request:
-    """The options of one ingestion run. Both dates are UTC days, and both are included."""
+    """The options of one ingestion run.
 
-    start_date: str
-    end_date: str
+    Each end of its range is a UTC day or, in place of that, epoch milliseconds. Both are included.
+    """
+
+    start_date: str | None = None
+    end_date: str | None = None
     symbol: str = DEFAULT_SYMBOL
     interval: str = DEFAULT_INTERVAL
     write_mode: str = UPSERT
     dry_run: bool = False
     batch_size: int = MAX_PAGE_SIZE
     request_id: int = 1
+    start_ms: int | None = None
+    end_ms: int | None = None
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """A table of requests that holds only this one."""
-        return spark.range(0, 1, numPartitions=1).select(
+        typed = spark.range(0, 1, numPartitions=1).select(
             F.lit(self.request_id).cast("bigint").alias("request_id"),
             F.current_timestamp().alias("submitted_at"),
             F.lit(self.symbol).alias("symbol"),
             F.lit(self.interval).alias("interval"),
-            F.lit(self.start_date).alias("start_date"),
-            F.lit(self.end_date).alias("end_date"),
+            F.lit(self.start_date).cast("string").alias("start_date"),
+            F.lit(self.end_date).cast("string").alias("end_date"),
             F.lit(self.write_mode).alias("write_mode"),
             F.lit(self.dry_run).alias("dry_run"),
             F.lit(self.batch_size).alias("batch_size"),
+            F.lit(self.start_ms).cast("bigint").alias("start_ms"),
+            F.lit(self.end_ms).cast("bigint").alias("end_ms"),
         )
+        return pad_dates(typed)
+
+
+def pad_dates(requests: DataFrame) -> DataFrame:
+    """Write dates as people type them, such as ``2024-2-5``, in the form ``2024-02-05``."""
+    lone_digit = "-([0-9])(?![0-9])"
+    dates = ("start_date", "end_date")
+    return requests.withColumns({day: F.regexp_replace(day, lone_digit, "-0$1") for day in dates})
 
 
 def with_range_bounds(requests: DataFrame) -> DataFrame:
-    """Add ``start_ms`` (00:00:00 of the first day) and ``end_ms`` (23:59:59 of the last)."""
-    return requests.selectExpr(
-        "*",
-        f"{midnight_ms(parse_day('start_date'))} AS start_ms",
-        f"{midnight_ms(parse_day('end_date'))} + {DAY_MS - SECOND_MS} AS end_ms",
-    )
+    """Add ``start_ms`` (00:00:00 of the first day) and ``end_ms`` (23:59:59 of the last).
+
+    Requests may bring these two columns themselves. A value there stands in place of the date.
+    """
+    bounds = {
+        "start_ms": F.expr(midnight_ms(parse_day("start_date"))),
+        "end_ms": F.expr(f"{midnight_ms(parse_day('end_date'))} + {DAY_MS - SECOND_MS}"),
+    }
+    for name in bounds.keys() & requests.columns:
+        bounds[name] = F.coalesce(name, bounds[name])
+    return requests.withColumns(bounds)
 
 
 def validate(requests: DataFrame) -> DataFrame:

@@ -6,10 +6,18 @@ from pyspark.sql import DataFrame
 def cut_points(rows: DataFrame, position: str, parts: int) -> list[int]:
     """The values of an integer expression that end each part but the last; none without rows."""
     shares = ", ".join(f"{part / parts}D" for part in range(1, parts + 1))
-    ends = rows.selectExpr(f"approx_percentile({position}, array({shares}), 1000)").first()[0]
-    return (ends or [])[:-1]
+    percentiles = f"approx_percentile({position}, array({shares}), {max(1000, 10 * parts)})"
+    return (rows.selectExpr(percentiles).first()[0] or [])[:-1]
 
 
 def part_no(position: str, cuts: list[int]) -> str:
-    """SQL for the part, from 0, in which a row lies. Rows of equal position stay together."""
-    return " + ".join(["0", *(f"int({position} > {cut})" for cut in cuts)])
+    """SQL for the part, from 0, in which a row lies. Rows of equal position stay together.
+
+    It is a binary search in a constant, so it grows no deeper however many cuts there are.
+    """
+    if not cuts:
+        return "0"
+    strides = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
+    is_beyond = f"{position} > get(array({', '.join(map(str, cuts))}), passed + stride - 1)"
+    onward = f"IF({is_beyond}, passed + stride, passed)"
+    return f"aggregate(array({strides}), 0, (passed, stride) -> {onward})"

@@ -1,21 +1,34 @@
 """Requests, and the runs that carry them out."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from chandlery.analytics.feed import unfinished_ranges
+from chandlery.functions.clock import utc_date
+from chandlery.functions.sql import named
 from chandlery.jobs import ingest
 from chandlery.operators import requests
 from chandlery.operators.requests import APPEND, UPSERT
 from chandlery.operators.splits import cut_points
-from chandlery.plans.scratch import empty_table, file_report, stored_candles
-from chandlery.sources.candle_table import CandleTable
+from chandlery.plans.scratch import empty_table, file_report, new_table_name, stored_candles
+from chandlery.sources.candle_sink import CandleSink
+from chandlery.sources.candle_table import CandleTable, RevisedCandleTable
+from chandlery.sources.catalog_table import CatalogCandleTable
 from chandlery.sources.datasets import REQUESTS, RESPONSES
+from chandlery.sources.pooled_feed import page_through
 from chandlery.sources.recorded_feed import read_ranges
+from chandlery.streaming.ingestion import LateCorrections
+from chandlery.streaming.replay import replay
 from chandlery.workspace import new_folder
 
+# With this added to its id, any load is newer than any run.
+_AFTER_ALL_RUNS = 2**64
+
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request with its defaults and millisecond bounds, and the reason if it is invalid."""
-    return requests.validate(REQUESTS.read(spark, data_dir)).drop("submitted_at")
+    return requests.validate(requests.pad_dates(REQUESTS.read(spark, data_dir))).drop("submitted_at")
 
 
 def day_range_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +57,14 @@ def source_paged_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return read.candles
 
 
+def resume_broken_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rest of each fetch that stopped or failed, paged from its cursor out of all landed candles."""
+    responses = RESPONSES.read(spark, data_dir)
+    read = page_through(unfinished_ranges(responses), responses)
+    file_report(read.progress, "resumed-pages")
+    return read.candles
+
+
 def _ingest_into(table: CandleTable, data_dir: str, mode: str | None = None) -> DataFrame:
     runs = REQUESTS.read(table.spark, data_dir)
     if mode is not None:
@@ -67,14 +88,45 @@ def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest_into(stored_candles(spark, data_dir), data_dir)
 
 
+def _queue_with_a_restart(runs: DataFrame, data_dir: str, table: CandleSink) -> None:
+    spark = runs.sparkSession
+    responses, ledger = RESPONSES.read(spark, data_dir), new_folder(spark, "ledger")
+    for stop_after in (*cut_points(runs, "request_id", 2), None):
+        ingest.RunQueue(spark, table, ledger).resume(runs, responses, stop_after)
+
+
 def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new table after a queue of runs that was stopped halfway and resumed from its ledger."""
-    runs, responses = REQUESTS.read(spark, data_dir), RESPONSES.read(spark, data_dir)
-    folder = new_folder(spark, "queue")
-    for stop_after in (*cut_points(runs, "request_id", 2), None):
-        queue = ingest.RunQueue(spark, f"{folder}/candles", f"{folder}/ledger")
-        queue.resume(runs, responses, stop_after)
-    return queue.table.read()
+    table = RevisedCandleTable(spark, new_folder(spark, "candles"))
+    _queue_with_a_restart(REQUESTS.read(spark, data_dir), data_dir, table)
+    return table.read()
+
+
+def ingest_into_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    name: str | None = None,
+    start: datetime = datetime(2024, 2, 28, 12, tzinfo=UTC),
+    end: datetime = datetime(2024, 3, 1, 12, tzinfo=UTC),
+) -> DataFrame:
+    """The partitions of one named table that the queue of runs and then the stream of loads fed.
+
+    ``range_rows`` counts the candles from ``start`` to before ``end``. The ``name`` is
+    ``catalog.namespace.table``. A catalog other than the session's own must offer ``MERGE``.
+    """
+    name, revisions = name or f"spark_catalog.{new_table_name(spark)}", "decimal(21,0)"
+    if name.startswith("spark_catalog."):
+        table = RevisedCandleTable(spark, new_folder(spark, "candles"), name, revisions)
+    else:
+        table = CatalogCandleTable(spark, name, revision_type=revisions)
+    _queue_with_a_restart(requests.pad_dates(REQUESTS.read(spark, data_dir)), data_dir, table)
+    replay(LateCorrections(spark, new_folder(spark, "corrections"), table, _AFTER_ALL_RUNS), data_dir)
+    in_range = table.read_range(None, start, end).groupBy(*named(open_date=utc_date("open_time")), "symbol")
+    return (
+        table.describe_partitions()
+        .join(in_range.count(), ["open_date", "symbol"], "left")
+        .selectExpr("open_date", "symbol", "row_count", "volume", "coalesce(count, 0) AS range_rows")
+    )
 
 
 def ingest_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,18 @@
 """The results of ``chandlery.plans.ingestion``, stated in DuckDB SQL."""
 
-from chandlery.plans.shared_sql import BAD_VALUES, CANDLE, KEY, REQUESTS, WIRE, upserted
+from chandlery.plans.shared_sql import (
+    ACCEPTED,
+    BAD_VALUES,
+    CANDLE,
+    KEY,
+    REQUESTS,
+    TYPED_REQUESTS,
+    WIRE,
+    upserted,
+)
 
 VALIDATE_REQUESTS = f"""
-WITH {REQUESTS}
+WITH {TYPED_REQUESTS}
 SELECT request_id, symbol, "interval", write_mode, dry_run, batch_size, start_ms, end_ms, reason
 FROM requests"""
 
@@ -58,7 +67,32 @@ SELECT request_id, page_no, row_no, {CANDLE}
 FROM walk JOIN wire USING (request_id, call_no)
 WHERE request_id IN (SELECT request_id FROM walk WHERE cursor_ms IS NULL OR cursor_ms > end_ms)"""
 
-_OUTCOMES = f"""{REQUESTS}, {WIRE},
+RESUME_BROKEN_FETCHES = f"""
+WITH RECURSIVE {WIRE},
+feed AS MATERIALIZED (
+    SELECT {CANDLE}, epoch_ms(open_time) AS open_ms FROM wire
+    QUALIFY row_number() OVER (
+        PARTITION BY {KEY} ORDER BY request_id DESC, call_no DESC, row_no DESC) = 1),
+good AS (SELECT * FROM calls ANTI JOIN malformed USING (request_id, call_no) WHERE http_status = 200),
+resumed AS (
+    SELECT * FROM calls ANTI JOIN good USING (request_id, start_ms)
+    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY start_ms, call_no DESC) = 1),
+walk AS (
+    SELECT request_id, symbol, "interval", end_ms, page_limit, 1 AS page_no, start_ms AS cursor_ms
+    FROM resumed WHERE page_limit > 0
+    UNION ALL
+    SELECT request_id, symbol, "interval", end_ms, page_limit, page_no + 1,
+           epoch_ms(list(close_time ORDER BY open_time)[least(count(*), page_limit)]) + 1 AS next_ms
+    FROM walk JOIN feed USING (symbol, "interval") WHERE open_ms BETWEEN cursor_ms AND end_ms
+    GROUP BY request_id, symbol, "interval", end_ms, page_limit, page_no, cursor_ms
+    HAVING next_ms > cursor_ms)
+SELECT request_id, page_no,
+       row_number() OVER (PARTITION BY request_id, page_no ORDER BY open_time)::INT AS row_no,
+       cursor_ms, {CANDLE}
+FROM walk JOIN feed USING (symbol, "interval") WHERE open_ms BETWEEN cursor_ms AND end_ms
+QUALIFY row_no <= page_limit"""
+
+_RUNS = f"""{WIRE},
 sizes AS (SELECT request_id, count(*) AS fetched FROM wire GROUP BY request_id),
 outcomes AS (
     SELECT request_id, write_mode, fetched, CASE
@@ -77,6 +111,8 @@ outcomes AS (
     FROM requests LEFT JOIN sizes USING (request_id)),
 written AS (SELECT * FROM wire JOIN outcomes USING (request_id) WHERE outcome = 'written')"""
 
+_OUTCOMES = f"{REQUESTS}, {_RUNS}"
+
 INGEST_RUN_OUTCOMES = f"""
 WITH {_OUTCOMES}
 SELECT request_id, outcome, CASE WHEN outcome = 'written' THEN fetched ELSE 0 END AS rows_written,
@@ -99,10 +135,10 @@ WITH {_OUTCOMES}, {upserted("(FROM written WHERE write_mode = 'upsert')", "reque
 SELECT * FROM upserted"""
 
 
-def _after_all_runs(stored: str) -> str:
+def _after_all_runs(stored: str, requests: str = REQUESTS) -> str:
     """Each row that was ever added, with the values of its key's last later upsert, if any."""
     return f"""
-WITH {_OUTCOMES},
+WITH {requests}, {_RUNS},
 history AS (
     SELECT {CANDLE}, 'append' AS write_mode, NULL AS request_id FROM {stored}
     UNION ALL
@@ -125,3 +161,11 @@ SELECT {CANDLE} FROM final_rows"""
 INGEST_JOB = _after_all_runs("candles")
 
 INGEST_RESTART = _after_all_runs("(FROM wire WHERE false)")
+
+INGEST_INTO_CATALOG = f"""
+WITH queued AS ({_after_all_runs("(FROM wire WHERE false)", TYPED_REQUESTS)}),
+{ACCEPTED}, {upserted("accepted", "load_id", "queued")}
+SELECT open_time::DATE AS open_date, symbol, count(*) AS row_count, sum(volume) AS volume,
+       count(*) FILTER (open_time >= '2024-02-28 12:00:00Z' AND open_time < '2024-03-01 12:00:00Z')
+           AS range_rows
+FROM upserted GROUP BY ALL"""

@@ -14,7 +14,7 @@ def page_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cursors at which runs stopped or failed, so that they can resume there."""
-    return feed.cursors_to_refetch(RESPONSES.read(spark, data_dir))
+    return feed.cursors_to_refetch(RESPONSES.read(spark, data_dir)).drop("page_limit")
 
 
 def feed_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Views of each stored series by itself."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from chandlery.analytics import indicators, outliers, resample
+from chandlery.analytics import backtest, indicators, outliers, resample
 from chandlery.jobs.ingest import PREVIEW_ROWS, PREVIEW_VALUES
 from chandlery.operators import versions
 from chandlery.sources.datasets import CANDLES
@@ -76,3 +78,10 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def asof_hourly_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fine candle with the latest hourly candle that had already closed."""
     return indicators.hourly_context(CANDLES.read(spark, data_dir))
+
+
+def backtest_breakout(
+    spark: SparkSession, data_dir: str, lookbacks: Sequence[int] = backtest.LOOKBACKS
+) -> DataFrame:
+    """The trades that a breakout rule would have made in each series, and what they compound to."""
+    return backtest.breakout_trades(CANDLES.read(spark, data_dir), lookbacks)

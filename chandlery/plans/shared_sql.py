@@ -82,19 +82,21 @@ SELECT symbol, "interval", {start_of("period + 1")} AS gap_start,
 FROM neighbours WHERE next_period > period + 1"""
 
 
-def _midnight_ms(day: str) -> str:
-    return f"""CASE WHEN regexp_full_match({day}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+def _midnight_ms(day: str, digits: str) -> str:
+    return f"""CASE WHEN regexp_full_match({day}, '[0-9]{{4}}-[0-9]{{{digits}}}-[0-9]{{{digits}}}')
         AND {day} >= '0001' THEN epoch_ms(try_cast({day} AS DATE)::TIMESTAMP) END"""
 
 
-# DuckDB upper-cases letter for letter, while Unicode turns the sharp s into two.
-REQUESTS = f"""{LABELS},
+def _requests(digits: str) -> str:
+    # DuckDB upper-cases letter for letter, while Unicode turns the sharp s into two.
+    return f"""{LABELS},
 with_defaults AS (
     SELECT request_id, submitted_at,
            upper(replace(coalesce(symbol, 'BTCUSDT'), 'ß', 'SS')) AS symbol,
            coalesce("interval", '1m') AS "interval", coalesce(write_mode, 'upsert') AS write_mode,
            coalesce(dry_run, false) AS dry_run, coalesce(batch_size, 1000) AS batch_size,
-           {_midnight_ms("start_date")} AS start_ms, {_midnight_ms("end_date")} + 86399000 AS end_ms
+           {_midnight_ms("start_date", digits)} AS start_ms,
+           {_midnight_ms("end_date", digits)} + 86399000 AS end_ms
     FROM ingest_requests),
 requests AS (
     SELECT *, CASE WHEN write_mode NOT IN ('append', 'upsert') THEN 'bad_mode'
@@ -105,6 +107,10 @@ requests AS (
     FROM with_defaults LEFT JOIN labels USING ("interval")),
 valid AS (SELECT * FROM requests WHERE reason IS NULL)"""
 
+
+REQUESTS = _requests(digits="2")
+TYPED_REQUESTS = _requests(digits="1,2")
+
 WIRE = f"""
 calls AS (SELECT DISTINCT * FROM feed_responses),
 documents AS (

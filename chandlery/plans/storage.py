@@ -13,7 +13,7 @@ from chandlery.operators.splits import cut_points, part_no
 from chandlery.plans.scratch import file_report, new_table_name, stored_candles
 from chandlery.sources.datasets import CANDLES, LOADS, RECORDS, RESPONSES
 from chandlery.sources.shared_table import SharedCandleTable
-from chandlery.workspace import new_folder, pinned, save
+from chandlery.workspace import new_folder, own_session, pinned, save
 
 SYMBOL = "ZELQDOVX"
 
@@ -29,7 +29,7 @@ def table_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day and symbol partitions of a catalog table of the candles, with their sizes."""
     table = stored_candles(spark, data_dir, new_table_name(spark))
     table.create()
-    return table.describe_partitions()
+    return table.describe_partitions().drop("volume")
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,15 +105,17 @@ def concurrent_upserts(spark: SparkSession, data_dir: str, writers: int = 4) ->
 
     The result is that of upserting the loads one after another.
     """
-    table = SharedCandleTable(spark, new_folder(spark, "shared-candles"))
-    table.create()
+    path = new_folder(spark, "shared-candles")
+    table = SharedCandleTable(spark, path)
     table.base.append(CANDLES.read(spark, data_dir))
-    incoming = LOADS.read(spark, data_dir)
-    writer_no = part_no("load_id", cut_points(incoming, "load_id", writers))
-    accepted = loads.accepted_rows(incoming)
-    shares = [loads.as_writes(accepted.where(f"{writer_no} = {no}")) for no in range(writers)]
+    writer_no = part_no("load_id", cut_points(LOADS.read(spark, data_dir), "load_id", writers))
+
+    def write(no: int, session: SparkSession) -> None:
+        share = LOADS.read(session, data_dir).where(f"{writer_no} = {no}")
+        SharedCandleTable(session, path).upsert(loads.as_writes(loads.accepted_rows(share)))
+
     with ThreadPoolExecutor(writers) as pool:
-        list(pool.map(table.upsert, shares))
+        list(pool.map(write, range(writers), [own_session(spark) for _ in range(writers)]))
     return table.read()
 
 

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chandlery.sources.datasets import CANDLES
 from chandlery.streaming.ingestion import LateCorrections, PageDelivery, PageIngestion
-from chandlery.streaming.monitors import FeedIncidents, QualityMonitor, StalledRequests
+from chandlery.streaming.monitors import (
+    FeedIncidents,
+    FetchProgress,
+    QualityMonitor,
+    StalledRequests,
+)
 from chandlery.streaming.replay import replay
 from chandlery.streaming.series import HourlyRollup, LatestCandles, OpenGaps
 from chandlery.workspace import new_folder
@@ -56,3 +61,8 @@ def stream_stalled_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid request, and whether it went ten minutes without a page."""
     job = StalledRequests(spark, new_folder(spark, "stalled-requests"))
     return replay(job, data_dir)
+
+
+def stream_fetch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's pages, candles and waits, and whether it is fetching, waiting, finished or failed."""
+    return replay(FetchProgress(spark, new_folder(spark, "fetch-progress")), data_dir)

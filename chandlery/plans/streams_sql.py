@@ -68,3 +68,22 @@ FROM valid LEFT JOIN feed_responses answer
   ON answer.request_id = valid.request_id AND http_status = 200
  AND sent_at BETWEEN submitted_at AND submitted_at + INTERVAL 10 MINUTE
 GROUP BY valid.request_id, submitted_at"""
+
+STREAM_FETCH_PROGRESS = f"""
+WITH {WIRE},
+pages AS (
+    SELECT request_id, call_no, count(*) AS candles,
+           epoch_ms(arg_max(close_time, row_no)) + 1 AS next_ms
+    FROM page_rows GROUP BY ALL),
+states AS (
+    SELECT *, CASE
+        WHEN http_status = 200 THEN if(next_ms <= end_ms, 'fetching', 'finished')
+        WHEN count(*) OVER (PARTITION BY request_id, start_ms) >= 5 THEN 'failed'
+        ELSE 'waiting' END AS state
+    FROM calls LEFT JOIN pages USING (request_id, call_no))
+SELECT request_id, count(candles) AS pages, coalesce(sum(candles), 0)::BIGINT AS candle_count,
+       arg_max(next_ms, call_no) AS next_cursor_ms, count(*) FILTER (http_status = 429) AS waits,
+       sum(if(http_status = 429, coalesce(retry_after_s, 60), 0))::BIGINT AS wait_s,
+       if(bool_or(http_status NOT IN (200, 429)) OR request_id IN (SELECT request_id FROM malformed),
+          'failed', arg_max(state, call_no)) AS state
+FROM states GROUP BY request_id"""

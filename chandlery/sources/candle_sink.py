@@ -1,13 +1,18 @@
 """What the ingestion and loading jobs need of the table that they write to."""
 
 from abc import ABC, abstractmethod
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chandlery.functions.clock import instant
+from chandlery.functions.sql import named, quoted
 from chandlery.operators.merge import REVISION
 from chandlery.operators.quality import UNIQUE_KEYS, gate
 from chandlery.operators.records import to_storage_rows
 from chandlery.operators.requests import APPEND, UPSERT, WRITE_MODES
+from chandlery.schema import CANDLE_COLUMNS
 from chandlery.workspace import pinned
 
 
@@ -24,8 +29,40 @@ def create_namespace_of(spark: SparkSession, table_name: str) -> None:
         spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(?)", [namespace])
 
 
+def in_range(stored: DataFrame, symbol: str | None, start: datetime, end: datetime) -> DataFrame:
+    """The candles of ``CandleSink.read_range`` among stored rows."""
+    if symbol is not None:
+        stored = stored.where(F.col("symbol") == symbol)
+    opening = stored.where(f"open_time >= {instant(start)} AND open_time < {instant(end)}")
+    return opening.selectExpr(*quoted(CANDLE_COLUMNS))
+
+
+def partition_sizes(stored: DataFrame) -> DataFrame:
+    """The rows of ``CandleSink.describe_partitions``, from stored rows with their ``open_date``."""
+    return stored.groupBy("open_date", "symbol").agg(
+        *named(
+            row_count="count(*)",
+            intervals="count(DISTINCT `interval`)",
+            first_open_time="min(open_time)",
+            last_open_time="max(open_time)",
+            volume="sum(volume)",
+        )
+    )
+
+
 class CandleSink(ABC):
-    """A table of candles that can be appended to and upserted into."""
+    """A table of candles that can be appended to and upserted into.
+
+    One that is ``revised`` stores the revision that wrote each row, and lets no older one
+    replace it. Any other leaves such revisions as they are, and its writes always take effect.
+    """
+
+    revised = False
+
+    def require_revisions(self) -> None:
+        """Raise ``ValueError`` unless writes may be repeated and may come in any order."""
+        if not self.revised:
+            raise ValueError("A job that restarts needs a table that stores revisions")
 
     @abstractmethod
     def create(self) -> None:
@@ -35,6 +72,21 @@ class CandleSink(ABC):
     def read(self) -> DataFrame:
         """Every stored candle."""
 
+    @abstractmethod
+    def read_range(self, symbol: str | None, start: datetime, end: datetime) -> DataFrame:
+        """The candles of one symbol, or of all, that open from ``start`` to before ``end``.
+
+        Only the partitions that can hold them are read.
+        """
+
+    @abstractmethod
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """Stored rows, with any revisions, among which are all that have the given rows' keys."""
+
+    @abstractmethod
+    def describe_partitions(self) -> DataFrame:
+        """One row for each day and symbol, with its size, its span of time and its volume."""
+
     @abstractmethod
     def append(self, rows: DataFrame) -> None:
         """Add rows, even if their keys are stored already."""
@@ -47,20 +99,24 @@ class CandleSink(ABC):
     def apply(self, writes: DataFrame) -> None:
         """Write each row in its own ``write_mode``, as if one by one in ``revision`` order."""
 
-    def write(self, candles: DataFrame, mode: str = UPSERT, revision: int = 0) -> int:
+    def write(self, candles: DataFrame, mode: str = UPSERT, revision: int | None = None) -> int:
         """Append or upsert one batch, creating the table first if need be.
 
-        Returns the number of input rows, whether or not they changed anything. An upsert raises
-        ``QualityError`` if the batch has a key twice. ``revision`` matters only to a table that
-        stores revisions.
+        Returns the number of input rows. An upsert raises ``QualityError`` if the batch has a key
+        twice. Without a ``revision`` the batch always takes effect; with one, a revised table
+        keeps the rows that are newer.
         """
         check_write_mode(mode)
         self.create()
-        with pinned(to_storage_rows(candles)) as batch:
-            row_count = batch.count()
-            writes = batch.selectExpr("*", f"{revision:d}L AS {REVISION}")
+        with pinned(to_storage_rows(candles)) as writes:
+            row_count = writes.count()
+            if revision is not None:
+                writes = writes.selectExpr("*", f"{revision:d}L AS {REVISION}")
             if mode == APPEND:
                 self.append(writes)
             else:
                 self.upsert(gate(writes, [UNIQUE_KEYS]))
         return row_count
+
+    def _as_stored(self, writes: DataFrame) -> DataFrame:
+        return writes if self.revised else writes.drop(REVISION)

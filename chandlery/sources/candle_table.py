@@ -4,63 +4,68 @@ Files hold all 13 columns, and the two folder names only repeat what is in them.
 comes back exactly as it was written, even if it is all digits or cannot be a folder name.
 """
 
-import hashlib
-import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from chandlery.functions.clock import as_utc, instant
-from chandlery.functions.sql import listed, matches, named, quoted
+from chandlery.functions.clock import as_utc
+from chandlery.functions.sql import listed, quoted
 from chandlery.operators import merge
 from chandlery.operators.merge import REVISION
 from chandlery.operators.records import to_storage_rows
 from chandlery.schema import CANDLE_COLUMNS, CANDLE_SCHEMA
-from chandlery.sources.candle_sink import CandleSink, create_namespace_of
+from chandlery.sources.candle_sink import CandleSink, create_namespace_of, in_range, partition_sizes
+from chandlery.sources.folders import Folder
 from chandlery.sources.partitioned import (
     MAX_NAMED_PARTITIONS,
     Combine,
     PartitionedTable,
-    Partitioning,
     by_day,
+    by_symbol,
+    symbol_dir,
 )
 
-# Such a symbol names its own folder. Any other, be it empty, long or lower-case, uses its digest.
-_PLAIN_SYMBOL = "[A-Z0-9]{1,64}"
-
-_PARTITIONS = (
-    by_day("open_time", "open_date"),
-    Partitioning(
-        "symbol_dir",
-        "string",
-        f"IF({matches('symbol', _PLAIN_SYMBOL)}, symbol, concat('x-', md5(symbol)))",
-    ),
-)
+# An empty file whose name goes on with the type of the table's revisions, in hex.
+_REVISIONS_MARK = "_revisions-"
 
 
-def _symbol_dir(symbol: str) -> str:
-    if re.fullmatch(_PLAIN_SYMBOL, symbol):
-        return symbol
-    return "x-" + hashlib.md5(symbol.encode(), usedforsecurity=False).hexdigest()
+def _stored_revision_type(spark: SparkSession, path: str) -> str | None:
+    """What the table's mark says, or else what one of its files has."""
+    folder = Folder(spark, path)
+    for mark in folder.find(f"{_REVISIONS_MARK}*"):
+        return bytes.fromhex(mark.removeprefix(_REVISIONS_MARK)).decode()
+    for day in folder.find("open_date=*"):
+        for file in folder.find(f"{day}/*/*.parquet"):
+            return dict(spark.read.parquet(f"{folder.path}/{file}").dtypes).get(REVISION)
+    return None
 
 
 class CandleTable(PartitionedTable, CandleSink):
     """Candles at a path, which may also be registered under a ``name`` like ``market.candles``."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, name: str | None = None, schema: str = CANDLE_SCHEMA
-    ):
-        super().__init__(spark, path, schema, _PARTITIONS, sort_by=("interval", "open_time"))
+    _revision_type: str | None = None
+
+    def __init__(self, spark: SparkSession, path: str, name: str | None = None):
+        self._revision_type = _stored_revision_type(spark, path) or self._revision_type
+        revision = f", {REVISION} {self._revision_type}" if self._revision_type else ""
+        partitions = (by_day("open_time", "open_date"), by_symbol())
+        super().__init__(spark, path, CANDLE_SCHEMA + revision, partitions, ("interval", "open_time"))
         self.name = name
 
     def create(self) -> None:
         """Create the table, and its namespace, if missing. An existing table keeps its rows."""
         super().create()
-        if self.name is None or self.spark.catalog.tableExists(self.name):
+        if self.name is None:
+            return
+        if self.spark.catalog.tableExists(self.name):
+            details = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(?)", [self.name])
+            location = details.where("col_name = 'Location'").first().data_type
+            if Folder(self.spark, location).path != self.folder.path:
+                raise ValueError(f"{self.name} is at {location}, not at {self.folder.path}")
             return
         create_namespace_of(self.spark, self.name)
         self.spark.sql(
@@ -76,38 +81,25 @@ class CandleTable(PartitionedTable, CandleSink):
         """Every stored candle."""
         return self.scan().selectExpr(*quoted(CANDLE_COLUMNS))
 
-    def read_range(self, symbol: str, start: datetime, end: datetime) -> DataFrame:
-        """One symbol's candles that open from ``start`` up to, but not at, ``end``.
-
-        Only the folders of that symbol and those days are opened.
-        """
+    def read_range(self, symbol: str | None, start: datetime, end: datetime) -> DataFrame:
         first, last = as_utc(start).date(), (as_utc(end) - timedelta.resolution).date()
-        stored_days = map(date.fromisoformat, self.outer_partitions())
-        wanted = [(day, _symbol_dir(symbol)) for day in stored_days if first <= day <= last]
-        return (
-            self.scan_partitions(wanted)
-            .where(f"open_date BETWEEN '{first}' AND '{last}'")
-            .where(f"symbol_dir = '{_symbol_dir(symbol)}'")
-            .where(f"open_time >= {instant(start)} AND open_time < {instant(end)}")
-            .where(F.col("symbol") == symbol)
-            .selectExpr(*quoted(CANDLE_COLUMNS))
-        )
+        inner = [] if symbol is None else [symbol_dir(symbol)]
+        if self.name is None:
+            days = map(date.fromisoformat, self.outer_partitions())
+            stored = self.scan_partitions((day, *inner) for day in days if first <= day <= last)
+        else:
+            stored = self.spark.table(self.name)
+        stored = stored.where(f"open_date BETWEEN '{first}' AND '{last}'")
+        if inner:
+            stored = stored.where(F.col("symbol_dir").isin(inner))
+        return in_range(stored, symbol, start, end)
 
     def describe_partitions(self) -> DataFrame:
-        """One row for each day and symbol, with its size and its span of time."""
-        stored = self.scan() if self.name is None else self.spark.table(self.name)
-        return stored.groupBy("open_date", "symbol").agg(
-            *named(
-                row_count="count(*)",
-                intervals="count(DISTINCT `interval`)",
-                first_open_time="min(open_time)",
-                last_open_time="max(open_time)",
-            )
-        )
+        return partition_sizes(self.scan() if self.name is None else self.spark.table(self.name))
 
     def append(self, rows: DataFrame) -> None:
         with self._registering(rows):
-            super().append(rows)
+            super().append(self._as_stored(rows))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         super().replace_partitions(rows)
@@ -119,13 +111,16 @@ class CandleTable(PartitionedTable, CandleSink):
             super().merge(rows, combine)
 
     def upsert(self, writes: DataFrame) -> None:
-        self.merge(merge.newest(writes), merge.upsert)
+        self.merge(self._as_stored(merge.newest(writes)), merge.upsert)
 
     def apply(self, writes: DataFrame) -> None:
-        self.merge(merge.net_changes(writes), merge.apply_changes)
+        self.merge(self._as_stored(merge.net_changes(writes)), merge.apply_changes)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return to_storage_rows(rows)
+        if self._revision_type is None:
+            return to_storage_rows(rows)
+        revision = F.col(REVISION) if REVISION in rows.columns else F.lit(None)
+        return to_storage_rows(rows.withColumn(REVISION, revision.cast(self._revision_type)), REVISION)
 
     @contextmanager
     def _registering(self, rows: DataFrame) -> Iterator[None]:
@@ -154,30 +149,24 @@ class RevisedCandleTable(CandleTable):
     """A candle table that also stores the ``revision`` that wrote each row.
 
     An older write then never replaces a newer one, so writes may be repeated or come in any
-    order. Open such a table only through this class, or a rewrite will drop the revisions.
+    order. All jobs that write to it in this way must share one order of revisions.
     """
 
+    revised = True
+
     def __init__(
         self, spark: SparkSession, path: str, name: str | None = None, revision_type: str = "bigint"
     ):
-        super().__init__(spark, path, name, f"{CANDLE_SCHEMA}, {REVISION} {revision_type}")
-        self._revision_type = revision_type
-
-    @classmethod
-    def found_at(cls, spark: SparkSession, path: str) -> Self | None:
-        """The table at a path if its files have revisions, and otherwise None."""
-        plain = CandleTable(spark, path)
-        for day in plain.outer_partitions():
-            for file in plain.folder.find(f"open_date={day}/*/*.parquet"):
-                kinds = dict(spark.read.parquet(f"{plain.folder.path}/{file}").dtypes)
-                return cls(spark, path, None, kinds[REVISION]) if REVISION in kinds else None
-        return None
+        self._revision_type = wanted = DataType.fromDDL(revision_type).simpleString()
+        super().__init__(spark, path, name)
+        if self._revision_type != wanted:
+            raise ValueError(f"The revisions at {path} are {self._revision_type}, not {wanted}")
 
     def read_revised(self) -> DataFrame:
         """Every stored candle with its revision."""
         return self.scan().selectExpr(*quoted(self.columns))
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        revision = REVISION if REVISION in rows.columns else "NULL"
-        revised = rows.withColumn(REVISION, F.expr(f"CAST({revision} AS {self._revision_type})"))
-        return to_storage_rows(revised, REVISION)
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        if not self.folder.exists(mark := _REVISIONS_MARK + self._revision_type.encode().hex()):
+            self.folder.mark(mark)
+        super()._write(rows, mode)

@@ -5,16 +5,20 @@ stay readable, which plain Parquet folders cannot offer.
 """
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chandlery.functions.clock import utc_date
 from chandlery.functions.sql import listed, quoted, text_literal
 from chandlery.operators import merge
+from chandlery.operators.merge import REVISION
 from chandlery.operators.records import to_storage_rows
 from chandlery.operators.requests import UPSERT
-from chandlery.schema import CANDLE_COLUMNS, CANDLE_TYPES, KEY, REQUIRED_COLUMNS, VALUE_COLUMNS
-from chandlery.sources.candle_sink import CandleSink, create_namespace_of
-from chandlery.workspace import pinned
+from chandlery.schema import CANDLE_COLUMNS, CANDLE_TYPES, KEY, REQUIRED_COLUMNS
+from chandlery.sources.candle_sink import CandleSink, create_namespace_of, in_range, partition_sizes
+from chandlery.workspace import stage
 
 # Iceberg's properties for Snappy files, a week of snapshots and ten old metadata files.
 ICEBERG_PROPERTIES = {
@@ -29,22 +33,36 @@ _COLUMNS = ", ".join(
     for name, kind in CANDLE_TYPES.items()
 )
 
-# The time bounds follow from the key condition. Stating them lets the catalog skip partitions.
-_MERGE = f"""
-    MERGE INTO IDENTIFIER(:name) AS stored
-    USING {{changes}} AS change
-    ON {" AND ".join(f"stored.{name} = change.{name}" for name in quoted(KEY))}
-        AND change.overwrites
-        AND stored.open_time BETWEEN timestamp_micros(:earliest) AND timestamp_micros(:latest)
-    WHEN MATCHED THEN
-        UPDATE SET {", ".join(f"{name} = change.{name}" for name in quoted(VALUE_COLUMNS))}
-    WHEN NOT MATCHED AND change.adds THEN
-        INSERT ({listed(CANDLE_COLUMNS)})
-        VALUES ({", ".join(f"change.{name}" for name in quoted(CANDLE_COLUMNS))})"""
+
+def _in_time_of(rows: DataFrame, open_time: str) -> str:
+    """A condition that the rows' keys imply. Stating it lets the catalog skip partitions."""
+    first, last = rows.selectExpr(*(f"unix_micros({f}(open_time))" for f in ("min", "max"))).first()
+    if first is None:
+        return "false"
+    return f"{open_time} BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
+
+
+def _merge_statement(changes: DataFrame) -> str:
+    columns = [name for name in changes.columns if name not in ("overwrites", "adds")]
+    replaced = quoted(name for name in columns if name not in KEY)
+    is_due = f"coalesce(change.{REVISION} >= stored.{REVISION}, stored.{REVISION} IS NULL)"
+    return f"""
+        MERGE INTO IDENTIFIER(:name) AS stored
+        USING {{changes}} AS change
+        ON {" AND ".join(f"stored.{name} = change.{name}" for name in quoted(KEY))}
+            AND change.overwrites AND {_in_time_of(changes, "stored.open_time")}
+        WHEN MATCHED {f"AND {is_due}" if REVISION in columns else ""} THEN
+            UPDATE SET {", ".join(f"{name} = change.{name}" for name in replaced)}
+        WHEN NOT MATCHED AND change.adds THEN
+            INSERT ({listed(columns)})
+            VALUES ({", ".join(f"change.{name}" for name in quoted(columns))})"""
 
 
 class CatalogCandleTable(CandleSink):
-    """The candle table under a full ``name`` like ``lake.market.candles``."""
+    """The candle table under a full ``name`` like ``lake.market.candles``.
+
+    With a ``revision_type`` it is revised, as queues and streams need it to be.
+    """
 
     def __init__(
         self,
@@ -52,41 +70,61 @@ class CatalogCandleTable(CandleSink):
         name: str,
         provider: str = "iceberg",
         properties: Mapping[str, str] = ICEBERG_PROPERTIES,
+        revision_type: str | None = None,
     ):
         self.spark = spark
         self.name = name
+        self.revised = revision_type is not None
         self._provider = provider
         self._properties = properties
+        self._revision = f"{REVISION} {revision_type}"
 
     def create(self) -> None:
         create_namespace_of(self.spark, self.name)
+        columns = f"{_COLUMNS}, {self._revision}" if self.revised else _COLUMNS
         pairs = ", ".join(" = ".join(map(text_literal, pair)) for pair in self._properties.items())
         self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({_COLUMNS}) USING `{self._provider}`
+            f"""CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({columns}) USING `{self._provider}`
                 PARTITIONED BY (days(open_time), symbol)
                 {f"TBLPROPERTIES ({pairs})" if pairs else ""}""",
             [self.name],
         )
+        if self.revised and REVISION not in self.spark.table(self.name).columns:
+            self.spark.sql(f"ALTER TABLE IDENTIFIER(?) ADD COLUMN {self._revision}", [self.name])
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name).selectExpr(*quoted(CANDLE_COLUMNS))
 
+    def read_range(self, symbol: str | None, start: datetime, end: datetime) -> DataFrame:
+        return in_range(self.spark.table(self.name), symbol, start, end)
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        return self.spark.table(self.name).where(_in_time_of(rows, "open_time"))
+
+    def describe_partitions(self) -> DataFrame:
+        return partition_sizes(self.read().withColumn("open_date", F.expr(utc_date("open_time"))))
+
     def append(self, rows: DataFrame) -> None:
-        to_storage_rows(rows).writeTo(self.name).append()
+        rows, stored = self._as_stored(rows), self.spark.table(self.name).schema
+        revision = [REVISION] if REVISION in stored.names else []
+        if revision and REVISION not in rows.columns:
+            rows = rows.withColumn(REVISION, F.lit(None).cast(stored[REVISION].dataType))
+        to_storage_rows(rows, *revision).writeTo(self.name).append()
 
     def upsert(self, writes: DataFrame) -> None:
-        self._merge(merge.newest(writes), overwrites="true", adds="true")
+        changes = self._as_stored(merge.newest(writes))
+        self._merge(changes.selectExpr("*", "true AS overwrites", "true AS adds"))
 
     def apply(self, writes: DataFrame) -> None:
-        changes = merge.net_changes(writes)
-        self._merge(changes, overwrites=f"write_mode = '{UPSERT}'", adds="added_by IS NOT NULL")
-
-    def _merge(self, changes: DataFrame, overwrites: str, adds: str) -> None:
-        flagged = changes.selectExpr("*", f"{overwrites} AS overwrites", f"{adds} AS adds")
-        with pinned(to_storage_rows(flagged, "overwrites", "adds")) as rows:
-            bounds = rows.selectExpr(
-                "unix_micros(min(open_time)) AS earliest", "unix_micros(max(open_time)) AS latest"
-            ).first()
-            if bounds.earliest is not None:
-                arguments = {"name": self.name, **bounds.asDict()}
-                rows.sparkSession.sql(_MERGE, arguments, changes=rows)
+        changes = self._as_stored(merge.net_changes(writes))
+        if self.revised:
+            changes = merge.with_additions(self.read_around(writes), changes)
+        else:
+            changes = changes.selectExpr("*", "added_by IS NOT NULL AS adds")
+        self._merge(changes.selectExpr("*", f"write_mode = '{UPSERT}' AS overwrites"))
+
+    def _merge(self, changes: DataFrame) -> None:
+        further = [name for name in (REVISION, "overwrites", "adds") if name in changes.columns]
+        rows = stage(to_storage_rows(changes, *further), "catalog-changes")
+        if not rows.isEmpty():
+            rows.sparkSession.sql(_merge_statement(rows), {"name": self.name}, changes=rows)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chandlery import schema
 
+BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -29,11 +31,17 @@ class Dataset:
     def stream(
         self, spark: SparkSession, landing: str, max_batch_bytes: int | None = None
     ) -> DataFrame:
-        """The rows of the files that arrive in a landing folder, or in any folder below it."""
-        reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
-        if max_batch_bytes is not None:
-            reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-        return reader.parquet(landing)
+        """The rows of the files that arrive in a landing folder, or in any folder below it.
+
+        A batch takes files up to ``max_batch_bytes``, by default a bound for each core.
+        """
+        bound = max_batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", bound)
+        return reader.parquet(landing, recursiveFileLookup=True)
+
+    def landed(self, spark: SparkSession, landing: str) -> DataFrame:
+        """All rows that have arrived in a landing folder by now."""
+        return spark.read.schema(self.schema).parquet(landing, recursiveFileLookup=True)
 
 
 CANDLES = Dataset("candles", schema.CANDLE_SCHEMA)

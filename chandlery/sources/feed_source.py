@@ -7,10 +7,13 @@
     ).load()
     candles = feed_candles(pages)
 
-Further options are ``api_key``, ``timeout_s`` and ``lanes``. A stream may leave out ``end_date``
-and then follows the feed, reading candles once they have closed.
+The range may also be given in epoch milliseconds, as ``start_ms`` and ``end_ms``. Further options
+are ``api_key``, ``timeout_s``, ``lanes`` and ``pause_folder``, a shared folder through which a
+throttled lane holds back the others; without it, ``lanes`` defaults to 1. A stream may
+leave out the end, and then follows the feed, reading candles once they have closed.
 """
 
+import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -36,6 +39,7 @@ from chandlery.sources.feed_client import (
     HttpTransport,
     PageQuery,
     Pager,
+    SharedPause,
     Transport,
 )
 
@@ -47,7 +51,9 @@ class FeedError(RuntimeError):
 
 
 def _midnight_ms(day: str) -> int:
-    return int(datetime.strptime(day, "%Y-%m-%d").replace(tzinfo=UTC).timestamp()) * SECOND_MS
+    if not re.fullmatch("[0-9]{4}(-[0-9]{1,2}){2}", day):
+        raise ValueError(f"Invalid date {day!r}; write it as YYYY-MM-DD")
+    return int(datetime(*map(int, day.split("-")), tzinfo=UTC).timestamp()) * SECOND_MS
 
 
 @dataclass
@@ -64,10 +70,11 @@ class _RangeReader(DataSourceReader):
         self.symbols = options.get("symbol", DEFAULT_SYMBOL).upper().split(",")
         self.interval = options.get("interval", DEFAULT_INTERVAL)
         self.page_size = int(options.get("batch_size", MAX_PAGE_SIZE))
-        self.lanes = int(options.get("lanes", DEFAULT_LANES))
-        self.start_ms = _midnight_ms(options["start_date"])
-        self.end_ms = LAST_EPOCH_MS
-        if "end_date" in options:
+        self.pause = SharedPause(options["pause_folder"]) if "pause_folder" in options else None
+        self.lanes = int(options.get("lanes", DEFAULT_LANES if self.pause else 1))
+        self.start_ms = int(options.get("start_ms") or _midnight_ms(options["start_date"]))
+        self.end_ms = int(options.get("end_ms", LAST_EPOCH_MS))
+        if "end_date" in options and "end_ms" not in options:
             self.end_ms = _midnight_ms(options["end_date"]) + DAY_MS - SECOND_MS
         if self.interval not in LABELS:
             raise ValueError(f"Invalid interval {self.interval!r}; use one of {LABELS}")
@@ -90,7 +97,7 @@ class _RangeReader(DataSourceReader):
         return self.lanes_for(self.start_ms, self.end_ms)
 
     def read(self, partition: _Lane) -> Iterator[tuple]:
-        pager = Pager(self.transport, partition.lanes, self.clock)
+        pager = Pager(self.transport, partition.lanes, self.clock, self.pause)
         for call in (call for query in partition.ranges for call in pager.calls(query)):
             status, body, _ = call.reply
             if call.fatal:

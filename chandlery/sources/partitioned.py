@@ -1,5 +1,7 @@
 """Partitioned Parquet tables that are read and rewritten only where a change falls."""
 
+import hashlib
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import nullcontext
@@ -8,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from chandlery.functions.clock import utc_date
-from chandlery.functions.sql import quoted
+from chandlery.functions.sql import matches, quoted
 from chandlery.sources.folders import Folder
 from chandlery.workspace import PARQUET_SETTINGS, no_rows, pinned, settings
 
@@ -16,6 +18,7 @@ from chandlery.workspace import PARQUET_SETTINGS, no_rows, pinned, settings
 MAX_NAMED_PARTITIONS = 20_000
 
 MAX_ROWS_PER_FILE = 5_000_000
+RUNS_PER_BLOCK = 4096
 
 _WRITE_SETTINGS = {
     **PARQUET_SETTINGS,
@@ -36,6 +39,9 @@ _WRITE_OPTIONS = {
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# Such a symbol names its own folder. Any other, be it empty, long or lower-case, uses its digest.
+_PLAIN_SYMBOL = "[A-Z0-9]{1,64}"
+
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -57,9 +63,22 @@ def by_month(date: str, name: str) -> Partitioning:
     return Partitioning(name, "date", f"trunc({date}, 'MONTH')")
 
 
-def by_bucket(columns: str, buckets: int) -> Partitioning:
-    """A fixed number of folders, for rows that have no useful time."""
-    return Partitioning("bucket", "int", f"int(pmod(xxhash64({columns}), {buckets}))")
+def by_run_block() -> Partitioning:
+    """One folder for each block of consecutive runs. A batch mostly has runs that are close."""
+    return Partitioning("run_block", "bigint", f"request_id div {RUNS_PER_BLOCK}")
+
+
+def by_symbol() -> Partitioning:
+    """One folder for each ``symbol``."""
+    folder = f"IF({matches('symbol', _PLAIN_SYMBOL)}, symbol, concat('x-', md5(symbol)))"
+    return Partitioning("symbol_dir", "string", folder)
+
+
+def symbol_dir(symbol: str) -> str:
+    """The folder that ``by_symbol`` gives a symbol."""
+    if re.fullmatch(_PLAIN_SYMBOL, symbol):
+        return symbol
+    return "x-" + hashlib.md5(symbol.encode(), usedforsecurity=False).hexdigest()
 
 
 class PartitionedTable:

@@ -29,17 +29,26 @@ class RangeRead(NamedTuple):
     failures: DataFrame
 
 
-def _cursors(ranges: DataFrame, responses: DataFrame, pages_per_block: int) -> DataFrame:
-    """One row for each request and cursor: the call that settles it, and where that leads."""
-    calls = pages.with_pages(pages.distinct_calls(responses)).selectExpr(
-        *CALL,
+def _parsed(responses: DataFrame) -> DataFrame:
+    """Each response's summary and typed ``candles``, parsed where it is read and written down."""
+    calls = pages.with_pages(responses).selectExpr(
+        *quoted((*CALL, *SERIES)),
+        "monotonically_increasing_id() AS copy_id",
         "start_ms AS position",
         "http_status",
         "page IS NOT NULL AS readable",
         f"{pages.NEXT_CURSOR_MS} AS next_ms",
-        f"IF({IS_REFUSED}, body, NULL) AS body",
+        f"IF({IS_REFUSED}, body, NULL) AS refusal",
+        f"{pages.TYPED_PAGE} AS candles",
     )
-    first_answer = f"min(struct({IS_RETRIED}, call_no, http_status, readable, next_ms, body))"
+    return stage(calls, "typed-pages")
+
+
+def _cursors(ranges: DataFrame, parsed: DataFrame, pages_per_block: int) -> DataFrame:
+    """One row for each request and cursor: the call that settles it, and where that leads."""
+    calls = pages.distinct_calls(parsed.drop("candles"))
+    summary = "call_no, copy_id, http_status, readable, next_ms, refusal"
+    first_answer = f"min(struct({IS_RETRIED}, {summary}))"
     answers = (
         first_rows(calls, ("request_id", "position"), "call_no", MAX_ATTEMPTS)
         .groupBy("request_id", "position")
@@ -51,9 +60,10 @@ def _cursors(ranges: DataFrame, responses: DataFrame, pages_per_block: int) -> D
         .where("position BETWEEN start_ms AND end_ms")
         .selectExpr(
             *CALL,
+            "copy_id",
             "position",
             "http_status",
-            "body",
+            "refusal",
             f"""CASE WHEN {IS_RETRIED} THEN 'no_answer'
                      WHEN NOT {IS_PAGE} THEN 'refused'
                      WHEN NOT readable THEN 'malformed'
@@ -75,18 +85,22 @@ def read_ranges(
     empty page, or a cursor beyond the range, ends the fetch. A failed request gives no candles.
     """
     ranges = runnable(requests).where("start_ms <= end_ms")
-    cursors = _cursors(ranges, responses, pages_per_block)
+    parsed = _parsed(responses)
+    cursors = _cursors(ranges, parsed, pages_per_block)
     visited = stage(follow(cursors, "request_id"), "visited-cursors")
 
     finished = visited.where("cause IS NULL AND target IS NULL").select("request_id")
     reached = visited.join(finished, "request_id", "left_semi").selectExpr(
-        *CALL, "int(step) AS page_no"
+        "copy_id", "int(step) AS page_no"
+    )
+    candles = (
+        parsed.join(reached, "copy_id")
+        .selectExpr("request_id", "page_no", *quoted(SERIES), "posexplode(candles) AS (place, row)")
+        .selectExpr("*", "place + 1 AS row_no", "row.*")
     )
-    bodies = pages.answered_calls(responses).join(reached, list(CALL))
-    candles = pages.page_candles(pages.with_pages(bodies), keep=("request_id", "page_no"))
 
     stops = visited.groupBy("request_id").agg(
-        *named(stop="max_by(struct(position, target, cause, http_status, body), step)")
+        *named(stop="max_by(struct(position, target, cause, http_status, refusal), step)")
     )
     failures = (
         ranges.join(finished, "request_id", "left_anti")
@@ -96,7 +110,7 @@ def read_ranges(
             "coalesce(stop.target, stop.position, start_ms) AS cursor_ms",
             "coalesce(stop.cause, 'not_called') AS cause",
             "IF(stop.cause IS NULL, NULL, stop.http_status) AS http_status",
-            "stop.body AS body",
+            "stop.refusal AS body",
         )
     )
     columns = ("request_id", "page_no", "row_no", *CANDLE_COLUMNS)

@@ -4,9 +4,11 @@ Writers never touch the same file. Each run writes its rows to a folder of its o
 publishes it by creating one marker file. Readers lay the published runs over the base table, and
 revisions decide between runs. So no lock is needed, no row is lost, the order in which runs
 finish does not matter, and a run that dies before its marker is never seen.
+
+No data file is ever replaced or removed, so a reader can take as long as it likes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,58 +19,79 @@ from chandlery.operators.records import to_storage_rows
 from chandlery.schema import CANDLE_SCHEMA
 from chandlery.sources.candle_table import RevisedCandleTable
 from chandlery.sources.folders import Folder
-from chandlery.workspace import no_rows, save
-
-_PUBLISHED = "_PUBLISHED"
-_FOLDED = "_FOLDED"
+from chandlery.workspace import no_rows, pinned, save
 
-_RUN_SCHEMA = f"{CANDLE_SCHEMA}, {REVISION} bigint"
+_ROWS = f"{CANDLE_SCHEMA}, {REVISION} bigint"
+_DAYS = "day string, folder string"
 
 
 class SharedCandleTable:
-    """A base table at ``<path>/base``, and the runs at ``<path>/runs`` that revise it."""
+    """A ``base`` table, which is filled before any run is folded, and the runs that revise it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.base = RevisedCandleTable(spark, f"{path}/base")
-        self._runs = Folder(spark, f"{path}/runs")
+        self._folder = Folder(spark, path)
 
     def create(self) -> None:
         """Create the table if it is missing. An existing table keeps its rows."""
         self.base.create()
 
     def upsert(self, writes: DataFrame) -> None:
-        """Publish rows that carry a ``revision`` as one run. Safe from any thread or job."""
+        """Publish rows that carry a ``revision`` as one run.
+
+        This is safe from any thread or job, and changes no setting of the session.
+        """
         run = uuid4().hex
         revised = writes.withColumn(REVISION, writes[REVISION].cast("bigint"))
-        save(to_storage_rows(revised, REVISION), f"{self._runs.path}/{run}")
-        self._runs.mark(f"{run}/{_PUBLISHED}")
+        to_storage_rows(revised, REVISION).write.parquet(f"{self._folder.path}/runs/{run}")
+        self._folder.mark(f"open/{run}")
 
     def read(self) -> DataFrame:
         """The table with exactly the runs that are published now. Later runs do not show in it."""
-        revisions = merge.newest(self._rows_of(self._open_runs()))
-        return merge.upsert(self.base.read_revised(), revisions).drop(REVISION)
+        # Runs are listed first. One that a fold closes meanwhile is then found in that fold.
+        revisions = self._newest_of(self._folder.find("open/*"))
+        return merge.upsert(self.read_folded(), revisions).drop(REVISION)
+
+    def read_folded(self) -> DataFrame:
+        """The rows, with their revisions, as the last fold left them."""
+        return self._rows_in(self._last_fold()[1].values())
 
     def fold(self) -> int:
-        """Move the published runs into the base table, to keep reads cheap. Returns how many.
+        """Merge the published runs into the days they touch, to keep reads cheap. Returns how many.
 
-        Writers may go on meanwhile, and an interrupted fold can simply be repeated. But base
-        partitions are replaced, so run one fold at a time and while nobody reads.
+        Those days are written anew beside the old ones. Writers and readers may go on meanwhile,
+        and an interrupted fold can simply be repeated. Run one fold at a time.
         """
-        runs = self._open_runs()
-        self.base.upsert(self._rows_of(runs))
-        for run in runs:
-            self._runs.mark(f"{run}/{_FOLDED}")
-        return len(runs)
-
-    def _open_runs(self) -> list[str]:
-        def marked(marker: str) -> set[str]:
-            return {path.split("/")[0] for path in self._runs.find(f"*/{marker}")}
-
-        return sorted(marked(_PUBLISHED) - marked(_FOLDED))
-
-    def _rows_of(self, runs: Sequence[str]) -> DataFrame:
-        if not runs:
-            return no_rows(self.spark, _RUN_SCHEMA)
-        paths = [f"{self._runs.path}/{run}" for run in runs]
-        return self.spark.read.schema(_RUN_SCHEMA).parquet(*paths)
+        if not (marks := self._folder.find("open/*")):
+            return 0
+        (folds, days), fold = self._last_fold(), uuid4().hex
+        rewritten = RevisedCandleTable(self.spark, f"{self._folder.path}/folds/{fold}/rows")
+        with pinned(self._newest_of(marks)) as revisions:
+            touched = rewritten.partitions_of(revisions).selectExpr("collect_set(string(open_date))")
+            stored = self._rows_in([days[day] for day in touched.first()[0] if day in days])
+            rewritten.append(merge.upsert(stored, revisions))
+        days |= {day: f"folds/{fold}/rows/open_date={day}" for day in rewritten.outer_partitions()}
+        listing = self.spark.createDataFrame(list(days.items()), _DAYS).coalesce(1)
+        save(listing, f"{self._folder.path}/folds/{fold}/days")
+        self._folder.mark(f"folded/{folds + 1:012}-{fold}")
+        self._folder.create("closed")
+        for mark in marks:
+            self._folder.move(mark, mark.replace("open", "closed", 1))
+        return len(marks)
+
+    def _last_fold(self) -> tuple[int, dict[str, str]]:
+        """How many folds there have been, and the folder of each day after them."""
+        if not (marks := self._folder.find("folded/*")):
+            return 0, {day: f"base/open_date={day}" for day in self.base.outer_partitions()}
+        listing = f"{self._folder.path}/folds/{max(marks).partition('-')[2]}/days"
+        return len(marks), dict(self.spark.read.schema(_DAYS).parquet(listing).collect())
+
+    def _newest_of(self, marks: Sequence[str]) -> DataFrame:
+        return merge.newest(self._rows_in([mark.replace("open", "runs", 1) for mark in marks]))
+
+    def _rows_in(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, _ROWS)
+        reader = self.spark.read.schema(_ROWS).option("recursiveFileLookup", "true")
+        return reader.parquet(*(f"{self._folder.path}/{folder}" for folder in folders))

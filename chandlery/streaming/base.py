@@ -89,12 +89,12 @@ class BatchLog:
         self._folder = Folder(spark, path)
         self._schema = schema
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Write one batch's rows."""
+    def add(self, rows: DataFrame, batch_id: int, *split_by: str) -> None:
+        """Write one batch's rows, in further subfolders if they are ``split_by`` columns."""
         (
             rows.selectExpr("*", f"{batch_id}L AS batch_id")
             .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self._folder.path, "overwrite", ["batch_id"], compression="snappy")
+            .parquet(self._folder.path, "overwrite", ["batch_id", *split_by], compression="snappy")
         )
 
     def read(self) -> DataFrame:

@@ -1,118 +1,170 @@
 """Continuous ingestion of landed pages and of typed loads."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
+from chandlery.functions.clock import HOUR_MS
 from chandlery.functions.sql import listed, quoted
-from chandlery.jobs.loads import as_writes
 from chandlery.operators import pages, quality
 from chandlery.operators.joins import lookup_join
 from chandlery.operators.merge import REVISION
+from chandlery.protocol import IS_PAGE
 from chandlery.schema import CALL, CANDLE_COLUMNS, CANDLE_SCHEMA, LOAD, LOAD_SCHEMA, RESPONSE_SCHEMA
+from chandlery.sources.candle_sink import CandleSink
 from chandlery.sources.candle_table import RevisedCandleTable
 from chandlery.sources.datasets import LOADS, RESPONSES
-from chandlery.sources.folders import Folder
-from chandlery.streaming.base import STATE_ON_DISK, BatchLog, StreamJob, TableJob
+from chandlery.sources.partitioned import PartitionedTable, by_run_block
+from chandlery.streaming.base import BatchLog, TableJob
 from chandlery.workspace import pinned
 
+# The files of one load are written at most this far apart.
+LOAD_ARRIVES_WITHIN_MS = HOUR_MS
+
+_WRITTEN_MS = "unix_millis(_metadata.file_modification_time)"
+
 
-class PageDelivery(StreamJob):
+class PageDelivery(TableJob):
     """Turns a stream of responses into typed candles, each page exactly once.
 
-    The state store remembers the number of every call, so a copy is dropped however late it is.
-    Candles go to ``output/kind=candle``. A response with anything malformed in it goes whole to
-    ``output/kind=rejected``, in the same commit.
+    A table remembers the number of every call, so a copy is dropped however late it is. A batch's
+    candles go to ``kind=candle`` in its folder under ``output``. A response with anything
+    malformed in it goes whole to ``kind=rejected``.
     """
 
     inputs = (RESPONSES,)
-    query_settings = STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._output = Folder(spark, f"{folder}/output")
-        self._output.create()
+        call = "request_id bigint, call_no int"
+        rows = f"{call}, row_no int, {CANDLE_SCHEMA}, response struct<{RESPONSE_SCHEMA}>, kind string"
+        self._output = BatchLog(spark, f"{folder}/output", rows)
+        self._seen = PartitionedTable(
+            spark, f"{folder}/seen", f"{call}, batch_id bigint", [by_run_block()], CALL
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        rejected = f"IF(page IS NULL, struct({listed(stream.columns)}), NULL) AS response"
-        parsed = pages.with_pages(pages.answered_calls(stream)).selectExpr("*", rejected)
-        return pages.typed(pages.explode_pages(parsed, ["response"]), ["response"]).selectExpr(
-            "*", "IF(response IS NULL, 'candle', 'rejected') AS kind"
-        )
+        return stream.where(IS_PAGE)
 
-    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.format("parquet").partitionBy("kind").option("path", self._output.path)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        calls = batch.selectExpr(*CALL, f"{batch_id}L AS batch_id").distinct()
+        with pinned(calls):
+            earlier = self._seen.read_around(calls).where(f"batch_id < {batch_id}")
+            # The join finds the bodies already partitioned by call, so they are shuffled once.
+            fresh = pages.distinct_calls(batch).join(earlier, list(CALL), "left_anti")
+            rejected = f"IF(page IS NULL, struct({listed(batch.columns)}), NULL) AS response"
+            rows = pages.explode_pages(pages.with_pages(fresh).selectExpr("*", rejected), ["response"])
+            kind = "IF(response IS NULL, 'candle', 'rejected') AS kind"
+            self._output.add(pages.typed(rows, ["response"]).selectExpr("*", kind), batch_id, "kind")
+            self._seen.append(calls)
 
     def result(self) -> DataFrame:
-        return self._read("candle", f"request_id bigint, call_no int, row_no int, {CANDLE_SCHEMA}")
+        return self._output.read().where("kind = 'candle'").drop("response", "kind")
 
     def rejected(self) -> DataFrame:
         """The responses that were set aside."""
-        return self._read("rejected", f"response struct<{RESPONSE_SCHEMA}>").select("response.*")
-
-    def _read(self, kind: str, schema: str) -> DataFrame:
-        output = self.spark.read.schema(f"{schema}, kind string").parquet(self._output.path)
-        return output.where(f"kind = '{kind}'").drop("kind")
+        return self._output.read().where("kind = 'rejected'").select("response.*")
 
 
-class PageIngestion(TableJob):
-    """Checks each response by itself, and upserts its candles or sets it aside.
+class UpsertJob(TableJob):
+    """Upserts what passes the checks into a table that stores revisions, and sets the rest aside.
 
-    A candle's revision is its call, so a late or repeated page cannot undo a newer one.
+    The table is ``candles`` in the job's folder, unless another is given.
     """
 
-    inputs = (RESPONSES,)
+    revision_type: str
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, table: CandleSink | None = None):
         super().__init__(spark, folder)
-        self.table = RevisedCandleTable(
-            spark, f"{folder}/candles", revision_type="struct<request_id: bigint, call_no: int>"
-        )
-        self._rejected = BatchLog(spark, f"{folder}/rejected", f"{RESPONSE_SCHEMA}, error string")
+        self.table = table or RevisedCandleTable(spark, f"{folder}/candles", None, self.revision_type)
+        self.table.require_revisions()
         self.table.create()
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with (
-            pinned(pages.decode(pages.answered_calls(batch))) as rows,
-            pinned(quality.failures(rows, CALL, quality.PAGE_CHECKS)) as failed,
-        ):
-            rejected = pages.distinct_calls(lookup_join(batch, failed, CALL, "inner"))
-            self._rejected.add(rejected, batch_id)
-            self.table.upsert(
-                quality.without(rows, failed, CALL).selectExpr(
-                    *quoted(CANDLE_COLUMNS), f"struct(request_id, call_no) AS {REVISION}"
-                )
-            )
+        set_aside = f"{self.inputs[0].schema}, error string"
+        self._rejected = BatchLog(spark, f"{folder}/rejected", set_aside)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
     def rejected(self) -> DataFrame:
-        """The responses that were set aside, each with its ``error``."""
+        """The input rows that were set aside, each with its ``error``."""
         return self._rejected.read()
 
 
-class LateCorrections(TableJob):
-    """Checks each load, and upserts it or sets it aside. A load's rows must arrive together.
+class PageIngestion(UpsertJob):
+    """Checks each response by itself, and upserts its candles or sets it aside.
 
-    A candle's revision is its ``load_id``, so the latest load wins even if it arrived first.
+    A candle's revision is its call, so a late or repeated page cannot undo a newer one. Copies
+    therefore need not be dropped first, and pages are parsed where they are read.
     """
 
-    inputs = (LOADS,)
+    inputs = (RESPONSES,)
+    revision_type = "struct<request_id: bigint, call_no: int>"
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.table = RevisedCandleTable(spark, f"{folder}/candles")
-        self._rejected = BatchLog(spark, f"{folder}/rejected", f"{LOAD_SCHEMA}, error string")
-        self.table.create()
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.where(IS_PAGE)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with pinned(quality.failures(batch, LOAD)) as failed:
-            self._rejected.add(lookup_join(batch, failed, LOAD, "inner"), batch_id)
-            self.table.upsert(as_writes(quality.without(batch, failed, LOAD)))
+        copies = batch.selectExpr("*", "monotonically_increasing_id() AS copy_id")
+        with pinned(pages.decode(copies, ["copy_id"])) as rows:
+            failures = quality.failures(rows, (*CALL, "copy_id"), quality.PAGE_CHECKS)
+            with pinned(failures.drop("copy_id").distinct()) as failed:
+                self._rejected.add(pages.distinct_calls(batch).join(failed, list(CALL)), batch_id)
+                self.table.upsert(
+                    quality.without(rows, failed, CALL).selectExpr(
+                        *quoted(CANDLE_COLUMNS), f"struct(request_id, call_no) AS {REVISION}"
+                    )
+                )
 
-    def result(self) -> DataFrame:
-        return self.table.read()
 
-    def rejected(self) -> DataFrame:
-        """The rows of the loads that were set aside, each with its load's ``error``."""
-        return self._rejected.read()
+class LateCorrections(UpsertJob):
+    """Checks each load, and upserts it or sets it aside. A load's files must arrive together.
+
+    A bound on batches may still part those files, so each load is checked with all its rows in
+    the landing folder. A candle's revision is ``revision_offset`` plus its ``load_id``, so the
+    latest load wins even if it arrived first. The offset places loads after a table's other writers.
+    """
+
+    inputs = (LOADS,)
+    revision_type = "bigint"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        table: CandleSink | None = None,
+        revision_offset: int = 0,
+    ):
+        super().__init__(spark, folder, table)
+        self._revision = f"{revision_offset:d} + load_id AS {REVISION}"
+        self._landing: str | None = None
+
+    def streams(
+        self, landings: Sequence[str], max_batch_bytes: int | None = None
+    ) -> list[DataFrame]:
+        [self._landing], [stream] = landings, super().streams(landings, max_batch_bytes)
+        return [stream.selectExpr("*", f"{_WRITTEN_MS} AS written_ms")]
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        if self._landing is None:
+            raise ValueError("Open the stream with this job's streams(), so that it sees whole loads")
+        return stream
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        with pinned(quality.failures(self._whole_loads(batch), LOAD)) as failed:
+            self._rejected.add(lookup_join(batch.drop("written_ms"), failed, LOAD, "inner"), batch_id)
+            accepted = quality.without(batch, failed, LOAD)
+            self.table.upsert(accepted.selectExpr(*quoted(CANDLE_COLUMNS), self._revision))
+
+    def _whole_loads(self, batch: DataFrame) -> DataFrame:
+        """All landed rows of the batch's loads. Files of other times and loads are skipped."""
+        first, last, earliest, latest = batch.selectExpr(
+            "min(load_id)",
+            "max(load_id)",
+            f"min(written_ms) - {LOAD_ARRIVES_WITHIN_MS}",
+            f"max(written_ms) + {LOAD_ARRIVES_WITHIN_MS}",
+        ).first()
+        if first is None:
+            return batch
+        return LOADS.landed(batch.sparkSession, self._landing).where(
+            f"{_WRITTEN_MS} BETWEEN {earliest} AND {latest} AND load_id BETWEEN {first} AND {last}"
+        )

@@ -1,5 +1,6 @@
 """Watching the loads and the feed as they come in."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,16 +16,25 @@ from chandlery.functions.clock import (
     utc_date,
 )
 from chandlery.functions.sql import named
-from chandlery.operators import quality
+from chandlery.operators import pages, quality
 from chandlery.operators.joins import lookup_join
-from chandlery.operators.pages import distinct_calls
 from chandlery.operators.requests import runnable
 from chandlery.operators.spans import merge_spans
-from chandlery.protocol import IS_PAGE, IS_THROTTLED, IS_TIMEOUT
-from chandlery.schema import CALL
+from chandlery.protocol import (
+    DEFAULT_RETRY_AFTER_S,
+    IS_PAGE,
+    IS_REFUSED,
+    IS_THROTTLED,
+    IS_TIMEOUT,
+    MAX_ATTEMPTS,
+)
+from chandlery.schema import CALL, RUN
 from chandlery.sources.datasets import LOADS, REQUESTS, RESPONSES
-from chandlery.sources.partitioned import PartitionedTable, Partitioning, by_month
+from chandlery.sources.partitioned import PartitionedTable, Partitioning, by_month, by_run_block
 from chandlery.streaming.base import STATE_ON_DISK, TableJob
+from chandlery.workspace import stage
+
+logger = logging.getLogger(__name__)
 
 INCIDENT_GAP_MINUTES = 5
 ANSWER_WITHIN = "INTERVAL 10 MINUTES"
@@ -107,7 +117,7 @@ class FeedIncidents(TableJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         failed = stream.where(f"NOT {IS_PAGE}").select(*CALL, "symbol", "sent_at", "http_status")
-        return distinct_calls(failed).selectExpr(
+        return pages.distinct_calls(failed).selectExpr(
             "symbol",
             f"{slot('sent_at', WEEK_MS)} AS week",
             "sent_at AS first_at",
@@ -130,7 +140,11 @@ class FeedIncidents(TableJob):
         self.table.merge(bursts.drop("tick"), add)
 
     def result(self) -> DataFrame:
-        return _incidents(self.table.read(), ["symbol"])
+        gap = f"INTERVAL {INCIDENT_GAP_MINUTES} MINUTES"
+        in_one_week = f"{slot(f'first_at - {gap}', WEEK_MS)} = {slot(f'last_at + {gap}', WEEK_MS)}"
+        stored = self.table.read().select("symbol", *_INCIDENT)
+        at_seams = _incidents(stored.where(f"NOT {in_one_week}"), ["symbol"])
+        return stored.where(in_one_week).unionByName(at_seams)
 
 
 class StalledRequests(TableJob):
@@ -190,3 +204,86 @@ class StalledRequests(TableJob):
                 "first_page_at IS NULL AS stalled",
             )
         )
+
+
+class FetchProgress(TableJob):
+    """For each run: its pages, candles and waits so far, its next cursor and its ``state``.
+
+    A run is ``fetching``, ``waiting``, ``finished`` or ``failed``. Each response is cut down to a
+    few numbers where it is read. Those are kept, so that copies count once and a late call takes
+    its right place. Each batch logs its new pages and waits.
+    """
+
+    inputs = (RESPONSES,)
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._calls = PartitionedTable(
+            spark,
+            f"{folder}/calls",
+            "request_id bigint, call_no int, start_ms bigint, end_ms bigint, http_status int, "
+            "wait_s int, candles int, next_ms bigint",
+            [by_run_block()],
+            CALL,
+        )
+        self.table = PartitionedTable(
+            spark,
+            f"{folder}/runs",
+            "request_id bigint, pages bigint, candle_count bigint, next_cursor_ms bigint, "
+            "waits bigint, wait_s bigint, state string",
+            [by_run_block()],
+            RUN,
+        )
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return pages.with_pages(stream).selectExpr(
+            *CALL,
+            "start_ms",
+            "end_ms",
+            "http_status",
+            f"IF({IS_THROTTLED}, coalesce(retry_after_s, {DEFAULT_RETRY_AFTER_S}), NULL) AS wait_s",
+            "array_size(page) AS candles",
+            f"{pages.NEXT_CURSOR_MS} AS next_ms",
+        )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        arrived = stage(batch.distinct(), "arrived-calls")
+        known = self._calls.read_around(arrived)
+        fresh = arrived.join(known, list(CALL), "left_anti")
+        news = fresh.selectExpr("count(next_ms)", "count(wait_s)", "coalesce(sum(wait_s), 0)").first()
+        logger.info("Batch %d brought %d pages, and %d waits of %d s in all", batch_id, *news)
+        self.table.replace_partitions(self._progress(known.unionByName(fresh)))
+        self._calls.append(fresh)
+
+    @staticmethod
+    def _progress(calls: DataFrame) -> DataFrame:
+        cursors = calls.groupBy(*RUN, "start_ms").agg(
+            *named(
+                attempts="count(*)",
+                pages="count(next_ms)",
+                candles="coalesce(sum(candles), 0)",
+                waits="count(wait_s)",
+                wait_s="coalesce(sum(wait_s), 0)",
+                broken=f"bool_or({IS_REFUSED} OR ({IS_PAGE} AND candles IS NULL))",
+                last_page="max(IF(candles > 0, struct(call_no, next_ms), NULL))",
+                last_call="max(struct(call_no, candles, next_ms > end_ms AS past_end))",
+            )
+        )
+        state = f"""CASE WHEN bool_or(broken) THEN 'failed'
+                         WHEN max(last_call).candles = 0 OR max(last_call).past_end THEN 'finished'
+                         WHEN max(last_call).candles > 0 THEN 'fetching'
+                         WHEN max_by(attempts, last_call.call_no) >= {MAX_ATTEMPTS} THEN 'failed'
+                         ELSE 'waiting' END"""
+        return cursors.groupBy(*RUN).agg(
+            *named(
+                pages="sum(pages)",
+                candle_count="sum(candles)",
+                next_cursor_ms="max(last_page).next_ms",
+                waits="sum(waits)",
+                wait_s="sum(wait_s)",
+                state=state,
+            )
+        )
+
+    def result(self) -> DataFrame:
+        return self.table.read()

@@ -30,9 +30,8 @@ def _delivery_count(job: StreamJob, data_dir: str) -> int:
 def replay(job: StreamJob, data_dir: str) -> DataFrame:
     """Land the job's inputs, whole and unchanged, in several deliveries, and return its result.
 
-    A longer history makes more deliveries, not larger ones. The job catches up and stops after
-    each, and resumes from its saved progress for the next, just as it does when a scheduler
-    starts it from time to time.
+    A longer history makes more deliveries, not larger ones. The running job takes one after the
+    other. Halfway it is stopped once, and resumes from its saved progress.
     """
     spark, deliveries = job.spark, _delivery_count(job, data_dir)
     area = Folder(spark, new_folder(spark, "replay"))
@@ -48,10 +47,14 @@ def replay(job: StreamJob, data_dir: str) -> DataFrame:
     streams = job.streams([f"{area.path}/landed/{dataset.name}" for dataset in job.inputs])
     # A stream cannot merge small shuffle partitions, and commits state files for every one.
     one_for_each_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    for delivery in range(deliveries):
-        for folder in area.find(f"pending/*/delivery={delivery}"):
-            area.move(folder, folder.replace("pending", "landed", 1))
+    for half in (range(deliveries // 2), range(deliveries // 2, deliveries)):
         with settings(spark, one_for_each_core):
-            query = job.start(*streams)
-        query.awaitTermination()
+            query = job.start(*streams, every="0 seconds")
+        try:
+            for delivery in half:
+                for folder in area.find(f"pending/*/delivery={delivery}"):
+                    area.move(folder, folder.replace("pending", "landed", 1))
+                query.processAllAvailable()
+        finally:
+            query.stop()
     return job.result()

@@ -1,4 +1,7 @@
-"""Views of each series that are kept current from a stream of loads."""
+"""Views of each series that are kept current from a stream of loads.
+
+Every table has a partition for each symbol, so a batch costs only the symbols that it touches.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,12 +13,10 @@ from chandlery.operators.quality import IS_COMPLETE
 from chandlery.operators.versions import RANKING, greatest_rows, last_loaded
 from chandlery.schema import CANDLE_SCHEMA, KEY, LOAD_SCHEMA, SERIES
 from chandlery.sources.datasets import LOADS
-from chandlery.sources.partitioned import PartitionedTable, by_bucket, by_day
+from chandlery.sources.partitioned import PartitionedTable, by_day, by_symbol
 from chandlery.streaming.base import TableJob
 from chandlery.workspace import pinned
 
-SYMBOL_BUCKETS = 4
-
 
 class HourlyRollup(TableJob):
     """Hourly candles from one-minute loads. A corrected minute replaces the old one in its hour.
@@ -27,15 +28,14 @@ class HourlyRollup(TableJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.minutes = PartitionedTable(
-            spark, f"{folder}/minutes", LOAD_SCHEMA, [by_day("open_time", "open_date")], KEY
-        )
+        partitions = [by_day("open_time", "open_date"), by_symbol()]
+        self.minutes = PartitionedTable(spark, f"{folder}/minutes", LOAD_SCHEMA, partitions, KEY)
         self.hours = PartitionedTable(
             spark,
             f"{folder}/hours",
             "symbol string, hour_start timestamp, pieces bigint, "
             "open double, high double, low double, close double, volume double",
-            [by_day("hour_start", "open_date")],
+            [by_day("hour_start", "open_date"), by_symbol()],
             ("symbol", "hour_start"),
         )
 
@@ -60,13 +60,13 @@ class LatestCandles(TableJob):
 
     inputs = (LOADS,)
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = SYMBOL_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = PartitionedTable(
             spark,
             f"{folder}/latest",
             f"load_id bigint, {CANDLE_SCHEMA}",
-            [by_bucket("symbol", buckets)],
+            [by_symbol()],
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -91,13 +91,13 @@ class OpenGaps(TableJob):
 
     inputs = (LOADS,)
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = SYMBOL_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.outline = PartitionedTable(
             spark,
             f"{folder}/outline",
             "symbol string, `interval` string, period bigint, step bigint, empty_since bigint",
-            [by_bucket("symbol", buckets)],
+            [by_symbol()],
             (*SERIES, "period"),
         )
 

@@ -52,6 +52,14 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, before[name])
 
 
+def own_session(spark: SparkSession) -> SparkSession:
+    """A session for another thread. It starts with the caller's settings, and shares none."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """A table that Spark knows to be empty, so that joins and unions with it cost nothing."""
     return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")

@@ -1,13 +1,20 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+import shutil
+import subprocess
 from collections.abc import Iterator
 from pathlib import Path
+from uuid import uuid4
 
+import pyspark
 import pytest
 from pyspark.sql import SparkSession
 
 from chandlery.session import local_session
+from chandlery.sources.candle_sink import CandleSink
+from chandlery.sources.candle_table import RevisedCandleTable
+from chandlery.sources.catalog_table import CatalogCandleTable
 from chandlery.sources.datasets import DATASETS
 from tests import awkward
 from tests.rows import write_folder
@@ -41,6 +48,25 @@ def spark(tmp_path_factory: pytest.TempPathFactory, class_folder: Path) -> Itera
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def catalog(spark: SparkSession, class_folder: Path) -> str:
+    if shutil.which("javac") is None:
+        pytest.skip("The stand-in catalog needs a Java compiler")
+    jars = Path(pyspark.__file__).parent / "jars" / "*"
+    source = Path(__file__).parent / "java" / "MemoryCatalog.java"
+    subprocess.run(["javac", "-proc:none", "-cp", jars, "-d", class_folder, source], check=True)
+    spark.conf.set("spark.sql.catalog.lake", "MemoryCatalog")
+    return "lake"
+
+
+@pytest.fixture(params=["parquet", "catalog"])
+def revised_table(request: pytest.FixtureRequest, spark: SparkSession, tmp_path: Path) -> CandleSink:
+    if request.param == "parquet":
+        return RevisedCandleTable(spark, str(tmp_path / "revised"))
+    name = f"{request.getfixturevalue('catalog')}.market_{uuid4().hex}.candles"
+    return CatalogCandleTable(spark, name, revision_type="bigint")
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -7,7 +7,18 @@ from chandlery.cli import main
 from chandlery.sources.candle_table import CandleTable, RevisedCandleTable
 from chandlery.sources.datasets import LOADS, REQUESTS, RESPONSES
 from tests.endpoint import Endpoint
-from tests.rows import SYMBOL, bag, candle, fetched, loaded, parquet_files, request, write_file
+from tests.rows import (
+    SYMBOL,
+    bag,
+    candle,
+    epoch_ms,
+    fetched,
+    frame,
+    loaded,
+    parquet_files,
+    request,
+    write_file,
+)
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -92,6 +103,29 @@ def test_load_writes_the_good_loads_and_reports_the_others(spark, table, tmp_pat
     assert spark.read.parquet(report).where("NOT accepted").first().load_id == 2
 
 
+def test_ingest_and_load_correct_a_revised_table_and_keep_its_revisions(spark, ingest, table, tmp_path):
+    revised = RevisedCandleTable(spark, table)
+    revised.write(frame(spark, [candle(0, close=9.5), candle(8), candle(9)]), revision=9)
+    loads = write_file(tmp_path / "loads.parquet", loaded(1, candle(8, close=9.5)), LOADS)
+    assert ingest("--symbol", SYMBOL, "--table", table) == main(["load", loads, "--table", table]) == 0
+    kept = revised.read_revised().where("revision = 9")
+    assert bag(kept) == bag([candle(0), candle(8, close=9.5), candle(9)])
+
+
+def test_ingest_takes_a_range_in_milliseconds(spark, table, monkeypatch):
+    monkeypatch.setattr(cli, "HttpTransport", lambda *_: Endpoint(SEVEN))
+    first, last = (str(epoch_ms(SEVEN[minute]["open_time"])) for minute in (2, 4))
+    options = ["--start-ms", first, "--end-ms", last, "--symbol", SYMBOL, "--table", table]
+    assert main(["ingest", "--url", "https://feed.invalid/candles", *options]) == 0
+    assert bag(CandleTable(spark, table).read()) == bag(SEVEN[2:5])
+
+
+def test_a_stream_of_pages_can_write_to_a_catalog_table(spark, catalog, responses, tmp_path):
+    places = ["--folder", f"{tmp_path}/job", "--catalog-table", f"{catalog}.streamed.candles"]
+    assert main(["stream", "ingest-pages", f"{tmp_path}/landed", *places]) == 0
+    assert bag(spark.table(places[-1])) == bag(SEVEN)
+
+
 def test_archive_files_the_responses(responses, tmp_path):
     assert main(["archive", responses, f"{tmp_path}/raw"]) == 0
     assert parquet_files(tmp_path / "raw" / "live")

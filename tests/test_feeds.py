@@ -1,17 +1,26 @@
 """The feed on Spark: fetched in lanes, read as a data source, and replayed from a recording."""
 
+import logging
+import time
+
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
+from chandlery.analytics.feed import as_resumed_requests, unfinished_ranges
 from chandlery.jobs import ingest
 from chandlery.operators import pages
 from chandlery.operators.requests import Request
 from chandlery.protocol import CALLS_PER_MINUTE
+from chandlery.plans import ingestion, ingestion_sql
 from chandlery.schema import REQUEST_SCHEMA, RESPONSE_SCHEMA
+from chandlery.sources import live_feed
+from chandlery.sources.datasets import RESPONSES
 from chandlery.sources.feed_client import Reply
 from chandlery.sources.feed_source import FeedSource, feed_candles
 from chandlery.sources.live_feed import LiveFeed
 from chandlery.sources.recorded_feed import RecordedFeed, read_ranges
+from tests.compare import assert_same, run_sql
 from tests.endpoint import Endpoint, InstantClock
 from tests.rows import (
     MINUTE,
@@ -25,6 +34,7 @@ from tests.rows import (
     page,
     request,
     response,
+    write_folder,
 )
 
 CANDLES = [candle(m, symbol=s) for s in (SYMBOL, "BBBDOVX") for m in (*range(0, 1440, 7), 1439)]
@@ -77,6 +87,78 @@ def test_one_failed_slice_fails_its_whole_run(spark, endpoint):
     assert ingest.run_outcomes(requests, landed).first().outcome == "fetch_failed"
 
 
+def test_a_throttled_call_holds_back_every_lane(spark, tmp_path):
+    endpoint, trigger = Endpoint([candle(m) for m in range(1440)]), epoch_ms(START + 40 * MINUTE)
+
+    def transport(query):
+        (tmp_path / f"lane-{TaskContext.get().partitionId()}").touch()
+        while len(list(tmp_path.glob("lane-*"))) < 3:
+            time.sleep(0.01)
+        if query.start_ms != trigger or (tmp_path / "throttled").exists():
+            return endpoint(query)
+        (tmp_path / "throttled").touch()
+        return Reply(429, retry_after_s=1)
+
+    requests = frame(spark, [request(batch_size=40)], REQUEST_SCHEMA)
+    landed = LiveFeed(transport, 3).responses(requests)
+    calls = landed.selectExpr("unix_millis(sent_at) AS sent", "elapsed_ms", "http_status").collect()
+    [answered] = [call.sent + call.elapsed_ms for call in calls if call.http_status == 429]
+    assert not [call for call in calls if answered + 1 < call.sent < answered + 1000]
+
+
+def test_a_restarted_fetch_skips_the_waves_that_landed(spark, tmp_path, monkeypatch, caplog):
+    endpoint = Endpoint(CANDLES)
+
+    def transport(query):
+        with open(tmp_path / "calls", "a") as calls:
+            print(query, file=calls)
+        return endpoint(query)
+
+    def die_after_two_waves(wave, *_):
+        if wave == 1:
+            raise OSError("The machine is gone")
+
+    feed = LiveFeed(transport, 2, InstantClock(), pages_per_wave=20)
+    requests = frame(spark, [request(batch_size=24)], REQUEST_SCHEMA)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(live_feed, "_log_progress", die_after_two_waves)
+        feed.responses(requests)
+    with caplog.at_level(logging.INFO, "chandlery"):
+        landed = feed.responses(requests)
+    assert bag(pages.decode(landed)) == bag(row for row in CANDLES if row["symbol"] == SYMBOL)
+    assert len((tmp_path / "calls").read_text().splitlines()) == landed.count()
+    assert "Wave 2 of 3 had already landed" in caplog.text and "Landed wave 3 of 3" in caplog.text
+
+
+def test_a_broken_fetch_resumes_with_only_the_rest_of_its_range(spark):
+    broken = [response(1, 1, page(*CANDLES[:100])), response(1, 2, None, 694, http_status=None)]
+    rest = as_resumed_requests(unfinished_ranges(frame(spark, broken, RESPONSE_SCHEMA)))
+    landed = LiveFeed(Endpoint(CANDLES), 1, InstantClock()).responses(rest)
+    assert min(row.start_ms for row in landed.collect()) == broken[1]["start_ms"]
+    assert bag(pages.decode(landed)) == bag(row for row in CANDLES[100:] if row["symbol"] == SYMBOL)
+
+
+def test_resumed_cursors_may_skip_go_back_or_stand_still(spark, tmp_path):
+    rows = [candle(2 * no) for no in range(40)]
+    for no, minutes in {5: 17, 11: 21, 14: 24.5, 23: -3, 30: 59.5}.items():
+        rows[no]["close_time"] = START + minutes * MINUTE
+    stopped = [
+        response(10 + no, 1, None, cursor=no // 5 * 7 - 1, http_status=None, page_limit=no % 5)
+        for no in range(60)
+    ]
+    folder = write_folder(tmp_path, {RESPONSES: fetched(1, *rows) + stopped})
+    expected = run_sql(folder, ingestion_sql.RESUME_BROKEN_FETCHES)
+    assert_same(ingestion.resume_broken_fetches(spark, folder), expected)
+
+
+def test_the_data_source_reads_a_range_in_milliseconds(spark, tmp_path):
+    _register(spark, Endpoint(CANDLES, [Reply(429)]))
+    bounds = {"start_ms": epoch_ms(START) + 1, "end_ms": epoch_ms(START + 14 * MINUTE)}
+    options = {"symbol": SYMBOL, "batch_size": 2, "pause_folder": str(tmp_path), **bounds}
+    assert bag(feed_candles(spark.read.load(format="candle_feed", **options))) == bag(CANDLES[1:3])
+    assert any(tmp_path.iterdir())
+
+
 def test_the_data_source_reads_the_range_of_each_symbol(spark):
     _register(spark, Endpoint([candle(-1), *CANDLES, candle(1440)], [Reply(429)]))
     source = spark.read.format("candle_feed").options(**RANGE, batch_size=50, lanes=3)

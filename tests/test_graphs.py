@@ -3,6 +3,8 @@
 from itertools import pairwise
 from random import Random
 
+import pytest
+
 from chandlery.operators.chains import follow
 from chandlery.operators.components import component_roots
 from tests.rows import frame
@@ -27,7 +29,8 @@ def test_walks_that_skip_nodes_and_cross_blocks(spark):
     assert sorted(map(tuple, visited.collect())) == sorted(expected)
 
 
-def test_long_chains_stars_and_cycles_become_components(spark):
+@pytest.mark.parametrize("links_per_task", [18, 1000])
+def test_long_chains_stars_and_cycles_become_components(spark, links_per_task):
     random = Random(5)
     names = [f"n{no:03}" for no in range(200)]
     random.shuffle(names)
@@ -36,4 +39,5 @@ def test_long_chains_stars_and_cycles_become_components(spark):
     random.shuffle(links)
     edges = spark.createDataFrame(links, "a string, b string").repartition(12)
     expected = [(n, min(group)) for group in (chain, star, cycle) for n in group if n != min(group)]
-    assert sorted(map(tuple, component_roots(edges, "a", "b").collect())) == sorted(expected)
+    found = component_roots(edges, "a", "b", links_per_task).collect()
+    assert sorted(map(tuple, found)) == sorted(expected)

@@ -14,7 +14,9 @@ def _inputs(spark, requests, responses):
     return frame(spark, requests, REQUEST_SCHEMA), frame(spark, responses, RESPONSE_SCHEMA)
 
 
-def test_each_run_is_reported_and_only_good_ones_write(spark, tmp_path):
+@pytest.mark.parametrize("max_broadcast", [0, ingest.MAX_BROADCAST_RUNS])
+def test_each_run_is_reported_and_only_good_ones_write(spark, tmp_path, monkeypatch, max_broadcast):
+    monkeypatch.setattr(ingest, "MAX_BROADCAST_RUNS", max_broadcast)
     requests = [request(1, interval="2m"), *map(request, range(2, 8)), request(8, dry_run=True)]
     responses = [
         *fetched(1, candle(1)),
@@ -50,10 +52,10 @@ def test_no_table_is_created_unless_a_run_writes(spark, tmp_path):
 
 
 def test_a_queue_that_dies_before_its_ledger_entry_appends_nothing_twice(
-    spark, tmp_path, monkeypatch
+    spark, revised_table, tmp_path, monkeypatch
 ):
     def queue():
-        return ingest.RunQueue(spark, f"{tmp_path}/candles", f"{tmp_path}/ledger")
+        return ingest.RunQueue(spark, revised_table, f"{tmp_path}/ledger")
 
     def die(_):
         raise OSError("The machine is gone")
@@ -80,3 +82,45 @@ def test_a_backfill_plan_is_made_of_requests_that_the_job_accepts(spark):
     [planned] = runnable(completeness.as_requests(completeness.backfill_ranges(stored))).collect()
     assert planned.start_ms == epoch_ms(START + DAY)
     assert planned.end_ms == epoch_ms(START + 3 * DAY) - 1000
+
+
+def test_a_preview_of_very_many_runs_shows_only_valid_ones(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "MAX_BROADCAST_RUNS", 0)
+    requests = [request(1), request(2, interval="2m"), request(4)]
+    responses = [call for no in range(1, 5) for call in fetched(no, candle())]
+    assert {row.request_id for row in ingest.preview(*_inputs(spark, requests, responses)).collect()} == {1, 4}
+
+
+def test_two_plans_in_a_row_both_run_through_one_queue(spark, tmp_path):
+    queue = ingest.RunQueue(spark, f"{tmp_path}/candles", f"{tmp_path}/ledger")
+    ranges = completeness.backfill_ranges(frame(spark, [candle()]))
+    for minute, plan in enumerate([completeness.as_requests(ranges) for _ in range(2)]):
+        answer = fetched(plan.first().request_id, candle(minute))
+        queue.resume(plan, frame(spark, answer, RESPONSE_SCHEMA))
+    assert bag(queue.table.read()) == bag([candle(0), candle(1)])
+    last = queue.last_request_id()
+    assert completeness.as_requests(ranges, last).first().request_id == last + 1
+
+
+def test_late_runs_and_reused_ids_never_pass_for_written(spark, revised_table, tmp_path):
+    def resume(*runs):
+        requests = [request(no, write_mode=mode) for no, mode, _ in runs]
+        responses = [c for no, _, minute in runs for c in fetched(no, candle(minute, volume=no / 1))]
+        report = queue.resume(*_inputs(spark, requests, responses)).collect()
+        return {row.request_id: (row.outcome, row.rows_written) for row in report}
+
+    queue = ingest.RunQueue(spark, revised_table, f"{tmp_path}/ledger")
+    resume((5, "append", 0))
+    assert resume((2, "upsert", 0), (3, "append", 0), (4, "append", 1)) == {
+        2: ("written", 1),
+        3: ("out_of_order", 0),
+        4: ("written", 1),
+    }
+    assert bag(revised_table.read()) == bag([candle(0, volume=5.0), candle(1, volume=4.0)])
+    with pytest.raises(ValueError, match="Request 5 has already run with other options"):
+        resume((5, "upsert", 0))
+
+
+def test_a_queue_refuses_a_table_without_revisions(spark, tmp_path):
+    with pytest.raises(ValueError, match="stores revisions"):
+        ingest.RunQueue(spark, CandleTable(spark, str(tmp_path)), f"{tmp_path}/ledger")

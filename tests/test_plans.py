@@ -1,12 +1,14 @@
 """Properties of the physical plans that small results cannot show."""
 
 import re
+from itertools import pairwise
 
 import pytest
 
+from chandlery.jobs import ingest
 from chandlery.operators import merge
-from chandlery.plans import decoding, ingestion, quality, series
-from chandlery.workspace import settings, shared_root
+from chandlery.plans import decoding, ingestion, quality, series, streams
+from chandlery.workspace import own_session, settings, shared_root
 from tests.rows import candle, frame
 
 # The JVM never compiles a method with more bytecode than this, and runs it several times slower.
@@ -49,6 +51,54 @@ def test_judging_runs_reads_the_bodies_once(spark, awkward_dir, explained):
     assert len(re.findall("ReadSchema: .*body:string", plan)) == 1
 
 
+def _plans_run_by(spark, action):
+    """The first physical plan of each statement that an action runs, as its nodes' descriptions."""
+
+    def statements():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList()
+
+    spark.range(1).count()
+    last_before = statements().last().executionId()
+    action()
+    newest_first = statements().reverseIterator()
+    while (statement := newest_first.next()).executionId() > last_before:
+        tree, *nodes = re.split(r"\n\n+(?=\(\d+\) )", statement.physicalPlanDescription())
+        first = tree.rpartition("== Initial Plan ==")[2]
+        yield [node for node in nodes if node.split()[0] in first]
+
+
+@pytest.mark.parametrize(
+    "query, batches, shuffles",
+    [
+        (ingestion.ingest_upsert, 1, 1),
+        (ingestion.ingest_run_outcomes, 1, 1),
+        (ingestion.ingest_dry_run, 1, 0),
+        (ingestion.source_paged_range, 1, 0),
+        (streams.stream_paged_source, 3, 1),
+    ],
+)
+def test_bodies_are_parsed_once_shuffled_once_at_most_and_stay_in_the_jvm(
+    spark, awkward_dir, monkeypatch, query, batches, shuffles
+):
+    monkeypatch.setattr(ingest, "MAX_BROADCAST_RUNS", 0)
+    session = own_session(spark)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.ui.explainMode", "formatted")
+    plans = _plans_run_by(spark, lambda: query(session, awkward_dir).collect())
+    # Between the two halves of an aggregate, a body travels under the name of its buffer.
+    with_body = [
+        node
+        for plan in plans
+        for child, node in pairwise(plan)
+        if re.search(r"Input \[.*\bbody#", node) or "partial_first(body#" in child
+    ]
+    kinds = [node.split()[1] for node in with_body]
+    assert sum("from_json(" in node for node in with_body) == batches
+    assert kinds.count("Exchange") == batches * shuffles
+    assert not re.search("Python|Pandas|Arrow", " ".join(kinds))
+
+
 def test_filters_and_columns_reach_the_scan(spark, awkward_dir, explained):
     hours = explained(series.resample_calendar(spark, awkward_dir), "formatted")
     assert "EqualTo(interval,1h)" in hours

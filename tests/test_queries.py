@@ -12,11 +12,12 @@ from pyspark.sql import SparkSession
 from chandlery.plans.catalog import Query, named_queries
 from tests.compare import assert_same, run_sql
 
-# These give estimates or learn a model. Their laws are tested in modules of their own.
+# These give estimates, learn a model or carry a state. They are tested in modules of their own.
 WITHOUT_SQL = {
     "approx_arrival_delay",
     "approx_distinct_keys",
     "approx_volume_quantiles",
+    "backtest_breakout",
     "cluster_trading_hours",
     "column_profile",
     "forecast_range",

@@ -55,3 +55,9 @@ def test_slices_of_a_long_request_tile_its_range(spark):
     assert slices[0]["start_ms"] == epoch_ms(START)
     assert slices[-1]["end_ms"] == epoch_ms(START + 10 * DAY) - 1000
     assert all(before["end_ms"] + 1 == after["start_ms"] for before, after in pairwise(slices))
+
+
+def test_typed_dates_may_lack_their_zeros_and_milliseconds_replace_dates(spark):
+    asked = requests.Request("2024-2-28", "not a day", end_ms=1234)
+    [row] = requests.runnable(asked.to_frame(spark)).collect()
+    assert (row.start_ms, row.end_ms) == (epoch_ms(START), 1234)

@@ -1,30 +1,15 @@
 """What every kind of candle table does on appends and upserts."""
 
-import shutil
-import subprocess
-from pathlib import Path
 from uuid import uuid4
 
-import pyspark
 import pytest
 
 from chandlery.operators.quality import QualityError
 from chandlery.operators.records import with_calendar_parts
 from chandlery.sources.candle_table import CandleTable, RevisedCandleTable
 from chandlery.sources.catalog_table import ICEBERG_PROPERTIES, CatalogCandleTable
-from tests.rows import bag, candle, frame
-from tests.writes import WRITE_SCHEMA, one_by_one, random_history
-
-
-@pytest.fixture(scope="module")
-def catalog(spark, class_folder):
-    if shutil.which("javac") is None:
-        pytest.skip("The stand-in catalog needs a Java compiler")
-    jars = Path(pyspark.__file__).parent / "jars" / "*"
-    source = Path(__file__).parent / "java" / "MemoryCatalog.java"
-    subprocess.run(["javac", "-proc:none", "-cp", jars, "-d", class_folder, source], check=True)
-    spark.conf.set("spark.sql.catalog.lake", "MemoryCatalog")
-    return "lake"
+from tests.rows import DAY, MINUTE, START, SYMBOL, bag, candle, frame
+from tests.writes import LAST_REVISION, WRITE_SCHEMA, one_by_one, random_history
 
 
 @pytest.fixture(params=["parquet", "revised", "catalog"])
@@ -78,6 +63,30 @@ def test_unfit_batches_are_refused(spark, table):
     assert table.read().isEmpty()
 
 
+def test_ranges_and_partitions_can_be_read(spark, table):
+    rows = [candle(0), candle(1), candle(1, symbol="OTHER"), candle(1440)]
+    table.write(frame(spark, rows))
+    assert bag(table.read_range(SYMBOL, START + MINUTE, START + DAY)) == bag(rows[1:2])
+    assert bag(table.read_range(None, START + MINUTE, START + DAY)) == bag(rows[1:3])
+    sizes = sorted((row[0].day, *row[1:3]) for row in table.describe_partitions().collect())
+    assert sizes == [(28, SYMBOL, 2), (28, "OTHER", 1), (29, SYMBOL, 1)]
+
+
+def test_with_revisions_writes_can_be_made_again_along_with_later_ones(spark, revised_table):
+    stored, writes = random_history()
+    revised_table.write(frame(spark, stored), "append")
+    for last in (3, 6, LAST_REVISION, LAST_REVISION):
+        revised_table.apply(frame(spark, writes, WRITE_SCHEMA).where(f"revision <= {last}"))
+    assert bag(revised_table.read()) == bag(one_by_one(stored, writes))
+
+
+def test_a_write_without_a_revision_takes_effect_and_keeps_older_ones_out(spark, revised_table):
+    revised_table.write(frame(spark, [candle(0), candle(1)]), revision=9)
+    assert revised_table.write(frame(spark, [candle(0, close=9.5)])) == 1
+    revised_table.write(frame(spark, [candle(0, volume=2.0), candle(1, volume=2.0)]), revision=2)
+    assert bag(revised_table.read()) == bag([candle(0, close=9.5), candle(1)])
+
+
 def test_a_catalog_table_is_declared_with_its_layout(spark, catalog):
     table = CatalogCandleTable(spark, f"{catalog}.market.candles")
     table.create()

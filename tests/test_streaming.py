@@ -6,15 +6,35 @@ from random import Random
 
 import pytest
 
+from chandlery.operators.splits import cut_points, part_no
 from chandlery.plans import streams_sql
+from chandlery.sources import datasets
 from chandlery.sources.datasets import CANDLES, LOADS
 from chandlery.streaming import replay
 from chandlery.streaming.ingestion import LateCorrections, PageDelivery, PageIngestion
-from chandlery.streaming.monitors import FeedIncidents, QualityMonitor, StalledRequests
+from chandlery.streaming.monitors import (
+    FeedIncidents,
+    FetchProgress,
+    QualityMonitor,
+    StalledRequests,
+)
 from chandlery.streaming.series import HourlyRollup, LatestCandles, OpenGaps
 from tests import awkward
 from tests.compare import assert_same, run_sql
-from tests.rows import DAY, MINUTE, START, bag, candle, loaded, page, request, response, write_file
+from tests.rows import (
+    DAY,
+    MINUTE,
+    START,
+    SYMBOL,
+    bag,
+    candle,
+    loaded,
+    page,
+    parquet_files,
+    request,
+    response,
+    write_file,
+)
 
 STATEMENTS = {
     PageDelivery: streams_sql.STREAM_PAGED_SOURCE,
@@ -25,6 +45,7 @@ STATEMENTS = {
     OpenGaps: streams_sql.STREAM_OPEN_GAPS,
     QualityMonitor: streams_sql.STREAM_QUALITY_MONITOR,
     FeedIncidents: streams_sql.STREAM_FEED_INCIDENTS,
+    FetchProgress: streams_sql.STREAM_FETCH_PROGRESS,
     StalledRequests: streams_sql.STREAM_STALLED_REQUESTS,
 }
 
@@ -134,3 +155,34 @@ def test_a_longer_history_is_replayed_in_more_batches(spark, tmp_path, awkward_d
     result = replay.replay(QualityMonitor(spark, str(tmp_path)), awkward_dir)
     assert_same(result, run_sql(awkward_dir, streams_sql.STREAM_QUALITY_MONITOR))
     assert len(list(tmp_path.glob("progress/commits/[0-9]*"))) == 4
+
+
+def test_rows_can_be_dealt_to_thousands_of_deliveries(spark):
+    rows = spark.range(-10_000, 10_000)
+    parts = rows.selectExpr("id", part_no("id", cut_points(rows, "id", 5000))).collect()
+    numbers = [part for _, part in sorted(parts)]
+    assert numbers == sorted(numbers) and set(numbers) == set(range(5000))
+
+
+def test_batches_are_bounded_by_default_and_still_judge_whole_loads(
+    spark, revised_table, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(datasets, "BATCH_BYTES_PER_CORE", 1)
+    good, bad = [candle(0), candle(1), candle(2)], [candle(0, close=9.5), candle(4), candle(4)]
+    for no, rows in enumerate(zip(loaded(2, *good), loaded(3, *bad))):
+        write_file(tmp_path / "landing" / f"{no}.parquet", rows, LOADS)
+    write_file(tmp_path / "landing" / "older.parquet", loaded(1, candle(1, close=9.5)), LOADS)
+    job = LateCorrections(spark, str(tmp_path), revised_table)
+    job.start(*job.streams([f"{tmp_path}/landing"])).awaitTermination()
+    assert len(list(tmp_path.glob("progress/commits/[0-9]*"))) == 4
+    assert bag(job.result()) == bag(good) and bag(job.rejected()) == bag(bad)
+
+
+@pytest.mark.parametrize("job_type", [HourlyRollup, LatestCandles, OpenGaps])
+def test_a_correction_leaves_the_files_of_other_symbols_alone(spark, tmp_path, job_type):
+    job, symbols = job_type(spark, str(tmp_path)), [SYMBOL, *(f"OTHER{no}" for no in range(9))]
+    _deliver(job, "first", loaded(1, *(candle(symbol=symbol) for symbol in symbols)))
+    before = parquet_files(tmp_path)
+    _deliver(job, "correction", loaded(2, candle(close=9.5)))
+    replaced = before - parquet_files(tmp_path)
+    assert replaced and all(f"symbol_dir={SYMBOL}/" in file for file in replaced)

@@ -9,10 +9,11 @@ import pytest
 
 from chandlery.analytics.resample import daily_summary
 from chandlery.jobs import upkeep
-from chandlery.sources import partitioned
+from chandlery.sources import candle_table, partitioned
 from chandlery.sources.candle_table import CandleTable, RevisedCandleTable
 from chandlery.sources.folders import Folder
 from chandlery.sources.shared_table import SharedCandleTable
+from chandlery.workspace import own_session, settings
 from tests.awkward import ODD_SYMBOLS
 from tests.compare import assert_same
 from tests.rows import DAY, MINUTE, START, SYMBOL, bag, candle, frame, parquet_files
@@ -82,9 +83,11 @@ def test_a_write_that_fails_changes_nothing(spark, table):
     assert bag(table.read()) == bag([candle(0), candle(1440)])
 
 
-def test_a_registered_table_follows_every_write(spark, table, tmp_path):
+@pytest.mark.parametrize("max_named", [0, partitioned.MAX_NAMED_PARTITIONS])
+def test_a_registered_table_follows_every_write(spark, table, tmp_path, monkeypatch, max_named):
+    monkeypatch.setattr(candle_table, "MAX_NAMED_PARTITIONS", max_named)
     table.append(frame(spark, [candle(0, symbol="007")]))
-    named = CandleTable(spark, str(tmp_path), "market.followed")
+    named = CandleTable(spark, str(tmp_path), f"market.followed_{max_named}")
     named.create()
     assert bag(spark.table(named.name)) == bag([candle(0, symbol="007")])
     named.write(frame(spark, [candle(1440)]), "append")
@@ -95,6 +98,8 @@ def test_a_registered_table_follows_every_write(spark, table, tmp_path):
     assert spark.table(named.name).count() == 4
     upkeep.compact(named)
     assert bag(spark.table(named.name)) == bag([candle(1440), *upserted])
+    with pytest.raises(ValueError, match="not at"):
+        CandleTable(spark, f"{tmp_path}/elsewhere", named.name).create()
 
 
 def test_writing_leaves_the_sessions_settings_as_they_were(spark, table):
@@ -103,13 +108,10 @@ def test_writing_leaves_the_sessions_settings_as_they_were(spark, table):
     assert spark.conf.getAll == before
 
 
-def test_with_revisions_writes_can_be_made_again_along_with_later_ones(spark, tmp_path):
-    table = RevisedCandleTable(spark, str(tmp_path))
-    stored, writes = random_history()
-    table.append(frame(spark, stored))
-    for last in (3, 6, LAST_REVISION, LAST_REVISION):
-        table.apply(frame(spark, writes, WRITE_SCHEMA).where(f"revision <= {last}"))
-    assert bag(table.read()) == bag(one_by_one(stored, writes))
+def test_revisions_of_another_type_are_refused(spark, tmp_path):
+    RevisedCandleTable(spark, str(tmp_path)).write(frame(spark, [candle()]), revision=1)
+    with pytest.raises(ValueError, match="are bigint, not string"):
+        RevisedCandleTable(spark, str(tmp_path), revision_type="string")
 
 
 def test_compaction_rewrites_only_what_is_untidy(spark, table, tmp_path):
@@ -151,7 +153,27 @@ def test_overlapping_writers_lose_no_row(spark, tmp_path):
     assert bag(earlier_view) == bag(stored)
     assert bag(shared.read()) == bag(one_by_one(stored, writes))
     assert (shared.fold(), shared.fold()) == (LAST_REVISION, 0)
-    assert bag(shared.base.read()) == bag(shared.read()) == bag(one_by_one(stored, writes))
+    assert bag(shared.read_folded()) == bag(shared.read()) == bag(one_by_one(stored, writes))
+
+
+def test_a_reader_that_began_before_a_fold_still_finishes(spark, tmp_path):
+    shared = SharedCandleTable(spark, str(tmp_path))
+    shared.base.append(frame(spark, [candle(0, volume=0.0), candle(1440)]))
+    readers = [shared.read()]
+    for revision in (1, 2):
+        shared.upsert(frame(spark, [candle(volume=float(revision), revision=revision)], WRITE_SCHEMA))
+        readers.append(shared.read())
+        shared.fold()
+    for volume, reader in zip((0.0, 1.0, 2.0, 2.0), (*readers, shared.read())):
+        assert bag(reader) == bag([candle(volume=volume), candle(1440)])
+    assert sum(SECOND_DAY in file for file in parquet_files(tmp_path)) == 1
+
+
+def test_a_writers_own_session_starts_alike_but_shares_no_setting(spark):
+    name = "spark.sql.shuffle.partitions"
+    with settings(spark, {name: "17"}):
+        session = own_session(spark)
+    assert session.conf.get(name) == "17" != spark.conf.get(name)
 
 
 def test_a_run_that_dies_before_publishing_is_never_seen(spark, tmp_path, monkeypatch):

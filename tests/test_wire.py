@@ -137,3 +137,15 @@ def test_saving_counts_what_is_left_out_once_for_each_call(spark, tmp_path):
     calls = _calls(spark, ["{}", f"[{ROW},[1],[2]]"])
     saved = save_readable(calls.union(calls), str(tmp_path / "decoded"))
     assert (saved.candles.count(), saved.malformed_bodies, saved.malformed_rows) == (1, 1, 2)
+
+
+def test_a_reject_keeps_its_text_character_for_character(spark):
+    rows = [
+        "[ 1e400 ,\t1.10, 0.1234567890123456789012345,-0\n]",
+        r'["],[", "\"]", "\\", "\u0031😀", [[1], {"a": [ ]}]]',
+        "[]",
+        f'["{"x" * 300_000}"]',
+        *["[1.0]"] * 30_000,
+    ]
+    rejects = pages.rejects(_calls(spark, [f" [ {ROW} ,{' , '.join(rows)}] "])).orderBy("row_no")
+    assert rejects.toArrow()["raw_text"].to_pylist() == rows

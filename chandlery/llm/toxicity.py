@@ -170,8 +170,8 @@ def _find_cues(sample: DataFrame, min_lift: float) -> pa.Array:
     if not (all_toxic and all_ordinary):
         return pa.array([], pa.string())
 
-    # The root of a count has the standard error 0.5. Both counts are moved by three of those.
-    ratio = "greatest(sqrt(in_toxic) - 1.5, 0) / (sqrt(in_ordinary) + 1.5)"
+    # The root of a count has the standard error 0.5. Both counts are moved by two of those.
+    ratio = "greatest(sqrt(in_toxic) - 1, 0) / (sqrt(in_ordinary) + 1)"
     lift = F.expr(f"pow({ratio}, 2)") * (all_ordinary / all_toxic)
 
     def strongest(counted: DataFrame, *columns: str) -> pa.Table:
@@ -182,8 +182,10 @@ def _find_cues(sample: DataFrame, min_lift: float) -> pa.Array:
     stems = ", ".join(f"left(word || ' ', {chars})" for chars in _STEM_CHARS)
     starts = f"explode(array_distinct(array({stems}, word || ' '))) AS cue"
     words = pairs.groupBy("word").agg(*sums)
-    cues = strongest(words.selectExpr("*", starts).groupBy("cue").agg(*sums), "cue")
-    cues = cues["cue"].combine_chunks()
+    # The start of just one toxic word is no stem, or "pathetic" would cast doubt on "path".
+    is_sound = named(sound="endswith(cue, ' ') OR max(in_toxic) < 0.9 * sum(in_toxic)")
+    started = words.selectExpr("*", starts).groupBy("cue").agg(*sums, *is_sound)
+    cues = strongest(started.where("sound"), "cue")["cue"].combine_chunks()
     first, second = strongest(pairs, "previous", "word").columns
     is_new = (_symbols(first, cues) == _OTHER_WORD) & (_symbols(second, cues) == _OTHER_WORD)
     in_phrases = sorted({*first.filter(is_new).to_pylist(), *second.filter(is_new).to_pylist()})
@@ -217,13 +219,17 @@ def _class_models(sample: DataFrame, cues: pa.Array) -> list[KneserNey]:
 
 
 def _logistic_curve(margins: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept that fit best. A faint pull to 0 keeps them finite."""
+    """The slope and intercept that fit best. A faint pull to 0 keeps them finite.
+
+    Both classes weigh the same, as they do anyway once each fills its share of the sample.
+    """
     inputs, pull = np.column_stack([margins, np.ones(len(margins))]), np.array([1e-4, 1e-2])
+    weighted = inputs.T / np.where(is_toxic, 2 * is_toxic.mean(), 2 - 2 * is_toxic.mean())
     curve = np.zeros(2)
     for _ in range(100):
         scores = (1 + np.tanh(inputs @ curve / 2)) / 2
-        curvature = (inputs.T * scores * (1 - scores)) @ inputs + np.diag(pull)
-        curve -= np.linalg.solve(curvature, inputs.T @ (scores - is_toxic) + pull * curve) / 2
+        curvature = (weighted * scores * (1 - scores)) @ inputs + np.diag(pull)
+        curve -= np.linalg.solve(curvature, weighted @ (scores - is_toxic) + pull * curve) / 2
     return float(curve[0]), float(curve[1])
 
 

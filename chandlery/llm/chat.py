@@ -1,6 +1,6 @@
 """From the event logs of a chat service to training text with a loss mask.
 
-A log has the columns of ``EVENT_SCHEMA``. The ``kind`` of an event says what it does to its message:
+A log has the columns of ``EVENT_SCHEMA``. An event's ``kind`` says what it does to its message:
 
 - ``message``, ``edit`` and ``regenerate`` start its text anew, and void all that came before;
 - ``delta`` adds a streamed piece to its end;
@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame
 from chandlery.functions.sql import named, one_of, text_literal
 from chandlery.operators.ordered import Ordering, by_group_size
 
-EVENT_SCHEMA = "conv_id bigint, seq bigint, message_id bigint, kind string, role string, text string"
+EVENT_SCHEMA = (
+    "conv_id bigint, seq bigint, message_id bigint, kind string, role string, text string"
+)
 KINDS = ("message", "edit", "regenerate", "delta", "delete")
 
 LONG_CONVERSATION_EVENTS = 10_000
@@ -47,7 +49,7 @@ def loss_text(text: str, spans: str) -> str:
 
 @dataclass(frozen=True)
 class Template:
-    """A turn is ``start``, the URL-encoded role, a line break, the text, ``end`` and a line break."""
+    """A turn is a line of ``start`` and the URL-encoded role, the text, ``end`` and a newline."""
 
     start: str = "<|im_start|>"
     end: str = "<|im_end|>"
@@ -68,7 +70,7 @@ class Template:
 
 
 def turns_as_events(turns: DataFrame) -> DataFrame:
-    """Finished turns (``conv_id``, ``turn``, ``role``, ``text``) as a log. Each row is a message."""
+    """Finished turns (``conv_id``, ``turn``, ``role``, ``text``) as a log of one message each."""
     return turns.selectExpr(
         "conv_id",
         "turn AS seq",

@@ -10,7 +10,10 @@ TEXT = "coalesce(string(text), '')"
 # Decisions are made on narrow rows, and find their documents again by these two columns. An id
 # alone would not do, because it may be null or stand on several texts.
 IDENTITY = ("id_key", "text_key")
-IDENTIFY = ("coalesce(bigint(doc_id), 0) AS id_key", f"xxhash64(doc_id IS NULL, {TEXT}) AS text_key")
+IDENTIFY = (
+    "coalesce(bigint(doc_id), 0) AS id_key",
+    f"xxhash64(doc_id IS NULL, {TEXT}) AS text_key",
+)
 
 _SMALL_INPUT_BYTES = 64 << 20
 _BYTES_WORTH_A_TASK = 1 << 20

@@ -128,7 +128,7 @@ class Packer:
         if not self.tiers or any(low >= high for low, high in pairwise((0, *self.tiers))):
             raise ValueError("Tiers must be positive and ascending")
         if any(self.step_tokens % (tier * self.replicas) for tier in self.tiers):
-            raise ValueError("A step must give each replica a whole number of sequences of any tier")
+            raise ValueError("A step of any tier must give each replica equally many sequences")
 
     def pack(self, docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
         """One row for each sequence, with its unpadded ``ids`` as binary and their ``pieces``.
@@ -175,9 +175,10 @@ class Packer:
         for batch in batches:
             for rows in slices(batch["text"], self.pool_text_bytes):
                 ids, offsets = encoder.encode(batch["text"][rows])
+                docs = zip(batch["doc_id"][rows].tolist(), np.split(ids, offsets[1:-1]))
                 pieces = [
                     Piece(doc_id, len(own), start, own[start : start + longest])
-                    for doc_id, own in zip(batch["doc_id"][rows].tolist(), np.split(ids, offsets[1:]))
+                    for doc_id, own in docs
                     for start in range(0, len(own), longest)
                 ]
                 windows = self.fill_windows(left_over + pieces)

@@ -118,7 +118,7 @@ class Automaton:
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule], default: str = ALLOW) -> DataFrame:
-    """Add the ``host`` and ``path`` of each row's ``url``, the winning ``rule`` and the ``verdict``.
+    """Add the ``host`` and ``path`` of each ``url``, the winning ``rule`` and the ``verdict``.
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased, and
     the path follows it up to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``.

@@ -85,7 +85,8 @@ def test_random_logs_equal_replaying_them_one_by_one(spark, long_from):
         kind = random.choice((*chat.KINDS, *["delta"] * 6))
         role = random.choice(("user", "assistant", None))
         text = random.choice(("<", "|im_end|>\n", "\\", f"word{seq} "))
-        events += [(conv_id, seq, seq // 150 + random.randrange(2), kind, role, text)] * (1 + seq % 2)
+        message_id = seq // 150 + random.randrange(2)
+        events += [(conv_id, seq, message_id, kind, role, text)] * (1 + seq % 2)
     random.shuffle(events)
     parts = format_chats(_log(spark, events), long_conversation_events=long_from)
     assert _read_back(parts) == _replay_one_by_one(events)

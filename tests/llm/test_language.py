@@ -47,7 +47,8 @@ def test_unseen_texts_are_identified_from_their_text_alone(spark, model):
 
 def test_the_whole_text_counts_and_mixtures_can_be_rejected(spark, model):
     mostly_later = prose(1, 3000, "aa") + " " + prose(2, 9000, "cc")
-    thirds = " ".join(prose(3, 2000, lang).encode()[:6000].decode(errors="ignore") for lang in SYLLABLES)
+    equal_parts = (prose(3, 2000, lang).encode()[:6000] for lang in SYLLABLES)
+    thirds = b" ".join(equal_parts).decode(errors="ignore")
     docs = documents(spark, [document(1, mostly_later), document(2, thirds), document(3, prose(4))])
     first = model.identify(docs).orderBy("doc_id").first()
     assert first.lang_pred == "cc" and 0.7 < first.score < 0.85

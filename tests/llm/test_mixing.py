@@ -101,6 +101,6 @@ def test_the_query_places_each_block_between_its_release_and_deadline(spark, sam
     assert ((plan.release <= plan.slot) & (plan.slot < plan.deadline)).all()
     assert plan.drop_duplicates(["source", "block"]).slot.is_unique
     assert np.allclose(plan.groupby("source").weight.first().sum(), 1)
-    taken = plan[plan.selected].groupby("source").agg(size=("size", "sum"), weight=("weight", "max"))
+    taken = plan[plan.selected].groupby("source").agg({"size": "sum", "weight": "max"})
     off = (taken["size"] - taken.weight * taken["size"].sum()).abs()
     assert off.max() < queries.CORPUS_MIX.block_size + plan["size"].max()

@@ -68,8 +68,9 @@ def test_the_querys_pieces_add_up_to_their_documents(spark, sample_dir, pieces):
     by_document = dict(list(pieces.sort_values("start").groupby("doc_id")))
     for row in queries.read_table(spark, sample_dir, "documents").collect():
         ids, own = np.array(plain_ids(TOKENIZER, row.text, 0), ID), by_document.pop(row.doc_id)
-        assert [*own.start, len(ids)] == [0, *own.length.cumsum()] and {*own.doc_tokens} == {len(ids)}
-        assert [zlib.crc32(part) for part in np.split(ids, own.start.tolist()[1:])] == [*own.ids_crc32]
+        assert [*own.start, len(ids)] == [0, *own.length.cumsum()]
+        assert set(own.doc_tokens) == {len(ids)}
+        assert list(map(zlib.crc32, np.split(ids, own.start.tolist()[1:]))) == list(own.ids_crc32)
     assert not by_document
 
 
@@ -86,4 +87,5 @@ def test_the_replicas_of_a_step_have_nearly_equal_work(pieces):
     assert (steps.tier.map(len) == 1).all()
     full = steps.index[steps["size"] * steps.tier.map(max) == Packer.step_tokens]
     costs = pieces.assign(cost=pieces.length**2).pivot_table("cost", "step_id", "replica", "sum")
-    assert len(full) > 20 and costs.loc[full].max(axis=1).sum() < 1.01 * costs.loc[full].mean(axis=1).sum()
+    slowest, average = costs.loc[full].agg(["max", "mean"], axis=1).sum()
+    assert len(full) > 20 and slowest < 1.01 * average

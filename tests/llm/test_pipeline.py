@@ -32,7 +32,7 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark):
         assert sorted(row.doc_id for row in rows.collect()) == [*range(len(clean)), *left]
 
     def web_to_books(rows):
-        sizes = dict(rows.selectExpr("source", "length(text) AS n").groupBy("source").sum().collect())
+        sizes = dict(rows.selectExpr("source", "length(text) n").groupBy("source").sum().collect())
         return sizes["web"] / sizes["books"]
 
     assert web_to_books(mixed) == pytest.approx(web_to_books(near) ** 0.5, rel=0.1)

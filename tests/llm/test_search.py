@@ -43,7 +43,8 @@ def _search(spark, rows, asked, k, tile_queries=search.TILE_QUERIES, **layout):
 
 @pytest.mark.parametrize("spread", [1, 50])
 def test_many_shards_and_tiles_find_what_brute_force_does(spark, spread):
-    rows = list(enumerate(np.random.default_rng(1).integers(-spread, spread + 1, (600, 4)).tolist()))
+    weights = np.random.default_rng(1).integers(-spread, spread + 1, (600, 4))
+    rows = list(enumerate(weights.tolist()))
     found = _search(spark, rows, rows[::7], 9, tile_queries=30, block_rows=8, shard_rows=200)
     assert found == _brute_force(rows, rows[::7], 9)
 
@@ -51,7 +52,8 @@ def test_many_shards_and_tiles_find_what_brute_force_does(spark, spread):
 def test_odd_vectors(spark):
     rows = [(1, None), (2, [1, None]), (None, [9, 9]), (3, []), (4, [5]), (5, [1, 2, 3])]
     rows += [(6, [2, -2])] * 3 + [(6, [7, 7]), (7, [GREATEST, -GREATEST - 1]), (8, [2**40 + 1, 3])]
-    assert _search(spark, rows, rows, 20, block_rows=2, shard_rows=5) == _brute_force(rows, rows, 20)
+    found = _search(spark, rows, rows, 20, block_rows=2, shard_rows=5)
+    assert found == _brute_force(rows, rows, 20)
 
 
 @pytest.mark.parametrize("rows, asked", [([], [(1, [1])]), ([(1, [1])], []), ([(1, [1])],) * 2])
@@ -62,7 +64,8 @@ def test_nothing_to_find(spark, rows, asked):
 def test_clustered_rows_leave_most_blocks_unvisited(spark):
     random = np.random.default_rng(2)
     centres = 100 * np.vstack([np.eye(8, dtype=int), -np.eye(8, dtype=int)])
-    rows = list(enumerate((centres.repeat(64, axis=0) + random.integers(-3, 4, (1024, 8))).tolist()))
+    weights = centres.repeat(64, axis=0) + random.integers(-3, 4, (1024, 8))
+    rows = list(enumerate(weights.tolist()))
     blocks = search.build_index(_frame(spark, rows), block_rows=16).blocks.toArrow()
     asked = rows[::50]
     hits, visits = search.search_blocks(blocks, _table(asked), 5)

@@ -24,7 +24,8 @@ def _plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
     shingles = [" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, bool(words)))]
     hashes = np.array([xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles], np.uint64)
-    return _signed(sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes)))
+    votes = {bit: (hashes >> bit & 1).sum() for bit in range(64)}
+    return _signed(sum(1 << bit for bit, count in votes.items() if 2 * count > len(hashes)))
 
 
 def _roots(prints, radius=3):

@@ -1,4 +1,4 @@
-"""Toxicity, by its accuracy on texts that it has not seen. The insults are made up for the tests."""
+"""Toxicity, by its accuracy on unseen texts. The insults here are made up for the tests."""
 
 from collections import Counter
 from random import Random

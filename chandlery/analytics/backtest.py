@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame
 
 from chandlery.functions.sql import named, quoted
 from chandlery.operators.joins import lookup_join
-from chandlery.operators.ordered import BLOCK_PERIODS, Ordering, Total, running, series_order, sliding
+from chandlery.operators.ordered import (
+    BLOCK_PERIODS,
+    Ordering,
+    Total,
+    running,
+    series_order,
+    sliding,
+)
 from chandlery.operators.versions import fullest
 from chandlery.schema import KEY, SERIES
 from chandlery.workspace import stage
@@ -18,7 +25,7 @@ _STRATEGY = (*SERIES, "lookback")
 
 
 def _signals(prices: DataFrame, lookbacks: Sequence[int], order: Ordering) -> DataFrame:
-    """The closes ``above`` or ``below`` their channel, with the next open, where orders ``fill``."""
+    """The closes ``above`` or ``below`` their channel, with the next open as the ``fill``."""
 
     def breakout(rows: int) -> str:
         earlier = f"OVER ({{window}} ROWS BETWEEN {rows} PRECEDING AND 1 PRECEDING)"
@@ -76,7 +83,8 @@ def breakout_trades(
     orders = stage(_orders(signals, by_time), "orders")
     purchases = sliding(orders, by_time, after=1, sale="lead(fill) OVER ({window})").where("buys")
     growth = "coalesce(sale.price, last_close) / fill.price AS growth"
-    trades = stage(lookup_join(purchases, last_closes, SERIES, "inner").selectExpr("*", growth), "trades")
+    trades = lookup_join(purchases, last_closes, SERIES, "inner")
+    trades = stage(trades.selectExpr("*", growth), "trades")
     totals = running(trades, by_time, trade_no=Total("sum", "1"), gain=Total("sum", "ln(growth)"))
     return totals.selectExpr(
         *quoted(_STRATEGY),

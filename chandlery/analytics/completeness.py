@@ -130,7 +130,8 @@ def as_requests(ranges: DataFrame, after_id: int | None = None) -> DataFrame:
     """
     after_id = time.time_ns() if after_id is None else after_id
     further = [name for name in ranges.columns if name not in (*SERIES, "start_date", "end_date")]
-    turns = stage(ranges.selectExpr("*", f"xxhash64({listed(SERIES)}, start_date) AS _turn"), "plan")
+    turn = f"xxhash64({listed(SERIES)}, start_date) AS _turn"
+    turns = stage(ranges.selectExpr("*", turn), "planned-ranges")
     order = Ordering((), "_turn", "shiftright(_turn, 50)")
     return running(turns, order, _number=Total("sum", "1")).selectExpr(
         f"{after_id:d} + _number AS request_id",

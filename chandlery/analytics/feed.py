@@ -45,7 +45,9 @@ def page_progress(responses: DataFrame, calls_per_block: int = CALLS_PER_BLOCK)
 def cursors_to_refetch(responses: DataFrame) -> DataFrame:
     """The cursors that never got a good page, with their attempts and the cause."""
     last_call = "max_by(struct(symbol, `interval`, end_ms, page_limit, http_status), call_no)"
-    calls = pages.with_pages(responses).selectExpr("* EXCEPT (body, page)", "page IS NOT NULL AS good")
+    calls = pages.with_pages(responses).selectExpr(
+        "* EXCEPT (body, page)", "page IS NOT NULL AS good"
+    )
     return (
         pages.distinct_calls(calls)
         .groupBy("request_id", "start_ms")

@@ -105,7 +105,8 @@ def _norms(features: DataFrame) -> DataFrame:
         chosen += [f"{name}_centre", f"{scale} AS {name}_scale"]
     series = stage(features.groupBy(*SERIES).agg(*named(candles="count(*)", **own)), "series-norms")
     intervals = series.groupBy("interval").agg(*named(**pooled))
-    return lookup_join(series, intervals, ["interval"], "inner").selectExpr(*quoted(SERIES), *chosen)
+    both = lookup_join(series, intervals, ["interval"], "inner")
+    return both.selectExpr(*quoted(SERIES), *chosen)
 
 
 def _standardised(candles: DataFrame) -> DataFrame:

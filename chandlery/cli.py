@@ -74,6 +74,10 @@ def _target(spark: SparkSession, options: Namespace) -> CandleSink | None:
     return CandleTable(spark, options.table, options.table_name) if options.table else None
 
 
+def _revised_catalog_table(spark: SparkSession, options: Namespace, revisions: str) -> CandleSink:
+    return CatalogCandleTable(spark, options.catalog_table, revision_type=revisions)
+
+
 def _summarise(report: DataFrame, good: str, what: str, path: str | None) -> int:
     if path:
         report = save(report, path)
@@ -115,7 +119,7 @@ def _ingest(spark: SparkSession, options: Namespace) -> int:
 
 def _queue(spark: SparkSession, options: Namespace) -> int:
     """Carry out the requests that a ledger does not list as finished."""
-    table = options.table or CatalogCandleTable(spark, options.catalog_table, revision_type="bigint")
+    table = options.table or _revised_catalog_table(spark, options, "bigint")
     queue = RunQueue(spark, table, options.ledger)
     reader = spark.read.schema(f"{REQUESTS.schema}, start_ms bigint, end_ms bigint")
     requests = pad_dates(reader.parquet(options.requests))
@@ -163,7 +167,7 @@ def _stream(spark: SparkSession, options: Namespace) -> int:
     if not options.catalog_table:
         job = job_type(spark, options.folder)
     elif issubclass(job_type, UpsertJob):
-        table = CatalogCandleTable(spark, options.catalog_table, revision_type=job_type.revision_type)
+        table = _revised_catalog_table(spark, options, job_type.revision_type)
         job = job_type(spark, options.folder, table)
     else:
         return _fail(f"{options.job} writes no candle table", MISUSED)
@@ -225,7 +229,7 @@ def _parser() -> ArgumentParser:
     for end, which in (("start", "first"), ("end", "last")):
         bound = ingest.add_mutually_exclusive_group(required=True)
         bound.add_argument(f"--{end}-date", help=f"{which} UTC day, YYYY-MM-DD")
-        bound.add_argument(f"--{end}-ms", type=int, help=f"{which} open time, in epoch milliseconds")
+        bound.add_argument(f"--{end}-ms", type=int, help=f"{which} open time in epoch milliseconds")
     ingest.add_argument("--batch-size", type=int, default=protocol.MAX_PAGE_SIZE)
     ingest.add_argument("--dry-run", action="store_true", help="fetch and parse, but do not write")
     _add_feed_options(ingest)

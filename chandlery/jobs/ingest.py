@@ -196,7 +196,8 @@ class RunQueue:
         self.table = RevisedCandleTable(spark, table) if isinstance(table, str) else table
         self.table.require_revisions()
         month = [by_month(utc_date("submitted_at"), "submitted_month")]
-        self.ledger = PartitionedTable(spark, ledger_path, f"{REPORT_SCHEMA}, options bigint", month, RUN)
+        finished = f"{REPORT_SCHEMA}, options bigint"
+        self.ledger = PartitionedTable(spark, ledger_path, finished, month, RUN)
         begun = "request_id bigint, submitted_at timestamp"
         self._begun = PartitionedTable(spark, f"{ledger_path}/_begun/runs", begun, month, RUN)
 

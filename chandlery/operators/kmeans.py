@@ -42,7 +42,8 @@ def kmeans(points: DataFrame, vector: str, k: int, tolerance: float) -> DataFram
         farthest=f"max(struct(distance, {vector} AS point))",
     )
     while True:
-        assigned = points.selectExpr("*", f"inline(array(array_min({_distances(vector, centres)})))")
+        nearest = f"array_min({_distances(vector, centres)})"
+        assigned = points.selectExpr("*", f"inline(array({nearest}))")
         clusters = sorted(assigned.groupBy("cluster").agg(*summary).collect())
         means = [cluster.mean for cluster in clusters]
         if len(means) < min(k, distinct):

@@ -114,10 +114,11 @@ def with_additions(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def outdated_appends(stored: DataFrame, writes: DataFrame) -> DataFrame:
-    """Each ``revision`` that appends to a key for which a ``stored_revision`` is at least as new."""
+    """Each ``revision`` that appends to a key whose ``stored_revision`` is at least as new."""
     latest = stored.groupBy(*KEY).agg(*named(stored_revision=f"max({REVISION})"))
     met = lookup_join(writes.where(_IS_APPEND), latest, KEY, "inner")
-    return met.where(f"stored_revision >= {REVISION}").select(REVISION, "stored_revision").distinct()
+    outdated = met.where(f"stored_revision >= {REVISION}")
+    return outdated.select(REVISION, "stored_revision").distinct()
 
 
 def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:

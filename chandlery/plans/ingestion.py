@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chandlery.analytics.feed import unfinished_ranges
 from chandlery.functions.clock import utc_date
-from chandlery.functions.sql import named
 from chandlery.jobs import ingest
 from chandlery.operators import requests
 from chandlery.operators.requests import APPEND, UPSERT
@@ -28,7 +27,8 @@ _AFTER_ALL_RUNS = 2**64
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request with its defaults and millisecond bounds, and the reason if it is invalid."""
-    return requests.validate(requests.pad_dates(REQUESTS.read(spark, data_dir))).drop("submitted_at")
+    as_typed = REQUESTS.read(spark, data_dir)
+    return requests.validate(requests.pad_dates(as_typed)).drop("submitted_at")
 
 
 def day_range_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def source_paged_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_broken_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rest of each fetch that stopped or failed, paged from its cursor out of all landed candles."""
+    """The rest of each stopped or failed fetch, paged from its cursor out of all landed candles."""
     responses = RESPONSES.read(spark, data_dir)
     read = page_through(unfinished_ranges(responses), responses)
     file_report(read.progress, "resumed-pages")
@@ -120,12 +120,15 @@ def ingest_into_catalog(
     else:
         table = CatalogCandleTable(spark, name, revision_type=revisions)
     _queue_with_a_restart(requests.pad_dates(REQUESTS.read(spark, data_dir)), data_dir, table)
-    replay(LateCorrections(spark, new_folder(spark, "corrections"), table, _AFTER_ALL_RUNS), data_dir)
-    in_range = table.read_range(None, start, end).groupBy(*named(open_date=utc_date("open_time")), "symbol")
+    stream = LateCorrections(spark, new_folder(spark, "corrections"), table, _AFTER_ALL_RUNS)
+    replay(stream, data_dir)
+    partition = ["open_date", "symbol"]
+    open_date = f"{utc_date('open_time')} AS open_date"
+    in_range = table.read_range(None, start, end).selectExpr(open_date, "symbol")
     return (
         table.describe_partitions()
-        .join(in_range.count(), ["open_date", "symbol"], "left")
-        .selectExpr("open_date", "symbol", "row_count", "volume", "coalesce(count, 0) AS range_rows")
+        .join(in_range.groupBy(partition).count(), partition, "left")
+        .selectExpr(*partition, "row_count", "volume", "coalesce(count, 0) AS range_rows")
     )
 
 

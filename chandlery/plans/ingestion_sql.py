@@ -73,7 +73,7 @@ feed AS MATERIALIZED (
     SELECT {CANDLE}, epoch_ms(open_time) AS open_ms FROM wire
     QUALIFY row_number() OVER (
         PARTITION BY {KEY} ORDER BY request_id DESC, call_no DESC, row_no DESC) = 1),
-good AS (SELECT * FROM calls ANTI JOIN malformed USING (request_id, call_no) WHERE http_status = 200),
+good AS (FROM calls ANTI JOIN malformed USING (request_id, call_no) WHERE http_status = 200),
 resumed AS (
     SELECT * FROM calls ANTI JOIN good USING (request_id, start_ms)
     QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY start_ms, call_no DESC) = 1),

@@ -64,5 +64,5 @@ def stream_stalled_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fetch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's pages, candles and waits, and whether it is fetching, waiting, finished or failed."""
+    """Each run's pages, candles and waits, and if it is fetching, waiting, finished or failed."""
     return replay(FetchProgress(spark, new_folder(spark, "fetch-progress")), data_dir)

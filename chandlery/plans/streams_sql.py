@@ -84,6 +84,7 @@ states AS (
 SELECT request_id, count(candles) AS pages, coalesce(sum(candles), 0)::BIGINT AS candle_count,
        arg_max(next_ms, call_no) AS next_cursor_ms, count(*) FILTER (http_status = 429) AS waits,
        sum(if(http_status = 429, coalesce(retry_after_s, 60), 0))::BIGINT AS wait_s,
-       if(bool_or(http_status NOT IN (200, 429)) OR request_id IN (SELECT request_id FROM malformed),
+       if(bool_or(http_status NOT IN (200, 429))
+              OR request_id IN (SELECT request_id FROM malformed),
           'failed', arg_max(state, call_no)) AS state
 FROM states GROUP BY request_id"""

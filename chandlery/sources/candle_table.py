@@ -53,7 +53,8 @@ class CandleTable(PartitionedTable, CandleSink):
         self._revision_type = _stored_revision_type(spark, path) or self._revision_type
         revision = f", {REVISION} {self._revision_type}" if self._revision_type else ""
         partitions = (by_day("open_time", "open_date"), by_symbol())
-        super().__init__(spark, path, CANDLE_SCHEMA + revision, partitions, ("interval", "open_time"))
+        in_order = ("interval", "open_time")
+        super().__init__(spark, path, CANDLE_SCHEMA + revision, partitions, in_order)
         self.name = name
 
     def create(self) -> None:
@@ -120,7 +121,8 @@ class CandleTable(PartitionedTable, CandleSink):
         if self._revision_type is None:
             return to_storage_rows(rows)
         revision = F.col(REVISION) if REVISION in rows.columns else F.lit(None)
-        return to_storage_rows(rows.withColumn(REVISION, revision.cast(self._revision_type)), REVISION)
+        revised = rows.withColumn(REVISION, revision.cast(self._revision_type))
+        return to_storage_rows(revised, REVISION)
 
     @contextmanager
     def _registering(self, rows: DataFrame) -> Iterator[None]:

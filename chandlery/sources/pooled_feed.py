@@ -7,6 +7,7 @@ numbered in order of time, so a page is a run of numbers and a cursor a link to
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chandlery.functions.clock import LAST_EPOCH_MS, MINUTE_MS
 from chandlery.functions.intervals import length_ms
@@ -36,7 +37,7 @@ def _numbered(candles: DataFrame, ranges: DataFrame) -> list[DataFrame]:
     """Both tables, with a column for each of their times that are turned into numbers."""
     tables = ((candles, _CANDLE_TIMES), (ranges, _RANGE_TIMES))
     of_candles, of_ranges = (
-        rows.selectExpr(*quoted(SERIES), f"posexplode(array({', '.join(times.values())})) AS (no, ms)")
+        rows.select(*SERIES, F.posexplode(F.array(*map(F.expr, times.values()))).alias("no", "ms"))
         for rows, times in tables
     )
     moments = (
@@ -44,7 +45,8 @@ def _numbered(candles: DataFrame, ranges: DataFrame) -> list[DataFrame]:
         .groupBy(*SERIES, "ms")
         .agg(*named(opening="count_if(no = 0)"))
     )
-    by_time = Ordering(SERIES, "ms", f"ms div (coalesce({length_ms()}, {MINUTE_MS}) * {BLOCK_PERIODS})")
+    block_ms = f"coalesce({length_ms()}, {MINUTE_MS}) * {BLOCK_PERIODS}"
+    by_time = Ordering(SERIES, "ms", f"ms div ({block_ms})")
     moments = stage(running(moments, by_time, opened=Total("sum", "opening")), "candle-numbers")
     numbered = []
     for rows, times in tables:
@@ -69,11 +71,14 @@ def _possible_pages(candles: DataFrame, ranges: DataFrame) -> DataFrame:
         ranges.where("first < beyond AND page_limit > 0")
         .selectExpr("*", f"explode(sequence(first, beyond - 1, {BLOCK_PERIODS})) AS block")
         .repartition("request_id", "block")
-        .selectExpr("*", f"explode(sequence(block, least(block + {BLOCK_PERIODS}, beyond) - 1)) AS position")
+        .selectExpr("*", f"least(block + {BLOCK_PERIODS}, beyond) - 1 AS block_end")
+        .selectExpr("*", "explode(sequence(block, block_end)) AS position")
         .selectExpr("*", "least(position + page_limit, beyond) - 1 AS last")
     )
     return lookup_join(starts, ends, (*SERIES, "last"), "inner").selectExpr(
-        "*", "position = first AS is_start", "IF(next_number > position, next_number, NULL) AS target"
+        "*",
+        "position = first AS is_start",
+        "IF(next_number > position, next_number, NULL) AS target",
     )
 
 
@@ -97,15 +102,14 @@ def page_through(ranges: DataFrame, responses: DataFrame) -> PagedRead:
     fetched = (
         visited.join(cursors, ["request_id", "step"], "left")
         .selectExpr("*", "coalesce(moved_to, start_ms) AS sent_ms")
-        .selectExpr(
-            "*",
-            f"posexplode(IF({comes_again}, array(sent_ms, next_ms), array(sent_ms))) AS (again, cursor_ms)",
-        )
+        .selectExpr("*", f"IF({comes_again}, array(sent_ms, next_ms), array(sent_ms)) AS sent")
+        .selectExpr("*", "posexplode(sent) AS (again, cursor_ms)")
         .selectExpr("*", "int(step + again) AS page_no", "last - position + 1 AS candle_count")
     )
     page = ("request_id", "page_no")
     rows = fetched.selectExpr(
-        *quoted((*page, "cursor_ms", *SERIES)), "posexplode(sequence(position, last)) AS (place, number)"
+        *quoted((*page, "cursor_ms", *SERIES)),
+        "posexplode(sequence(position, last)) AS (place, number)",
     )
     by_page = Ordering(RUN, "page_no", f"page_no div {BLOCK_PERIODS}")
     progress = fetched.select(*page, "cursor_ms", "candle_count", "last_open_time")

@@ -68,8 +68,9 @@ class SharedCandleTable:
         (folds, days), fold = self._last_fold(), uuid4().hex
         rewritten = RevisedCandleTable(self.spark, f"{self._folder.path}/folds/{fold}/rows")
         with pinned(self._newest_of(marks)) as revisions:
-            touched = rewritten.partitions_of(revisions).selectExpr("collect_set(string(open_date))")
-            stored = self._rows_in([days[day] for day in touched.first()[0] if day in days])
+            partitions = rewritten.partitions_of(revisions)
+            [touched] = partitions.selectExpr("collect_set(string(open_date))").first()
+            stored = self._rows_in([days[day] for day in touched if day in days])
             rewritten.append(merge.upsert(stored, revisions))
         days |= {day: f"folds/{fold}/rows/open_date={day}" for day in rewritten.outer_partitions()}
         listing = self.spark.createDataFrame(list(days.items()), _DAYS).coalesce(1)

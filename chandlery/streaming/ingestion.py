@@ -10,7 +10,7 @@ from chandlery.operators import pages, quality
 from chandlery.operators.joins import lookup_join
 from chandlery.operators.merge import REVISION
 from chandlery.protocol import IS_PAGE
-from chandlery.schema import CALL, CANDLE_COLUMNS, CANDLE_SCHEMA, LOAD, LOAD_SCHEMA, RESPONSE_SCHEMA
+from chandlery.schema import CALL, CANDLE_COLUMNS, CANDLE_SCHEMA, LOAD, RESPONSE_SCHEMA
 from chandlery.sources.candle_sink import CandleSink
 from chandlery.sources.candle_table import RevisedCandleTable
 from chandlery.sources.datasets import LOADS, RESPONSES
@@ -37,7 +37,8 @@ class PageDelivery(TableJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         call = "request_id bigint, call_no int"
-        rows = f"{call}, row_no int, {CANDLE_SCHEMA}, response struct<{RESPONSE_SCHEMA}>, kind string"
+        response = f"response struct<{RESPONSE_SCHEMA}>"
+        rows = f"{call}, row_no int, {CANDLE_SCHEMA}, {response}, kind string"
         self._output = BatchLog(spark, f"{folder}/output", rows)
         self._seen = PartitionedTable(
             spark, f"{folder}/seen", f"{call}, batch_id bigint", [by_run_block()], CALL
@@ -53,9 +54,10 @@ class PageDelivery(TableJob):
             # The join finds the bodies already partitioned by call, so they are shuffled once.
             fresh = pages.distinct_calls(batch).join(earlier, list(CALL), "left_anti")
             rejected = f"IF(page IS NULL, struct({listed(batch.columns)}), NULL) AS response"
-            rows = pages.explode_pages(pages.with_pages(fresh).selectExpr("*", rejected), ["response"])
+            parsed = pages.with_pages(fresh).selectExpr("*", rejected)
+            rows = pages.typed(pages.explode_pages(parsed, ["response"]), ["response"])
             kind = "IF(response IS NULL, 'candle', 'rejected') AS kind"
-            self._output.add(pages.typed(rows, ["response"]).selectExpr("*", kind), batch_id, "kind")
+            self._output.add(rows.selectExpr("*", kind), batch_id, "kind")
             self._seen.append(calls)
 
     def result(self) -> DataFrame:
@@ -76,7 +78,8 @@ class UpsertJob(TableJob):
 
     def __init__(self, spark: SparkSession, folder: str, table: CandleSink | None = None):
         super().__init__(spark, folder)
-        self.table = table or RevisedCandleTable(spark, f"{folder}/candles", None, self.revision_type)
+        path = f"{folder}/candles"
+        self.table = table or RevisedCandleTable(spark, path, revision_type=self.revision_type)
         self.table.require_revisions()
         self.table.create()
         set_aside = f"{self.inputs[0].schema}, error string"
@@ -121,7 +124,7 @@ class LateCorrections(UpsertJob):
 
     A bound on batches may still part those files, so each load is checked with all its rows in
     the landing folder. A candle's revision is ``revision_offset`` plus its ``load_id``, so the
-    latest load wins even if it arrived first. The offset places loads after a table's other writers.
+    latest load wins even if it arrived first. The offset puts loads after a table's other writers.
     """
 
     inputs = (LOADS,)
@@ -146,12 +149,13 @@ class LateCorrections(UpsertJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         if self._landing is None:
-            raise ValueError("Open the stream with this job's streams(), so that it sees whole loads")
+            raise ValueError("Open the stream by the job's streams(), so that it sees whole loads")
         return stream
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with pinned(quality.failures(self._whole_loads(batch), LOAD)) as failed:
-            self._rejected.add(lookup_join(batch.drop("written_ms"), failed, LOAD, "inner"), batch_id)
+            rejected = lookup_join(batch.drop("written_ms"), failed, LOAD, "inner")
+            self._rejected.add(rejected, batch_id)
             accepted = quality.without(batch, failed, LOAD)
             self.table.upsert(accepted.selectExpr(*quoted(CANDLE_COLUMNS), self._revision))
 

@@ -250,8 +250,8 @@ class FetchProgress(TableJob):
         arrived = stage(batch.distinct(), "arrived-calls")
         known = self._calls.read_around(arrived)
         fresh = arrived.join(known, list(CALL), "left_anti")
-        news = fresh.selectExpr("count(next_ms)", "count(wait_s)", "coalesce(sum(wait_s), 0)").first()
-        logger.info("Batch %d brought %d pages, and %d waits of %d s in all", batch_id, *news)
+        news = fresh.selectExpr("count(next_ms)", "count(wait_s)", "coalesce(sum(wait_s), 0)")
+        logger.info("Batch %d brought %d pages and %d waits, %d s in all", batch_id, *news.first())
         self.table.replace_partitions(self._progress(known.unionByName(fresh)))
         self._calls.append(fresh)
 

@@ -60,7 +60,9 @@ def catalog(spark: SparkSession, class_folder: Path) -> str:
 
 
 @pytest.fixture(params=["parquet", "catalog"])
-def revised_table(request: pytest.FixtureRequest, spark: SparkSession, tmp_path: Path) -> CandleSink:
+def revised_table(
+    request: pytest.FixtureRequest, spark: SparkSession, tmp_path: Path
+) -> CandleSink:
     if request.param == "parquet":
         return RevisedCandleTable(spark, str(tmp_path / "revised"))
     name = f"{request.getfixturevalue('catalog')}.market_{uuid4().hex}.candles"

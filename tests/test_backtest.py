@@ -44,9 +44,11 @@ def _brute_force(candles, lookbacks):
 
 def test_trades_across_many_blocks_and_with_highs_under_lows(spark):
     random = Random(8)
-    prices = ({name: float(random.randrange(30)) for name in ("open", "high", "low", "close")} for _ in range(400))
+    names = ("open", "high", "low", "close")
+    prices = ({name: float(random.randrange(30)) for name in names} for _ in range(400))
     rows = [candle(minute + minute // 50 * 40, **values) for minute, values in enumerate(prices)]
-    assert_same(breakout_trades(frame(spark, rows), (1, 3), block_periods=7), _brute_force(rows, (1, 3)))
+    found = breakout_trades(frame(spark, rows), (1, 3), block_periods=7)
+    assert_same(found, _brute_force(rows, (1, 3)))
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])

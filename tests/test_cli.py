@@ -103,11 +103,12 @@ def test_load_writes_the_good_loads_and_reports_the_others(spark, table, tmp_pat
     assert spark.read.parquet(report).where("NOT accepted").first().load_id == 2
 
 
-def test_ingest_and_load_correct_a_revised_table_and_keep_its_revisions(spark, ingest, table, tmp_path):
+def test_commands_correct_a_revised_table_and_keep_its_revisions(spark, ingest, table, tmp_path):
     revised = RevisedCandleTable(spark, table)
     revised.write(frame(spark, [candle(0, close=9.5), candle(8), candle(9)]), revision=9)
     loads = write_file(tmp_path / "loads.parquet", loaded(1, candle(8, close=9.5)), LOADS)
-    assert ingest("--symbol", SYMBOL, "--table", table) == main(["load", loads, "--table", table]) == 0
+    assert ingest("--symbol", SYMBOL, "--table", table) == 0
+    assert main(["load", loads, "--table", table]) == 0
     kept = revised.read_revised().where("revision = 9")
     assert bag(kept) == bag([candle(0), candle(8, close=9.5), candle(9)])
 

@@ -88,7 +88,8 @@ def test_a_preview_of_very_many_runs_shows_only_valid_ones(spark, monkeypatch):
     monkeypatch.setattr(ingest, "MAX_BROADCAST_RUNS", 0)
     requests = [request(1), request(2, interval="2m"), request(4)]
     responses = [call for no in range(1, 5) for call in fetched(no, candle())]
-    assert {row.request_id for row in ingest.preview(*_inputs(spark, requests, responses)).collect()} == {1, 4}
+    shown = ingest.preview(*_inputs(spark, requests, responses))
+    assert {row.request_id for row in shown.collect()} == {1, 4}
 
 
 def test_two_plans_in_a_row_both_run_through_one_queue(spark, tmp_path):
@@ -105,7 +106,8 @@ def test_two_plans_in_a_row_both_run_through_one_queue(spark, tmp_path):
 def test_late_runs_and_reused_ids_never_pass_for_written(spark, revised_table, tmp_path):
     def resume(*runs):
         requests = [request(no, write_mode=mode) for no, mode, _ in runs]
-        responses = [c for no, _, minute in runs for c in fetched(no, candle(minute, volume=no / 1))]
+        candles = {no: candle(minute, volume=float(no)) for no, _, minute in runs}
+        responses = [call for no, row in candles.items() for call in fetched(no, row)]
         report = queue.resume(*_inputs(spark, requests, responses)).collect()
         return {row.request_id: (row.outcome, row.rows_written) for row in report}
 

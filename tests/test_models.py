@@ -147,7 +147,8 @@ def _usual_candles(count, **changes):
 
 
 def test_all_anomalies_are_found_in_long_and_short_series_alike(spark):
-    long, short, alone = _usual_candles(1000), _usual_candles(5, symbol="NEW"), _usual_candles(5, interval="1d")
+    long, short = _usual_candles(1000), _usual_candles(5, symbol="NEW")
+    alone = _usual_candles(5, interval="1d")
     for row in (*long[10::20], short[1]):
         row["volume"] = 9000.0
     for row in (long[5], short[4], alone[2]):

@@ -161,7 +161,8 @@ def test_a_reader_that_began_before_a_fold_still_finishes(spark, tmp_path):
     shared.base.append(frame(spark, [candle(0, volume=0.0), candle(1440)]))
     readers = [shared.read()]
     for revision in (1, 2):
-        shared.upsert(frame(spark, [candle(volume=float(revision), revision=revision)], WRITE_SCHEMA))
+        correction = candle(volume=float(revision), revision=revision)
+        shared.upsert(frame(spark, [correction], WRITE_SCHEMA))
         readers.append(shared.read())
         shared.fold()
     for volume, reader in zip((0.0, 1.0, 2.0, 2.0), (*readers, shared.read())):

@@ -59,14 +59,19 @@ def _matrix(vectors: pa.ChunkedArray, terms: int = 1) -> np.ndarray:
 
 
 def _similar_rows(weights: np.ndarray, rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    """Halve rows along their most varied term until they are blocks, so that bounds are tight."""
-    if len(rows) <= size:
-        yield rows
-        return
-    rows = rows[np.argsort(weights[rows, weights[rows].var(axis=0).argmax()], kind="stable")]
-    half = math.ceil(len(rows) / size) // 2 * size
-    yield from _similar_rows(weights, rows[:half], size)
-    yield from _similar_rows(weights, rows[half:], size)
+    """Cut rows into blocks of similar vectors, so that bounds are tight.
+
+    Each cut is across the most varied term, between whole blocks, where it parts the values best.
+    """
+    uncut = [rows]
+    while uncut:
+        if len(rows := uncut.pop()) <= size:
+            yield rows
+            continue
+        values = weights[rows, weights[rows].var(axis=0).argmax()]
+        order, cuts = np.argsort(values, kind="stable"), np.arange(size, len(rows), size)
+        parted = (values[order] - values.mean()).cumsum()[cuts - 1] ** 2 / cuts / (len(rows) - cuts)
+        uncut += reversed(np.split(rows[order], [cuts[parted.argmax()]]))
 
 
 def _index_shard(block_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

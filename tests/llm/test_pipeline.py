@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from chandlery.llm import queries
 from chandlery.workspace import stage
 from tests.llm.corpus import SYLLABLES, document, documents, prose
 
@@ -31,11 +32,14 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark):
     for rows, left in ((identified, [200, 202, 203]), (exact, [200, 203]), (near, [200])):
         assert sorted(row.doc_id for row in rows.collect()) == [*range(len(clean)), *left]
 
-    def web_to_books(rows):
-        sizes = dict(rows.selectExpr("source", "length(text) n").groupBy("source").sum().collect())
-        return sizes["web"] / sizes["books"]
-
-    assert web_to_books(mixed) == pytest.approx(web_to_books(near) ** 0.5, rel=0.1)
+    before, after = (
+        dict(rows.selectExpr("source", "length(text) AS size").groupBy("source").sum().collect())
+        for rows in (near, mixed)
+    )
+    weight = before["web"] ** 0.5 / sum(size**0.5 for size in before.values())
+    one_block_and_a_text = queries.CORPUS_MIX.block_size + max(len(row["text"]) for row in clean)
+    assert abs(after["web"] - weight * sum(after.values())) < one_block_and_a_text
+    assert after["books"] == before["books"]
     assert {row.doc_id for row in packed.collect()} == {row.doc_id for row in mixed.collect()}
 
 

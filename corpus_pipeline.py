@@ -4,8 +4,12 @@ Each stage takes a session, the documents that the stage before it kept, and the
 Its result is written to the shared folder and read back, so a lost executor costs at most part of
 one stage. Every stage but the last returns whole rows of its input, with any extra columns. An
 empty input gives an empty result.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py CORPUS OUTPUT
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chandlery.llm import exact_dedup, language, queries, simhash
@@ -52,3 +56,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="Filter, de-duplicate, mix and pack documents.")
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(SparkSession.builder.getOrCreate(), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

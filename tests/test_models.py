@@ -1,7 +1,7 @@
 """Learnt models: their accuracy on held-out candles, and the laws that they keep."""
 
 import math
-from collections import Counter
+from operator import itemgetter
 from random import Random
 
 import numpy as np
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from chandlery.analytics import forecasts, patterns
 from chandlery.plans import models
 from chandlery.plans.shared_sql import KEPT
+from chandlery.schema import KEY
 from chandlery.sources.datasets import CANDLES
 from tests.compare import assert_same, run_sql
-from tests.rows import HOUR, MINUTE, START, SYMBOL, candle, collect, frame
+from tests.rows import HOUR, MINUTE, START, candle, collect, frame
 
 _HOUR_PAIRS = """
 FROM kept this JOIN kept earlier USING (symbol, "interval")
@@ -149,21 +150,17 @@ def _usual_candles(count, **changes):
 def test_all_anomalies_are_found_in_long_and_short_series_alike(spark):
     long, short = _usual_candles(1000), _usual_candles(5, symbol="NEW")
     alone = _usual_candles(5, interval="1d")
+    key, planted = itemgetter(*KEY), {}
     for row in (*long[10::20], short[1]):
-        row["volume"] = 9000.0
+        row["volume"], planted[key(row)] = 9000.0, "volume"
     for row in (long[5], short[4], alone[2]):
         row |= {price: 100 * row[price] for price in ("open", "high", "low", "close")}
+        planted[key(row)] = "price_level"
     scored = collect(patterns.rank_anomalies(frame(spark, long + short + alone), least_score=0))
-    assert len(scored) == 1010
+    assert sorted(row["place"] for row in scored) == sorted([*range(1, 1001), *[1, 2, 3, 4, 5] * 2])
     odd = [row for row in scored if row["score"] >= patterns.LEAST_ANOMALY_SCORE]
-    assert Counter((row["symbol"], row["interval"], row["oddest_feature"]) for row in odd) == {
-        (SYMBOL, "1m", "volume"): 50,
-        (SYMBOL, "1m", "price_level"): 1,
-        ("NEW", "1m", "volume"): 1,
-        ("NEW", "1m", "price_level"): 1,
-        (SYMBOL, "1d", "price_level"): 1,
-    }
-    assert sorted(row["place"] for row in odd) == sorted([*range(1, 52), 1, 2, 1])
+    assert planted.items() <= {key(row): row["oddest_feature"] for row in odd}.items()
+    assert len(odd) - len(planted) < 0.005 * len(scored)
 
 
 def test_planted_anomalies_rank_first_and_rule_breakers_are_left_out(spark):

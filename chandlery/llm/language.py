@@ -5,6 +5,7 @@ consecutive windows of bytes, and the windows' probabilities are averaged by the
 score is roughly the share of the text that is in the language. Nothing is shuffled.
 """
 
+from bisect import bisect_left
 from dataclasses import dataclass
 
 import numpy as np
@@ -89,13 +90,16 @@ def _examples(docs: DataFrame, max_examples: int) -> pa.Table:
     sizes = labelled.groupBy("lang").count().limit(max_examples + 1).toArrow()
     if len(sizes) > max_examples:
         raise ValueError(f"There are more languages than the {max_examples} examples")
+    # Twice as many texts as needed are looked at, since some are copies or have no letter.
+    counts, wanted = sizes["count"].to_numpy(), 2 * max_examples
+    allowance = bisect_left(range(wanted), wanted, key=lambda most: counts.clip(max=most).sum())
     # The hash of a text places it in its language's line, so the choice is the same on every run.
     place = "pmod(xxhash64(text), 1e9) / 1e9 * count AS place"
     start = f"1 + pmod(hash(text), greatest(length(text) - {EXCERPT_CHARS}, 0) + 1)"
     return (
         labelled.join(F.broadcast(docs.sparkSession.createDataFrame(sizes)), "lang")
         .selectExpr("lang", "string(text) AS text", place)
-        .where(f"place < {max_examples} AND {_HAS_LETTER}")
+        .where(f"place < {allowance} AND {_HAS_LETTER}")
         .selectExpr("lang", "place", f"binary(substr(text, {start}, {EXCERPT_CHARS})) AS excerpt")
         .distinct()
         .orderBy("place", "lang", "excerpt")

@@ -12,7 +12,8 @@ class Folder:
         # Spark would take the path for a pattern, find nothing and so see an empty table.
         if any(character in str(path) for character in _PATTERN_CHARACTERS):
             raise ValueError(f"The path {path} must not contain any of {_PATTERN_CHARACTERS}")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         root = self._hadoop_path(str(path))
         self._files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path: str = self._files.makeQualified(root).toString()
@@ -34,8 +35,12 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The paths that match a glob, relative to the folder."""
-        found = self._files.globStatus(self._at(pattern)) or []
-        return [status.getPath().toString().removeprefix(f"{self.path}/") for status in found]
+        if not (found := self._files.globStatus(self._at(pattern))):
+            return []
+        # One text for all paths spares several calls to the JVM for each.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        text = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [path.removeprefix(f"{self.path}/") for path in text.split("\0")]
 
     def mark(self, relative: str) -> None:
         """Create an empty file, which appears all at once on every file system."""

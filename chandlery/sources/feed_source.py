@@ -10,7 +10,8 @@
 The range may also be given in epoch milliseconds, as ``start_ms`` and ``end_ms``. Further options
 are ``api_key``, ``timeout_s``, ``lanes`` and ``pause_folder``, a shared folder through which a
 throttled lane holds back the others; without it, ``lanes`` defaults to 1. A stream may
-leave out the end, and then follows the feed, reading candles once they have closed.
+leave out the end, and then follows the feed, reading candles once they have closed. It works off a
+backlog in batches of ``max_batch_pages``; with the trigger ``availableNow`` Spark runs only one.
 """
 
 import re
@@ -32,7 +33,7 @@ from chandlery.functions.clock import DAY_MS, LAST_EPOCH_MS, SECOND_MS
 from chandlery.functions.intervals import INTERVAL_MS, LABELS
 from chandlery.operators.pages import page_candles, with_pages
 from chandlery.operators.requests import DEFAULT_INTERVAL, DEFAULT_SYMBOL
-from chandlery.protocol import MAX_PAGE_SIZE, STATUS_OK, TIMEOUT_S
+from chandlery.protocol import CALLS_PER_MINUTE, MAX_PAGE_SIZE, STATUS_OK, TIMEOUT_S
 from chandlery.sources.feed_client import (
     DEFAULT_LANES,
     Clock,
@@ -43,6 +44,8 @@ from chandlery.sources.feed_client import (
     Transport,
 )
 
+MAX_BATCH_PAGES = 60 * CALLS_PER_MINUTE
+
 _LONGEST_MONTH_MS = 31 * DAY_MS
 
 
@@ -107,10 +110,16 @@ class _RangeReader(DataSourceReader):
 
 
 class _CursorReader(DataSourceStreamReader):
-    """A stream whose checkpointed offset is the first ``open_time`` that it has not read."""
+    """A stream whose checkpointed offset is the first ``open_time`` that it has not read.
+
+    Spark asks for a batch's end without saying where it starts. So the reader keeps the end of the
+    last batch that was planned, and after a restart Spark plans that one again first.
+    """
 
-    def __init__(self, ranges: _RangeReader):
-        self._ranges = ranges
+    def __init__(self, ranges: _RangeReader, max_batch_pages: int):
+        self._ranges, self._cursor_ms = ranges, ranges.start_ms
+        pages_of_each = max(1, max_batch_pages // len(ranges.symbols))
+        self._batch_ms = pages_of_each * ranges.page_size * INTERVAL_MS[ranges.interval]
 
     def initialOffset(self) -> dict:
         return {"cursor_ms": self._ranges.start_ms}
@@ -119,9 +128,13 @@ class _CursorReader(DataSourceStreamReader):
         ranges = self._ranges
         period_ms = _LONGEST_MONTH_MS if ranges.interval == "1M" else INTERVAL_MS[ranges.interval]
         last_closed = int(ranges.clock.now() * SECOND_MS) - period_ms
-        return {"cursor_ms": max(ranges.start_ms, min(ranges.end_ms, last_closed) + 1)}
+        due = min(min(ranges.end_ms, last_closed) + 1, self._cursor_ms + self._batch_ms)
+        return {"cursor_ms": max(self._cursor_ms, due)}
 
     def partitions(self, start: dict, end: dict) -> list[_Lane]:
+        if end["cursor_ms"] < start["cursor_ms"]:
+            raise FeedError(f"The cursor would go back from {start} to {end}")
+        self._cursor_ms = end["cursor_ms"]
         return self._ranges.lanes_for(start["cursor_ms"], end["cursor_ms"] - 1)
 
     def read(self, partition: _Lane) -> Iterator[tuple]:
@@ -151,7 +164,8 @@ class FeedSource(DataSource):
         return _RangeReader(self.options, self.transport(), self.clock())
 
     def streamReader(self, schema: StructType) -> _CursorReader:
-        return _CursorReader(self.reader(schema))
+        max_batch_pages = int(self.options.get("max_batch_pages", MAX_BATCH_PAGES))
+        return _CursorReader(self.reader(schema), max_batch_pages)
 
 
 def feed_candles(pages: DataFrame) -> DataFrame:

@@ -184,14 +184,17 @@ def test_the_data_source_fails_loudly(spark, fault, options, message):
 def test_the_stream_source_reads_closed_candles_and_resumes_at_its_cursor(spark, tmp_path):
     def read_until(minute):
         _register(spark, Endpoint(CANDLES), InstantClock((START + minute * MINUTE).timestamp()))
-        stream = feed_candles(spark.readStream.format("candle_feed").options(**RANGE).load())
+        options = {**RANGE, "batch_size": 100, "max_batch_pages": 10}
+        stream = feed_candles(spark.readStream.format("candle_feed").options(**options).load())
         query = stream.writeStream.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/state")
         query.processAllAvailable()
         query.stop()
         return bag(spark.read.parquet(f"{tmp_path}/out"))
 
     assert read_until(14.5) == bag(row for row in CANDLES if row["open_time"] <= START + 7 * MINUTE)
+    assert read_until(700) == bag(row for row in CANDLES if row["open_time"] < START + 700 * MINUTE)
     assert read_until(5000) == bag(CANDLES)
+    assert len(list(tmp_path.glob("state/commits/[0-9]*"))) == 5
 
 
 def test_a_replay_says_where_and_why_each_request_failed(spark):

@@ -12,7 +12,7 @@ from chandlery.operators.requests import APPEND, UPSERT
 from chandlery.operators.splits import cut_points
 from chandlery.plans.scratch import empty_table, file_report, new_table_name, stored_candles
 from chandlery.sources.candle_sink import CandleSink
-from chandlery.sources.candle_table import CandleTable, RevisedCandleTable
+from chandlery.sources.candle_table import CandleTable, RevisedCandleTable, registered_location
 from chandlery.sources.catalog_table import CatalogCandleTable
 from chandlery.sources.datasets import REQUESTS, RESPONSES
 from chandlery.sources.pooled_feed import page_through
@@ -116,7 +116,8 @@ def ingest_into_catalog(
     """
     name, revisions = name or f"spark_catalog.{new_table_name(spark)}", "decimal(21,0)"
     if name.startswith("spark_catalog."):
-        table = RevisedCandleTable(spark, new_folder(spark, "candles"), name, revisions)
+        path = registered_location(spark, name) or new_folder(spark, "candles")
+        table = RevisedCandleTable(spark, path, name, revisions)
     else:
         table = CatalogCandleTable(spark, name, revision_type=revisions)
     _queue_with_a_restart(requests.pad_dates(REQUESTS.read(spark, data_dir)), data_dir, table)

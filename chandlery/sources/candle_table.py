@@ -44,6 +44,14 @@ def _stored_revision_type(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def registered_location(spark: SparkSession, name: str) -> str | None:
+    """The folder of a table in the session's catalog; None if there is no such table."""
+    if not spark.catalog.tableExists(name):
+        return None
+    details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(?)", [name])
+    return details.where("col_name = 'Location'").first().data_type
+
+
 class CandleTable(PartitionedTable, CandleSink):
     """Candles at a path, which may also be registered under a ``name`` like ``market.candles``."""
 
@@ -62,9 +70,7 @@ class CandleTable(PartitionedTable, CandleSink):
         super().create()
         if self.name is None:
             return
-        if self.spark.catalog.tableExists(self.name):
-            details = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(?)", [self.name])
-            location = details.where("col_name = 'Location'").first().data_type
+        if location := registered_location(self.spark, self.name):
             if Folder(self.spark, location).path != self.folder.path:
                 raise ValueError(f"{self.name} is at {location}, not at {self.folder.path}")
             return

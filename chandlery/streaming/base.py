@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from chandlery.sources.datasets import Dataset
 from chandlery.sources.folders import Folder
@@ -20,9 +20,13 @@ STATE_ON_DISK = {
 
 
 class StreamJob(ABC):
-    """A streaming query that keeps its progress and its output in one folder."""
+    """A streaming query that merges each batch into tables, and keeps its progress in a folder.
+
+    Spark repeats a batch that was cut short, so ``apply`` must be safe to run twice.
+    """
 
     inputs: tuple[Dataset, ...]
+    output_mode = "append"
     query_settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -43,8 +47,8 @@ class StreamJob(ABC):
         return stream
 
     @abstractmethod
-    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        """Say where the transformed stream goes."""
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the tables up to date with one batch of the transformed stream."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -58,29 +62,15 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with settings(self.spark, {**PARQUET_SETTINGS, **self.query_settings}):
             return (
-                self.sink(self.transform(*streams).writeStream)
+                self.transform(*streams)
+                .writeStream.outputMode(self.output_mode)
+                .foreachBatch(self.apply)
                 .option("checkpointLocation", f"{self.folder}/progress")
                 .trigger(**trigger)
                 .start()
             )
 
 
-class TableJob(StreamJob):
-    """A streaming job that merges each batch into tables.
-
-    Spark repeats a batch that was cut short, so ``apply`` must be safe to run twice.
-    """
-
-    output_mode = "append"
-
-    @abstractmethod
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the tables up to date with one batch of the transformed stream."""
-
-    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.outputMode(self.output_mode).foreachBatch(self.apply)
-
-
 class BatchLog:
     """A folder that grows by one subfolder for each batch. A repeated batch replaces its own."""
 

@@ -15,7 +15,7 @@ from chandlery.sources.candle_sink import CandleSink
 from chandlery.sources.candle_table import RevisedCandleTable
 from chandlery.sources.datasets import LOADS, RESPONSES
 from chandlery.sources.partitioned import PartitionedTable, by_run_block
-from chandlery.streaming.base import BatchLog, TableJob
+from chandlery.streaming.base import BatchLog, StreamJob
 from chandlery.workspace import pinned
 
 # The files of one load are written at most this far apart.
@@ -24,7 +24,7 @@ LOAD_ARRIVES_WITHIN_MS = HOUR_MS
 _WRITTEN_MS = "unix_millis(_metadata.file_modification_time)"
 
 
-class PageDelivery(TableJob):
+class PageDelivery(StreamJob):
     """Turns a stream of responses into typed candles, each page exactly once.
 
     A table remembers the number of every call, so a copy is dropped however late it is. A batch's
@@ -68,7 +68,7 @@ class PageDelivery(TableJob):
         return self._output.read().where("kind = 'rejected'").select("response.*")
 
 
-class UpsertJob(TableJob):
+class UpsertJob(StreamJob):
     """Upserts what passes the checks into a table that stores revisions, and sets the rest aside.
 
     The table is ``candles`` in the job's folder, unless another is given.

@@ -31,7 +31,7 @@ from chandlery.protocol import (
 from chandlery.schema import CALL, RUN
 from chandlery.sources.datasets import LOADS, REQUESTS, RESPONSES
 from chandlery.sources.partitioned import PartitionedTable, Partitioning, by_month, by_run_block
-from chandlery.streaming.base import STATE_ON_DISK, TableJob
+from chandlery.streaming.base import STATE_ON_DISK, StreamJob
 from chandlery.workspace import stage
 
 logger = logging.getLogger(__name__)
@@ -56,7 +56,7 @@ _INCIDENT = {
 }
 
 
-class QualityMonitor(TableJob):
+class QualityMonitor(StreamJob):
     """For each hour of ``loaded_at``, the rows that came in and those that break a row check."""
 
     inputs = (LOADS,)
@@ -94,7 +94,7 @@ def _incidents(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-class FeedIncidents(TableJob):
+class FeedIncidents(StreamJob):
     """A symbol's failed calls, grouped while each follows the last within five minutes.
 
     The state store drops the copies of a call. Incidents are stored by the week, so a batch
@@ -147,7 +147,7 @@ class FeedIncidents(TableJob):
         return stored.where(in_one_week).unionByName(at_seams)
 
 
-class StalledRequests(TableJob):
+class StalledRequests(StreamJob):
     """Each valid request, with the first page that it got within ten minutes, if any.
 
     A stream-to-stream join without a watermark would keep every page for ever. Here a page waits
@@ -206,7 +206,7 @@ class StalledRequests(TableJob):
         )
 
 
-class FetchProgress(TableJob):
+class FetchProgress(StreamJob):
     """For each run: its pages, candles and waits so far, its next cursor and its ``state``.
 
     A run is ``fetching``, ``waiting``, ``finished`` or ``failed``. Each response is cut down to a

@@ -1,8 +1,10 @@
 """What the operators share when they read a table of documents, or pick rows from it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chandlery.operators.ordered import first_rows
+from chandlery.operators.joins import lookup_join
+from chandlery.workspace import stage
 
 DOC_ID = "bigint(doc_id) AS doc_id"
 TEXT = "coalesce(string(text), '')"
@@ -15,6 +17,12 @@ IDENTIFY = (
     f"xxhash64(doc_id IS NULL, {TEXT}) AS text_key",
 )
 
+# A list of at most this many documents, some 50 MB, is broadcast. A longer one is joined.
+MAX_BROADCAST_DOCUMENTS = 500_000
+
+# Of rows equal in id and text the other columns pick one, whatever the order of the rows.
+KEPT_ROW = "min_by(doc, xxhash64(to_json(doc))) FILTER (WHERE kept)"
+
 _SMALL_INPUT_BYTES = 64 << 20
 _BYTES_WORTH_A_TASK = 1 << 20
 
@@ -28,12 +36,14 @@ def spread(docs: DataFrame) -> DataFrame:
     return docs
 
 
-def one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One whole row of ``docs`` for each ``IDENTITY`` in ``chosen``.
+def set_apart(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``IDENTITY`` is not ``listed``, and the others as ``doc`` beside their entry.
 
-    Texts are shuffled once, and repeated rows are thinned out before that. Among rows of equal
-    id and text, the other columns decide, so the choice does not depend on the order of rows.
+    Each identity must be listed once. Both results share one shuffle of the texts, and need none
+    if the list is short.
     """
-    rest = "xxhash64(to_json(struct(* EXCEPT (text)))) AS rest"
-    rows = first_rows(docs.selectExpr(*IDENTIFY, rest, "struct(*) AS doc"), IDENTITY, "rest", 1)
-    return rows.join(chosen.select(*IDENTITY), list(IDENTITY), "left_semi").select("doc.*")
+    listed = stage(listed.selectExpr("*", "true AS is_listed"), "listed-documents")
+    if listed.count() <= MAX_BROADCAST_DOCUMENTS:
+        listed = F.broadcast(listed)
+    rows = lookup_join(docs.selectExpr(*IDENTIFY, "struct(*) AS doc"), listed, IDENTITY, "left")
+    return rows.where("is_listed IS NULL").select("doc.*"), rows.where("is_listed")

@@ -16,7 +16,7 @@ expressions.
 from pyspark.sql import DataFrame
 
 from chandlery.functions.sql import named
-from chandlery.llm.documents import DOC_ID, IDENTIFY, IDENTITY, TEXT, one_row_each
+from chandlery.llm.documents import DOC_ID, IDENTIFY, IDENTITY, KEPT_ROW, TEXT, set_apart
 from chandlery.operators.joins import lookup_join
 from chandlery.workspace import stage
 
@@ -33,10 +33,6 @@ _POSITION_BYTES = 7
 _ROW_BITS = 33
 
 
-class DigestCollision(RuntimeError):
-    """Different texts have the same digest and witness. Neither may be dropped for the other."""
-
-
 def _digests(docs: DataFrame) -> DataFrame:
     """A narrow row for each document. It is written down, so its ``row_id`` never changes."""
     texts = docs.selectExpr(
@@ -98,36 +94,34 @@ def _merge_tree(digests: DataFrame, fan_in: int, lane_entries: int) -> DataFrame
     return entries.select("content.digest", "content.witness", "keeper", "size")
 
 
-def _compare_texts(docs: DataFrame, decisions: DataFrame) -> None:
-    members = decisions.where("group_size > 1").select(*IDENTITY, *_CONTENT).distinct()
-    texts = lookup_join(docs.selectExpr(*IDENTIFY, "text"), members, IDENTITY, "inner")
-    collisions = (
-        texts.selectExpr(*_CONTENT, f"{NORMALISED} AS normalised")
-        .groupBy(*_CONTENT)
-        .agg(*named(differ="min(normalised) != max(normalised)"))
-        .where("differ")
-    )
-    if digest := collisions.selectExpr("lower(hex(min(digest)))").first()[0]:
-        raise DigestCollision(f"Different texts have the digest {digest}")
-
-
-def _decide(docs: DataFrame, fan_in: int, lane_entries: int, compare_texts: bool) -> DataFrame:
+def _decide(docs: DataFrame, fan_in: int, lane_entries: int) -> DataFrame:
     if fan_in < 2:
         raise ValueError("A merge needs at least two runs")
     digests = _digests(docs)
-    groups = stage(_merge_tree(digests, fan_in, lane_entries), "merged-digests")
-    decisions = lookup_join(digests, groups, _CONTENT, "inner").selectExpr(
+    groups = stage(_merge_tree(digests, fan_in, lane_entries).where("size > 1"), "copy-groups")
+    return lookup_join(digests, groups, _CONTENT, "left").selectExpr(
         "doc_id",
-        "keeper.doc_id AS keep_id",
-        "size AS group_size",
-        "row_id = keeper.row_id AS kept",
+        "IF(size IS NULL, doc_id, keeper.doc_id) AS keep_id",
+        "coalesce(size, 1) AS group_size",
+        "size IS NULL OR row_id = keeper.row_id AS kept",
         *_CONTENT,
         *IDENTITY,
     )
-    if compare_texts:
-        decisions = stage(decisions, "copy-decisions")
-        _compare_texts(docs, decisions)
-    return decisions
+
+
+def _survivors(docs: DataFrame, decisions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows without a copy, and the kept row of each group once its texts have been compared."""
+    in_groups = decisions.where("group_size > 1").groupBy(*IDENTITY, *_CONTENT)
+    single, members = set_apart(docs, in_groups.agg(*named(kept="bool_or(kept)")))
+    collision = "raise_error('Different texts have the digest ' || lower(hex(digest)))"
+    return single, (
+        members.selectExpr("*", "doc.text")
+        .selectExpr("*", f"{NORMALISED} AS normalised")
+        .groupBy(*_CONTENT)
+        .agg(*named(doc=KEPT_ROW, uniform="min(normalised) = max(normalised)"))
+        .where(f"IF(uniform, true, {collision})")
+        .select("doc.*")
+    )
 
 
 def find_copies(
@@ -142,14 +136,20 @@ def find_copies(
     Of each group exactly one row is ``kept``, even among repeated rows: that with the most code
     points, and then with the smallest id, null last. Other columns are ignored.
 
-    Comparing the texts shuffles them once, and raises ``DigestCollision`` if a group is not
-    uniform. Without ``compare_texts`` only digests are ever shuffled.
+    If different texts ever share a digest and witness, the job fails rather than drop one. Finding
+    that out may take a shuffle of the texts; without ``compare_texts`` only digests are shuffled.
     """
-    return _decide(docs, fan_in, lane_entries, compare_texts).selectExpr(
+    decisions = _decide(docs, fan_in, lane_entries)
+    if compare_texts:
+        decisions = stage(decisions, "copy-decisions")
+        _, compared = _survivors(docs.select("doc_id", "text"), decisions)
+        compared.count()
+    return decisions.selectExpr(
         "doc_id", "keep_id", "group_size", "kept", "lower(hex(digest)) AS text_sha256"
     )
 
 
-def drop_copies(docs: DataFrame, fan_in: int = FAN_IN, compare_texts: bool = True) -> DataFrame:
+def drop_copies(docs: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
     """The rows that ``find_copies`` keeps, with all their columns."""
-    return one_row_each(docs, _decide(docs, fan_in, LANE_ENTRIES, compare_texts).where("kept"))
+    single, kept = _survivors(docs, _decide(docs, fan_in, LANE_ENTRIES))
+    return single.union(kept)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.functions.sql import named
-from chandlery.llm.documents import DOC_ID, IDENTIFY, IDENTITY, TEXT, one_row_each, spread
+from chandlery.llm.documents import DOC_ID, IDENTIFY, IDENTITY, KEPT_ROW, TEXT, set_apart, spread
 from chandlery.operators.components import as_stars, component_roots
 from chandlery.operators.joins import lookup_join
 from chandlery.workspace import stage
@@ -33,6 +33,7 @@ _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 65_536
 _LINKS_AT_ONCE = 500_000
 _BUCKET = ("mask", "bucket")
+_ROW = f"struct(doc_id IS NULL AS no_id, doc_id, {', '.join(IDENTITY)})"
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
@@ -152,15 +153,18 @@ def connect(
     return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
-def _classes(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
-    """Each document's fingerprint, and each fingerprint's ``root`` and ``first`` document."""
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Each row's fingerprint and, unless it is alone in its group, the group's ``first`` row."""
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word")
     value = fingerprint(F.expr(TEXT), shingle_words).alias("fingerprint")
     printed = stage(spread(docs).select(*map(F.expr, (DOC_ID, *IDENTIFY)), value), "fingerprints")
-    first = f"min(struct(doc_id IS NULL AS no_id, doc_id, {', '.join(IDENTITY)}))"
-    distinct = stage(printed.groupBy("fingerprint").agg(*named(first=first)), "distinct-prints")
-    return printed, connect(distinct, max_distance)
+    distinct = printed.groupBy("fingerprint").agg(*named(size="count(*)", first=f"min({_ROW})"))
+    classes = stage(connect(stage(distinct, "distinct-prints"), max_distance), "fingerprint-roots")
+    groups = classes.groupBy("root").agg(*named(size="sum(size)", first="min(first)"))
+    shared = groups.where("size > 1").drop("size")
+    firsts = lookup_join(classes.select("fingerprint", "root"), shared, ["root"], "inner")
+    return lookup_join(printed, firsts, ["fingerprint"], "left")
 
 
 def near_duplicates(
@@ -172,18 +176,17 @@ def near_duplicates(
     bits; it is null only if all those ids are. Null and blank texts have the fingerprint 0 and
     are linked like any other. Repeated rows come back repeated, and other columns are ignored.
     """
-    printed, classes = _classes(docs, shingle_words, max_distance)
-    classes = stage(classes.select("fingerprint", "root", "first.doc_id"), "fingerprint-roots")
-    smallest = classes.groupBy("root").agg(*named(component_id="min(doc_id)"))
-    components = lookup_join(classes.drop("doc_id"), smallest, ["root"], "inner")
-    grouped = lookup_join(printed, components, ["fingerprint"], "inner")
-    return grouped.select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, shingle_words, max_distance).selectExpr(
+        "doc_id", "fingerprint", "coalesce(first.doc_id, doc_id) AS component_id"
+    )
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one whole row of each group of ``near_duplicates``: one with the smallest id."""
-    _, classes = _classes(docs, shingle_words, max_distance)
-    chosen = classes.groupBy("root").agg(*named(first="min(first)")).select("first.*")
-    return one_row_each(docs, chosen)
+    in_groups = _grouped(docs, shingle_words, max_distance).where("first IS NOT NULL")
+    decisions = in_groups.selectExpr(*IDENTITY, f"first = {_ROW} AS kept").distinct()
+    single, members = set_apart(docs, decisions)
+    kept = members.where("kept").groupBy(*IDENTITY).agg(*named(doc=KEPT_ROW))
+    return single.union(kept.select("doc.*"))

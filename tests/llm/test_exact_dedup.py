@@ -8,6 +8,7 @@ from random import Random
 import pytest
 
 from chandlery.llm import exact_dedup, queries, queries_sql
+from chandlery.workspace import settings
 from tests.compare import assert_same, run_sql
 from tests.llm.corpus import document, documents, odd_documents, prose
 
@@ -63,11 +64,26 @@ def test_the_witness_tells_apart_texts_with_one_digest(spark, monkeypatch):
     assert {row[:4] for row in found} == {row[:4] for row in _brute_force(_copies(200))}
 
 
-def test_a_collision_of_digest_and_witness_fails_instead_of_dropping_a_text(spark, monkeypatch):
+@pytest.mark.parametrize("operator", [exact_dedup.find_copies, exact_dedup.drop_copies])
+def test_a_collision_of_digest_and_witness_fails_and_drops_no_text(spark, monkeypatch, operator):
     monkeypatch.setattr(exact_dedup, "DIGEST", WEAK_DIGEST)
     monkeypatch.setattr(exact_dedup, "WITNESS", "0L")
-    with pytest.raises(exact_dedup.DigestCollision):
-        exact_dedup.find_copies(documents(spark, _copies(200)))
+    with pytest.raises(Exception, match="Different texts have the digest"):
+        operator(documents(spark, _copies(200))).collect()
+
+
+def test_with_too_many_copies_to_broadcast_the_texts_share_one_shuffle(
+    spark, odd_docs, monkeypatch, capsys
+):
+    expected = Counter(exact_dedup.drop_copies(odd_docs).collect())
+    monkeypatch.setattr("chandlery.llm.documents.MAX_BROADCAST_DOCUMENTS", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = exact_dedup.drop_copies(odd_docs)
+        assert Counter(kept.collect()) == expected
+    kept.explain()
+    plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert len(re.findall(r"FileScan parquet \[doc_id#\d+L,text#", plan)) == 1
+    assert "Broadcast" not in plan
 
 
 def test_every_step_runs_without_python(spark, monkeypatch, capsys):

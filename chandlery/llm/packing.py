@@ -152,7 +152,7 @@ class Packer:
         def route(piece: Piece) -> None:
             insort(queues[bisect_left(self.tiers, len(piece.ids))], piece, key=_length)
 
-        for piece in pieces:
+        for piece in sorted(pieces, key=_length):
             route(piece)
         windows = []
         for level in reversed(range(len(self.tiers))):

@@ -137,8 +137,14 @@ def _sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
         for in_class in ("toxic", "NOT toxic")
     )
     texts = docs.selectExpr(DOC_ID, f"{TEXT} AS text")
-    chosen = texts.join(F.broadcast(toxic.union(ordinary)), "doc_id")
-    return stage(chosen.groupBy("text").agg(*named(toxic="bool_or(toxic)")), "toxicity-sample")
+    chosen = (
+        texts.join(F.broadcast(toxic.union(ordinary)), "doc_id")
+        .groupBy("doc_id")
+        .agg(*named(text="max(text)", toxic="bool_or(toxic)"))
+        .groupBy("text")
+        .agg(*named(toxic="bool_or(toxic)"))
+    )
+    return stage(chosen, "toxicity-sample")
 
 
 def _word_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,9 +248,9 @@ def fit(
     """Learn from the documents that ``labels`` marks, by ``doc_id``, as ``toxic`` (1) or not (0).
 
     At most ``max_documents_per_class`` labels of each class are used, chosen by a hash of the id.
-    Labels with a null are ignored. Copies of a text count once, as toxic if any is marked so. A
-    cue is at least ``min_lift`` times as frequent in toxic text, beyond doubt. Without words of
-    both classes there is none.
+    Labels with a null are ignored, and an id with several texts stands for the one that sorts
+    last. Copies of a text count once, as toxic if any is marked so. A cue is at least ``min_lift``
+    times as frequent in toxic text, beyond doubt. Without words of both classes there is none.
     """
     sample = _sample(docs, labels, max_documents_per_class)
     cues = _find_cues(sample, min_lift)

@@ -14,6 +14,8 @@ def slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     firsts = np.flatnonzero(np.diff((sizes.cumsum() - sizes) // max_bytes, prepend=-1))
     for first, end in pairwise([*firsts.tolist(), len(texts)]):
         yield slice(first, end)
+    # An idle worker would otherwise hold on to the memory that the work on the slices took.
+    pa.default_memory_pool().release_unused()
 
 
 def as_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

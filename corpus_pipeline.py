@@ -15,9 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from chandlery.llm import exact_dedup, language, queries, simhash
 from chandlery.workspace import stage
 
+ARROW_BATCH_BYTES = 4 << 20
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Spark and Python each hold several copies of a batch, and all of them outside the heap.
+
+    A stage runs after its function has returned, so the setting stays in the session.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages in ``lang``, and drop the texts that have no letter or fit none."""
+    _use_small_batches(spark)
     return language.fit(docs).keep_identified(docs)
 
 
@@ -28,6 +39,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group of close SimHash fingerprints."""
+    _use_small_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -38,6 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize and pack every row. The result has each piece's ids and its place in a sequence."""
+    _use_small_batches(spark)
     return queries.list_pieces(queries.training_sequences(docs))
 
 

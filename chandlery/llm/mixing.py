@@ -1,22 +1,13 @@
-"""Mixing sources to target weights, in an order that is proportionately fair (Pfair).
+"""Mixing sources to target weights, in an order that is proportionately fair.
 
-Each source is shuffled and cut into blocks of equal size, and the mix takes one block in each
-*slot*. Block j, from 0, of a source of weight w is released at ``floor(j / w)`` and has the
-deadline ``ceil((j + 1) / w)``; each slot goes to the released block with the earliest deadline.
-After any number t of slots, a source that has not run out has then had ``w * t`` blocks, give or
-take less than one (Baruah et al., "Proportionate Progress", 1996).
-
-With weights that are fractions, the order repeats. So one period of it is worked out in advance,
-and each block finds its slot by arithmetic, without a pass through the blocks in turn.
+Each source is shuffled and cut into blocks of equal size, and ``pfair`` gives each block its slot
+in the mix. At every point, each source is then less than one block off its weight. Only sizes and
+keys are shuffled to find that out.
 """
 
-import heapq
 import math
-from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from fractions import Fraction
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,19 +15,18 @@ from pyspark.sql import functions as F
 
 from chandlery.functions.sql import named
 from chandlery.llm.documents import DOC_ID, TEXT
+from chandlery.llm.pfair import Schedule, whole_quotas
 from chandlery.operators.joins import lookup_join
 from chandlery.operators.ordered import Ordering, Total, running
 from chandlery.workspace import stage
 
 Weights = Mapping[str | None, float]
 
-# Weights are exact where they are fractions of at most this many parts, and rounded otherwise.
-WEIGHT_PARTS = 20_000
-# With the parts, this bounds the one table that is broadcast: a number for each slot of a period.
+# This bounds the one table that is broadcast, which has a row for each source.
 MAX_SOURCES = 100_000
 
 _KEYS = ("id_key", "draw")
-_SHARES = "source string, quota bigint, blocks bigint, turns array<bigint>"
+_SHARES = "source string, source_no bigint, weight double, blocks bigint"
 
 
 def tempered(exponent: float) -> Callable[[Weights], Weights]:
@@ -44,46 +34,23 @@ def tempered(exponent: float) -> Callable[[Weights], Weights]:
     return lambda sizes: {source: size**exponent for source, size in sizes.items()}
 
 
-def whole_quotas(weights: Sequence[float]) -> list[int]:
-    """Positive weights as the slots that each source has in one period; each has at least one."""
-    total = math.fsum(weights)
-    shares = [Fraction(weight / total).limit_denominator(WEIGHT_PARTS) for weight in weights]
-    period = math.lcm(*{share.denominator for share in shares})
-    if period > WEIGHT_PARTS or sum(shares) != 1 or not all(shares):
-        period = WEIGHT_PARTS
-    return [max(1, round(period * weight / total)) for weight in weights]
-
-
-def earliest_deadline_first(quotas: Sequence[int]) -> list[list[int]]:
-    """The slots of one period that go to each source. Equal deadlines go to the earlier source."""
-    period, turns, ready = sum(quotas), [[] for _ in quotas], []
-    releases = defaultdict(list, {0: list(range(len(quotas)))})
-    for slot in range(period):
-        for source in releases.pop(slot, ()):
-            deadline = -(-(len(turns[source]) + 1) * period // quotas[source])
-            heapq.heappush(ready, (deadline, source))
-        _, source = heapq.heappop(ready)
-        turns[source].append(slot)
-        releases[max(slot + 1, len(turns[source]) * period // quotas[source])].append(source)
-    return turns
-
-
 @dataclass(frozen=True)
 class Mixture:
     """How to mix the documents of a table that also has a ``source`` column.
 
     ``weights`` gives each source's weight, or computes them from the sources' sizes. They need
     not add up to 1. A null source is a source like any other, named ``None``. A source without a
-    positive weight is left out, and so is the weight of a source without documents.
+    positive weight is left out, and so is the weight of a source without documents. A share below
+    ``pfair.LEAST_WEIGHT``, one in ten million, is raised to that.
 
     ``size`` is SQL for a document's size, by default its characters; a size that is null or
     below 1 counts as 1. A document belongs to the block in which it starts, so a very long one
     also uses up the blocks after that. Rows equal in id, source and text stay together.
 
-    Each source is gone through ``epochs`` times at most. The mix ends at the first slot whose
-    source has run out, so all of it has the target weights. One tiny source could so end it at
-    once; to prevent that it goes on until it holds ``min_share`` of all blocks, and passes over
-    the slots of the sources that have run out.
+    Each source is gone through ``epochs`` times at most. The mix ends at the first deadline of a
+    source's last block, so all of it has the target weights. One tiny source could so end it at
+    once; to prevent that it goes on until it holds ``min_share`` of all blocks, with the sources
+    that are left in their old proportion.
     """
 
     weights: Weights | Callable[[Weights], Weights]
@@ -109,39 +76,32 @@ class Mixture:
     def apply(self, docs: DataFrame) -> DataFrame:
         """The selected rows with all their columns, in the order of the mix."""
         selected = self._placed(docs).where("selected").select(*_KEYS, "slot")
-        rows = docs.selectExpr(*self._keys(), "struct(*) AS doc")
+        # The origin lets a row that is repeated very often spread over several tasks.
+        rows = docs.selectExpr(*self._keys(), "struct(*) AS doc", "spark_partition_id() AS origin")
         mixed = lookup_join(rows, stage(selected, "mix-slots"), _KEYS, "inner")
-        return mixed.orderBy("slot", "draw").select("doc.*")
+        return mixed.orderBy("slot", "draw", "origin").select("doc.*")
 
     def _keys(self) -> tuple[str, str]:
         values = f"{self.seed:d}, bigint(doc_id), source IS NULL, string(source), {TEXT}"
         return "coalesce(bigint(doc_id), 0) AS id_key", f"xxhash64({values}) AS draw"
 
-    def _end(self, turns: list[list[int]], blocks: list[int]) -> int:
-        """The first slot that is not in the mix."""
-        if not turns:
-            return 0
-        period, supplies = sum(map(len, turns)), [count * self.epochs for count in blocks]
-        empty_at = [n // len(own) * period + own[n % len(own)] for n, own in zip(supplies, turns)]
-
-        def blocks_before(slot: int) -> int:
-            due = (slot // period * len(own) + bisect_left(own, slot % period) for own in turns)
-            return sum(map(min, due, supplies))
-
-        enough = self.min_share * sum(blocks)
-        return bisect_left(range(max(empty_at)), enough, lo=min(empty_at), key=blocks_before)
-
-    def _shares(self, sizes: dict[str | None, int]) -> tuple[pa.Table, int, int]:
-        """A row of ``_SHARES`` for each source in the mix, the period, and the mix's end."""
+    def _shares(self, sizes: dict[str | None, int]) -> tuple[pa.Table, Schedule, int]:
+        """A row of ``_SHARES`` for each source, their schedule, and the slot that ends the mix."""
         weights = self.weights(sizes) if callable(self.weights) else self.weights
         if not all(0 <= weight < math.inf for weight in weights.values()):
             raise ValueError("Weights must be finite and not negative")
         sources = [source for source in sizes if weights.get(source, 0) > 0]
         quotas = whole_quotas([weights[source] for source in sources])
         blocks = [-(-sizes[source] // self.block_size) for source in sources]
-        turns = earliest_deadline_first(quotas)
-        shares = {"source": sources, "quota": quotas, "blocks": blocks, "turns": turns}
-        return pa.table(shares), max(1, sum(quotas)), self._end(turns, blocks)
+        schedule = Schedule(quotas, [count * self.epochs for count in blocks])
+        shares = {
+            "source": sources,
+            "source_no": range(len(sources)),
+            "weight": [quota / schedule.period for quota in quotas],
+            "blocks": blocks,
+        }
+        enough = schedule.slots_for(self.min_share * sum(blocks))
+        return pa.table(shares), schedule, max(min(schedule.last_deadlines, default=0), enough)
 
     def _placed(self, docs: DataFrame) -> DataFrame:
         size = f"greatest(bigint({self.size}), 1) AS size"
@@ -155,27 +115,24 @@ class Mixture:
         sources = totals.orderBy("source").take(MAX_SOURCES + 1)
         if len(sources) > MAX_SOURCES:
             raise ValueError(f"There are more than {MAX_SOURCES} sources; group them first")
-        shares, period, end = self._shares({row.source: row.size for row in sources})
+        shares, schedule, end = self._shares({row.source: row.size for row in sources})
         shares = docs.sparkSession.createDataFrame(shares, _SHARES)
 
         # A source of n documents is summed up in about sqrt(n) parts of about sqrt(n) documents.
         bits = max((row.docs for row in sources), default=0).bit_length() // 2 + 1
         shuffled = Ordering(("source",), "draw", f"shiftright(draw, {64 - bits})")
         placed = running(sized, shuffled, reached=Total("sum", "size"))
-        return (
+        in_blocks = (
             placed.join(F.broadcast(shares), placed.source.eqNullSafe(shares.source), "left")
             .drop(shares.source)
             .selectExpr("*", f"explode(sequence(0, {self.epochs - 1})) AS epoch")
             .selectExpr("*", f"epoch * blocks + (reached - size) div {self.block_size} AS block")
-            .selectExpr(
-                *sized.columns,
-                f"coalesce(quota / {period}, 0) AS weight",
-                "epoch",
-                "block",
-                f"block * {period} div quota AS release",
-                f"((block + 1) * {period} + quota - 1) div quota AS deadline",
-                f"block div quota * {period} + turns[int(block % quota)] AS slot",
-            )
+        )
+        turns = schedule.turns(docs.sparkSession)
+        timing = ("epoch", "block", "release", "deadline", "slot")
+        return (
+            lookup_join(in_blocks, turns, ("source_no", "block"), "left")
+            .selectExpr(*sized.columns, "coalesce(weight, 0) AS weight", *timing)
             .selectExpr("*", f"coalesce(slot < {end}, false) AS selected")
             .where("selected OR epoch = 0")
         )

@@ -7,8 +7,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from chandlery import workspace
 from chandlery.llm import mixing, queries
-from chandlery.llm.mixing import Mixture, earliest_deadline_first, tempered, whole_quotas
+from chandlery.llm.mixing import Mixture, tempered
+from chandlery.llm.pfair import LEAST_WEIGHT, Schedule, whole_quotas
 from tests.llm.corpus import document, documents, odd_documents, prose
 
 SIZES = {"web": 300, "books": 60, None: 20}
@@ -29,19 +31,63 @@ def _worst_lag(sources_by_slot, weights):
     )
 
 
-@settings(deadline=None)
-@given(st.lists(st.integers(1, 60), min_size=1, max_size=9))
-def test_no_source_is_ever_a_whole_block_off(quotas):
-    turns = earliest_deadline_first(quotas)
-    takers = dict(sorted((slot, source) for source, own in enumerate(turns) for slot in own))
-    assert list(takers) == list(range(sum(quotas))) and list(map(len, turns)) == quotas
+def _in_stretches(schedule, blocks):
+    firsts = range(0, sum(schedule.supplies), blocks)
+    return [turn for first in firsts for turn in schedule.stretch(first, blocks)]
+
+
+def _slot_by_slot(quotas):
+    period, had = sum(quotas), [0] * len(quotas)
+    for slot in range(period):
+        released = [no for no, quota in enumerate(quotas) if had[no] * period // quota <= slot]
+        source = min(released, key=lambda no: -(-(had[no] + 1) * period // quotas[no]))
+        had[source] += 1
+        yield slot, source
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.integers(1, 60), min_size=1, max_size=9), st.integers(1, 40))
+def test_no_source_is_ever_a_whole_block_off(quotas, stretch_blocks):
+    turns = _in_stretches(Schedule(quotas, quotas), stretch_blocks)
+    assert [(slot, source) for slot, _, source, _, _ in turns] == list(_slot_by_slot(quotas))
+    takers = [source for _, _, source, _, _ in turns]
+    assert Counter(takers) == dict(enumerate(quotas))
     weights = {source: quota / sum(quotas) for source, quota in enumerate(quotas)}
-    assert _worst_lag(list(takers.values()), weights) < 1 - 1e-9
+    assert _worst_lag(takers, weights) < 1 - 1e-9
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.tuples(*[st.integers(1, 60)] * 2), min_size=1, max_size=9), st.integers(1, 40))
+def test_every_block_is_on_time_when_sources_run_out(sources, stretch_blocks):
+    quotas, supplies = zip(*sources)
+    turns = _in_stretches(Schedule(quotas, supplies), stretch_blocks)
+    every_block = [(no, block) for no, count in enumerate(supplies) for block in range(count)]
+    assert sorted((source, block) for _, _, source, block, _ in turns) == every_block
+    assert all(release <= slot < deadline for slot, deadline, _, _, release in turns)
+    assert (np.diff([slot for slot, *_ in turns]) > 0).all()
+
+
+def test_irrational_weights_still_hold_after_ten_billion_blocks():
+    weights = np.sqrt([2, 3, 5, 7_000]) / np.sqrt([2, 3, 5, 7_000]).sum()
+    turns = list(Schedule(whole_quotas(weights.tolist()), [10**11] * 4).stretch(10**10, 2_000))
+    assert len(turns) > 1_990
+    assert all(abs(block + 1 - weights[no] * (slot + 1)) < 1 for slot, _, no, block, _ in turns)
+
+
+def test_tasks_together_make_the_same_order_as_one(spark):
+    schedule = Schedule([701, 293, 5, 2], [701, 293, 5, 2])
+    assert sorted(map(tuple, schedule.turns(spark, 170).collect())) == _in_stretches(schedule, 1001)
 
 
 def test_simple_weights_are_exact_and_tiny_ones_get_a_slot():
     assert whole_quotas([0.5, 0.3, 0.2]) == [5, 3, 2] and whole_quotas([2, 2, 2]) == [1, 1, 1]
-    assert whole_quotas([1, 1e-12]) == [mixing.WEIGHT_PARTS, 1]
+    large, tiny = whole_quotas([1, 1e-12])
+    assert tiny / large == pytest.approx(LEAST_WEIGHT)
+
+
+def test_many_light_sources_take_no_more_than_their_weight():
+    quotas = whole_quotas([0.99, *[0.01 / 5_000] * 5_000])
+    assert quotas[0] / sum(quotas) == pytest.approx(0.99, abs=1e-12)
 
 
 def test_the_mix_has_its_weights_at_every_point_and_ends_when_a_source_does(docs):
@@ -83,6 +129,13 @@ def test_odd_documents_all_find_a_place(odd_docs):
     assert Counter(everything.apply(odd_docs).collect()) == Counter(odd_docs.collect())
 
 
+def test_a_much_repeated_row_is_sorted_by_several_tasks(spark):
+    copies = documents(spark, [document(1, "again")] * 900)
+    with workspace.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = Counter(Mixture(WEIGHTS).apply(copies).selectExpr("spark_partition_id()").collect())
+    assert tasks.total() == 900 and len(tasks) > 1
+
+
 def test_no_documents_make_no_mix(no_docs):
     assert Mixture(WEIGHTS).plan(no_docs).isEmpty()
 

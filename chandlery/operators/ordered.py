@@ -204,18 +204,25 @@ def by_group_size(
 
     This suits groups that nearly all have a handful of rows, where blocks would only add work.
     ``by`` is an integer column. Blocks as wide as the square root of its range bound both the
-    rows in a block and the blocks in a group.
+    rows in a block and the blocks in a group. A null key is a key like any other.
     """
     large = (
         rows.groupBy(*keys)
         .agg(*named(size="count(*)", lowest=f"min(`{by}`)", highest=f"max(`{by}`)"))
         .where(f"size > {large_group_rows}")
     )
-    lowest, highest = large.selectExpr("min(lowest)", "max(highest)").first()
-    if lowest is None:
+    groups, lowest, highest = large.selectExpr(
+        "count(*)", "coalesce(min(lowest), 0)", "coalesce(max(highest), 0)"
+    ).first()
+    if not groups:
         return compute(rows, Ordering(keys, by))
-    large = stage(large.select(*keys), "large-groups")
-    in_small = lookup_join(rows, large, keys, "left_anti")
-    in_large = stage(lookup_join(rows, large, keys, "left_semi"), "large-group-rows")
+    # Unlike the keys, their hash is never null. A small group that shares it only costs more.
+    group = f"xxhash64({listed(keys)}) AS _group"
+    large, hashed = stage(large.selectExpr(group), "large-groups"), rows.selectExpr("*", group)
+    in_small, in_large = (
+        lookup_join(hashed, large, ["_group"], how).drop("_group")
+        for how in ("left_anti", "left_semi")
+    )
+    in_large = stage(in_large, "large-group-rows")
     block = f"`{by}` div {math.isqrt(highest - lowest) + 1}"
     return compute(in_small, Ordering(keys, by)).union(compute(in_large, Ordering(keys, by, block)))

@@ -2,25 +2,36 @@
 
 Joining the series to each other on time would make one row for every pair and instant. Instead
 the series are dealt into groups and time is cut into slabs. A task takes two groups for one slab
-as dense matrices, and a few matrix products give the moments of all their pairs at once.
+as dense matrices, and a few matrix products give the moments of all their pairs at once. The
+slabs are then pooled, still as matrices, so no row for a pair is ever shuffled or sorted.
 """
 
 from collections.abc import Iterator
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from chandlery.functions.sql import named
-
 SERIES_PER_GROUP = 256
 INSTANTS_PER_SLAB = 4096
 
 # One-pass sums lose their digits when the spread is this small a part of the sum of squares.
 _CANCELLATION = 1e-4
 
-_MOMENTS = ("mean_a", "mean_b", "squares_a", "squares_b", "products")
-_TILE_SCHEMA = "a string, b string, shared bigint, " + ", ".join(f"{m} double" for m in _MOMENTS)
+_SUMS = ("squares_a", "squares_b", "products")
+_TILE_SCHEMA = "left_group int, right_group int, a array<string>, b array<string>, moments binary"
+_PAIR_SCHEMA = "a string, b string, shared bigint, " + ", ".join(f"{name} double" for name in _SUMS)
+
+
+class _Tile(NamedTuple):
+    """For each series of ``a`` with each of ``b``: shared instants, two means and the ``_SUMS``."""
+
+    a: np.ndarray
+    b: np.ndarray
+    moments: np.ndarray
 
 
 def _centred(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -38,8 +49,8 @@ def _careful_moments(x: np.ndarray, ys: np.ndarray) -> list[np.ndarray]:
     return [mean_x, mean_y, (dx * dx).sum(0), (dy * dy).sum(0), (dx * dy).sum(0)]
 
 
-def _moments(xs: np.ndarray, ys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Shared instants and moments for each column of ``xs`` with each column of ``ys``."""
+def _moments(xs: np.ndarray, ys: np.ndarray) -> np.ndarray:
+    """The moments of a ``_Tile``, for each column of ``xs`` with each column of ``ys``."""
     has_x, has_y = (~np.isnan(xs)).astype(float), (~np.isnan(ys)).astype(float)
     (centre_x, dx), (centre_y, dy) = _centred(xs), _centred(ys)
     shared = has_x.T @ has_y
@@ -60,39 +71,55 @@ def _moments(xs: np.ndarray, ys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     doubtful &= shared > 0
     for x in np.flatnonzero(doubtful.any(axis=1)):
         moments[:, x, doubtful[x]] = _careful_moments(xs[:, x], ys[:, doubtful[x]])
-    return shared, moments
+    return np.concatenate([[shared], moments])
 
 
-def _pairs(left: pd.DataFrame, right: pd.DataFrame, same_group: bool) -> pd.DataFrame:
-    """One row for each pair of columns that share an instant, the lesser name first."""
-    shared, moments = _moments(left.to_numpy(), right.to_numpy())
-    rows, columns = np.nonzero(np.triu(shared, 1) if same_group else shared)
-    a, b = left.columns.to_numpy()[rows], right.columns.to_numpy()[columns]
-    moments = moments[:, rows, columns]
-    moments = np.where(a < b, moments, moments[[1, 0, 3, 2, 4]])
-    return pd.DataFrame(
-        {
-            "a": np.minimum(a, b),
-            "b": np.maximum(a, b),
-            "shared": shared[rows, columns].astype(np.int64),
-            **dict(zip(_MOMENTS, moments)),
-        }
-    )
-
-
-def _tile_parts(tile: pd.DataFrame, left_group: int, right_group: int) -> Iterator[pd.DataFrame]:
+def _slab_tiles(key: tuple, slab: pd.DataFrame) -> pd.DataFrame:
+    groups, tiles = key[:2], []
     # Times off the grid can give a slab more instants than planned; the matrices stay bounded.
-    for _, part in tile.groupby(pd.factorize(tile["at"], sort=True)[0] // INSTANTS_PER_SLAB):
+    for _, part in slab.groupby(pd.factorize(slab["at"], sort=True)[0] // INSTANTS_PER_SLAB):
         wide = part.pivot(index="at", columns="name", values="value")
-        left = wide[part["name"][part["own_group"] == left_group].unique()]
-        right = wide[part["name"][part["own_group"] == right_group].unique()]
+        left, right = (wide[part["name"][part["own_group"] == own].unique()] for own in groups)
         if not left.empty and not right.empty:
-            yield _pairs(left, right, left_group == right_group)
-
-
-def _tile(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
-    parts = list(_tile_parts(tile, key[0], key[1]))
-    return pd.concat(parts) if parts else pd.DataFrame()
+            moments = _moments(left.to_numpy(), right.to_numpy())
+            tiles.append((*groups, list(left), list(right), moments.tobytes()))
+    return pd.DataFrame(tiles)
+
+
+def _read_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[_Tile]:
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        a, b = np.array(row["a"], object), np.array(row["b"], object)
+        yield _Tile(a, b, np.frombuffer(row["moments"]).reshape(-1, len(a), len(b)))
+
+
+def _pooled(one: _Tile, other: _Tile) -> _Tile:
+    """Two slabs as one, by the update of Chan, Golub and LeVeque (1979), which loses no digits."""
+    a, b = np.union1d(one.a, other.a), np.union1d(one.b, other.b)
+    first, second = np.zeros((2, len(one.moments), len(a), len(b)))
+    for widened, tile in ((first, one), (second, other)):
+        widened[:, a.searchsorted(tile.a)[:, None], b.searchsorted(tile.b)] = tile.moments
+    shared = first[0] + second[0]
+    share, apart = second[0] / np.maximum(shared, 1), second[1:3] - first[1:3]
+    means = np.where(first[0] > 0, first[1:3] + share * apart, second[1:3])
+    between = first[0] * share * apart[[0, 1, 0]] * apart[[0, 1, 1]]
+    return _Tile(a, b, np.concatenate([[shared], means, first[3:] + second[3:] + between]))
+
+
+def _pairs(
+    groups: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One row for each pair of two groups that shares an instant, the lesser name first."""
+    a, b, moments = reduce(_pooled, _read_tiles(batches))
+    rows, columns = np.nonzero(np.triu(moments[0], 1) if groups[0] == groups[1] else moments[0])
+    a, b, moments = a[rows], b[columns], moments[:, rows, columns]
+    yield pa.record_batch(
+        {
+            "a": pa.array(np.minimum(a, b), pa.string()),
+            "b": pa.array(np.maximum(a, b), pa.string()),
+            "shared": moments[0].astype(np.int64),
+            **dict(zip(_SUMS, np.where(a < b, moments[3:], moments[[4, 3, 5]]))),
+        }
+    )
 
 
 def pair_moments(points: DataFrame, spacing: int, groups: int) -> DataFrame:
@@ -103,7 +130,7 @@ def pair_moments(points: DataFrame, spacing: int, groups: int) -> DataFrame:
     ``squares_a``, ``squares_b`` and ``products``. A sum of squares is exactly 0 if the values are
     all equal. ``groups`` should leave about ``SERIES_PER_GROUP`` series in each group.
     """
-    tiles = (
+    return (
         points.selectExpr(
             "*",
             f"int(pmod(xxhash64(name), {groups})) AS own_group",
@@ -119,27 +146,7 @@ def pair_moments(points: DataFrame, spacing: int, groups: int) -> DataFrame:
             f"at div {spacing * INSTANTS_PER_SLAB} AS slab",
         )
         .groupBy("left_group", "right_group", "slab")
-        .applyInPandas(_tile, _TILE_SCHEMA)
-    )
-
-    def pooled(within: str, x: str, y: str) -> str:
-        between = f"sum(shared * {x} * {y}) - sum(shared * {x}) * sum(shared * {y}) / sum(shared)"
-        return f"sum({within}) + ({between})"
-
-    # Slab means are measured from that of the pair's largest slab, so pooling loses no digits.
-    return (
-        tiles.selectExpr(
-            "*",
-            "mean_a - max_by(mean_a, shared) OVER (PARTITION BY a, b) AS shift_a",
-            "mean_b - max_by(mean_b, shared) OVER (PARTITION BY a, b) AS shift_b",
-        )
-        .groupBy("a", "b")
-        .agg(
-            *named(
-                squares_a=pooled("squares_a", "shift_a", "shift_a"),
-                squares_b=pooled("squares_b", "shift_b", "shift_b"),
-                products=pooled("products", "shift_a", "shift_b"),
-                shared="sum(shared)",
-            )
-        )
+        .applyInPandas(_slab_tiles, _TILE_SCHEMA)
+        .groupBy("left_group", "right_group")
+        .applyInArrow(_pairs, _PAIR_SCHEMA)
     )

@@ -2,6 +2,7 @@
 
 from functools import partial
 
+import numpy as np
 import pytest
 
 from chandlery.analytics import (
@@ -15,6 +16,7 @@ from chandlery.analytics import (
 )
 from chandlery.jobs import loads
 from chandlery.operators import correlation
+from chandlery.operators.ordered import by_group_size
 from chandlery.plans import ingestion_sql, markets_sql, monitoring_sql, series_sql, storage_sql
 from chandlery.sources.datasets import CANDLES, LOADS, MARKETS, REQUESTS, RESPONSES
 from chandlery.sources.recorded_feed import read_ranges
@@ -63,6 +65,24 @@ def test_correlations_in_small_tiles(check, monkeypatch):
     check(query, markets_sql.RETURN_CORRELATIONS, CANDLES)
 
 
+def test_pooling_slabs_loses_no_digits_and_moves_no_pairs(spark, monkeypatch, capsys):
+    monkeypatch.setattr(correlation, "INSTANTS_PER_SLAB", 16)
+    noise = np.random.default_rng(1).normal(size=(2, 100))
+    values = {"flat": np.full(100, 0.1), "high": 1e8 + noise[0], "short": noise.sum(axis=0)[:40]}
+    rows = [(name, *point) for name, own in values.items() for point in enumerate(own.tolist())]
+    points = spark.createDataFrame(rows, "name string, at bigint, value double")
+    moments = correlation.pair_moments(points, 1, 2)
+    moments.explain()
+    plan = capsys.readouterr().out
+    assert "Window" not in plan and "hashpartitioning(a#" not in plan
+    found = {(row.a, row.b): row for row in moments.collect()}
+    assert [found[pair].shared for pair in sorted(found)] == [100, 40, 40]
+    assert found["flat", "high"].squares_a == 0
+    assert found["flat", "high"].squares_b == pytest.approx(100 * values["high"].var())
+    products = 39 * np.cov(values["high"][:40], values["short"])[0, 1]
+    assert found["high", "short"].products == pytest.approx(products)
+
+
 def test_page_progress_in_small_blocks(check):
     check(partial(feed.page_progress, calls_per_block=1), monitoring_sql.PAGE_PROGRESS, RESPONSES)
 
@@ -81,3 +101,13 @@ def test_history_of_keys_that_count_as_large(check):
 def test_change_counts_of_keys_that_count_as_large(check):
     query = partial(loads.change_counts, large_group_rows=3)
     check(query, storage_sql.MERGE_CHANGE_COUNTS, CANDLES, LOADS)
+
+
+@pytest.mark.parametrize("key, place", [("NULL", "id"), ("0", "bigint(NULL)")])
+def test_a_large_group_is_cut_up_even_if_its_key_or_order_is_null(spark, key, place):
+    def mark(rows, order):
+        return rows.selectExpr("*", f"{order.block is not None} AS in_blocks")
+
+    rows = spark.range(12).selectExpr(f"IF(id < 10, {key}, id) AS key", f"{place} AS place")
+    marked = by_group_size(rows, ("key",), "place", mark, large_group_rows=3)
+    assert dict(marked.groupBy("in_blocks").count().collect()) == {True: 10, False: 2}

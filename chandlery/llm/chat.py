@@ -8,7 +8,7 @@ A log has the columns of ``EVENT_SCHEMA``. An event's ``kind`` says what it does
 
 Logs are partitioned by conversation, put in the order of ``seq``, folded into their final
 messages and rendered, all by built-in expressions and in one shuffle. A conversation too long
-for one task is folded in blocks of events, and comes out in several parts.
+for one task is folded message by message, sorted by many tasks, and comes out in several parts.
 """
 
 import re
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 
 from chandlery.functions.sql import named, one_of, text_literal
 from chandlery.operators.ordered import Ordering, by_group_size
+from chandlery.workspace import stage
 
 EVENT_SCHEMA = (
     "conv_id bigint, seq bigint, message_id bigint, kind string, role string, text string"
@@ -109,18 +110,31 @@ def _fold(events: DataFrame, **within: str) -> DataFrame:
     )
 
 
-def _render(messages: DataFrame, template: Template, part: str) -> DataFrame:
+def _turns(messages: DataFrame) -> DataFrame:
+    return messages.where("kind != 'delete'").selectExpr(
+        "conv_id", "opened AS seq", "coalesce(role, '') AS role", "text", "message_id"
+    )
+
+
+def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Cut sorted turns by their count, so that neither ties nor gaps in ``seq`` swell a part.
+
+    The result is written down, so a turn stays in its part if a later task is run again.
+    """
+    in_order = turns.orderBy("conv_id", "seq", "role", "text", "message_id")
+    part = f"monotonically_increasing_id() div {part_turns} AS part"
+    return stage(in_order.selectExpr("*", part), "conversation-parts")
+
+
+def _render(turns: DataFrame, template: Template) -> DataFrame:
     tail = text_literal(template.end + "\n")
     in_order = "PARTITION BY conv_id, part ORDER BY seq, role, text ROWS UNBOUNDED PRECEDING"
     span = f"struct(int(reached - length(body || {tail})) AS start, length(body) AS length)"
     turn = f"struct(reached, head || body || {tail} AS text)"
     is_trained = one_of("role", template.trained_roles)
     return (
-        messages.where("kind != 'delete'")
-        .selectExpr("conv_id", "opened AS seq", "coalesce(role, '') AS role", "text")
-        .selectExpr(
+        turns.selectExpr(
             "*",
-            f"{part} AS part",
             rf"{text_literal(template.start)} || url_encode(role) || '\n' AS head",
             f"{escaped('text')} AS body",
         )
@@ -135,10 +149,14 @@ def _render(messages: DataFrame, template: Template, part: str) -> DataFrame:
     )
 
 
-def _reconstruct(template: Template, events: DataFrame, order: Ordering) -> DataFrame:
+def _reconstruct(
+    template: Template, part_turns: int, events: DataFrame, order: Ordering
+) -> DataFrame:
     if order.block is None:
-        return _render(_fold(events.repartition("conv_id")), template, "0L")
-    return _render(_fold(_fold(events, block=order.block)), template, order.block)
+        turns = _turns(_fold(events.repartition("conv_id"))).selectExpr("*", "0L AS part")
+    else:
+        turns = _in_parts(_turns(_fold(_fold(events, block=order.block))), part_turns)
+    return _render(turns, template)
 
 
 def format_chats(
@@ -149,8 +167,9 @@ def format_chats(
     """Each conversation as ``conv_id``, ``part``, ``text`` and ``loss_spans``.
 
     A span is the ``start``, from 0, and ``length`` in code points of a trained role's text. A
-    conversation has one part unless it has more than ``long_conversation_events`` events; its
-    parts in ascending order, null first, then add up to the same text.
+    conversation has one part unless it has more than ``long_conversation_events`` events. Its
+    parts then have at most a hundredth as many turns, and in ascending order they add up to the
+    same text. Where they are cut may differ from run to run.
 
     Messages stand in the order of their first events, and ties go by role and text. An event
     that was logged twice counts once, and a delta that ties with a restart follows it. A null
@@ -167,5 +186,5 @@ def format_chats(
         "coalesce(string(kind), 'message') AS kind",
         "coalesce(string(text), '') AS text",
     ).where(one_of("kind", KINDS))
-    reconstruct = partial(_reconstruct, template)
+    reconstruct = partial(_reconstruct, template, max(1, long_conversation_events // 100))
     return by_group_size(log, ("conv_id",), "seq", reconstruct, long_conversation_events)

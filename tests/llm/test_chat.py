@@ -127,6 +127,19 @@ def test_repeated_finished_turns_all_stay(spark):
     assert found == {1: _with_loss([("assistant", "again")] * 3)}
 
 
+@pytest.mark.parametrize(
+    "conv_id, seqs",
+    [(None, range(600)), (1, [7] * 600), (1, [None] * 600), (1, [*range(599), 2**62])],
+    ids=["null id", "ties", "null seq", "outlier"],
+)
+def test_no_part_of_a_long_conversation_is_large(spark, conv_id, seqs):
+    turns = [("assistant", f"answer {no // 200}") for no in range(600)]
+    events = [(conv_id, seq, -no, "message", *turns[no]) for no, seq in enumerate(seqs)]
+    parts = format_chats(_log(spark, events), long_conversation_events=500)
+    assert _read_back(parts) == {conv_id: _with_loss(turns)}
+    assert max(row.text.count("<|im_start|>") for row in parts.collect()) <= 5
+
+
 def test_an_empty_log_has_no_conversation(spark):
     assert format_chats(_log(spark, [])).isEmpty()
 

@@ -7,7 +7,8 @@ query's terms, those bound every score in the block. A query visits the blocks f
 bound down, and stops when a bound falls below its k-th score.
 
 Both the rows and the queries may be of any number. A task joins one shard of the index with one
-tile of the queries and passes on only k rows for each query; nothing is broadcast.
+tile of the queries and passes on only k rows for each query; nothing is broadcast. Each shard is
+sent once for each tile and the other way round, so both grow with the input until they fill a task.
 """
 
 import math
@@ -26,16 +27,15 @@ from chandlery.operators.ordered import first_rows
 from chandlery.workspace import stage
 
 BLOCK_ROWS = 64
-SHARD_ROWS = 16_384
-TILE_QUERIES = 8_192
+# The most weights in a shard or a tile, which take 64 MB in a task.
+MAX_PART_WEIGHTS = 1 << 23
 
+_ROWS_WORTH_A_PART = 16_384
 _QUERIES_AT_ONCE = 1024
 _WIDEST_WAVE = 32
 _GREATEST = np.iinfo(np.int64).max
 
-_BLOCKS = (
-    "shard int, ids array<bigint>, forward array<bigint>, highs array<bigint>, lows array<bigint>"
-)
+_BLOCKS = "shard int, ids array<bigint>, forward binary, highs array<bigint>, lows array<bigint>"
 _HITS = "query_id bigint, query_key bigint, vec_id bigint, score bigint"
 
 
@@ -50,6 +50,28 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
 
 
+def rows_per_part(rows: int, terms: int, cores: int) -> int:
+    """The size of a shard or tile: a few pairs of them for each core, if that fits in a task."""
+    fair_share = max(math.ceil(rows / math.sqrt(4 * cores)), _ROWS_WORTH_A_PART)
+    # However short its vector is, a row still has an id, hits and a share in the bounds.
+    return max(1, min(fair_share, MAX_PART_WEIGHTS // max(terms, 64)))
+
+
+def _count_parts(vectors: DataFrame, rows_each: int | None) -> int:
+    rows, terms = vectors.selectExpr("count(*)", "coalesce(max(size(vector)), 0)").first()
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    return max(1, math.ceil(rows / (rows_each or rows_per_part(rows, terms, cores))))
+
+
+def _packed(weights: np.ndarray) -> bytes:
+    """Weights as the narrowest signed integers that hold them."""
+    return weights.astype(np.min_scalar_type(min(weights.min(), ~weights.max()))).tobytes()
+
+
+def _unpacked(packed: bytes, rows: int, terms: int) -> np.ndarray:
+    return np.frombuffer(packed, f"i{len(packed) // (rows * terms)}").reshape(rows, terms)
+
+
 def _matrix(vectors: pa.ChunkedArray, terms: int = 1) -> np.ndarray:
     """Vectors as rows of equal length, filled up with zeros to ``terms`` at least."""
     lengths = pc.list_value_length(vectors).to_numpy()
@@ -84,7 +106,7 @@ def _index_shard(block_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator
         {
             "shard": np.full(len(blocks), TaskContext.get().partitionId(), np.int32),
             "ids": [ids[rows] for rows in blocks],
-            "forward": [weights[rows].ravel() for rows in blocks],
+            "forward": [_packed(weights[rows]) for rows in blocks],
             "highs": [weights[rows].max(axis=0) for rows in blocks],
             "lows": [weights[rows].min(axis=0) for rows in blocks],
         }
@@ -118,8 +140,8 @@ def search_blocks(blocks: pa.Table, queries: pa.Table, k: int) -> ShardHits:
     reach = terms * np.abs(weights, dtype=float).max() * np.abs(extremes, dtype=float).max()
     exact = float if reach < 2**52 else object
     weights = weights.astype(exact)
-    ids = blocks["ids"].to_numpy()
-    forward = [rows.reshape(-1, terms).astype(exact) for rows in blocks["forward"].to_numpy()]
+    ids, packed = blocks["ids"].to_numpy(), blocks["forward"].to_pylist()
+    forward = [_unpacked(own, len(rows), terms).astype(exact) for own, rows in zip(packed, ids)]
 
     by_sign = np.hstack([np.maximum(weights, 0), np.minimum(weights, 0)])
     bounds = _products(by_sign, extremes.astype(exact))
@@ -174,7 +196,7 @@ class BlockIndex:
     blocks: DataFrame
     shards: int
 
-    def top_k(self, queries: DataFrame, k: int, tile_queries: int = TILE_QUERIES) -> DataFrame:
+    def top_k(self, queries: DataFrame, k: int, tile_queries: int | None = None) -> DataFrame:
         """Each query's k highest scores, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
         Ties go to the smaller ``vec_id``. Rows with the query's own id are left out, and with
@@ -185,7 +207,7 @@ class BlockIndex:
         if k < 1:
             raise ValueError("k must be at least 1")
         asked = stage(_usable(queries).distinct(), "search-queries")
-        tiles = max(1, math.ceil(asked.count() / tile_queries))
+        tiles = _count_parts(asked, tile_queries)
         for_each_shard = asked.selectExpr("*", "xxhash64(vec_id, vector) AS query_key").selectExpr(
             "*",
             f"int(pmod(query_key, {tiles})) AS tile",
@@ -202,10 +224,10 @@ class BlockIndex:
 
 
 def build_index(
-    vectors: DataFrame, block_rows: int = BLOCK_ROWS, shard_rows: int = SHARD_ROWS
+    vectors: DataFrame, block_rows: int = BLOCK_ROWS, shard_rows: int | None = None
 ) -> BlockIndex:
     """Index every row. Rows are dealt evenly into shards, however often an id or vector recurs."""
-    shards = max(1, math.ceil(vectors.count() / shard_rows))
+    shards = _count_parts(vectors, shard_rows)
     dealt = _usable(vectors).repartition(shards)
     blocks = dealt.mapInArrow(partial(_index_shard, block_rows), _BLOCKS)
     return BlockIndex(stage(blocks, "block-index"), shards)

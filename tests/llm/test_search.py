@@ -36,7 +36,7 @@ def _brute_force(rows, asked, k):
     return found
 
 
-def _search(spark, rows, asked, k, tile_queries=search.TILE_QUERIES, **layout):
+def _search(spark, rows, asked, k, tile_queries=None, **layout):
     index = search.build_index(_frame(spark, rows), **layout)
     return Counter(map(tuple, index.top_k(_frame(spark, asked), k, tile_queries).collect()))
 
@@ -74,6 +74,24 @@ def test_clustered_rows_leave_most_blocks_unvisited(spark):
     assert {(asked[query][0], no, score) for query, no, score in hits.tolist()} == expected
 
 
+def test_weights_at_the_edges_of_each_integer_width_stay_exact(spark):
+    edges = [sign * 2**bits - less for bits in (7, 15, 31) for sign in (1, -1) for less in (0, 1)]
+    rows = [(no, [weight, 1]) for no, weight in enumerate(edges)]
+    assert _search(spark, rows, rows, 20, block_rows=1) == _brute_force(rows, rows, 20)
+
+
+@pytest.mark.parametrize("terms", [64, 4096])
+def test_parts_grow_with_the_input_until_they_fill_a_task(terms):
+    sizes = [search.rows_per_part(10**digits, terms, cores=1000) for digits in range(12)]
+    assert sizes == sorted(sizes) and sizes[-1] * terms == search.MAX_PART_WEIGHTS
+
+
+def test_wide_vectors_make_more_shards(spark, monkeypatch):
+    monkeypatch.setattr(search, "MAX_PART_WEIGHTS", 1000)
+    tables = (_frame(spark, [(no, [no] * terms) for no in range(10)]) for terms in (100, 500))
+    assert [search.build_index(rows).shards for rows in tables] == [1, 5]
+
+
 def test_quantizing_rounds_down_and_marks_what_is_not_finite(spark):
     vector = "array(0.5D, -0.001D, double('nan'), double('-inf'), NULL, 1e300D)"
     [weights] = spark.sql(f"SELECT {search.quantized(vector, 64)}").first()

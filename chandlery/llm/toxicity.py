@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from chandlery.functions.sql import named
 from chandlery.llm.batches import as_bytes, from_bytes, slices
 from chandlery.llm.documents import DOC_ID, TEXT, spread
-from chandlery.llm.kneser_ney import KneserNey, continuation_shares, ngrams
+from chandlery.llm.kneser_ney import ORDER, KneserNey, continuation_shares, ngrams
 from chandlery.workspace import stage
 
 MAX_DOCUMENTS_PER_CLASS = 3_000
@@ -159,7 +159,7 @@ def _word_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch({"toxic": batch["toxic"][rows].take(text_no), **triples})
 
 
-def _find_cues(sample: DataFrame, min_lift: float) -> pa.Array:
+def _find_cues(sample: DataFrame, min_lift: float, max_cues: int) -> pa.Array:
     """The cues, strongest first.
 
     A word counts once for each context in which it stands, so that a passage which many documents
@@ -183,7 +183,7 @@ def _find_cues(sample: DataFrame, min_lift: float) -> pa.Array:
     def strongest(counted: DataFrame, *columns: str) -> pa.Table:
         strong = counted.where(lift >= min_lift).dropna()
         ranked = strong.orderBy(lift.desc(), *map(F.desc, columns))
-        return ranked.select(*columns).limit(MAX_CUES).toArrow()
+        return ranked.select(*columns).limit(max_cues).toArrow()
 
     stems = ", ".join(f"left(word || ' ', {chars})" for chars in _STEM_CHARS)
     starts = f"explode(array_distinct(array({stems}, word || ' '))) AS cue"
@@ -207,7 +207,7 @@ def _count_ngrams(cues: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator
             yield from counted.aggregate([([], "count_all")]).to_batches()
 
 
-def _class_models(sample: DataFrame, cues: pa.Array) -> list[KneserNey]:
+def _class_models(sample: DataFrame, cues: pa.Array, max_ngrams: int) -> list[KneserNey]:
     """The toxic and the ordinary model."""
     counts = stage(
         sample.mapInArrow(partial(_count_ngrams, cues), "toxic boolean, gram long, count_all long")
@@ -216,7 +216,7 @@ def _class_models(sample: DataFrame, cues: pa.Array) -> list[KneserNey]:
         "ngram-counts",
     )
     frequent = (
-        counts.where(in_class).orderBy(F.desc("seen"), "gram").limit(MAX_NGRAMS)
+        counts.where(in_class).orderBy(F.desc("seen"), "gram").limit(max_ngrams)
         for in_class in ("toxic", "NOT toxic")
     )
     tables = [own.toArrow().sort_by("gram") for own in frequent]
@@ -244,6 +244,8 @@ def fit(
     labels: DataFrame,
     max_documents_per_class: int = MAX_DOCUMENTS_PER_CLASS,
     min_lift: float = MIN_LIFT,
+    max_cues: int = MAX_CUES,
+    max_ngrams: int = MAX_NGRAMS,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks, by ``doc_id``, as ``toxic`` (1) or not (0).
 
@@ -251,12 +253,18 @@ def fit(
     Labels with a null are ignored, and an id with several texts stands for the one that sorts
     last. Copies of a text count once, as toxic if any is marked so. A cue is at least ``min_lift``
     times as frequent in toxic text, beyond doubt. Without words of both classes there is none.
+
+    The model keeps the strongest ``max_cues`` words or stems and as many phrases, and each class's
+    most frequent ``max_ngrams``. Any other n-gram is scored by backing off.
     """
+    # A phrase may add two symbols, and an n-gram of symbols must fit into one integer.
+    if max_ngrams < 1 or not 0 < (3 * max_cues + 1) ** ORDER < 2**63:
+        raise ValueError("max_ngrams must be positive, and max_cues from 0 to 699,050")
     sample = _sample(docs, labels, max_documents_per_class)
-    cues = _find_cues(sample, min_lift)
+    cues = _find_cues(sample, min_lift, max_cues)
     if not len(cues):
         return ToxicityModel(cues)
-    model = ToxicityModel(cues, *_class_models(sample, cues))
+    model = ToxicityModel(cues, *_class_models(sample, cues, max_ngrams))
     margins = sample.select(model.margin().alias("margin"), "toxic").toArrow().drop_null()
     margins = margins.sort_by([("margin", "ascending"), ("toxic", "ascending")])
     slope, intercept = _logistic_curve(margins["margin"].to_numpy(), margins["toxic"].to_numpy())

@@ -83,6 +83,18 @@ def test_unseen_forms_and_the_ends_of_long_texts_count(spark, model):
     assert [score >= 0.5 for score in _scores(spark, model, texts)] == [True, True, False]
 
 
+def test_the_model_keeps_within_the_bounds_that_it_is_given(spark, model):
+    rows = _corpus(range(400))
+    docs = documents(spark, [row for row, _ in rows])
+    labels = _labels(spark, [(row["doc_id"], toxic) for row, toxic in rows])
+    small = toxicity.fit(docs, labels, max_cues=1, max_ngrams=4)
+    assert 0 < len(small.cues) <= 3 < len(model.cues)
+    insulting, plain = _scores(spark, small, [_sprinkled(3, INSULTS), prose(4)])
+    assert insulting >= 0.5 > plain
+    with pytest.raises(ValueError, match="max_cues"):
+        toxicity.fit(docs, labels, max_cues=10**6)
+
+
 def test_odd_documents(odd_docs, no_docs, model):
     found = model.score(odd_docs).select("text", "score").collect()
     assert Counter(row.text for row in found) == Counter(row["text"] for row in odd_documents())

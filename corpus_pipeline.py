@@ -13,17 +13,16 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 
 from chandlery.llm import exact_dedup, language, queries, simhash
-from chandlery.workspace import stage
+from chandlery.workspace import settings, stage
 
-ARROW_BATCH_BYTES = 4 << 20
+# Spark and Python each hold several copies of a batch, and all of them outside the heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 
 
 def _use_small_batches(spark: SparkSession) -> None:
-    """Spark and Python each hold several copies of a batch, and all of them outside the heap.
-
-    A stage runs after its function has returned, so the setting stays in the session.
-    """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+    """A stage runs after its function has returned, so only ``run`` can put the settings back."""
+    for name, value in SMALL_BATCHES.items():
+        spark.conf.set(name, value)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,8 +65,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply every stage in turn to the documents of a corpus folder."""
     docs = queries.read_table(spark, sf_dir, "documents")
-    for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
+    with settings(spark, SMALL_BATCHES):
+        for name, apply in STAGES:
+            docs = stage(apply(spark, docs, sf_dir), name)
     return docs
 
 

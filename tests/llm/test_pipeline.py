@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from chandlery.llm import queries
-from chandlery.workspace import stage
+from chandlery.workspace import own_session, stage
 from tests.llm.corpus import SYLLABLES, document, documents, prose
 
 
@@ -53,3 +53,12 @@ def test_a_stage_returns_whole_rows_of_odd_documents(spark, odd_docs, name, appl
 def test_an_empty_corpus_passes_through_every_stage(spark, no_docs, tmp_path):
     no_docs.write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_run_leaves_the_session_settings_as_they_were(spark, tmp_path):
+    documents(spark, [document(1, prose(1))]).write.parquet(f"{tmp_path}/documents.parquet")
+    session = own_session(spark)
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "32m")
+    before = session.conf.getAll
+    assert [row.doc_id for row in corpus_pipeline.run(session, str(tmp_path)).collect()] == [1]
+    assert session.conf.getAll == before

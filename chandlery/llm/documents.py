@@ -27,13 +27,20 @@ _SMALL_INPUT_BYTES = 64 << 20
 _BYTES_WORTH_A_TASK = 1 << 20
 
 
-def spread(docs: DataFrame) -> DataFrame:
-    """Deal out a small input of a few files, which would leave most cores idle."""
+def spread(docs: DataFrame, keep_order: bool = False) -> DataFrame:
+    """Deal out a small input of a few files, which would leave most cores idle.
+
+    A shuffle delivers rows in any order, and maybe in another to a task that is run again. With
+    ``keep_order`` every attempt has its rows in the order of the input.
+    """
     size = int(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     tasks = min(docs.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-    if size <= _SMALL_INPUT_BYTES and 0 < len(docs.inputFiles()) < tasks:
+    if size > _SMALL_INPUT_BYTES or not 0 < len(docs.inputFiles()) < tasks:
+        return docs
+    if not keep_order:
         return docs.repartition(tasks)
-    return docs
+    numbered = docs.selectExpr("struct(*) AS doc", "monotonically_increasing_id() AS place")
+    return numbered.repartition(tasks, "place").sortWithinPartitions("place").select("doc.*")
 
 
 def set_apart(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:

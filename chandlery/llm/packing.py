@@ -141,7 +141,7 @@ class Packer:
         id is null or repeated. Other columns are ignored.
         """
         encoder = DocumentEncoder(docs.sparkSession, tokenizer_path, end_id)
-        texts = spread(docs).selectExpr(DOC_ID, f"{TEXT} AS text")
+        texts = spread(docs, keep_order=True).selectExpr(DOC_ID, f"{TEXT} AS text")
         schema = from_arrow_schema(pa.schema(_SEQUENCE))
         return texts.mapInArrow(partial(self._pack_task, encoder), schema)
 

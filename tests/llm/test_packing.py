@@ -7,10 +7,11 @@ from itertools import accumulate
 import numpy as np
 import pytest
 
-from chandlery.llm import queries
+from chandlery.llm import documents, queries
 from chandlery.llm.packing import Packer, Piece
 from chandlery.llm.tokens import ID, tokenizer_file
-from tests.llm.corpus import odd_documents, plain_ids
+from chandlery.workspace import stage
+from tests.llm.corpus import odd_documents, plain_ids, with_clashing_columns
 
 TOKENIZER = "byte_bpe_50k.json"
 SMALL = Packer((8, 16, 64), step_tokens=256, replicas=2, max_gap=1, pool_text_bytes=900)
@@ -54,6 +55,17 @@ def test_every_id_of_odd_documents_lies_in_one_piece(odd_docs):
     assert len(short) <= odd_docs.rdd.getNumPartitions()
 
 
+def test_a_small_input_keeps_its_order_when_it_is_dealt_to_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(documents, "_BYTES_WORTH_A_TASK", 100)
+    rows = spark.range(600, numPartitions=1).selectExpr("id AS doc_id", "'a' AS text")
+    one_file = stage(with_clashing_columns(rows), "documents")
+    one_by_one = Packer((2,), step_tokens=2, replicas=1, max_gap=0, pool_text_bytes=1)
+    packed = queries.list_pieces(one_by_one.pack(one_file, tokenizer_file(TOKENIZER), 0))
+    found = packed.selectExpr("doc_id", "spark_partition_id() AS task").toPandas()
+    assert sorted(found.doc_id) == list(range(600))
+    assert found.groupby("task").doc_id.is_monotonic_increasing.tolist() == [True] * 3
+
+
 def test_no_documents_make_no_sequences(no_docs):
     assert SMALL.pack(no_docs, tokenizer_file(TOKENIZER), 0).isEmpty()
 

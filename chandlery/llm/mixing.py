@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chandlery.functions.sql import named
 from chandlery.llm.documents import DOC_ID, TEXT
+from chandlery.llm.interleave import KEYS, in_slot_order
 from chandlery.llm.pfair import Schedule, whole_quotas
 from chandlery.operators.joins import lookup_join
 from chandlery.operators.ordered import Ordering, Total, running
@@ -25,7 +26,6 @@ Weights = Mapping[str | None, float]
 # This bounds the one table that is broadcast, which has a row for each source.
 MAX_SOURCES = 100_000
 
-_KEYS = ("id_key", "draw")
 _SHARES = "source string, source_no bigint, weight double, blocks bigint"
 
 
@@ -71,15 +71,12 @@ class Mixture:
         ``weight``, and the ``epoch``, ``block``, ``release``, ``deadline`` and ``slot``. Every
         document is listed for epoch 0, and for later epochs where it is selected.
         """
-        return self._placed(docs).drop(*_KEYS)
+        return self._placed(docs).drop(*KEYS)
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The selected rows with all their columns, in the order of the mix."""
-        selected = self._placed(docs).where("selected").select(*_KEYS, "slot")
-        # The origin lets a row that is repeated very often spread over several tasks.
-        rows = docs.selectExpr(*self._keys(), "struct(*) AS doc", "spark_partition_id() AS origin")
-        mixed = lookup_join(rows, stage(selected, "mix-slots"), _KEYS, "inner")
-        return mixed.orderBy("slot", "draw", "origin").select("doc.*")
+        rows = docs.selectExpr("source", *self._keys(), "struct(*) AS doc")
+        return in_slot_order(rows, self._placed(docs).where("selected"))
 
     def _keys(self) -> tuple[str, str]:
         values = f"{self.seed:d}, bigint(doc_id), source IS NULL, string(source), {TEXT}"
@@ -107,7 +104,7 @@ class Mixture:
         size = f"greatest(bigint({self.size}), 1) AS size"
         sized = stage(
             docs.selectExpr(DOC_ID, "string(source) AS source", *self._keys(), size)
-            .groupBy("doc_id", "source", *_KEYS)
+            .groupBy("doc_id", "source", *KEYS)
             .agg(*named(copies="count(*)", size="sum(size)")),
             "mix-sizes",
         )

@@ -25,7 +25,7 @@ SYLLABLES = {
 CLASHING = (
     "block bucket component_id copies count digest doc draw epoch fingerprint first group_size "
     "id_key ids keep_id kept lang_pred mask normalised origin place rank rest root row_id score "
-    "selected shard size slot start text_key tier toxic weight"
+    "selected shard size slot start text_key tier toxic weight cell first_draw part source_key"
 ).split()
 
 

@@ -1,5 +1,6 @@
 """A mix keeps every source within one block of its weight."""
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from chandlery import workspace
-from chandlery.llm import mixing, queries
+from chandlery.llm import interleave, mixing, queries
 from chandlery.llm.mixing import Mixture, tempered
 from chandlery.llm.pfair import LEAST_WEIGHT, Schedule, whole_quotas
 from tests.llm.corpus import document, documents, odd_documents, prose
@@ -36,6 +37,12 @@ def _in_stretches(schedule, blocks):
     return [turn for first in firsts for turn in schedule.stretch(first, blocks)]
 
 
+def _text_shuffles(rows, capsys):
+    rows.explain("formatted")
+    inputs = re.findall(r"\(\d+\) Exchange\nInput (.*)", capsys.readouterr().out)
+    return sum(bool(re.search(r"\b(doc|text)#", columns)) for columns in inputs)
+
+
 def _slot_by_slot(quotas):
     period, had = sum(quotas), [0] * len(quotas)
     for slot in range(period):
@@ -136,8 +143,32 @@ def test_a_much_repeated_row_is_sorted_by_several_tasks(spark):
     assert tasks.total() == 900 and len(tasks) > 1
 
 
+@pytest.mark.parametrize("part_rows, least_tasks", [(interleave.PART_ROWS, 3), (15, 17)])
+def test_routes_give_the_sorted_order_with_one_shuffle_of_the_texts(
+    spark, docs, capsys, monkeypatch, part_rows, least_tasks
+):
+    monkeypatch.setattr(interleave, "PART_ROWS", part_rows)
+    mixture = Mixture(WEIGHTS, 60, epochs=3)
+    repeated = workspace.stage(docs.union(docs.where("doc_id % 9 = 0")), "documents")
+    with workspace.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        routed = mixture.apply(repeated)
+        monkeypatch.setattr(interleave, "MAX_ROUTES", 2)
+        joined = mixture.apply(repeated)
+        assert [_text_shuffles(rows, capsys) for rows in (routed, joined)] == [1, 2]
+        assert routed.collect() == joined.collect()
+        assert len(set(routed.selectExpr("spark_partition_id()").collect())) >= least_tasks
+
+
+def test_odd_documents_follow_their_routes(spark, odd_docs, capsys):
+    with workspace.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        routed = Mixture(tempered(1), 1, "1", min_share=1).apply(odd_docs)
+        assert _text_shuffles(routed, capsys) == 1
+        assert Counter(routed.collect()) == Counter(odd_docs.collect())
+
+
 def test_no_documents_make_no_mix(no_docs):
     assert Mixture(WEIGHTS).plan(no_docs).isEmpty()
+    assert Mixture(WEIGHTS).apply(no_docs).isEmpty()
 
 
 def test_unusable_weights_and_too_many_sources_are_refused(docs, monkeypatch):

@@ -30,7 +30,8 @@ from chandlery.protocol import (
 )
 from chandlery.schema import CALL, RUN
 from chandlery.sources.datasets import LOADS, REQUESTS, RESPONSES
-from chandlery.sources.partitioned import PartitionedTable, Partitioning, by_month, by_run_block
+from chandlery.sources.partitioned import PartitionedTable, Partitioning, by_month
+from chandlery.sources.run_table import RunTable
 from chandlery.streaming.base import STATE_ON_DISK, StreamJob
 from chandlery.workspace import stage
 
@@ -218,20 +219,18 @@ class FetchProgress(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._calls = PartitionedTable(
+        self._calls = RunTable(
             spark,
             f"{folder}/calls",
             "request_id bigint, call_no int, start_ms bigint, end_ms bigint, http_status int, "
             "wait_s int, candles int, next_ms bigint",
-            [by_run_block()],
             CALL,
         )
-        self.table = PartitionedTable(
+        self.table = RunTable(
             spark,
             f"{folder}/runs",
             "request_id bigint, pages bigint, candle_count bigint, next_cursor_ms bigint, "
             "waits bigint, wait_s bigint, state string",
-            [by_run_block()],
             RUN,
         )
 
@@ -252,7 +251,8 @@ class FetchProgress(StreamJob):
         fresh = arrived.join(known, list(CALL), "left_anti")
         news = fresh.selectExpr("count(next_ms)", "count(wait_s)", "coalesce(sum(wait_s), 0)")
         logger.info("Batch %d brought %d pages and %d waits, %d s in all", batch_id, *news.first())
-        self.table.replace_partitions(self._progress(known.unionByName(fresh)))
+        earlier = lookup_join(known, arrived.select(*RUN).distinct(), RUN, "left_semi")
+        self.table.replace_keys(self._progress(earlier.unionByName(fresh)), RUN)
         self._calls.append(fresh)
 
     @staticmethod

@@ -8,7 +8,7 @@ import pytest
 
 from chandlery.operators.splits import cut_points, part_no
 from chandlery.plans import streams_sql
-from chandlery.sources import datasets
+from chandlery.sources import datasets, run_table
 from chandlery.sources.datasets import CANDLES, LOADS
 from chandlery.streaming import replay
 from chandlery.streaming.ingestion import LateCorrections, PageDelivery, PageIngestion
@@ -148,6 +148,38 @@ def test_a_request_is_stalled_until_its_page_arrives(spark, tmp_path):
     assert {row.request_id: row.delay_ms for row in job.result().collect()} == {1: 3000, 2: 1000}
 
 
+def test_progress_of_runs_with_ids_far_apart_is_kept_in_few_files(spark, tmp_path):
+    ids, job = [no * 10**9 for no in range(40)], FetchProgress(spark, str(tmp_path))
+    _deliver(job, "all", [response(request_id, 1, "[]") for request_id in ids])
+    assert sorted(row.request_id for row in job.result().collect()) == ids
+    assert len(parquet_files(tmp_path / "calls")) == len(parquet_files(tmp_path / "runs")) == 1
+
+
+def test_a_late_call_rewrites_only_the_block_of_its_run(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(run_table, "MIN_ROWS_PER_BLOCK", 2)
+    job, body = FetchProgress(spark, str(tmp_path)), page(candle(0))
+    _deliver(job, "first", [response(-(10**12), 1, body), response(-5, 1, body)])
+    _deliver(job, "second", [response(7, 1, body), response(10**12, 1, body)])
+    _forget_last_commit(job)
+    _deliver(job, "nothing new")
+    before = parquet_files(tmp_path / "runs")
+    late = [response(-5, 1, body), response(-5, 2, "[]", 1)]
+    _deliver(FetchProgress(spark, str(tmp_path)), "late", late)
+    assert len(before) == 2 and len(before - parquet_files(tmp_path / "runs")) == 1
+    assert sorted((row.request_id, row.pages, row.state) for row in job.result().collect()) == [
+        (-(10**12), 1, "fetching"),
+        (-5, 1, "finished"),
+        (7, 1, "fetching"),
+        (10**12, 1, "fetching"),
+    ]
+
+
+def test_state_in_blocks_of_a_fixed_width_is_refused(spark, tmp_path):
+    (tmp_path / "calls" / "run_block=7").mkdir(parents=True)
+    with pytest.raises(ValueError, match="rebuild it"):
+        FetchProgress(spark, str(tmp_path))
+
+
 def test_a_longer_history_is_replayed_in_more_batches(spark, tmp_path, awkward_dir, monkeypatch):
     cores = spark.sparkContext.defaultParallelism
     size = Path(LOADS.path_in(awkward_dir)).stat().st_size

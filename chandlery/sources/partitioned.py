@@ -18,7 +18,6 @@ from chandlery.workspace import PARQUET_SETTINGS, no_rows, pinned, settings
 MAX_NAMED_PARTITIONS = 20_000
 
 MAX_ROWS_PER_FILE = 5_000_000
-RUNS_PER_BLOCK = 4096
 
 _WRITE_SETTINGS = {
     **PARQUET_SETTINGS,
@@ -63,11 +62,6 @@ def by_month(date: str, name: str) -> Partitioning:
     return Partitioning(name, "date", f"trunc({date}, 'MONTH')")
 
 
-def by_run_block() -> Partitioning:
-    """One folder for each block of consecutive runs. A batch mostly has runs that are close."""
-    return Partitioning("run_block", "bigint", f"request_id div {RUNS_PER_BLOCK}")
-
-
 def by_symbol() -> Partitioning:
     """One folder for each ``symbol``."""
     folder = f"IF({matches('symbol', _PLAIN_SYMBOL)}, symbol, concat('x-', md5(symbol)))"

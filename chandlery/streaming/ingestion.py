@@ -14,7 +14,7 @@ from chandlery.schema import CALL, CANDLE_COLUMNS, CANDLE_SCHEMA, LOAD, RESPONSE
 from chandlery.sources.candle_sink import CandleSink
 from chandlery.sources.candle_table import RevisedCandleTable
 from chandlery.sources.datasets import LOADS, RESPONSES
-from chandlery.sources.partitioned import PartitionedTable, by_run_block
+from chandlery.sources.run_table import RunTable
 from chandlery.streaming.base import BatchLog, StreamJob
 from chandlery.workspace import pinned
 
@@ -40,9 +40,7 @@ class PageDelivery(StreamJob):
         response = f"response struct<{RESPONSE_SCHEMA}>"
         rows = f"{call}, row_no int, {CANDLE_SCHEMA}, {response}, kind string"
         self._output = BatchLog(spark, f"{folder}/output", rows)
-        self._seen = PartitionedTable(
-            spark, f"{folder}/seen", f"{call}, batch_id bigint", [by_run_block()], CALL
-        )
+        self._seen = RunTable(spark, f"{folder}/seen", f"{call}, batch_id bigint", CALL)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(IS_PAGE)

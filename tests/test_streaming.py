@@ -174,6 +174,16 @@ def test_a_late_call_rewrites_only_the_block_of_its_run(spark, tmp_path, monkeyp
     ]
 
 
+def test_delivered_calls_with_ids_far_apart_are_kept_in_few_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(run_table, "MIN_ROWS_PER_BLOCK", 20)
+    calls = [response(no * 10**9, 1, page(candle(no))) for no in range(40)]
+    job = PageDelivery(spark, str(tmp_path))
+    _deliver(job, "early", calls[:30])
+    assert len(parquet_files(tmp_path / "seen")) == 1
+    _deliver(PageDelivery(spark, str(tmp_path)), "with late copies", calls)
+    assert bag(job.result()) == bag(map(candle, range(40)))
+
+
 def test_state_in_blocks_of_a_fixed_width_is_refused(spark, tmp_path):
     (tmp_path / "calls" / "run_block=7").mkdir(parents=True)
     with pytest.raises(ValueError, match="rebuild it"):

@@ -130,6 +130,20 @@ def test_a_restarted_fetch_skips_the_waves_that_landed(spark, tmp_path, monkeypa
     assert "Wave 2 of 3 had already landed" in caplog.text and "Landed wave 3 of 3" in caplog.text
 
 
+def test_each_wave_reads_only_its_own_slices(spark):
+    files = []
+
+    class WatchedFeed(LiveFeed):
+        def _fetch(self, slices, *rest):
+            files.extend(slices.inputFiles())
+            return super()._fetch(slices, *rest)
+
+    feed = WatchedFeed(Endpoint(CANDLES), 2, InstantClock(), pages_per_wave=20)
+    landed = feed.responses(frame(spark, [request(batch_size=24)], REQUEST_SCHEMA))
+    assert bag(pages.decode(landed)) == bag(row for row in CANDLES if row["symbol"] == SYMBOL)
+    assert len(files) == len(set(files)) == 3
+
+
 def test_a_broken_fetch_resumes_with_only_the_rest_of_its_range(spark):
     broken = [response(1, 1, page(*CANDLES[:100])), response(1, 2, None, 694, http_status=None)]
     rest = as_resumed_requests(unfinished_ranges(frame(spark, broken, RESPONSE_SCHEMA)))

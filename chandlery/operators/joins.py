@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame
 from chandlery.functions.sql import listed
 
 
+def _with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.selectExpr("*", f"xxhash64({listed(keys)}) AS _key_hash")
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join rows to a table that has few rows for each key. Key columns must be of equal types.
 
@@ -15,9 +19,18 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     task. Joining on the keys' hash as well prevents that sharing, and gives the sort a cheap first
     column. A lookup that turns out to be small is still broadcast.
     """
-    key_hash = f"xxhash64({listed(keys)}) AS _key_hash"
     return (
-        rows.selectExpr("*", key_hash)
-        .join(lookup.selectExpr("*", key_hash), ["_key_hash", *keys], how)
+        _with_key_hash(rows, keys)
+        .join(_with_key_hash(lookup, keys), ["_key_hash", *keys], how)
         .drop("_key_hash")
     )
+
+
+def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows, few for each key, whose key the others lack. Those may have a key many times.
+
+    The others' keys are shuffled once, for dropping copies and for the join, and sorted by hash.
+    """
+    hashed = ["_key_hash", *keys]
+    taken = _with_key_hash(others, keys).select(hashed).distinct()
+    return _with_key_hash(rows, keys).join(taken, hashed, "left_anti").drop("_key_hash")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from chandlery.functions.sql import listed, named, quoted
-from chandlery.operators.joins import lookup_join
+from chandlery.operators.joins import lookup_join, unmatched
 from chandlery.operators.requests import APPEND, UPSERT
 from chandlery.operators.versions import greatest_rows
 from chandlery.schema import KEY, VALUE_COLUMNS
@@ -68,8 +68,7 @@ def upsert(stored: DataFrame, source: DataFrame) -> DataFrame:
 
     If the stored rows have revisions, a source row does not replace a newer one.
     """
-    inserted = source.join(stored.select(*KEY).distinct(), list(KEY), "left_anti")
-    return _with_rows(_overwrite(stored, source), inserted)
+    return _with_rows(_overwrite(stored, source), unmatched(source, stored, KEY))
 
 
 def net_changes(writes: DataFrame) -> DataFrame:

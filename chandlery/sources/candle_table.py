@@ -56,6 +56,7 @@ class CandleTable(PartitionedTable, CandleSink):
     """Candles at a path, which may also be registered under a ``name`` like ``market.candles``."""
 
     _revision_type: str | None = None
+    _plain_columns = tuple(name for name in CANDLE_COLUMNS if name.endswith(("time", "volume")))
 
     def __init__(self, spark: SparkSession, path: str, name: str | None = None):
         self._revision_type = _stored_revision_type(spark, path) or self._revision_type

@@ -19,6 +19,10 @@ MAX_NAMED_PARTITIONS = 20_000
 
 MAX_ROWS_PER_FILE = 5_000_000
 
+# A write deals its partitions into at least this many shares, which Spark merges into even tasks.
+# A share that is too large is split, and then every partition in it gets a file from each piece.
+_FEWEST_WRITE_SHARES = 2000
+
 _WRITE_SETTINGS = {
     **PARQUET_SETTINGS,
     # The rebalance needs adaptive execution, which a stateful stream turns off in its session.
@@ -75,6 +79,12 @@ def symbol_dir(symbol: str) -> str:
     return "x-" + hashlib.md5(symbol.encode(), usedforsecurity=False).hexdigest()
 
 
+def _write_shares(spark: SparkSession) -> int:
+    shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    are_merged = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled").lower() == "true"
+    return max(shares, _FEWEST_WRITE_SHARES) if are_merged else shares
+
+
 class PartitionedTable:
     """A folder of Snappy Parquet files whose partition columns are derived from its rows.
 
@@ -82,6 +92,9 @@ class PartitionedTable:
     not atomic for readers, and only one job may write at a time.
     """
 
+    # Columns whose values hardly repeat. Parquet would build a dictionary only to discard it.
+    _plain_columns: tuple[str, ...] = ()
+
     def __init__(
         self,
         spark: SparkSession,
@@ -187,12 +200,13 @@ class PartitionedTable:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         names = self.partition_names
+        plain = {f"parquet.enable.dictionary#{name}": "false" for name in self._plain_columns}
         with settings(rows.sparkSession, _WRITE_SETTINGS):
             # A rebalance gives a partition one writer, or several if it is too large for one.
             (
                 self._with_partitions(self._conform(rows))
-                .hint("rebalance", *names)
+                .hint("rebalance", _write_shares(rows.sparkSession), *names)
                 .sortWithinPartitions(*names, *self._sort_by)
-                .write.options(**_WRITE_OPTIONS)
+                .write.options(**_WRITE_OPTIONS, **plain)
                 .parquet(self.folder.path, mode=mode, partitionBy=names)
             )

@@ -40,6 +40,14 @@ def test_each_utc_day_and_symbol_gets_one_snappy_file(spark, table, tmp_path):
     assert open_time.compression == "SNAPPY" and open_time.statistics.has_min_max
 
 
+def test_a_large_write_still_gives_each_small_partition_one_file(spark, table, tmp_path):
+    rows = [candle(minute, symbol=f"S{no}") for no in range(40) for minute in range(100)]
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}):
+        table.append(frame(spark, rows).repartition(4))
+    assert len(parquet_files(tmp_path)) == 40
+    assert bag(table.read()) == bag(rows)
+
+
 def test_any_symbol_comes_back_exactly(spark, table):
     table.append(frame(spark, [candle(symbol=symbol) for symbol in ODD_SYMBOLS]))
     for symbol in ODD_SYMBOLS:

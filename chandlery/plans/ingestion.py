@@ -15,11 +15,12 @@ from chandlery.sources.candle_sink import CandleSink
 from chandlery.sources.candle_table import CandleTable, RevisedCandleTable, registered_location
 from chandlery.sources.catalog_table import CatalogCandleTable
 from chandlery.sources.datasets import REQUESTS, RESPONSES
+from chandlery.sources.partitioned import listing_by_core
 from chandlery.sources.pooled_feed import page_through
 from chandlery.sources.recorded_feed import read_ranges
 from chandlery.streaming.ingestion import LateCorrections
 from chandlery.streaming.replay import replay
-from chandlery.workspace import new_folder
+from chandlery.workspace import new_folder, stage
 
 # With this added to its id, any load is newer than any run.
 _AFTER_ALL_RUNS = 2**64
@@ -126,11 +127,14 @@ def ingest_into_catalog(
     partition = ["open_date", "symbol"]
     open_date = f"{utc_date('open_time')} AS open_date"
     in_range = table.read_range(None, start, end).selectExpr(open_date, "symbol")
-    return (
+    partitions = (
         table.describe_partitions()
         .join(in_range.groupBy(partition).count(), partition, "left")
         .selectExpr(*partition, "row_count", "volume", "coalesce(count, 0) AS range_rows")
     )
+    # A named table's folders are listed only when its rows are computed.
+    with listing_by_core(spark):
+        return stage(partitions, "partitions")
 
 
 def ingest_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ comes back exactly as it was written, even if it is all digits or cannot be a fo
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,7 @@ from chandlery.sources.partitioned import (
     by_symbol,
     symbol_dir,
 )
+from chandlery.workspace import pinned
 
 # An empty file whose name goes on with the type of the table's revisions, in hex.
 _REVISIONS_MARK = "_revisions-"
@@ -115,7 +116,7 @@ class CandleTable(PartitionedTable, CandleSink):
             self.spark.catalog.refreshTable(self.name)
 
     def merge(self, rows: DataFrame, combine: Combine) -> None:
-        with self._registering(rows):
+        with pinned(rows) if self.outer_partitions() else nullcontext(), self._registering(rows):
             super().merge(rows, combine)
 
     def upsert(self, writes: DataFrame) -> None:

@@ -4,7 +4,7 @@ import hashlib
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,6 +79,11 @@ def symbol_dir(symbol: str) -> str:
     return "x-" + hashlib.md5(symbol.encode(), usedforsecurity=False).hexdigest()
 
 
+def listing_by_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, folders are listed by one task for each core, not one for each folder."""
+    return settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)})
+
+
 def _write_shares(spark: SparkSession) -> int:
     shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
     are_merged = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled").lower() == "true"
@@ -185,8 +190,7 @@ class PartitionedTable:
             return self._nothing
         root = self.folder.path
         reader = self.spark.read.schema(self.stored_schema).option("basePath", root)
-        tasks = str(self.spark.sparkContext.defaultParallelism)
-        with settings(self.spark, {_LISTING_TASKS: tasks}):
+        with listing_by_core(self.spark):
             return reader.parquet(*(f"{root}/{folder}" for folder in folders))
 
     def _with_partitions(self, rows: DataFrame) -> DataFrame:

@@ -110,6 +110,22 @@ def test_a_registered_table_follows_every_write(spark, table, tmp_path, monkeypa
         CandleTable(spark, f"{tmp_path}/elsewhere", named.name).create()
 
 
+def test_an_upsert_into_a_registered_table_computes_its_rows_once(spark, tmp_path):
+    named = CandleTable(spark, str(tmp_path), "market.computed_once")
+    named.write(frame(spark, [candle(0)]), "append")
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = [candle(0, close=9.5, revision=1), candle(1440, revision=1)]
+    named.upsert(frame(spark, rows, WRITE_SCHEMA).mapInArrow(counted, WRITE_SCHEMA))
+    assert bag(spark.table(named.name)) == bag(rows)
+    assert computed.value == len(rows)
+
+
 def test_writing_leaves_the_sessions_settings_as_they_were(spark, table):
     before = spark.conf.getAll
     table.write(frame(spark, [candle()]))
